@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.defaults import FORECAST, PAIR
-from tillcast.models.boosting import LOGISTIC, TreeSettings, boost, score
+from tillcast.models.boosting import LOGISTIC, TreeSettings, assemble, boost, score
 from tillcast.operators.dimensions import ATTRIBUTES
 from tillcast.operators.encoding import encode, fit_codes
 from tillcast.operators.windows import lag_window
@@ -78,6 +78,13 @@ class DemandRegressor(DemandModel):
         """The scoring window with the unclipped forecast ``item_cnt_month``."""
         return score(self.trees, self.scoring_window(pairs, target_month, keep), self.features, FORECAST)
 
+    def error_curve(self, pairs: DataFrame, label_month: int) -> list[float]:
+        """The RMSE on ``label_month`` of the first tree, the first two and so on, from one pass over the pairs."""
+        window = lag_window(encode(pairs, self.codes), label_month, self.lags, labelled=True)
+        if window.isEmpty():
+            return []
+        return [error**0.5 for error in self.trees.evaluateEachIteration(assemble(window, self.features), "squared")]
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error reduction of all splits; all 0 if no tree splits."""
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
