@@ -1,21 +1,29 @@
 """Comparing Spark results with DuckDB, and building small inputs."""
 
+import itertools
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillcast.operators.sizing import HOT_KEY_ROWS_SETTING
 from tillcast.sources.schemas import TABLES
+from tillcast.sources.tables import Versions
 from tillcast.sqlspec import statement, with_shared_terms
 
+# Makes small inputs take the plans for large ones: nothing is broadcast, and a few dozen rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "25"}
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -78,16 +86,35 @@ def write_inputs(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster whose settings do not affect other tests."""
+    session = spark.newSession()
     for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
+        session.conf.set(key, value)
+    return session
+
+
+def plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rmse(forecast, actual) -> float:
+    return float(np.sqrt(np.mean((np.asarray(forecast) - np.asarray(actual)) ** 2)))
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_at_publish(name: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` versions of the table or model ``name`` through, and stop the job just before the next appears."""
+    publish, passed = Versions.publish, itertools.count()
+
+    def stopping(versions: Versions, record: dict) -> None:
+        if versions.root.path.endswith(f"/{name}") and next(passed) >= after:
+            raise Stopped("Stopped")
+        publish(versions, record)
+
+    with mock.patch.object(Versions, "publish", stopping), pytest.raises(Exception, match="Stopped"):
         yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -24,10 +24,20 @@ def has_valid_price(price: str = "item_price") -> Column:
     return F.expr(f"({price}) IS NOT NULL AND ({price}) > 0 AND ({price}) < {_INFINITY}")
 
 
+def _clip_sql(value: str, bounds: tuple[float, float]) -> str:
+    low, high = (f"double('{bound}')" for bound in bounds)
+    return f"if(({value}) IS NULL OR isnan({value}), NULL, least(greatest({value}, {low}), {high}))"
+
+
 def clipped(value: str, bounds: tuple[float, float] = CLIP_BOUNDS) -> Column:
     """``value`` bounded to a range. Null and NaN give null, where ``least`` and ``greatest`` would give a bound."""
-    low, high = (f"double('{bound}')" for bound in bounds)
-    return F.expr(f"if(({value}) IS NULL OR isnan({value}), NULL, least(greatest({value}, {low}), {high}))")
+    return F.expr(_clip_sql(value, bounds))
+
+
+def clipped_elements(array: str, bounds: tuple[float, float] = CLIP_BOUNDS) -> Column:
+    """``clipped`` for each element of an array. Most arrays are in range already and are passed through."""
+    in_range = (F.array_min(F.expr(array)) >= bounds[0]) & (F.array_max(F.expr(array)) <= bounds[1])
+    return F.when(in_range, F.expr(array)).otherwise(F.expr(f"transform({array}, x -> {_clip_sql('x', bounds)})"))
 
 
 def total_revenue(price: str = "item_price", units: str = "units") -> Column:

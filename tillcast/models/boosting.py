@@ -11,12 +11,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.models.ensemble import Ensemble, fit_trees
 from tillcast.sources.scratch import checkpoint
 
 # What a model sees in place of a null attribute. It sorts below every code, so trees can set it apart.
@@ -72,16 +74,16 @@ class TreeSettings:
 class Loss:
     """What a stage is fitted to: SQL over ``label`` and ``score`` for the Newton step and for its weight."""
 
-    residual: str
+    step: str
     weight: str
 
 
-SQUARED = Loss(residual="label - score", weight="1d")
+SQUARED = Loss(step="label - score", weight="1d")
 
 # Labels are 0 or 1 and the score is a log-odds. The floor keeps the step finite for rows that are already certain.
 _CHANCE = "(1 / (1 + exp(-score)))"
 _CURVATURE = f"greatest({_CHANCE} * (1 - {_CHANCE}), 1e-3)"
-LOGISTIC = Loss(residual=f"(label - {_CHANCE}) / {_CURVATURE}", weight=_CURVATURE)
+LOGISTIC = Loss(step=f"(label - {_CHANCE}) / {_CURVATURE}", weight=_CURVATURE)
 
 
 def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -91,19 +93,18 @@ def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(numbers).drop(*inputs)
 
 
-def score(trees: GBTRegressionModel, rows: DataFrame, features: Sequence[str], into: str) -> DataFrame:
+def score(trees: Ensemble, rows: DataFrame, features: Sequence[str], into: str) -> DataFrame:
     """Add the ensemble's output as the column ``into``."""
     return trees.transform(assemble(rows, features)).withColumnRenamed("prediction", into).drop("features")
 
 
 def boost(
     examples: DataFrame, keys: Sequence[str], features: Sequence[str], settings: TreeSettings, loss: Loss = SQUARED
-) -> GBTRegressionModel:
+) -> Ensemble:
     """Fit ``label`` from ``features`` on all ``examples``. ``keys`` identify a row and make the fit repeatable."""
-    rows = _training_rows(examples, keys, features)
     grow = _grow_in_sequence if settings.stage_size == 1 else _grow_in_stages
-    trees, weights = grow(rows, settings, loss)
-    return _weighted_sum(examples.sparkSession, trees, weights, len(features))
+    trees, weights = grow(_training_rows(examples, keys, features), settings, loss)
+    return Ensemble.of(examples.sparkSession, trees, weights, len(features))
 
 
 def _training_rows(examples: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -113,9 +114,14 @@ def _training_rows(examples: DataFrame, keys: Sequence[str], features: Sequence[
     if count == 0:
         # MLlib rejects an empty table. One blank example gives the constant model that no evidence calls for.
         examples = spark.range(1).selectExpr(*[f"0d AS {name}" for name in dict.fromkeys([*keys, *features, "label"])])
-    tasks = max(math.ceil(count / _MAX_TASK_ROWS), min(spark.sparkContext.defaultParallelism, count // _MIN_TASK_ROWS), 1)
-    spread = assemble(examples, features).repartition(tasks, *keys).sortWithinPartitions(*keys)
-    return checkpoint(spread.select(F.col("features").alias("features", metadata={}), "label", F.lit(0.0).alias("score")))
+    busy_cores = min(spark.sparkContext.defaultParallelism, count // _MIN_TASK_ROWS)
+    tasks = max(1, busy_cores, math.ceil(count / _MAX_TASK_ROWS))
+    return checkpoint(
+        assemble(examples, features)
+        .repartition(tasks, *keys)
+        .sortWithinPartitions(*keys)
+        .select(F.col("features").alias("features", metadata={}), "label", F.lit(0.0).alias("score"))
+    )
 
 
 def _tree_parameters(settings: TreeSettings) -> dict[str, object]:
@@ -128,57 +134,36 @@ def _tree_parameters(settings: TreeSettings) -> dict[str, object]:
     }
 
 
-def _grow_in_stages(
-    rows: DataFrame, settings: TreeSettings, loss: Loss
-) -> tuple[list[DecisionTreeRegressionModel], list[float]]:
+def _grow_in_stages(rows: DataFrame, settings: TreeSettings, loss: Loss) -> tuple[list[JavaObject], list[float]]:
+    forest = RandomForestRegressor(labelCol="step", weightCol="weight", bootstrap=False, **_tree_parameters(settings))
     trees, weights, held = [], [], []
     try:
         for stage in range(math.ceil(settings.trees / settings.stage_size)):
             size = min(settings.stage_size, settings.trees - len(trees))
-            forest = RandomForestRegressor(
-                numTrees=size,
-                bootstrap=False,
-                labelCol="residual",
-                weightCol="weight",
-                seed=settings.seed + stage * 1_000_003,
-                **_tree_parameters(settings),
-            ).fit(rows.selectExpr("features", f"{loss.residual} AS residual", f"{loss.weight} AS weight"))
+            # MLlib adds the partition number to the seed, so the seeds of two stages have to lie far apart.
+            forest.setNumTrees(size).setSeed(settings.seed + (stage << 32))
+            grown = fit_trees(forest, rows.selectExpr("features", f"{loss.step} AS step", f"{loss.weight} AS weight"))
             # The first stage is a full step whatever its size: it stands in for an intercept.
-            weight = settings.learning_rate if trees else 1 / size
-            trees += forest.trees
-            weights += [weight] * size
-            rows = forest.transform(rows).selectExpr("features", "label", f"score + {weight * size}d * prediction AS score")
-            if (stage + 1) % _STAGES_PER_CHECKPOINT == 0:
+            shares = [settings.learning_rate if trees else 1 / size] * size
+            trees += grown
+            weights += shares
+            scored = Ensemble.of(rows.sparkSession, grown, shares).transform(rows)
+            rows = scored.selectExpr("features", "label", "score + prediction AS score")
+            if (stage + 1) % _STAGES_PER_CHECKPOINT == 0 and len(trees) < settings.trees:
                 rows = checkpoint(rows)
+            # The next stage fills its cache from the one before, and older ones are no longer needed.
             held.append(rows.persist())
             if len(held) > 2:
                 held.pop(0).unpersist()
     finally:
-        for frame in held:
+        for frame in reversed(held):
             frame.unpersist()
     return trees, weights
 
 
-def _grow_in_sequence(
-    rows: DataFrame, settings: TreeSettings, loss: Loss
-) -> tuple[list[DecisionTreeRegressionModel], list[float]]:
-    shared = {"maxIter": settings.trees, "seed": settings.seed, **_tree_parameters(settings)}
-    if loss is LOGISTIC:
-        # MLlib's margin is half the log-odds.
-        model = GBTClassifier(stepSize=settings.learning_rate, **shared).fit(rows)
-        return model.trees, [2 * weight for weight in model.treeWeights]
-    # MLlib fits each tree to twice the residual.
-    model = GBTRegressor(stepSize=settings.learning_rate / 2, **shared).fit(rows)
-    return model.trees, model.treeWeights
-
-
-def _weighted_sum(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float], feature_count: int
-) -> GBTRegressionModel:
-    """Call the model's constructor from trees and weights, which PySpark does not wrap."""
-    regression = spark._jvm.org.apache.spark.ml.regression
-    as_array = GBTRegressionModel._new_java_array
-    members = as_array([tree._java_obj for tree in trees], regression.DecisionTreeRegressionModel)
-    return GBTRegressionModel(
-        regression.GBTRegressionModel("boosted_trees", members, as_array(weights, spark._jvm.double), feature_count)
-    )
+def _grow_in_sequence(rows: DataFrame, settings: TreeSettings, loss: Loss) -> tuple[list[JavaObject], list[float]]:
+    """MLlib fits twice the residual under squared loss, and its margin under logistic loss is half the log-odds."""
+    estimator, step, scale = (GBTClassifier, 1.0, 2.0) if loss is LOGISTIC else (GBTRegressor, 0.5, 1.0)
+    step *= settings.learning_rate
+    booster = estimator(maxIter=settings.trees, stepSize=step, seed=settings.seed, **_tree_parameters(settings))
+    return fit_trees(booster, rows), [scale, *[scale * step] * (settings.trees - 1)]

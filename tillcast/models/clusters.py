@@ -31,7 +31,7 @@ def life_cycle_clusters(sales: DataFrame, last_month: int = LAST_MONTH, clusters
         assigned = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster").fit(points).transform(points)
     means = ", ".join(f"avg(profile[{month}])" for month in months)
     centres = assigned.groupBy("cluster").agg(F.min("item_id").alias("cluster_id"), F.expr(f"array({means}) AS centre"))
-    distance = " + ".join(f"pow(profile[{month}] - centre[{month}], 2)" for month in months)
+    distance = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0d, (total, gap) -> total + gap)"
     return lookup(assigned, materialize_if_large(centres), "cluster", "inner", spread_by="item_id").selectExpr(
         "item_id", "total_units", "cluster_id", f"{distance} AS squared_distance"
     )

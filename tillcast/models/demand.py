@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.defaults import FORECAST, PAIR
+from tillcast.functions.measures import clipped
 from tillcast.models.boosting import LOGISTIC, TreeSettings, assemble, boost, score
+from tillcast.models.ensemble import Ensemble
 from tillcast.operators.dimensions import ATTRIBUTES
 from tillcast.operators.encoding import encode, fit_codes
+from tillcast.operators.history import month_column
 from tillcast.operators.windows import lag_window
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import Versions
@@ -30,7 +32,7 @@ def feature_names(lags: int) -> list[str]:
 class DemandModel:
     """Boosted trees with what is needed to apply them to another month."""
 
-    trees: GBTRegressionModel
+    trees: Ensemble
     codes: DataFrame
     lags: int
     settings: TreeSettings
@@ -109,7 +111,7 @@ class CountClassifier(DemandModel):
         """Learn the clipped total of ``label_month``, without its fraction. ``pairs`` is read several times."""
         lags = label_month if lags is None else lags
         codes, window = _training_window(pairs, label_month, lags)
-        counts = window.selectExpr("int(floor(label))").distinct().collect()
+        counts = pairs.select(F.floor(clipped(month_column(label_month)))).distinct().collect()
         classes = tuple(sorted(count for (count,) in counts)) or (0,)
         steps = (
             window.withColumn("place", F.expr(f"array_position(array{_sql_list(classes)}, int(floor(label))) - 1"))
@@ -174,7 +176,7 @@ def load_model(spark: SparkSession, path: str) -> DemandRegressor | CountClassif
     if record["features"] != feature_names(record["lags"]):
         raise ValueError(f"the model at {path} was trained on other features: {record['features']}")
     folder = f"{path}/{record['folder']}"
-    trees, codes = GBTRegressionModel.load(f"{folder}/trees"), spark.read.parquet(f"{folder}/codes")
+    trees, codes = Ensemble.open(spark, f"{folder}/trees"), spark.read.parquet(f"{folder}/codes")
     shared = (trees, codes, record["lags"], TreeSettings(**record["settings"]))
     return CountClassifier(*shared, tuple(record["classes"])) if "classes" in record else DemandRegressor(*shared)
 

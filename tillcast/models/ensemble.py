@@ -1,0 +1,42 @@
+"""A weighted sum of MLlib regression trees as one MLlib model.
+
+The JVM model has a constructor from trees and weights that PySpark does not wrap. This module is the only place that
+handles trees as JVM objects.
+"""
+
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark.ml.wrapper import JavaEstimator
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _jvm_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.spark.ml.regression.{name}")
+
+
+def fit_trees(estimator: JavaEstimator, rows: DataFrame) -> list[JavaObject]:
+    """The trees of a fitted forest or boosted model."""
+    return list(estimator._fit_java(rows).trees())
+
+
+class Ensemble(GBTRegressionModel):
+    """Saved as a plain ``GBTRegressionModel``, so any Spark application can load it."""
+
+    @classmethod
+    def of(
+        cls, spark: SparkSession, trees: Sequence[JavaObject], weights: Sequence[float], feature_count: int = -1
+    ) -> "Ensemble":
+        members = cls._new_java_array(list(trees), _jvm_class(spark, "DecisionTreeRegressionModel"))
+        factors = cls._new_java_array(list(weights), spark._jvm.double)
+        return cls(_jvm_class(spark, "GBTRegressionModel")("boosted_trees", members, factors, feature_count))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Ensemble":
+        return cls(_jvm_class(spark, "GBTRegressionModel").load(path))
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        """Wrapped on demand. The base class wraps every tree when a model is created, which takes seconds."""
+        return [DecisionTreeRegressionModel(tree) for tree in self._java_obj.trees()]

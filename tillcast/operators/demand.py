@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.defaults import LAST_MONTH, MONTH, PAIR
-from tillcast.functions.dates import sale_day
-from tillcast.operators.history import history, monthly_totals, months_through, pair_series
+from tillcast.operators.history import dated, history, monthly_totals, months_through, pair_series
 from tillcast.operators.joins import lookup
 
 # Cut-offs of Syntetos, Boylan and Croston (2005) for the mean interval between sales and their squared variation.
@@ -139,15 +138,17 @@ def spikes(
     """Days on which an item sold ``min_units`` or more, and over ``factor`` times its mean of the ``days`` before."""
     daily = (
         history(sales, last_month)
-        .withColumn("sale_day", sale_day())
-        .where("sale_day IS NOT NULL")
-        .groupBy("item_id", "sale_day")
-        .agg(F.sum("units").alias("units"), F.count_distinct("shop_id").alias("shop_count"))
-        .withColumn("day_no", F.unix_date("sale_day"))
+        .groupBy("item_id", "sale_date", "shop_id")
+        .agg(F.sum("units").alias("units"))
+        .repartition("item_id")
+        .groupBy("item_id", "sale_date")
+        .agg(F.sum("units").alias("units"), F.count("*").alias("shop_count"))
     )
     by_day = Window.partitionBy("item_id").orderBy("day_no")
     return (
-        daily.withColumns(
+        dated(daily)
+        .withColumn("day_no", F.unix_date("sale_day"))
+        .withColumns(
             {
                 "prior_units": F.coalesce(F.sum("units").over(by_day.rangeBetween(-days, -1)), F.lit(0.0)),
                 "age": F.col("day_no") - F.first("day_no").over(by_day),

@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.defaults import CLIP_BOUNDS, LAST_MONTH, MONTH, PAIR
-from tillcast.functions.measures import clipped, counted_units
+from tillcast.functions.dates import sale_day
+from tillcast.functions.measures import clipped, clipped_elements, counted_units
 from tillcast.operators.joins import lookup
 from tillcast.operators.ordering import keep_first
 from tillcast.sources.schemas import SALE
 
+# Clipping more columns than this one by one generates a method too long for the JVM to compile, which then runs
+# several times slower. They are clipped as one array instead.
+_MAX_SEPARATE_CLIPS = 16
+
 
 def month_column(month: int) -> str:
     return f"item_cnt_month_{month}"
@@ -38,6 +43,15 @@ def outside_history(sales: DataFrame, last_month: int = LAST_MONTH) -> DataFrame
     return sales.where(" OR ".join(reasons.values())).selectExpr("*", f"CASE {cases} END AS reason")
 
 
+def dated(rows: DataFrame) -> DataFrame:
+    """The rows with a valid ``sale_date``, which is replaced by the date ``sale_day``.
+
+    Valid texts and days correspond one to one, so rows can be grouped by the text first. The generator keeps Spark
+    from pushing the filter below such a grouping, where it would parse every sale, and twice.
+    """
+    return rows.withColumn("sale_day", F.explode(F.array(sale_day()))).where("sale_day IS NOT NULL").drop("sale_date")
+
+
 def once_per_booking(feed: DataFrame) -> DataFrame:
     """The feed of new sales without its redeliveries."""
     return feed.dropDuplicates(["sale_no"])
@@ -78,7 +92,15 @@ def name_month_columns(pivoted: DataFrame, months: Iterable[int]) -> DataFrame:
 
 def clip_months(wide: DataFrame, months: Iterable[int], bounds: tuple[float, float] = CLIP_BOUNDS) -> DataFrame:
     """Bound the monthly totals. Summing comes first: daily units of 30 and -15 give 15."""
-    return wide.withColumns({name: clipped(name, bounds) for name in map(month_column, months)})
+    names = [month_column(month) for month in months]
+    if len(names) <= _MAX_SEPARATE_CLIPS:
+        return wide.withColumns({name: clipped(name, bounds) for name in names})
+    unpacked = {name: f"get(_totals, {place}) AS {name}" for place, name in enumerate(names)}
+    return (
+        wide.selectExpr("*", f"array({', '.join(names)}) AS _unclipped")
+        .withColumn("_totals", clipped_elements("_unclipped", bounds))
+        .selectExpr(*[unpacked.get(name, f"`{name}`") for name in wide.columns])
+    )
 
 
 def clipped_months(rows: DataFrame, months: Sequence[int], *aggregates: Column) -> DataFrame:
@@ -94,8 +116,11 @@ def total_of(months: Iterable[int]) -> Column:
 def pair_series(sales: DataFrame, last_month: int = LAST_MONTH) -> DataFrame:
     """One row per pair with its ``first_month`` and ``series``, the array of its clipped totals from month 0."""
     months = months_through(last_month)
-    wide = clipped_months(history(sales, last_month), months, F.min(MONTH).alias("first_month"))
-    return wide.selectExpr(*PAIR, "first_month", f"array({', '.join(map(month_column, months))}) AS series")
+    return (
+        pivot_months(history(sales, last_month), months, F.min(MONTH).alias("first_month"))
+        .selectExpr(*PAIR, "first_month", f"array({', '.join(map(month_column, months))}) AS series")
+        .withColumn("series", clipped_elements("series"))
+    )
 
 
 def with_monthly_history(rows: DataFrame, sales: DataFrame, last_month: int = LAST_MONTH) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.defaults import LAST_MONTH, PAIR
+from tillcast.defaults import FORECAST, LAST_MONTH, PAIR
+from tillcast.operators.baselines import recent_mean
 from tillcast.operators.history import pair_series
 from tillcast.operators.joins import lookup
 from tillcast.operators.ordering import up_to_row
@@ -25,22 +26,24 @@ def transition_intervals(
     """
     # Inside a struct a null equals a null, which makes the items without a category one category.
     category = F.struct("item_category_id").alias("category")
-    pairs = lookup(pair_series(sales, last_month), items, "item_id").select(*PAIR, "first_month", "series", category)
     state = ["category", "level"]
     percentiles = [
         F.expr(f"min(outcome) FILTER (WHERE 100 * reached >= {percent} * observations) AS p{percent}")
         for percent in percents
     ]
     ranges = materialize_if_large(
-        pairs.where(f"first_month < {last_month}")
+        lookup(pair_series(sales, last_month), items, "item_id")
+        .where(f"first_month < {last_month}")
         .withColumn("month", F.expr(f"explode(sequence(first_month, {last_month - 1}))"))
-        .groupBy("category", F.expr("series[month] AS level"), F.expr("series[month + 1] AS outcome"))
+        .groupBy("item_category_id", F.expr("series[month] AS level"), F.expr("series[month + 1] AS outcome"))
         .count()
+        .select("*", category)
         .withColumn("reached", F.sum("count").over(up_to_row(state, ["outcome"])))
         .withColumn("observations", F.sum("count").over(Window.partitionBy(*state)))
         .groupBy(*state, "observations")
         .agg(*percentiles)
     )
-    latest = pairs.selectExpr(*PAIR, "category", f"series[{last_month}] AS level")
+    pairs = lookup(recent_mean(sales, 1, last_month), items, "item_id")
+    latest = pairs.select(*PAIR, category, F.col(FORECAST).alias("level"))
     per_pair = lookup(latest, ranges, state, "inner", spread_by="item_id").drop(*state)
     return lookup(requests, per_pair, PAIR, spread_by="id").drop(*PAIR).fillna({"observations": 0})

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.defaults import LAST_MONTH, MONTH, PAIR
-from tillcast.functions.dates import sale_day
 from tillcast.functions.measures import has_valid_price
-from tillcast.operators.history import history
+from tillcast.operators.history import dated, history
 from tillcast.operators.joins import lookup
 from tillcast.operators.ordering import up_to_row
 from tillcast.operators.sizing import find_hot_keys
@@ -74,7 +73,7 @@ def constant_price_spells(sales: DataFrame, last_month: int = LAST_MONTH, block_
     numbers, which are scanned apart and stitched together.
     """
     paid = _paid_sales(sales, last_month)
-    rows = paid.select(*PAIR, "row_no", "item_price", "units", sale_day().alias("day")).where("day IS NOT NULL")
+    rows = dated(paid).select(*PAIR, "row_no", "item_price", "units", F.col("sale_day").alias("day"))
     hot = find_hot_keys(paid, PAIR)
     if hot:
         ordinary, crowded = hot.split(rows)

@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.defaults import LAST_MONTH, MONTH, PAIR
-from tillcast.functions.dates import sale_day
 from tillcast.operators.dimensions import translate
-from tillcast.operators.history import clipped_months, history, month_column, months_through, pivot_months, total_of
+from tillcast.operators.history import (
+    clipped_months,
+    dated,
+    history,
+    month_column,
+    months_through,
+    pivot_months,
+    total_of,
+)
 from tillcast.operators.joins import lookup
+from tillcast.operators.sizing import materialize_if_large
 from tillcast.sources.scratch import materialize
 
 # The most cells that a dense block of the item-by-shop matrix, or of its product, may have in a task.
@@ -53,15 +61,15 @@ def yearly_growth(sales: DataFrame, last_month: int = LAST_MONTH) -> DataFrame:
 
 def closures(sales: DataFrame, last_month: int = LAST_MONTH, min_days: int = 7) -> DataFrame:
     """Runs of ``min_days`` or more without a sale, between a shop's first trading day and the chain's last."""
-    days = history(sales, last_month).select("shop_id", sale_day().alias("day")).dropna().distinct()
-    reopens = F.lead("day").over(Window.partitionBy("shop_id").orderBy("day"))
+    days = dated(materialize_if_large(history(sales, last_month).select("shop_id", "sale_date").distinct()))
+    reopens = F.lead("sale_day").over(Window.partitionBy("shop_id").orderBy("sale_day"))
     return (
-        days.withColumns({"reopens": reopens, "horizon": days.select(F.max("day")).scalar()})
+        days.withColumns({"reopens": reopens, "horizon": days.select(F.max("sale_day")).scalar()})
         .selectExpr(
             "shop_id",
-            "day + 1 AS first_day",
+            "sale_day + 1 AS first_day",
             "coalesce(reopens - 1, horizon) AS last_day",
-            "datediff(coalesce(reopens - 1, horizon), day) AS closed_days",
+            "datediff(coalesce(reopens - 1, horizon), sale_day) AS closed_days",
             "reopens IS NULL AS still_closed",
         )
         .where(f"closed_days >= {min_days}")

@@ -19,6 +19,14 @@ HOT_KEY_ROWS = 200_000
 # A key beyond the 1,024 largest holds under a thousandth of the rows, and takes the ordinary path.
 _MAX_HOT_KEYS = 1024
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# An input too small to hold a hot key at this density is not scanned for one.
+_MIN_BYTES_PER_ROW = 8
+
+
+def source_bytes(frame: DataFrame) -> int:
+    """The stored size of everything that ``frame`` reads. It is taken from file listings, without running a job."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -27,9 +35,7 @@ def is_small(frame: DataFrame) -> bool:
     This bounds any table that has no more rows than its sources. Spark's own estimate multiplies the sizes of joined
     tables, which rules out broadcasting even a tiny dimension once it has been joined to another.
     """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) <= limit
+    return source_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:
@@ -59,10 +65,10 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate the most frequent keys from one scan of the key columns. Null counts as a key."""
-    if rows.isStreaming or is_small(rows):
-        return HotKeys(tuple(keys), {})
     settings = rows.sparkSession.conf
     limit = int(settings.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    if rows.isStreaming or source_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
+        return HotKeys(tuple(keys), {})
     max_slices = 4 * int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()

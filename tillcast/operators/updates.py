@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.defaults import MONTH, PAIR
-from tillcast.operators.history import month_column, months_through, pivot_months
 from tillcast.operators.joins import lookup
 
 
 def unseen_bookings(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     """The sales of a feed without redeliveries whose ``sale_no`` is not yet in the ``ledger``."""
-    return lookup(feed, ledger.select("sale_no"), "sale_no", "left_anti").select(*feed.columns)
+    return lookup(feed, ledger.select("sale_no").dropna(), "sale_no", "left_anti").select(*feed.columns)
 
 
 def counted_totals(rows: DataFrame, from_feed: bool) -> DataFrame:
@@ -33,15 +32,6 @@ def with_origin(totals: DataFrame) -> DataFrame:
     return totals.selectExpr(*PAIR, MONTH, "sale_rows", "units", origin)
 
 
-def extend_history(stored: DataFrame, rows: DataFrame, closing_month: int) -> DataFrame:
-    """Add history ``rows`` to the unclipped wide totals that end before ``closing_month``; flags new pairs."""
-    months = months_through(closing_month)
-    before = stored.withColumns({month_column(closing_month): F.lit(0.0), "is_new": F.lit(False)})
-    changes = pivot_months(rows, months).withColumn("is_new", F.lit(True))
-    sums = [F.expr(f"sum({name}) AS {name}") for name in map(month_column, months)]
-    return before.unionByName(changes).groupBy(*PAIR).agg(F.bool_and("is_new").alias("is_new"), *sums)
-
-
 def apply_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
     """The ``catalog`` after its ``edits``, with the ``outcome`` for each item.
 

@@ -3,12 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillcast.defaults import CLIP_BOUNDS, FORECAST, LAST_MONTH, PAIR
-from tillcast.functions.measures import clipped
 from tillcast.operators.dimensions import ATTRIBUTES, Dimensions
-from tillcast.operators.history import history, month_column, months_through, pivot_months
+from tillcast.operators.history import clip_months, history, month_column, months_through, pivot_months
 from tillcast.operators.joins import lookup
 
 
@@ -38,8 +36,9 @@ def lag_window(
     months = {f"lag_{lag}": target_month - lag for lag in range(lags, 0, -1)}
     if labelled:
         months["label"] = target_month
-    totals = [(clipped(month_column(m), bounds) if m >= 0 else F.lit(0.0)).alias(name) for name, m in months.items()]
-    return wide.select(*PAIR, *keep, *totals)
+    totals = [f"{month_column(month) if month >= 0 else '0d'} AS {name}" for name, month in months.items()]
+    stored = [month for month in months.values() if month >= 0]
+    return clip_months(wide, stored, bounds).selectExpr(*PAIR, *keep, *totals)
 
 
 def with_forecasts(pairs: DataFrame, forecasts: DataFrame) -> DataFrame:

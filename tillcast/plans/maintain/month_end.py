@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from tillcast.defaults import FORECAST, LAST_MONTH, MONTH, PAIR
 from tillcast.models.boosting import TreeSettings
 from tillcast.models.demand import LIGHT_REGRESSOR, DemandRegressor, has_model, load_model
-from tillcast.operators.history import history, months_through, once_per_booking, pivot_months, with_new_sales
-from tillcast.operators.updates import extend_history, unseen_bookings
+from tillcast.operators.history import (
+    history,
+    monthly_totals,
+    months_through,
+    once_per_booking,
+    pivot_months,
+    with_new_sales,
+)
+from tillcast.operators.updates import unseen_bookings
 from tillcast.operators.windows import lag_window, pair_features
 from tillcast.plans.retail import Retail
 from tillcast.sources.inputs import Source
@@ -24,35 +31,38 @@ def roll_window_forward(
 ) -> DataFrame:
     """Move the table ``rolled_window`` on so that its label is ``closing_month``, with late sales and new pairs.
 
-    Late sales have to be added before clipping, so the unclipped totals are kept as ``window_totals``, and the booked
-    sales that they include as ``window_sales``. The tables record the month that they have reached: a rerun shifts
-    nothing, and the earlier window stays current until the new one is complete.
+    Late sales have to be added before clipping, so the unclipped units behind the window are kept as ``window_units``.
+    Closing a month appends that month's sales and the bookings not yet taken in; older sales are not read again. Both
+    tables record the month that they have reached, so a rerun shifts nothing, and the earlier window stays current
+    until the new one is complete.
     """
     folder = output_folder(spark, output)
-    totals = _close_month(Retail(spark, source), folder, closing_month)
+    units = _close_month(Retail(spark, source), Table(spark, f"{folder}/window_units"), closing_month)
     window = Table(spark, f"{folder}/rolled_window")
     if window.notes.get("month") != closing_month:
+        is_new = F.expr(f"min(closed_with) = {closing_month} AS is_new")
+        totals = pivot_months(units, months_through(closing_month, lags + 1), is_new)
         window.replace(lag_window(totals, closing_month, lags, labelled=True, keep=["is_new"]), month=closing_month)
     return window.read()
 
 
-def _close_month(data: Retail, folder: str, month: int) -> DataFrame:
-    """The stored unclipped totals, extended through ``month`` unless they already reach it."""
-    totals, ledger = Table(data.spark, f"{folder}/window_totals"), Table(data.spark, f"{folder}/window_sales")
-    if not totals.exists:
-        opening = pivot_months(history(data.sales, month - 1), months_through(month - 1))
-        totals.replace(opening, month=month - 1, ledger_version=0)
-    reached = totals.notes["month"]
+def _close_month(data: Retail, units: Table, month: int) -> DataFrame:
+    """The stored ``units``, extended through ``month`` unless they already reach it."""
+
+    def exported(first: int, last: int) -> DataFrame:
+        totals = monthly_totals(history(data.sales, last, first))
+        return totals.selectExpr(*PAIR, MONTH, "units", "bigint(NULL) AS sale_no", f"{last} AS closed_with")
+
+    if not units.exists:
+        units.replace(exported(0, month - 1), month=month - 1)
+    reached = units.notes["month"]
     if reached not in (month - 1, month):
         raise ValueError(f"cannot close month {month}: the stored window ends with month {reached}")
     if reached < month:
-        columns = [*PAIR, MONTH, "units"]
-        booked = once_per_booking(history(data.new_sales, month).select("sale_no", *columns))
-        ledger.append(unseen_bookings(booked, ledger.read()) if ledger.exists else booked)
-        exported = history(data.sales, month, first_month=month).select(*columns)
-        rows = exported.unionByName(ledger.read(after_version=totals.notes["ledger_version"]).select(*columns))
-        totals.replace(extend_history(totals.read(), rows, month), month=month, ledger_version=ledger.version)
-    return totals.read()
+        booked = history(data.new_sales, month).selectExpr(*PAIR, MONTH, "units", "sale_no", f"{month} AS closed_with")
+        fresh = unseen_bookings(once_per_booking(booked), units.read())
+        units.append(exported(month, month).unionByName(fresh), month=month)
+    return units.read()
 
 
 def monthly_retrain(

@@ -41,16 +41,17 @@ def prepare_features(
     """The pair table: first sale, category, city and monthly totals, neither clipped nor encoded.
 
     Publishes it as ``pairs``, and its slices as ``training`` (without the last month), ``labels`` (the last month)
-    and ``scoring`` (without month 0).
+    and ``scoring`` (without month 0). All four tables read the same files.
     """
     data, folder = Retail(spark, source), output_folder(spark, output)
     months = [month_column(month) for month in months_through(last_month)]
     enriched = data.dimensions.enrich(first_sales_with_history(data.sales, last_month))
-    pairs = Table(spark, f"{folder}/pairs").replace(enriched.select(*SALE.names, *ATTRIBUTES, *months)).read()
-    Table(spark, f"{folder}/training").replace(pairs.drop(months[-1]))
-    Table(spark, f"{folder}/labels").replace(pairs.select(*PAIR, months[-1]))
-    Table(spark, f"{folder}/scoring").replace(pairs.drop(months[0]))
-    return pairs
+    described = [*SALE.names, *ATTRIBUTES]
+    pairs = Table(spark, f"{folder}/pairs").replace(enriched.select(*described, *months))
+    pairs.share_columns("training", [*described, *months[:-1]])
+    pairs.share_columns("labels", [*PAIR, months[-1]])
+    pairs.share_columns("scoring", [*described, *months[1:]])
+    return pairs.read()
 
 
 def _codes(data: Retail, last_month: int) -> DataFrame:

@@ -6,6 +6,7 @@ is overwritten or deleted. A table has one writer at a time.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -98,6 +99,15 @@ class Table:
         kept = [{**part, "partitions": sorted(set(part["partitions"]) - replaced)} for part in self._parts]
         return self._publish(rows, kept, notes)
 
+    def share_columns(self, name: str, columns: Sequence[str]) -> "Table":
+        """Publish some columns of this version as the sibling table ``name``, which reads the same files."""
+        sibling = Versions(self.spark, f"{posixpath.dirname(self.path)}/{name}")
+        parts = [{**part, "folder": f"../{posixpath.basename(self.path)}/{part['folder']}"} for part in self._parts]
+        schema = StructType.fromJson(self._versions.record["schema"])
+        chosen = StructType([schema[column] for column in columns])
+        sibling.publish({**self._versions.record, "parts": parts, "schema": chosen.jsonValue()})
+        return Table(self.spark, sibling.root.path)
+
     @property
     def _parts(self) -> list[dict[str, Any]]:
         return self._versions.record.get("parts", [])
