@@ -9,7 +9,7 @@ The result is an ordinary ``GBTRegressionModel`` whose prediction is the sum of
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassifier
@@ -102,15 +102,18 @@ def boost(
     examples: DataFrame, keys: Sequence[str], features: Sequence[str], settings: TreeSettings, loss: Loss = SQUARED
 ) -> Ensemble:
     """Fit ``label`` from ``features`` on all ``examples``. ``keys`` identify a row and make the fit repeatable."""
+    count = examples.count()
+    if count < 2 * settings.min_leaf_rows:
+        # So few rows cannot be split, and a sample of them might be empty.
+        settings = replace(settings, row_fraction=1.0)
     grow = _grow_in_sequence if settings.stage_size == 1 else _grow_in_stages
-    trees, weights = grow(_training_rows(examples, keys, features), settings, loss)
+    trees, weights = grow(_training_rows(examples, count, keys, features), settings, loss)
     return Ensemble.of(examples.sparkSession, trees, weights, len(features))
 
 
-def _training_rows(examples: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+def _training_rows(examples: DataFrame, count: int, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Evenly spread rows in a fixed order, so that a recomputed partition draws the same samples."""
     spark = examples.sparkSession
-    count = examples.count()
     if count == 0:
         # MLlib rejects an empty table. One blank example gives the constant model that no evidence calls for.
         examples = spark.range(1).selectExpr(*[f"0d AS {name}" for name in dict.fromkeys([*keys, *features, "label"])])
