@@ -82,7 +82,7 @@ def messy_chain() -> dict[str, list[tuple]]:
     requests = [(shop, item) for shop in [*shops, 88, None] for item in [*items, 555, 556, None]] + [HOT_PAIR] * 130
     sale_lines = [
         *[SALES_FILE.header, "01.02.2023,25,1,7,99.5,1.0", "01.02.2023,25,1,7,99.5,1.0", None, "", SALES_FILE.header],
-        *['"02.02.2023","25","1","7","10","-2"', ",,,,,", 'x,"",-0,007,1,2', "d;25;1;7;1;1", "d,25,1,7", "d,1,1,1,1,1,"],
+        *['"02.02.2023","25","1","7","10","-2"', ",,,,,", 'x,"",-0,007,1,2', "d;25;1;7;1;1", "d,25,1,7", "d,1,1,1,1,,"],
         *['d,25,1,7,"9,5",1', 'd,25,1,7,"9.5,1', "d,2147483648,1,7,1,1", "d,25,1,7,1e3,1", "d,25,1,7, 1,1", " "],
     ]
     item_lines = [

@@ -6,12 +6,11 @@ from dataclasses import replace
 from unittest import mock
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
 
 from tests.chains import planted_units
-from tests.support import rmse, rows, stop_at_publish
+from tests.support import data_folder, rmse, rows, stop_at_publish
 from tillcast.models import boosting
 from tillcast.models.boosting import LOGISTIC, TreeSettings, boost, score
 from tillcast.models.demand import CLASSIFIER, REGRESSOR, CountClassifier, DemandRegressor, load_model, stored_nodes
@@ -111,6 +110,14 @@ def test_the_classifier_recovers_classes_with_gaps_and_can_be_saved(spark, plant
         assert chances[model.classes.index(planted_units(shop, item, 34))] > 0.8
 
 
+def test_the_classifier_skips_only_steps_that_cannot_change_its_answer(spark):
+    pairs = Retail(spark, data_folder("sf0.01")).stored_pairs(33)
+    model = CountClassifier.fit(pairs, 33, SMALL, lags=3)
+    likeliest = rows(model.outlook(pairs, 34).select("shop_id", "item_id", "predicted_count"))
+    assert len({count for _, _, count in likeliest}) > 2
+    assert rows(model.predict(pairs, 34)) == likeliest
+
+
 def test_contributions_equal_shapley_values_by_enumeration(spark, pairs, regressor, tmp_path):
     regressor.save(str(tmp_path))
     nodes = stored_nodes(spark, str(tmp_path))
@@ -126,15 +133,14 @@ def test_contributions_equal_shapley_values_by_enumeration(spark, pairs, regress
         return sum(child.cover * expectation(child, values, known) for child in (low, high)) / node.cover
 
     def shapley_values(values):
-        subsets = [frozenset(each) for size in range(len(values) + 1) for each in itertools.combinations(features, size)]
+        sizes = range(len(values) + 1)
+        subsets = [frozenset(each) for size in sizes for each in itertools.combinations(features, size)]
         worth = {s: sum(expectation(by_id[tree, 0], values, s) for tree in range(SMALL.trees)) for s in subsets}
-        return [
-            sum((worth[s | {i}] - worth[s]) / math.comb(len(values) - 1, len(s)) for s in subsets if i not in s) / len(values)
-            for i in features
-        ]
+        orders = [len(values) * math.comb(len(values) - 1, size) for size in sizes]
+        return [sum((worth[s | {i}] - worth[s]) / orders[len(s)] for s in subsets if i not in s) for i in features]
 
     explained = with_contributions(regressor.predict(pairs, 34).fillna(-1), nodes, regressor.features).toPandas()
     effects = explained.filter(like="_effect")
-    pd.testing.assert_series_equal(explained.base_value + effects.sum(axis=1), explained.item_cnt_month, check_names=False)
+    np.testing.assert_allclose(explained.base_value + effects.sum(axis=1), explained.item_cnt_month, atol=1e-9)
     expected = [shapley_values(values) for values in explained[regressor.features].to_numpy()]
     np.testing.assert_allclose(effects, expected, atol=1e-9)

@@ -30,9 +30,8 @@ def ridge(features, labels, penalty):
 
 
 def test_the_lag_model_equals_a_regression_on_written_out_examples(spark, messy, pairs):
-    examples = np.array(
-        [pair.totals[t - 12 : t + 1][::-1] for pair in pairs.itertuples() for t in range(12, 34) if t > pair.first_month]
-    )
+    targets = [(pair.totals, t) for pair in pairs.itertuples() for t in range(12, 34) if t > pair.first_month]
+    examples = np.array([totals[t - 12 : t + 1][::-1] for totals, t in targets])
     result = fitted.linear_lag_model(spark, messy).toPandas()
     assert result.term.tolist() == ["intercept", *[f"lag_{lag}" for lag in range(1, 13)]]
     assert set(result.examples) == {len(examples)}
@@ -81,7 +80,8 @@ def test_affinity_is_the_low_rank_part_of_the_demand_matrix(spark, messy, settin
 
 
 @pytest.mark.parametrize(
-    "job", [fitted.linear_lag_model, fitted.forecast_per_category, fitted.unseen_pair_scores, fitted.item_demand_clusters]
+    "job",
+    [fitted.linear_lag_model, fitted.forecast_per_category, fitted.unseen_pair_scores, fitted.item_demand_clusters],
 )
 def test_no_history_gives_no_rows(spark, empty, job):
     assert job(spark, empty).collect() == []

@@ -56,5 +56,6 @@ def test_only_known_misspellings_are_replaced_and_only_once(apply):
 
 def test_a_day_must_be_real_and_written_exactly(apply):
     assert apply(sale_day("x"), ["29.02.2024", "01.01.0001"]) == [date(2024, 2, 29), date(1, 1, 1)]
-    wrong = ["29.02.2023", "1.2.2023", "2023-02-01", "01.02.2023 ", "01.02.2023\n", "01.01.0000", "٠١.٠١.٢٠٢١", "", None]
+    wrong = ["29.02.2023", "1.2.2023", "2023-02-01", "01.02.2023 ", "01.02.2023\n", "01.01.0000", "٠١.٠١.٢٠٢١"]
+    wrong += ["", None]
     assert apply(sale_day("x"), wrong) == [None] * len(wrong)

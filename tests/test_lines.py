@@ -53,10 +53,11 @@ def test_every_short_line_is_read_like_a_character_scan(spark):
 
 
 IDS = st.none() | st.integers(-(2**63), 2**63 - 1)
+RECORDS = st.lists(st.tuples(st.text(min_size=1), IDS, IDS), min_size=20)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.text(min_size=1), IDS, IDS), min_size=20), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+@given(RECORDS, st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
 def test_written_records_come_back_unchanged(spark, records, quoting):
     def written(record):
         line = io.StringIO()

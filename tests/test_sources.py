@@ -15,6 +15,7 @@ from tillcast.sources.schemas import InputError
 from tillcast.sources.scratch import materialize, shared_folder
 
 SALES_HEADER = "date,date_block_num,shop_id,item_id,item_price,item_cnt_day\n"
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
 
 
 def test_csv_sales_are_numbered_in_file_order_across_splits_and_files(spark, tmp_path):
@@ -22,16 +23,29 @@ def test_csv_sales_are_numbered_in_file_order_across_splits_and_files(spark, tmp
     folder.mkdir()
     for name, items in {"a.csv": range(300), "b.csv": range(300, 310), "c.csv": range(310, 2000)}.items():
         (folder / name).write_text(SALES_HEADER + "".join(f"d,0,1,{item},1.0,1.0\n" for item in items))
-    splitting = session_with(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    splitting = session_with(spark, SMALL_SPLITS)
     assert rows(Inputs(splitting, str(tmp_path)).sales.select("row_no", "item_id")) == [(n, n) for n in range(2000)]
 
 
+def test_raw_files_are_read_as_numbered_lines(spark, tmp_path):
+    lines = [(name, n + 1, f"line {n}") for name, count in (("a.csv", 900), ("b.csv", 5)) for n in range(count)]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("".join(f"{text}\n" for file, _, text in lines if file == name))
+    inputs = Inputs(session_with(spark, SMALL_SPLITS), {"item_csv_lines": f"{tmp_path}/*.csv"})
+    assert rows(inputs.table("item_csv_lines")) == [(n, *line) for n, line in enumerate(lines)]
+
+
 def test_csv_columns_are_matched_by_header_and_text_is_kept(spark, tmp_path):
     text = '﻿shop_id,note,shop_name\n1,x," a ""b"", c\\"\n2,y, Тверь \n3,z,\n'
     (tmp_path / "shops.csv.gz").write_bytes(gzip.compress(text.encode()))
     assert rows(Inputs(spark, str(tmp_path)).shops) == [(1, ' a "b", c\\'), (2, " Тверь "), (3, None)]
 
 
+def test_a_quoted_csv_field_may_span_lines(spark, tmp_path):
+    (tmp_path / "shops.csv").write_text('shop_name,shop_id\n"a\n\nb",1\nc,2\n')
+    assert rows(Inputs(spark, str(tmp_path)).shops) == [(1, "a\n\nb"), (2, "c")]
+
+
 def test_a_malformed_csv_line_stops_the_job(spark, tmp_path):
     (tmp_path / "shops.csv").write_text("shop_name,shop_id\na,one\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
@@ -47,7 +61,7 @@ def test_narrower_numbers_are_widened(spark, tmp_path):
 def test_validation_names_every_schema_problem_and_writes_nothing(spark, tmp_path):
     source = write_inputs(tmp_path / "in")
     pq.write_table(pa.table({"shop_id": ["1"]}), f"{source}/shops.parquet")
-    with pytest.raises(InputError, match=r"shops: column shop_id is string, not bigint; column shop_name .* is missing"):
+    with pytest.raises(InputError, match=r"shops: column shop_id is string, not bigint; column shop_name .* missing"):
         validate_inputs(spark, source, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 

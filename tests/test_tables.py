@@ -53,5 +53,5 @@ def test_upserts_keep_the_latest_row_per_key_through_compaction(spark, tmp_path,
     table, expected = KeyedTable(spark, str(tmp_path), ["month"], max_folders=2), {}
     for changes in ({1: "a", 2: "b"}, {2: None}, {3: "c", 1: "d"}, {1: "e"}):
         expected.update(changes)
-        assert rows(table.upsert(make(*changes.items())).read()) == sorted(expected.items())
+        assert rows(table.append(make(*changes.items())).read()) == sorted(expected.items())
         assert len(table.folders) <= 2

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillcast.defaults import FORECAST, LAST_MONTH, MONTH, PAIR
 from tillcast.operators.history import clipped_months, history, monthly_totals, months_through, total_of
 from tillcast.operators.joins import lookup
-from tillcast.operators.sizing import is_small
+from tillcast.operators.sizing import fits_broadcast, shuffle_tasks
 from tillcast.sources.scratch import cached, checkpoint, materialize
 
 _PASSES_PER_CHECKPOINT = 2
@@ -29,11 +29,10 @@ def _alternate(
     The state keeps its keys and columns, so measuring it once decides for all passes whether it is broadcast.
     """
     state = materialize(state)
-    fits_broadcast = is_small(state)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(rows.repartition(tasks, "item_id").sortWithinPartitions("item_id")) as by_item:
+    is_small = fits_broadcast(state)
+    with cached(rows.repartition(shuffle_tasks(rows), "item_id").sortWithinPartitions("item_id")) as by_item:
         for done in range(1, passes + 1):
-            if not fits_broadcast:
+            if not is_small:
                 state = materialize(step(lookup(by_item, state, keys, "inner", spread_by="item_id")))
                 continue
             state = step(by_item.join(F.broadcast(state), keys))
@@ -105,8 +104,10 @@ def additive_effects(sales: DataFrame, last_month: int = LAST_MONTH, passes: int
     )
     final = materialize(fit_all(last_pass))
     for kind, key in (("shop", "shop_id"), ("month", MONTH)):
-        members = final.groupBy(F.lit(kind).alias("kind"), F.col(key).cast("bigint").alias("member_id"))
-        effects = effects.unionByName(members.agg(F.sum("cells").alias("cells"), F.max(f"{kind}_effect").alias("effect")))
+        members = final.groupBy(F.lit(kind).alias("kind"), F.col(key).cast("bigint").alias("member_id")).agg(
+            F.sum("cells").alias("cells"), F.max(f"{kind}_effect").alias("effect")
+        )
+        effects = effects.unionByName(members)
     return effects
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,16 +87,22 @@ _CURVATURE = f"greatest({_CHANCE} * (1 - {_CHANCE}), 1e-3)"
 LOGISTIC = Loss(step=f"(label - {_CHANCE}) / {_CURVATURE}", weight=_CURVATURE)
 
 
+def _as_numbers(features: Sequence[str]) -> list[str]:
+    """Codes enter as plain numbers, and nulls as ``UNKNOWN``."""
+    return [f"double(coalesce({name}, {UNKNOWN}))" for name in features]
+
+
 def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the ``features`` vector. Codes enter as plain numbers, and nulls as ``UNKNOWN``."""
+    """Add the ``features`` vector. It is sparse where most lags are 0, which keeps cached training rows small."""
     inputs = [f"_{name}" for name in features]
-    numbers = rows.selectExpr("*", *[f"double(coalesce({name}, {UNKNOWN})) AS _{name}" for name in features])
+    numbers = rows.selectExpr("*", *[f"{number} AS {name}" for number, name in zip(_as_numbers(features), inputs)])
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(numbers).drop(*inputs)
 
 
 def score(trees: Ensemble, rows: DataFrame, features: Sequence[str], into: str) -> DataFrame:
-    """Add the ensemble's output as the column ``into``."""
-    return trees.transform(assemble(rows, features)).withColumnRenamed("prediction", into).drop("features")
+    """Add the ensemble's output as the column ``into``. The vectors are dense here, which trees read faster."""
+    vectors = rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_as_numbers(features))})")))
+    return trees.transform(vectors).withColumnRenamed("prediction", into).drop("features")
 
 
 def boost(

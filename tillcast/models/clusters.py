@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.defaults import LAST_MONTH
+from tillcast.defaults import LAST_MONTH, MONTH
 from tillcast.operators.history import history, month_column, month_sums, monthly_totals, months_through
 from tillcast.operators.joins import lookup
 from tillcast.operators.sizing import materialize_if_large
@@ -19,8 +19,10 @@ def life_cycle_clusters(sales: DataFrame, last_month: int = LAST_MONTH, clusters
     profiles = materialize(
         monthly_totals(history(sales, last_month))
         .where("clipped_units > 0")
+        .groupBy("item_id", MONTH)
+        .agg(F.sum("clipped_units").alias("units"))
         .groupBy("item_id")
-        .agg(F.sum("clipped_units").alias("total_units"), *month_sums(months, "clipped_units"))
+        .agg(F.sum("units").alias("total_units"), *month_sums(months))
         .selectExpr("item_id", "total_units", f"array({shares}) AS profile")
         .sortWithinPartitions("item_id")
     )
@@ -28,7 +30,8 @@ def life_cycle_clusters(sales: DataFrame, last_month: int = LAST_MONTH, clusters
     if profiles.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))
     else:
-        assigned = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster").fit(points).transform(points)
+        model = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster").fit(points)
+        assigned = model.transform(points)
     means = ", ".join(f"avg(profile[{month}])" for month in months)
     centres = assigned.groupBy("cluster").agg(F.min("item_id").alias("cluster_id"), F.expr(f"array({means}) AS centre"))
     distance = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0d, (total, gap) -> total + gap)"

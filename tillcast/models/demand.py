@@ -1,7 +1,7 @@
-"""The two demand models. Both read the pair features and carry the codes and feature order that they were fitted with."""
+"""The two demand models. Both read the pair features and keep the codes and feature order of their training."""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,14 @@ from tillcast.operators.windows import lag_window
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import Versions
 
-# Default settings of the two production models, and lighter ones for jobs that fit a model on the way to something else.
+# Default settings of the two production models.
 REGRESSOR = TreeSettings()
-CLASSIFIER = TreeSettings(trees=100, max_leaves=31, learning_rate=0.1, max_bins=255, feature_fraction=0.5, min_leaf_rows=20)
-LIGHT_REGRESSOR = TreeSettings(trees=80, max_leaves=8)
-LIGHT_CLASSIFIER = TreeSettings(trees=60, max_leaves=8, learning_rate=0.1, feature_fraction=0.5, min_leaf_rows=20)
+CLASSIFIER = TreeSettings(
+    trees=100, max_leaves=31, learning_rate=0.1, max_bins=100, feature_fraction=0.5, min_leaf_rows=20
+)
+# Lighter ones, for jobs that fit a model on the way to something else.
+LIGHT_REGRESSOR = replace(REGRESSOR, trees=80, max_leaves=8)
+LIGHT_CLASSIFIER = replace(CLASSIFIER, trees=60, max_leaves=8)
 
 
 def feature_names(lags: int) -> list[str]:
@@ -39,28 +42,31 @@ class DemandModel:
 
     @property
     def features(self) -> list[str]:
+        """The inputs of the trees, in order."""
         return feature_names(self.lags)
 
     def scoring_window(self, pairs: DataFrame, target_month: int, keep: Sequence[str] = ()) -> DataFrame:
         """The features for ``target_month`` and the columns in ``keep``. Labels unseen in training count as unknown."""
         return lag_window(encode(pairs, self.codes), target_month, self.lags, labelled=False, keep=[*ATTRIBUTES, *keep])
 
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the loss reduction of all splits; all 0 if no tree splits."""
+        return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
+
     def save(self, path: str) -> None:
         """Publish a new version. Until it is complete, ``load_model`` keeps returning the one before."""
         versions = Versions(self.codes.sparkSession, path)
         folder = versions.new_folder()
         self.trees.save(f"{path}/{folder}/trees")
         self.codes.write.parquet(f"{path}/{folder}/codes")
-        description = {"features": self.features, "lags": self.lags, "settings": asdict(self.settings)}
-        versions.publish({"folder": folder, **description, **self._extra_fields()})
+        versions.publish({"folder": folder, **self._description()})
 
-    def _extra_fields(self) -> dict[str, object]:
-        return {}
+    def _description(self) -> dict[str, object]:
+        return {"features": self.features, "lags": self.lags, "settings": asdict(self.settings)}
 
 
-def _training_window(pairs: DataFrame, label_month: int, lags: int) -> tuple[DataFrame, DataFrame]:
-    codes = materialize(fit_codes(pairs))
-    return codes, lag_window(encode(pairs, codes), label_month, lags, labelled=True)
+def _labelled_window(pairs: DataFrame, codes: DataFrame, label_month: int, lags: int) -> DataFrame:
+    return lag_window(encode(pairs, codes), label_month, lags, labelled=True)
 
 
 @dataclass(frozen=True)
@@ -71,10 +77,11 @@ class DemandRegressor(DemandModel):
     def fit(
         cls, pairs: DataFrame, label_month: int, settings: TreeSettings = REGRESSOR, lags: int | None = None
     ) -> "DemandRegressor":
-        """Learn ``label_month`` from the ``lags`` months before it (by default all). ``pairs`` is read several times."""
+        """Learn ``label_month`` from the ``lags`` months before it, by default all. Reads ``pairs`` several times."""
         lags = label_month if lags is None else lags
-        codes, window = _training_window(pairs, label_month, lags)
-        return cls(boost(window, PAIR, feature_names(lags), settings), codes, lags, settings)
+        codes = materialize(fit_codes(pairs))
+        trees = boost(_labelled_window(pairs, codes, label_month, lags), PAIR, feature_names(lags), settings)
+        return cls(trees, codes, lags, settings)
 
     def predict(self, pairs: DataFrame, target_month: int, keep: Sequence[str] = ()) -> DataFrame:
         """The scoring window with the unclipped forecast ``item_cnt_month``."""
@@ -82,14 +89,10 @@ class DemandRegressor(DemandModel):
 
     def error_curve(self, pairs: DataFrame, label_month: int) -> list[float]:
         """The RMSE on ``label_month`` of the first tree, the first two and so on, from one pass over the pairs."""
-        window = lag_window(encode(pairs, self.codes), label_month, self.lags, labelled=True)
-        if window.isEmpty():
+        if pairs.isEmpty():
             return []
-        return [error**0.5 for error in self.trees.evaluateEachIteration(assemble(window, self.features), "squared")]
-
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the error reduction of all splits; all 0 if no tree splits."""
-        return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
+        examples = assemble(_labelled_window(pairs, self.codes, label_month, self.lags), self.features)
+        return [error**0.5 for error in self.trees.evaluateEachIteration(examples, "squared")]
 
 
 @dataclass(frozen=True)
@@ -108,60 +111,78 @@ class CountClassifier(DemandModel):
     def fit(
         cls, pairs: DataFrame, label_month: int, settings: TreeSettings = CLASSIFIER, lags: int | None = None
     ) -> "CountClassifier":
-        """Learn the clipped total of ``label_month``, without its fraction. ``pairs`` is read several times."""
+        """Learn the clipped total of ``label_month``, without its fraction. Reads ``pairs`` several times."""
         lags = label_month if lags is None else lags
-        codes, window = _training_window(pairs, label_month, lags)
+        codes = materialize(fit_codes(pairs))
         counts = pairs.select(F.floor(clipped(month_column(label_month)))).distinct().collect()
         classes = tuple(sorted(count for (count,) in counts)) or (0,)
         steps = (
-            window.withColumn("place", F.expr(f"array_position(array{_sql_list(classes)}, int(floor(label))) - 1"))
+            _labelled_window(pairs, codes, label_month, lags)
+            .withColumn("place", F.expr(f"array_position({_array(classes)}, int(floor(label))) - 1"))
             .withColumn("step", F.expr(f"explode(sequence(0, least(place, {max(len(classes) - 2, 0)})))"))
             .withColumn("label", F.expr("double(place > step)"))
         )
         trees = boost(steps, [*PAIR, "step"], [*feature_names(lags), "step"], settings, LOGISTIC)
         return cls(trees, codes, lags, settings, classes)
 
+    @property
+    def features(self) -> list[str]:
+        return [*super().features, "step"]
+
     def probabilities(self, pairs: DataFrame, target_month: int) -> DataFrame:
         """One row per pair with ``probabilities``: an array in the order of ``classes`` that sums to 1."""
+        return self._follow_steps(self.scoring_window(pairs, target_month), to_the_end="true")
+
+    def outlook(self, pairs: DataFrame, target_month: int) -> DataFrame:
+        """Per pair the most likely count (the lower on ties), the chance of any sale and the expected count."""
+        selling = {count: f"probabilities[{place}]" for place, count in enumerate(self.classes) if count > 0}
+        return self.probabilities(pairs, target_month).selectExpr(
+            *PAIR,
+            f"{self._likeliest} AS predicted_count",
+            f"least({_sum(selling.values())}, 1d) AS sale_probability",
+            f"{_sum(f'{count} * {chance}' for count, chance in selling.items())} AS expected_count",
+        )
+
+    def predict(self, pairs: DataFrame, target_month: int) -> DataFrame:
+        """The most likely count of each pair, as ``item_cnt_month``.
+
+        Where the lowest class has a chance of a half or more, as for most pairs, no other can beat it and the further
+        steps are not scored.
+        """
+        at_start = self.scoring_window(pairs, target_month).withColumn("step", F.lit(0))
+        chances = self._follow_steps(score(self.trees, at_start, self.features, "first_odds"), "first_odds > 0")
+        return chances.selectExpr(*PAIR, f"double({self._likeliest}) AS {FORECAST}")
+
+    @property
+    def _likeliest(self) -> str:
+        return f"element_at({_array(self.classes)}, int(array_position(probabilities, array_max(probabilities))))"
+
+    def _follow_steps(self, window: DataFrame, to_the_end: str) -> DataFrame:
+        """Class probabilities from all steps where the condition ``to_the_end`` holds, and else from the first."""
         steps = range(len(self.classes) - 1)
-        window = self.scoring_window(pairs, target_month)
         if not steps:
             return window.selectExpr(*PAIR, "array(1d) AS probabilities")
-        asked = window.withColumn("step", F.expr(f"explode(sequence(0, {steps[-1]}))"))
+        asked = window.withColumn("step", F.expr(f"explode(sequence(0, if({to_the_end}, {steps[-1]}, 0)))"))
         goes_on = (
-            score(self.trees, asked, [*self.features, "step"], "log_odds")
+            score(self.trees, asked, self.features, "log_odds")
+            .withColumn("chance", F.expr("1 / (1 + exp(-log_odds))"))
             .groupBy(*PAIR)
-            .agg(*[F.expr(f"1 / (1 + exp(-max(log_odds) FILTER (WHERE step = {step}))) AS on_{step}") for step in steps])
+            .agg(*[F.expr(f"max(if(step = {step}, chance, 0d)) AS on_{step}") for step in steps])
         )
         stops = [*[f"(1 - on_{step})" for step in steps], "1d"]
         chances = [" * ".join([*[f"on_{step}" for step in range(place)], stop]) for place, stop in enumerate(stops)]
-        return goes_on.selectExpr(*PAIR, f"array{_sql_list(chances)} AS probabilities")
+        return goes_on.selectExpr(*PAIR, f"{_array(chances)} AS probabilities")
 
-    def outlook(self, pairs: DataFrame, target_month: int) -> DataFrame:
-        """Per pair the most likely count (the lower on ties), the chance of any sale and the expected count."""
-        selling = [(f"probabilities[{place}]", count) for place, count in enumerate(self.classes) if count > 0]
-        likeliest = "int(array_position(probabilities, array_max(probabilities)))"
-        return self.probabilities(pairs, target_month).selectExpr(
-            *PAIR,
-            f"element_at(array{_sql_list(self.classes)}, {likeliest}) AS predicted_count",
-            f"least({' + '.join(['0d', *[chance for chance, _ in selling]])}, 1d) AS sale_probability",
-            f"{' + '.join(['0d', *[f'{count} * {chance}' for chance, count in selling]])} AS expected_count",
-        )
+    def _description(self) -> dict[str, object]:
+        return {**super()._description(), "classes": self.classes}
 
-    def predict(self, pairs: DataFrame, target_month: int) -> DataFrame:
-        """The most likely count of each pair, as ``item_cnt_month``."""
-        return self.outlook(pairs, target_month).selectExpr(*PAIR, f"double(predicted_count) AS {FORECAST}")
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the loss reduction of all splits; ``step`` is the count being decided."""
-        return dict(zip([*self.features, "step"], self.trees.featureImportances.toArray().tolist()))
+def _array(values: Iterable[object]) -> str:
+    return f"array({', '.join(map(str, values))})"
 
-    def _extra_fields(self) -> dict[str, object]:
-        return {"classes": self.classes}
 
-
-def _sql_list(values) -> str:
-    return f"({', '.join(map(str, values))})"
+def _sum(terms: Iterable[str]) -> str:
+    return " + ".join(["0d", *terms])
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
@@ -173,12 +194,13 @@ def load_model(spark: SparkSession, path: str) -> DemandRegressor | CountClassif
     record = Versions(spark, path).record
     if not record:
         raise FileNotFoundError(f"no model has been published at {path}")
-    if record["features"] != feature_names(record["lags"]):
-        raise ValueError(f"the model at {path} was trained on other features: {record['features']}")
     folder = f"{path}/{record['folder']}"
     trees, codes = Ensemble.open(spark, f"{folder}/trees"), spark.read.parquet(f"{folder}/codes")
     shared = (trees, codes, record["lags"], TreeSettings(**record["settings"]))
-    return CountClassifier(*shared, tuple(record["classes"])) if "classes" in record else DemandRegressor(*shared)
+    model = CountClassifier(*shared, tuple(record["classes"])) if "classes" in record else DemandRegressor(*shared)
+    if model.features != record["features"]:
+        raise ValueError(f"the model at {path} was trained on other features: {record['features']}")
+    return model
 
 
 def stored_nodes(spark: SparkSession, path: str) -> DataFrame:

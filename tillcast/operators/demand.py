@@ -69,13 +69,13 @@ def launch_profiles(sales: DataFrame, items: DataFrame, last_month: int = LAST_M
     launched = (
         _item_months(sales, last_month)
         .groupBy("item_id")
-        .agg(F.min(MONTH).alias("launch"), F.expr(f"map_from_entries(collect_list(struct({MONTH}, units))) AS by_month"))
+        .agg(F.min(MONTH).alias("launch"), F.expr(f"map_from_entries(collect_list(struct({MONTH}, units))) AS totals"))
         .where("launch > 0")
     )
     return (
         lookup(launched, items, "item_id")
         .withColumn("age", F.expr(f"explode(sequence(0, least({ages - 1}, {last_month} - launch)))"))
-        .withColumn("units", F.expr("coalesce(by_month[launch + age], 0d)"))
+        .withColumn("units", F.expr("coalesce(totals[launch + age], 0d)"))
         .groupBy("item_category_id", "age")
         .agg(
             F.count("*").alias("item_count"),

@@ -10,7 +10,9 @@ from tillcast.operators.baselines import rule_forecasts
 from tillcast.operators.history import clipped_months, history, month_column, pair_series, with_new_sales
 
 
-def errors(rows: DataFrame, forecasts: Mapping[str, Column], by: Sequence[str] = (), counted: str = "requests") -> DataFrame:
+def errors(
+    rows: DataFrame, forecasts: Mapping[str, Column], by: Sequence[str] = (), counted: str = "requests"
+) -> DataFrame:
     """Compare each named forecast with the column ``actual``, in one pass over the ``rows``.
 
     Gives one row per group and ``method``, with the number of rows as ``counted``, ``rmse``, ``mae`` and the means of

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillcast.defaults import LAST_MONTH, MONTH, PAIR
 from tillcast.operators.history import history, monthly_totals
 from tillcast.operators.joins import lookup
+from tillcast.operators.sizing import shuffle_tasks
 from tillcast.sources.scratch import materialize
 
 
@@ -17,46 +18,39 @@ def monthly_grid(
 ) -> DataFrame:
     """Each month's active shops by its active items, with the pair's clipped total and ``lags`` of it.
 
-    The grid is many times larger than the sales and mostly zeros, so it is never shuffled. The non-zero values of an
-    item and month travel as one map per block of about ``block_shops`` shops, and rows are unfolded last.
+    The grid is many times larger than the sales and mostly zeros, so it is never shuffled. Each item's totals, at most
+    one per shop and month, are gathered into maps, and the grid's rows are unfolded from those last. Shops are kept in
+    blocks of about ``block_shops``, because finding a key in a map takes as long as the map is.
     """
-    cells = materialize(monthly_totals(history(sales, last_month)).drop("units"))
-    shop_months = materialize(cells.select(MONTH, "shop_id").distinct())
+    rows = history(sales, last_month)
+    shop_months = materialize(rows.select(MONTH, "shop_id").distinct())
     blocks = max(1, math.ceil(shop_months.select("shop_id").distinct().count() / block_shops))
     block = F.pmod(F.xxhash64("shop_id"), F.lit(blocks)).alias("block")
     shops = (
         shop_months.groupBy(MONTH, block)
-        .agg(F.collect_list("shop_id").alias("shop_ids"))
+        .agg(F.sort_array(F.collect_list("shop_id")).alias("shop_ids"))
         .groupBy(MONTH)
         .agg(F.expr("collect_list(struct(block, shop_ids)) AS blocks"))
     )
-    slots = lookup(cells.select(MONTH, "item_id").distinct(), shops, MONTH, "inner", spread_by="item_id")
-
-    distances = {"label": 0, **{f"lag_{lag}": lag for lag in lags}}
-    by_shop = [
-        F.expr(f"map_from_entries(collect_list(if(distance = {lag}, struct(shop_id, clipped_units), NULL))) AS {name}")
-        for name, lag in distances.items()
-    ]
-    keys = [MONTH, "item_id", "block"]
-    # A fixed number of tasks: adaptive coalescing would size them by these compact rows and not by what they unfold to.
-    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = (
-        cells.where("clipped_units != 0")
-        .withColumn("distance", F.explode(F.lit(sorted(set(distances.values())))))
-        .withColumns({MONTH: F.expr(f"{MONTH} + distance"), "block": block})
-        .where(f"{MONTH} <= {last_month}")
-        .repartition(tasks, *keys)
-        .groupBy(*keys)
-        .agg(*by_shop)
+    items = (
+        monthly_totals(rows)
+        # Adaptive coalescing would size the tasks by these compact rows, and not by what they unfold to.
+        .repartition(shuffle_tasks(sales), "item_id")
+        .groupBy("item_id", MONTH, block)
+        .agg(F.expr("map_from_entries(collect_list(struct(shop_id, clipped_units))) AS by_shop"))
+        .groupBy("item_id")
+        .agg(
+            F.collect_set(MONTH).alias("months"),
+            F.expr(f"map_from_entries(collect_list(struct({MONTH} * {blocks} + block, by_shop))) AS totals"),
+        )
     )
+    distances = {"label": 0, **{f"lag_{lag}": lag for lag in lags}}
+    maps = [f"totals[({MONTH} - {lag}) * {blocks} + block] AS {name}" for name, lag in distances.items()]
+    values = [f"if({MONTH} >= {lag}, coalesce({name}[shop_id], 0d), NULL) AS {name}" for name, lag in distances.items()]
     return (
-        slots.selectExpr(MONTH, "item_id", "inline(blocks)")
-        .repartition(tasks, *keys)
-        .join(values.hint("merge"), keys, "left")
+        lookup(items.withColumn(MONTH, F.explode("months")), shops, MONTH, "inner", spread_by="item_id")
+        .selectExpr(MONTH, "item_id", "totals", "inline(blocks)")
+        .selectExpr(MONTH, "item_id", "shop_ids", *maps)
         .withColumn("shop_id", F.explode("shop_ids"))
-        .selectExpr(
-            MONTH,
-            *PAIR,
-            *[f"if({MONTH} >= {lag}, coalesce({name}[shop_id], 0d), NULL) AS {name}" for name, lag in distances.items()],
-        )
+        .selectExpr(MONTH, *PAIR, *values)
     )

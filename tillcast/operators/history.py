@@ -68,14 +68,14 @@ def monthly_totals(rows: DataFrame, *aggregates: Column) -> DataFrame:
     return totals.withColumn("clipped_units", clipped("units"))
 
 
-def month_sums(months: Iterable[int], value: str = "units", fill: bool = True) -> list[Column]:
+def month_sums(months: Iterable[int], fill: bool = True) -> list[Column]:
     """One aggregate per month. A month without rows gives 0, or null without ``fill``.
 
     Filtered sums spread the months in a single partially aggregated shuffle, where ``pivot`` plans two.
     """
     empty = "0d" if fill else "NULL"
     return [
-        F.expr(f"coalesce(sum({value}) FILTER (WHERE {MONTH} = {month}), {empty}) AS {month_column(month)}")
+        F.expr(f"coalesce(sum(units) FILTER (WHERE {MONTH} = {month}), {empty}) AS {month_column(month)}")
         for month in months
     ]
 

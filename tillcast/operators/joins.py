@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.sizing import HotKeys, find_hot_keys, is_small
+from tillcast.operators.sizing import HotKeys, find_hot_keys, fits_broadcast
 
 
 def lookup(
@@ -20,16 +20,24 @@ def lookup(
     cannot split a skewed join whose other side is an aggregate on the same keys.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if is_small(table):
+    if fits_broadcast(table, saves_shuffling=rows):
         return rows.join(F.broadcast(table), keys, how)
     hot = find_hot_keys(rows, keys) if spread_by else None
     if not hot:
-        return rows.join(table, keys, how)
+        return rows.join(table.hint("merge"), keys, how)
     # Both sides have to hash a key alike, which takes equal types.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     salted = _with_slices(rows, hot).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_slices"))
     copies = _with_slices(table, hot).withColumn("_salt", F.expr("explode(sequence(0L, _slices - 1))"))
-    return salted.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_slices").join(copies.drop("_slices").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of ``table`` that ``batch`` matches. A small batch thus scans a table without shuffling it."""
+    wanted = batch.select(*keys)
+    if fits_broadcast(wanted, saves_shuffling=table):
+        return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    return table
 
 
 def _with_slices(rows: DataFrame, hot: HotKeys) -> DataFrame:

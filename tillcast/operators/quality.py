@@ -188,7 +188,7 @@ def lag_drift(sales: DataFrame, last_month: int = LAST_MONTH) -> DataFrame:
     return (
         months.withColumn("shift", F.expr("explode(array(0, 1))"))
         .groupBy(F.expr(f"{last_month} + shift - month AS lag_no"))
-        .agg(F.expr("first(spread) FILTER (WHERE shift = 0) AS t"), F.expr("first(spread) FILTER (WHERE shift = 1) AS s"))
+        .agg(F.min_by("spread", "month").alias("t"), F.max_by("spread", "month").alias("s"))
         .where(f"lag_no BETWEEN 1 AND {last_month}")
         .selectExpr("lag_no", "t.mean AS train_mean", "s.mean AS score_mean", f"{psi} AS psi")
     )

@@ -31,7 +31,9 @@ def cube_totals(sales: DataFrame, dimensions: Dimensions, last_month: int = LAST
     per_item = reduced.groupingSets(levels, *levels[0]).agg(F.grouping_id().alias("level"), *sums)
     keys = ["level", "city", MONTH]
     per_category = (
-        lookup(per_item, dimensions.items, "item_id").groupBy(*keys, "big_category").agg(F.count("*").alias("items"), *sums)
+        lookup(per_item, dimensions.items, "item_id")
+        .groupBy(*keys, "big_category")
+        .agg(F.count("*").alias("items"), *sums)
     )
     return (
         per_category.groupingSets([[*keys, "big_category"], keys], *keys, "big_category")
@@ -82,9 +84,9 @@ def revenue_classes(sales: DataFrame, last_month: int = LAST_MONTH, months: int
     recent = history(sales, last_month, months_through(last_month, months).start)
     revenues = recent.groupBy("item_id").agg(total_revenue().alias("revenue")).where("revenue > 0")
     # Whole cents add up exactly, so the class limits do not depend on the order of summation.
+    in_cents = revenues.withColumn("cents", F.expr("rint(revenue * 100)"))
     sums = {"revenue_rank": F.lit(1), "covered": F.col("cents")}
-    ranked = running_totals(revenues.withColumn("cents", F.expr("rint(revenue * 100)")), [F.desc("revenue"), "item_id"], sums)
-    return ranked.selectExpr(
+    return running_totals(in_cents, [F.desc("revenue"), "item_id"], sums).selectExpr(
         "item_id",
         "revenue",
         "revenue_rank",

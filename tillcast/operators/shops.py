@@ -26,7 +26,9 @@ from tillcast.sources.scratch import materialize
 _BLOCK_CELLS = 4_000_000
 
 
-def city_totals(sales: DataFrame, cities: DataFrame, dictionaries: DataFrame, last_month: int = LAST_MONTH) -> DataFrame:
+def city_totals(
+    sales: DataFrame, cities: DataFrame, dictionaries: DataFrame, last_month: int = LAST_MONTH
+) -> DataFrame:
     """Selling shops and units per city and month. Cities that share a translation stay apart."""
     shop_months = history(sales, last_month).groupBy("shop_id", MONTH).agg(F.sum("units").alias("units"))
     return (

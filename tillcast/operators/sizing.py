@@ -9,9 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tillcast.sources.scratch import materialize
 
+# How many times larger rows may be in memory than in compressed files.
+_COMPRESSION = 10
+
 # A key with more rows than this session setting is split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.tillcast.hotKeyRows"
 HOT_KEY_ROWS = 200_000
@@ -23,24 +27,53 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MIN_BYTES_PER_ROW = 8
 
 
+def shuffle_tasks(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def source_bytes(frame: DataFrame) -> int:
     """The stored size of everything that ``frame`` reads. It is taken from file listings, without running a job."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether everything that ``frame`` reads fits ``spark.sql.autoBroadcastJoinThreshold``.
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _is_tiny(frame: DataFrame) -> bool:
+    return source_bytes(frame) * _COMPRESSION <= _broadcast_limit(frame)
 
-    This bounds any table that has no more rows than its sources. Spark's own estimate multiplies the sizes of joined
-    tables, which rules out broadcasting even a tiny dimension once it has been joined to another.
+
+def fits_broadcast(table: DataFrame, saves_shuffling: DataFrame | None = None) -> bool:
+    """Whether ``table``, which has no more rows than its sources, fits ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's own estimate errs both ways: it takes compressed file sizes at face value, and it multiplies the sizes of
+    joined tables. So unless its sources are tiny, the table's rows are counted. It is taken to be too large if that
+    would mean reading a lot, or nearly as much as the other side of the join.
     """
-    return source_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if _is_tiny(table):
+        return True
+    stored, limit = source_bytes(table), _broadcast_limit(table)
+    if stored > limit * _COMPRESSION or (saves_shuffling is not None and 2 * stored > source_bytes(saves_shuffling)):
+        return False
+    return (table.selectExpr(f"sum({_row_bytes(table)})").first()[0] or 0) <= limit
+
+
+def _row_bytes(table: DataFrame) -> str:
+    """SQL for the size of a row in memory."""
+    sizes = [f"{8 + 8 * len(table.columns)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
+    return " + ".join(sizes)
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:
     """Store a summary of large inputs, so that it is computed once and joined according to its own size."""
-    return frame if is_small(frame) else materialize(frame)
+    return frame if _is_tiny(frame) else materialize(frame)
 
 
 @dataclass(frozen=True)
@@ -65,11 +98,10 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate the most frequent keys from one scan of the key columns. Null counts as a key."""
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    if rows.isStreaming or source_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    if source_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
         return HotKeys(tuple(keys), {})
-    max_slices = 4 * int(settings.get("spark.sql.shuffle.partitions"))
+    max_slices = 4 * shuffle_tasks(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     largest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)

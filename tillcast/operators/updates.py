@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.defaults import MONTH, PAIR
-from tillcast.operators.joins import lookup
+from tillcast.operators.joins import lookup, narrowed
 
 
 def unseen_bookings(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     """The sales of a feed without redeliveries whose ``sale_no`` is not yet in the ``ledger``."""
-    return lookup(feed, ledger.select("sale_no").dropna(), "sale_no", "left_anti").select(*feed.columns)
+    known = narrowed(ledger.select("sale_no").dropna(), feed, ["sale_no"])
+    return lookup(feed, known, "sale_no", "left_anti").select(*feed.columns)
 
 
 def counted_totals(rows: DataFrame, from_feed: bool) -> DataFrame:
@@ -40,7 +41,9 @@ def apply_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
     """
     entry = "struct(item_name, item_category_id)"
     current = catalog.selectExpr("item_id", f"{entry} AS old", "line_id AS old_line")
-    latest = edits.groupBy("item_id").agg(F.expr(f"max_by({entry}, line_id) AS edit"), F.expr("max(line_id) AS edit_line"))
+    latest = edits.groupBy("item_id").agg(
+        F.expr(f"max_by({entry}, line_id) AS edit"), F.max("line_id").alias("edit_line")
+    )
     return (
         current.join(latest, "item_id", "full")
         .withColumn("line_id", F.greatest("old_line", "edit_line"))

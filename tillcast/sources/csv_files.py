@@ -3,13 +3,13 @@
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillcast.defaults import FORECAST
+from tillcast.sources.file_order import numbered, with_split
 from tillcast.sources.locations import Location
-from tillcast.sources.scratch import materialize
 
 # Quotes inside a field are doubled and backslashes are ordinary text, which is not Spark's default.
 CSV_OPTIONS = {
@@ -35,30 +35,27 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, position: str |
     as_written = StructType(
         [StructField(name, types.get(HEADER_ALIASES.get(name, name), StringType())) for name in header]
     )
-    rows = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False).schema(as_written).csv(path)
+    strict = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False)
+    rows = strict.schema(as_written).csv(path, multiLine=_has_quoted_line_breaks(spark, path))
     if position and position not in header:
-        rows = _in_file_order(rows, position)
-    return rows.withColumnsRenamed(HEADER_ALIASES)
+        rows = numbered(with_split(rows)).withColumnRenamed("_position", position)
+    rows = rows.withColumnsRenamed(HEADER_ALIASES)
+    return rows.select(*[name for name in rows.columns if name in types])
 
 
-def _in_file_order(scan: DataFrame, position: str) -> DataFrame:
-    """Number the rows of a file scan by file name, then by place in the file, without sorting them.
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes. Only then must each file be read by one task instead of being split."""
+    open_quote = F.col("value").contains('"') & (F.pmod(F.regexp_count("value", F.lit('"')), F.lit(2)) == 1)
+    return not spark.read.text(path).where(open_quote).isEmpty()
 
-    Rows are consecutive within a file split, so only one summary row per split has to be put in order.
-    """
-    split = ["_file", "_start"]
-    rows = materialize(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _start",
-            "monotonically_increasing_id() AS _serial",
-        )
-    )
-    splits = rows.groupBy(*split).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-    rows_before = F.sum("_rows").over(Window.orderBy(*split)) - F.col("_rows")
-    shifts = materialize(splits.select(*split, (rows_before - F.col("_first")).alias("_shift")))
-    return rows.join(shifts, split).withColumn(position, F.expr("_serial + _shift")).drop(*split, "_serial", "_shift")
+
+def append_csv_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Add ``rows`` to ``folder`` as its subfolder ``batch=<id>``, which appears once and only when it is complete."""
+    target = Location(rows.sparkSession, f"{folder}/batch={batch_id}")
+    if not target.exists():
+        draft = Location(rows.sparkSession, f"{folder}/_draft-{uuid.uuid4().hex}")
+        rows.write.options(**CSV_OPTIONS).csv(draft.path)
+        draft.move_to(target)
 
 
 def write_submission(forecasts: DataFrame, output: str, name: str = "submission") -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.sources.csv_files import read_csv
 from tillcast.sources.dictionaries import dictionary_entries, read_dictionary_files
+from tillcast.sources.file_order import as_lines, with_split
 from tillcast.sources.locations import Location
-from tillcast.sources.schemas import TABLES, InputError, conform
+from tillcast.sources.schemas import LINES, TABLES, InputError, conform
 
 # A folder that holds the inputs, or a mapping from table and dictionary names to their paths.
 Source = str | Mapping[str, str]
@@ -53,12 +54,16 @@ class Inputs:
             raise InputError(f"{name}: no such input in {self._source}")
         return str(self._paths[name]).rstrip("/")
 
+    def is_csv(self, name: str) -> bool:
+        return self.path(name).endswith(_CSV_ENDINGS)
+
     def table(self, name: str) -> DataFrame:
         path, schema = self.path(name), TABLES[name]
-        if path.endswith(_CSV_ENDINGS):
-            position = "row_no" if "row_no" in schema.names else None
-            return conform(read_csv(self.spark, path, schema, position), name)
-        return conform(self.spark.read.parquet(path), name)
+        if not self.is_csv(name):
+            return conform(self.spark.read.parquet(path), name)
+        if schema is LINES:
+            return as_lines(with_split(self.spark.read.text(path)))
+        return conform(read_csv(self.spark, path, schema, "row_no" if "row_no" in schema.names else None), name)
 
     @cached_property
     def sales(self) -> DataFrame:

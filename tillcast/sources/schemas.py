@@ -29,7 +29,9 @@ _SALE = {
     "item_price": DoubleType(),
     "item_cnt_day": DoubleType(),
 }
-_LINES = _schema(line_id=LongType(), file_name=StringType(), line_no=IntegerType(), line_text=StringType())
+
+# Delivered files before parsing, one row per line.
+LINES = _schema(line_id=LongType(), file_name=StringType(), line_no=IntegerType(), line_text=StringType())
 
 # The fields of a sales file and of a catalogue file, in file order.
 SALE = _schema(**_SALE)
@@ -43,8 +45,8 @@ TABLES = {
     "shops": _schema(shop_id=LongType(), shop_name=StringType()),
     "forecast_requests": _schema(id=LongType(), shop_id=LongType(), item_id=LongType()),
     "name_dictionaries": _schema(dict_name=StringType(), json_text=StringType()),
-    "sales_csv_lines": _LINES,
-    "item_csv_lines": _LINES,
+    "sales_csv_lines": LINES,
+    "item_csv_lines": LINES,
 }
 
 # Types that widen to a declared type without loss.

@@ -147,12 +147,15 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.max_folders = max_folders
 
-    def upsert(self, changes: DataFrame, **notes: Any) -> "KeyedTable":
-        """Insert or overwrite rows; ``changes`` has one row per key."""
-        stamped = changes.withColumn("revision", F.lit(self.version + 1))
+    def append(self, rows: DataFrame, **notes: Any) -> "Table":
+        """Upsert ``rows``, which have one row per key: they take the place of any earlier rows of their keys."""
+        stamped = rows.withColumn("revision", F.lit(self.version + 1))
         if len(self._parts) < self.max_folders:
-            return self.append(stamped, **notes)
-        return self.replace(self._latest(super().read().unionByName(stamped)), **notes)
+            return super().append(stamped, **notes)
+        return super().replace(self._latest(super().read().unionByName(stamped)), **notes)
+
+    def replace(self, rows: DataFrame, **notes: Any) -> "Table":
+        return super().replace(rows.withColumn("revision", F.lit(self.version + 1)), **notes)
 
     def read(self, after_version: int = 0) -> DataFrame:
         return self._latest(super().read(after_version)).drop("revision")

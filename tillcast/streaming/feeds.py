@@ -5,9 +5,10 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillcast.operators.history import once_per_booking
+from tillcast.operators.sizing import shuffle_tasks, source_bytes
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.locations import Location
 from tillcast.sources.schemas import TABLES
@@ -16,6 +17,8 @@ from tillcast.sources.tables import Table
 # The number of micro-batches in which a backlog of files is worked off.
 BATCHES = 3
 
+_DEALT_FILE_BYTES = 1 << 20
+
 # No booking is ever too late to count, so state is not expired. RocksDB keeps it off the heap, and change logs make
 # a checkpoint cost as much as the batch and not as much as the state.
 _STATE_SETTINGS = {
@@ -29,17 +32,24 @@ _STATE_SETTINGS = {
 def open_feed(data: Inputs, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
     """The input ``name`` as a stream of Parquet files with its declared schema.
 
-    A folder is watched in place. A single file cannot be read in parts, so it is first dealt into several files
-    under ``folder``, once.
+    A Parquet folder is watched in place. Any other input cannot be read in parts as it is, so it is first dealt into
+    several files under ``folder``, once.
     """
-    spark, path, schema = data.spark, data.path(name), TABLES[name]
-    if not Location(spark, path).is_folder():
+    spark, path = data.spark, data.path(name)
+    if data.is_csv(name) or not Location(spark, path).is_folder():
         dealt = Table(spark, f"{folder}/feeds/{name}")
         if not dealt.exists:
-            dealt.replace(data.table(name).repartition(batches))
+            rows = data.table(name)
+            files_per_batch = min(1 + source_bytes(rows) // (batches * _DEALT_FILE_BYTES), shuffle_tasks(rows))
+            dealt.replace(rows.repartition(batches * files_per_batch))
         (path,) = dealt.folders
-    files_per_batch = max(1, math.ceil(len(spark.read.schema(schema).parquet(path).inputFiles()) / batches))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return watch(spark, path, "parquet", TABLES[name], batches)
+
+
+def watch(spark: SparkSession, path: str, file_format: str, schema: StructType | str, batches: int) -> DataFrame:
+    """A stream of the files under ``path`` that takes at most ``batches`` to work off those that are there now."""
+    present = len(spark.read.load(path, file_format, schema).inputFiles())
+    return spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=max(1, math.ceil(present / batches)))
 
 
 def open_bookings(data: Inputs, folder: str, batches: int = BATCHES) -> DataFrame:
@@ -47,15 +57,16 @@ def open_bookings(data: Inputs, folder: str, batches: int = BATCHES) -> DataFram
     return once_per_booking(open_feed(data, "new_sales", folder, batches))
 
 
-def run_to_end(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str) -> None:
-    """Process everything that has arrived, continuing from the checkpoint of the stream ``name``."""
-    with _default_settings(spark, _STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(availableNow=True).start()
+def run_to_end(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], folder: str, name: str) -> None:
+    """Hand over the new or changed rows of all that has arrived, continuing from the checkpoint ``name``."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(availableNow=True)
+    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
     query.awaitTermination()
 
 
-def publish_once(table: Table, write: Callable[..., object], rows: DataFrame, batch_id: int) -> None:
-    """Call ``write``, a method of ``table``, unless the table already includes this batch.
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's ``rows``, unless the table already includes them.
 
     Spark repeats a batch if it stopped before recording it. The batch id is published with the rows, so the repeat
     is recognised. It is still computed, because the stream's state only advances when a batch is read.
@@ -63,12 +74,12 @@ def publish_once(table: Table, write: Callable[..., object], rows: DataFrame, ba
     if table.notes.get("batch_id") == batch_id:
         rows.write.format("noop").mode("append").save()
     else:
-        write(rows, batch_id=batch_id)
+        table.append(rows, batch_id=batch_id)
 
 
-def stored_result(table: Table, like: DataFrame) -> DataFrame:
-    """The table's rows, or no rows with the columns of ``like`` if no batch has arrived yet."""
-    return table.read() if table.exists else table.spark.createDataFrame([], like.schema)
+def stored_result(table: Table, schema: StructType | str) -> DataFrame:
+    """The table's rows, or no rows if no batch has arrived yet."""
+    return table.read() if table.exists else table.spark.createDataFrame([], schema)
 
 
 @contextmanager

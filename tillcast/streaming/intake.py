@@ -2,18 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.defaults import FORECAST, LAST_MONTH, PAIR
 from tillcast.operators.baselines import recent_mean
 from tillcast.operators.dimensions import Dimensions
-from tillcast.operators.joins import lookup
+from tillcast.operators.joins import lookup, narrowed
 from tillcast.operators.lines import SALES_FILE, accepted, rejected, type_lines
 from tillcast.plans.retail import Retail
-from tillcast.sources.csv_files import CSV_OPTIONS
+from tillcast.sources.csv_files import CSV_OPTIONS, append_csv_batch
+from tillcast.sources.file_order import as_lines, with_split
 from tillcast.sources.inputs import Source
+from tillcast.sources.locations import Location
+from tillcast.sources.schemas import TABLES
 from tillcast.sources.scratch import cached, materialize, output_folder
 from tillcast.sources.tables import Table
-from tillcast.streaming.feeds import BATCHES, open_bookings, open_feed, publish_once, run_to_end, stored_result
+from tillcast.streaming.feeds import BATCHES, append_once, open_bookings, open_feed, run_to_end, stored_result, watch
+
+_LEDGER = "file_name string, ok_lines bigint, bad_lines bigint, skipped_lines bigint, units double"
+_LINE_IDS_PER_BATCH = 10**12
 
 
 def stream_enrich_sales(
@@ -24,18 +31,19 @@ def stream_enrich_sales(
     Sales without a shop or an item go to ``bookings_quarantine``.
     """
     data, folder = Retail(spark, source), output_folder(spark, output)
-    dimensions = Dimensions(materialize(data.item_lookup), data.cities)
+    items = materialize(data.item_lookup)
     enriched, quarantine = Table(spark, f"{folder}/enriched_bookings"), Table(spark, f"{folder}/bookings_quarantine")
     has_keys = F.expr("shop_id IS NOT NULL AND item_id IS NOT NULL")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            publish_once(quarantine, quarantine.append, batch.where(~has_keys), batch_id)
-            publish_once(enriched, enriched.append, dimensions.enrich(batch.where(has_keys), "sale_no"), batch_id)
+        sales = materialize(batch)
+        dimensions = Dimensions(narrowed(items, sales, ["item_id"]), data.cities)
+        append_once(quarantine, sales.where(~has_keys), batch_id)
+        append_once(enriched, dimensions.enrich(sales.where(has_keys), row_id="sale_no"), batch_id)
 
-    bookings = open_bookings(data, folder, batches)
-    run_to_end(spark, bookings.writeStream.foreachBatch(append), folder, "enriched_bookings")
-    return stored_result(enriched, dimensions.enrich(bookings))
+    run_to_end(open_bookings(data, folder, batches), append, folder, "enriched_bookings")
+    attributes = [*items.drop("item_id").schema, data.cities.schema["city"]]
+    return stored_result(enriched, StructType([*TABLES["new_sales"], *attributes]))
 
 
 def _line_counts(typed: DataFrame) -> DataFrame:
@@ -50,23 +58,28 @@ def _line_counts(typed: DataFrame) -> DataFrame:
 def stream_sales_files(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Load the lines of sales files as they land, and return what each file has contributed.
+    """Load sales files as they land, and return what each file has contributed.
 
-    Good lines are appended to ``landed_sales``, damaged ones to ``landed_sales_quarantine``, and the counts of each
-    batch to ``landed_files``. The lines of one file may arrive in different batches.
+    ``sales_csv_lines`` is a path ending in ``.csv`` for the raw files, or a Parquet feed of their lines. Good lines
+    are appended to ``landed_sales``, damaged ones to ``landed_sales_quarantine``, and the counts of each batch to
+    ``landed_files``.
     """
-    folder = output_folder(spark, output)
+    data, folder = Retail(spark, source), output_folder(spark, output)
     parts = {"landed_sales": accepted, "landed_sales_quarantine": rejected, "landed_files": _line_counts}
     tables = {name: Table(spark, f"{folder}/{name}") for name in parts}
+    if is_raw := data.is_csv("sales_csv_lines"):
+        stream = with_split(watch(spark, data.path("sales_csv_lines"), "text", "value string", batches))
+    else:
+        stream = open_feed(data, "sales_csv_lines", folder, batches)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        lines = as_lines(batch, first_id=batch_id * _LINE_IDS_PER_BATCH) if is_raw else batch
+        with cached(type_lines(lines, SALES_FILE)) as typed:
             for name, part in parts.items():
-                publish_once(tables[name], tables[name].append, part(batch), batch_id)
+                append_once(tables[name], part(typed), batch_id)
 
-    typed = type_lines(open_feed(Retail(spark, source), "sales_csv_lines", folder, batches), SALES_FILE)
-    run_to_end(spark, typed.writeStream.foreachBatch(append), folder, "landed_sales")
-    ledger = stored_result(tables["landed_files"], _line_counts(typed))
+    run_to_end(stream, append, folder, "landed_sales")
+    ledger = stored_result(tables["landed_files"], _LEDGER)
     return ledger.groupBy("file_name").agg(*[F.sum(name).alias(name) for name in ledger.columns[1:]])
 
 
@@ -81,9 +94,13 @@ def stream_answer_requests(
     forecasts = Table(spark, f"{folder}/pair_forecasts")
     if not forecasts.exists:
         forecasts.replace(recent_mean(data.sales, 3, last_month))
-    answers = lookup(open_feed(data, "forecast_requests", folder, batches), forecasts.read(), PAIR).selectExpr(
-        "id", f"{FORECAST} IS NOT NULL AS is_seen", f"coalesce({FORECAST}, 0d) AS {FORECAST}"
-    )
-    path = f"{folder}/answers"
-    run_to_end(spark, answers.writeStream.format("csv").options(path=path, **CSV_OPTIONS), folder, "answers")
-    return spark.read.options(**CSV_OPTIONS).schema(answers.schema).csv(path)
+    answers = Location(spark, f"{folder}/answers")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        found = lookup(batch, narrowed(forecasts.read(), batch, PAIR), PAIR, spread_by="id")
+        answered = found.select("id", F.isnotnull(FORECAST).alias("is_seen"), FORECAST).fillna({FORECAST: 0.0})
+        append_csv_batch(answered, answers.path, batch_id)
+
+    run_to_end(open_feed(data, "forecast_requests", folder, batches), append, folder, "answers")
+    reader = spark.read.options(**CSV_OPTIONS).schema(f"id bigint, is_seen boolean, {FORECAST} double")
+    return reader.csv([answers.path] if answers.exists() else []).drop("batch")

@@ -10,18 +10,19 @@ from tillcast.defaults import LAST_MONTH, MONTH, PAIR
 from tillcast.functions.dates import month_number, utc_day
 from tillcast.functions.measures import counted_units
 from tillcast.operators.history import history, monthly_totals
-from tillcast.operators.joins import lookup
+from tillcast.operators.joins import lookup, narrowed
 from tillcast.sources.inputs import Inputs, Source
-from tillcast.sources.scratch import output_folder
+from tillcast.sources.scratch import materialize, output_folder
 from tillcast.sources.tables import KeyedTable, Table
-from tillcast.streaming.feeds import BATCHES, open_bookings, publish_once, run_to_end, stored_result
+from tillcast.streaming.feeds import BATCHES, append_once, open_bookings, run_to_end, stored_result
+
+_NEW_PAIRS = "shop_id bigint, item_id bigint, sale_no bigint, booked_at timestamp, units double, is_new_item boolean"
 
 
 def _keep_up_to_date(changes: DataFrame, keys: Sequence[str], folder: str, name: str) -> DataFrame:
     table = KeyedTable(changes.sparkSession, f"{folder}/{name}", keys)
-    writer = changes.writeStream.outputMode("update").foreachBatch(partial(publish_once, table, table.upsert))
-    run_to_end(changes.sparkSession, writer, folder, name)
-    return stored_result(table, changes)
+    run_to_end(changes, partial(append_once, table), folder, name)
+    return stored_result(table, changes.schema)
 
 
 def stream_monthly_totals(
@@ -78,9 +79,15 @@ def stream_new_pairs(
         .groupBy(*PAIR)
         .agg(F.expr("min(struct(booked_at, sale_no)) AS first"), F.sum("units").alias("units"))
     )
-    # An outer join and a filter, because Spark would move an anti join below the aggregation.
-    new = lookup(selling, known_pairs.read().withColumn("is_known", F.lit(True)), PAIR).where("is_known IS NULL")
-    flagged = lookup(new, known_items.read(), "item_id").selectExpr(
-        *PAIR, "first.sale_no", "first.booked_at", "units", "coalesce(is_new_item, true) AS is_new_item"
-    )
-    return _keep_up_to_date(flagged, PAIR, folder, "new_pairs")
+    new_pairs = KeyedTable(spark, f"{folder}/new_pairs", PAIR)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(batch)
+        new = lookup(changed, narrowed(known_pairs.read(), changed, PAIR), PAIR, "left_anti")
+        flagged = lookup(new, narrowed(known_items.read(), changed, ["item_id"]), "item_id").selectExpr(
+            *PAIR, "first.sale_no", "first.booked_at", "units", "coalesce(is_new_item, true) AS is_new_item"
+        )
+        append_once(new_pairs, flagged, batch_id)
+
+    run_to_end(selling, upsert, folder, "new_pairs")
+    return stored_result(new_pairs, _NEW_PAIRS)
