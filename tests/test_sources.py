@@ -1,6 +1,7 @@
 """Opening inputs, writing submissions and the shared folder. The file contents are made up for these tests."""
 
 import gzip
+import math
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -46,9 +47,20 @@ def test_a_quoted_csv_field_may_span_lines(spark, tmp_path):
     assert rows(Inputs(spark, str(tmp_path)).shops) == [(1, "a\n\nb"), (2, "c")]
 
 
-def test_a_malformed_csv_line_stops_the_job(spark, tmp_path):
-    (tmp_path / "shops.csv").write_text("shop_name,shop_id\na,one\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+def test_numbers_are_read_as_data_frame_tools_write_them(spark, tmp_path):
+    (tmp_path / "sales_train.csv").write_text(SALES_HEADER + "d,3.0,9007199254740993.0,nan,inf,nan\nd,,NULL,1,NA,1e1\n")
+    first, second = rows(Inputs(spark, str(tmp_path)).sales)
+    assert first[:-1] == (0, "d", 3, 9007199254740993, None, math.inf)
+    assert math.isnan(first[-1])
+    assert second == (1, "d", None, None, 1, None, 10)
+
+
+@pytest.mark.parametrize(
+    "line, message", [("a,one", "invalid shop_id: one"), ("a,1.5", "invalid shop_id: 1.5"), ("a,1,2", "MALFORMED")]
+)
+def test_a_malformed_csv_line_stops_the_job(spark, tmp_path, line, message):
+    (tmp_path / "shops.csv").write_text(f"shop_name,shop_id\n{line}\n")
+    with pytest.raises(Exception, match=message):
         Inputs(spark, str(tmp_path)).shops.collect()
 
 

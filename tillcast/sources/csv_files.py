@@ -3,9 +3,9 @@
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillcast.defaults import FORECAST
 from tillcast.sources.file_order import numbered, with_split
@@ -23,6 +23,9 @@ CSV_OPTIONS = {
 # Headers that exports use for a column, with the column's own name.
 HEADER_ALIASES = {"date": "sale_date", "ID": "id"}
 
+# Words that stand for a missing number, in any case.
+MISSING_WORDS = ("NA", "N/A", "NAN", "NULL", "NONE")
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, position: str | None = None) -> DataFrame:
     """Read a file or a folder of files with declared types. Columns are matched by header, in any order.
@@ -30,17 +33,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, position: str |
     A malformed line stops the job; ``tillcast.operators.lines`` loads files that are known to be damaged. If the
     files have no column named ``position``, it is added as the place of each row in them, counted from 0.
     """
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    types = {field.name: field.dataType for field in schema}
-    as_written = StructType(
-        [StructField(name, types.get(HEADER_ALIASES.get(name, name), StringType())) for name in header]
-    )
+    header = spark.read.options(**CSV_OPTIONS).csv(path).schema
     strict = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False)
-    rows = strict.schema(as_written).csv(path, multiLine=_has_quoted_line_breaks(spark, path))
-    if position and position not in header:
+    rows = strict.schema(header).csv(path, multiLine=_has_quoted_line_breaks(spark, path))
+    if position and position not in header.names:
         rows = numbered(with_split(rows)).withColumnRenamed("_position", position)
     rows = rows.withColumnsRenamed(HEADER_ALIASES)
-    return rows.select(*[name for name in rows.columns if name in types])
+    return rows.select(*[_converted(field, rows.schema[field.name]) for field in schema if field.name in rows.columns])
+
+
+def _converted(wanted: StructField, found: StructField) -> Column:
+    """A column in its declared type. Exports from data frames write missing values as words, and ids as ``5.0``."""
+    text = F.col(found.name)
+    if found.dataType == wanted.dataType:
+        return text
+    return F.coalesce(
+        text.try_cast(wanted.dataType),
+        F.regexp_replace(text, r"\.0+\z", "").try_cast(wanted.dataType),
+        F.when(~F.upper(text).isin(*MISSING_WORDS), F.raise_error(F.concat(F.lit(f"invalid {found.name}: "), text))),
+    ).alias(found.name)
 
 
 def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:

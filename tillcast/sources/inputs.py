@@ -46,12 +46,11 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self._source = source
         self._paths = dict(source) if isinstance(source, Mapping) else find_inputs(spark, source)
 
     def path(self, name: str) -> str:
         if name not in self._paths:
-            raise InputError(f"{name}: no such input in {self._source}")
+            raise InputError(f"{name}: no such input (found: {', '.join(self._paths) or 'none'})")
         return str(self._paths[name]).rstrip("/")
 
     def is_csv(self, name: str) -> bool:
