@@ -48,7 +48,7 @@ def pairs(sample):
 def requests(sample):
     return query(
         sample,
-        """SELECT id, last_month IS NOT NULL AS is_seen, coalesce(actual, 0) AS actual
+        """SELECT id, last_month IS NOT NULL AS is_seen, coalesce(actual, 0) AS actual, coalesce(mean_3, 0) AS mean_3
            FROM forecast_requests LEFT JOIN levels USING (shop_id, item_id)
            LEFT JOIN actuals USING (shop_id, item_id)""",
     )
@@ -75,6 +75,14 @@ def test_requests_with_a_positive_count_sell_far_more(result, requests, pairs):
     assert both[both.item_cnt_month > 0].actual.mean() > 5 * both[both.item_cnt_month == 0].actual.mean()
 
 
+@checks(boosted.forecast_pooled)
+def test_the_pooled_model_beats_the_recent_mean_and_zero_for_unseen_pairs(result, requests):
+    both = one_per_row(result, requests, "id")
+    unseen = both[~both.is_seen]
+    assert rmse(both.item_cnt_month, both.actual) < rmse(both.mean_3, both.actual)
+    assert rmse(unseen.item_cnt_month, unseen.actual) < rmse(0, unseen.actual)
+
+
 @checks(boosted.train_and_save_regressor)
 def test_recent_months_matter_more_than_distant_ones(result):
     share = result.set_index("feature").importance

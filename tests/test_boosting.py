@@ -110,14 +110,29 @@ def test_the_classifier_recovers_classes_with_gaps_and_can_be_saved(spark, plant
         assert chances[model.classes.index(planted_units(shop, item, 34))] > 0.8
 
 
-def test_the_classifier_skips_only_steps_that_cannot_change_its_answer(spark):
+@pytest.fixture(scope="module")
+def sample_classifier(spark):
     pairs = Retail(spark, data_folder("sf0.01")).stored_pairs(33)
-    model = CountClassifier.fit(pairs, 33, SMALL, lags=3)
+    return CountClassifier.fit(pairs, 33, SMALL, lags=3), pairs
+
+
+def test_the_classifier_skips_only_steps_that_cannot_change_its_answer(sample_classifier):
+    model, pairs = sample_classifier
     likeliest = rows(model.outlook(pairs, 34).select("shop_id", "item_id", "predicted_count"))
     assert len({count for _, _, count in likeliest}) > 2
     assert rows(model.predict(pairs, 34)) == likeliest
 
 
+def test_stock_is_the_quantile_of_the_class_probabilities(sample_classifier):
+    model, pairs = sample_classifier
+    counts = np.array(model.classes)
+    chances = np.array([chances for _, _, chances in rows(model.probabilities(pairs, 34))])
+    stock = counts[np.argmax(chances.cumsum(axis=1) >= 0.9, axis=1)]
+    short, left = ((np.maximum(sign * (counts - stock[:, None]), 0) * chances).sum(axis=1) for sign in (1, -1))
+    result = np.array(rows(model.stock_for(pairs, 34, 0.9)))
+    np.testing.assert_allclose(result[:, 2:], np.column_stack([stock, short, left]), atol=1e-12)
+
+
 def test_contributions_equal_shapley_values_by_enumeration(spark, pairs, regressor, tmp_path):
     regressor.save(str(tmp_path))
     nodes = stored_nodes(spark, str(tmp_path))

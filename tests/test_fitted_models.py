@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import AS_IF_LARGE, query, session_with
+from tests.support import AS_IF_LARGE, query, rows, session_with, write_inputs
 from tillcast.models.alternating import unseen_pair_affinity
 from tillcast.models.linear import category_regressions
 from tillcast.plans.forecast import fitted
@@ -79,6 +79,13 @@ def test_affinity_is_the_low_rank_part_of_the_demand_matrix(spark, messy, settin
     np.testing.assert_allclose(result.score, [matrix.at[shop, item] for shop, item in result[PAIR].values], atol=1e-3)
 
 
+def test_equal_shapes_share_a_cluster_whatever_their_size(spark, tmp_path):
+    sold = [(5, 0, 1.0), (2**40, 0, 900.0), (-3, 7, 2.0), (-3, 8, 2.0), (9, 7, 1.0), (9, 8, 1.0), (4, 1, -1.0)]
+    sales = [(n, None, month, 1, item, None, units) for n, (item, month, units) in enumerate([*sold, (None, 1, 1.0)])]
+    result = fitted.item_demand_clusters(spark, write_inputs(tmp_path, sales_train=sales))
+    assert rows(result) == [(-3, 4, -3, 0), (5, 1, 5, 0), (9, 2, -3, 0), (2**40, 20, 5, 0)]
+
+
 @pytest.mark.parametrize(
     "job",
     [fitted.linear_lag_model, fitted.forecast_per_category, fitted.unseen_pair_scores, fitted.item_demand_clusters],

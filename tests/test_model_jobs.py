@@ -6,13 +6,27 @@ import numpy as np
 import pytest
 
 from tests.chains import messy_chain, planted_units
-from tests.support import query, rmse, rows, stop_at_publish, write_inputs
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_table,
+    query,
+    rmse,
+    rows,
+    run_sql,
+    session_with,
+    stop_at_publish,
+    write_inputs,
+)
 from tillcast.models.boosting import TreeSettings
 from tillcast.models.demand import DemandRegressor, feature_names
+from tillcast.models.pooled import pooled_examples
 from tillcast.models.validation import load_settings
 from tillcast.plans.forecast import accuracy, boosted
 from tillcast.plans.maintain.month_end import monthly_retrain
+from tillcast.plans.retail import Retail
 from tillcast.sources.tables import Table
+from tillcast.sqlspec import with_shared_terms
 
 QUICK = TreeSettings(trees=4, learning_rate=0.5, max_leaves=8, feature_fraction=1.0, min_leaf_rows=2)
 PAIRS = [(shop, item) for shop in range(6) for item in range(30)]
@@ -38,6 +52,42 @@ def test_no_pair_or_a_single_pair_gives_a_constant_model(spark, tmp_path, job, s
     assert rows(job(spark, source, settings=QUICK)) == [(1, forecast), (2, 0)]
 
 
+def test_the_scored_window_shows_what_the_model_saw(spark, messy):
+    scored = boosted.predict_next_month(spark, messy, settings=QUICK)
+    assert_matches_sql(scored.drop("item_cnt_month"), messy, "scoring_window")
+    assert np.isfinite(scored.toPandas().item_cnt_month).all()
+
+
+def test_months_ahead_continue_the_cycle(spark, planted):
+    expected = [(*pair, month, planted_units(*pair, month)) for pair in PAIRS for month in range(34, 38)]
+    np.testing.assert_allclose(rows(boosted.forecast_months_ahead(spark, planted, months=4, settings=QUICK)), expected)
+
+
+def test_pooled_features_are_means_over_requested_pairs_of_earlier_months_only(spark, messy):
+    levels = {"pair": "shop_id, item_id", "item": "item_id", "shop": "shop_id", "category": "item_category_id"}
+    means = [
+        f"if({keys.split(',')[0]} IS NULL, 0, avg(list_avg(totals[t - {span - 1}:t])) OVER (PARTITION BY t, {keys}))"
+        f" AS {level}_mean_{span}"
+        for level, keys in levels.items()
+        for span in (1, 3, 12)
+    ]
+    expected = f"""
+        WITH pairs AS (
+            SELECT shop_id, item_id, list(clipped_units ORDER BY date_block_num) AS sold FROM series GROUP BY ALL
+        )
+        SELECT shop_id, item_id, t AS target_month, {", ".join(means)},
+               if(launch < t, t - launch, NULL) AS item_age, totals[t + 1] AS label
+        FROM (
+            SELECT *, coalesce(sold, repeat([0.0], 34)) AS totals, unnest([31, 32, 33, 34]) AS t
+            FROM (SELECT DISTINCT shop_id, item_id FROM forecast_requests WHERE shop_id + item_id IS NOT NULL)
+            LEFT JOIN pairs USING (shop_id, item_id) LEFT JOIN item_lookup USING (item_id)
+            LEFT JOIN (SELECT item_id, min(date_block_num) AS launch FROM history GROUP BY ALL) USING (item_id)
+        )"""
+    data = Retail(session_with(spark, AS_IF_LARGE), messy)
+    examples = pooled_examples(data.requests, data.sales, data.categorised_items)
+    assert_same_table(examples.toArrow(), run_sql(messy, with_shared_terms(expected)))
+
+
 def test_a_stored_model_is_scored_and_explained_without_training_again(spark, planted, tmp_path):
     report = boosted.train_and_save_regressor(spark, planted, str(tmp_path), settings=QUICK).toPandas()
     assert report.feature.tolist() == feature_names(33)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillcast.defaults import FORECAST, LAST_MONTH, MONTH, PAIR
 from tillcast.operators.history import clipped_months, history, monthly_totals, months_through, total_of
 from tillcast.operators.joins import lookup
-from tillcast.operators.sizing import fits_broadcast, shuffle_tasks
+from tillcast.operators.sizing import fits_broadcast, tasks_for
 from tillcast.sources.scratch import cached, checkpoint, materialize
 
 _PASSES_PER_CHECKPOINT = 2
@@ -30,7 +30,7 @@ def _alternate(
     """
     state = materialize(state)
     is_small = fits_broadcast(state)
-    with cached(rows.repartition(shuffle_tasks(rows), "item_id").sortWithinPartitions("item_id")) as by_item:
+    with cached(rows.repartition(tasks_for(rows), "item_id").sortWithinPartitions("item_id")) as by_item:
         for done in range(1, passes + 1):
             if not is_small:
                 state = materialize(step(lookup(by_item, state, keys, "inner", spread_by="item_id")))

@@ -30,8 +30,9 @@ def life_cycle_clusters(sales: DataFrame, last_month: int = LAST_MONTH, clusters
     if profiles.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))
     else:
-        model = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster").fit(points)
-        assigned = model.transform(points)
+        # The block solver fails if there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3, solver="row", predictionCol="cluster")
+        assigned = k_means.fit(points).transform(points)
     means = ", ".join(f"avg(profile[{month}])" for month in months)
     centres = assigned.groupBy("cluster").agg(F.min("item_id").alias("cluster_id"), F.expr(f"array({means}) AS centre"))
     distance = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0d, (total, gap) -> total + gap)"

@@ -87,6 +87,20 @@ class DemandRegressor(DemandModel):
         """The scoring window with the unclipped forecast ``item_cnt_month``."""
         return score(self.trees, self.scoring_window(pairs, target_month, keep), self.features, FORECAST)
 
+    def predict_ahead(self, pairs: DataFrame, last_month: int, months: int) -> DataFrame:
+        """One row per pair and ``target_month`` for the next ``months``, each predicted from the forecasts before it.
+
+        The forecasts are clipped, like the totals that they stand in for. Each pair is rolled forward within its row.
+        """
+        window = self.scoring_window(pairs, last_month + 1)
+        targets = range(last_month + 1, last_month + 1 + months)
+        older = {f"lag_{lag + 1}": F.col(f"lag_{lag}") for lag in range(1, self.lags)}
+        for name in map(month_column, targets):
+            window = score(self.trees, window, self.features, name).withColumns({**older, "lag_1": clipped(name)})
+        forecasts = ", ".join(f"{month}, {month_column(month)}" for month in targets)
+        unfolded = window.selectExpr(*PAIR, f"explode(map({forecasts})) AS (target_month, {FORECAST})")
+        return unfolded.withColumn(FORECAST, clipped(FORECAST))
+
     def error_curve(self, pairs: DataFrame, label_month: int) -> list[float]:
         """The RMSE on ``label_month`` of the first tree, the first two and so on, from one pass over the pairs."""
         if pairs.isEmpty():
@@ -143,6 +157,22 @@ class CountClassifier(DemandModel):
             f"{_sum(f'{count} * {chance}' for count, chance in selling.items())} AS expected_count",
         )
 
+    def stock_for(self, pairs: DataFrame, target_month: int, service_level: float) -> DataFrame:
+        """Per pair the lowest count that covers its demand with a chance of ``service_level``, and what it leaves."""
+        reached = "aggregate(slice(probabilities, 1, place + 1), 0d, (total, chance) -> total + chance)"
+        enough = f"filter({_array(self.classes)}, (units, place) -> {reached} >= {service_level} - 1e-12)"
+        chances = [(count, f"probabilities[{place}]") for place, count in enumerate(self.classes)]
+        return (
+            self.probabilities(pairs, target_month)
+            .withColumn("stock", F.expr(f"coalesce(get({enough}, 0), {self.classes[-1]})"))
+            .selectExpr(
+                *PAIR,
+                "stock",
+                f"{_sum(f'greatest({count} - stock, 0) * {chance}' for count, chance in chances)} AS expected_short",
+                f"{_sum(f'greatest(stock - {count}, 0) * {chance}' for count, chance in chances)} AS expected_left",
+            )
+        )
+
     def predict(self, pairs: DataFrame, target_month: int) -> DataFrame:
         """The most likely count of each pair, as ``item_cnt_month``.
 

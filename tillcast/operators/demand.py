@@ -135,7 +135,10 @@ def stockouts(sales: DataFrame, last_month: int = LAST_MONTH, steady_months: int
 def spikes(
     sales: DataFrame, last_month: int = LAST_MONTH, days: int = 28, factor: float = 5, min_units: float = 5
 ) -> DataFrame:
-    """Days on which an item sold ``min_units`` or more, and over ``factor`` times its mean of the ``days`` before."""
+    """Days on which an item sold ``min_units`` or more, and over ``factor`` times its mean of the ``days`` before.
+
+    An item's sales are reduced to one row per shop and day before they are brought together.
+    """
     daily = (
         history(sales, last_month)
         .groupBy("item_id", "sale_date", "shop_id")

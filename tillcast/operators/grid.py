@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillcast.defaults import LAST_MONTH, MONTH, PAIR
 from tillcast.operators.history import history, monthly_totals
 from tillcast.operators.joins import lookup
-from tillcast.operators.sizing import shuffle_tasks
+from tillcast.operators.sizing import tasks_for
 from tillcast.sources.scratch import materialize
 
 
@@ -35,7 +35,7 @@ def monthly_grid(
     items = (
         monthly_totals(rows)
         # Adaptive coalescing would size the tasks by these compact rows, and not by what they unfold to.
-        .repartition(shuffle_tasks(sales), "item_id")
+        .repartition(tasks_for(sales), "item_id")
         .groupBy("item_id", MONTH, block)
         .agg(F.expr("map_from_entries(collect_list(struct(shop_id, clipped_units))) AS by_shop"))
         .groupBy("item_id")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillcast.defaults import CLIP_BOUNDS, LAST_MONTH, MONTH, PAIR
 from tillcast.functions.dates import month_number, sale_day
-from tillcast.functions.measures import counted_units, has_valid_price, is_finite
+from tillcast.functions.measures import clipped, counted_units, has_valid_price, is_finite
 from tillcast.functions.names import big_category_of, sub_category_of
 from tillcast.operators.dimensions import listed_items, shop_cities
-from tillcast.operators.history import history, monthly_totals, pair_series
+from tillcast.operators.history import history, monthly_totals, once_per_booking, pair_series
 from tillcast.operators.joins import lookup
 from tillcast.operators.ordering import running_sum
 from tillcast.operators.sizing import find_hot_keys, materialize_if_large
@@ -169,6 +169,32 @@ def clipping_losses(sales: DataFrame, items: DataFrame, last_month: int = LAST_M
     )
 
 
+def revisions(sales: DataFrame, feed: DataFrame, last_month: int = LAST_MONTH) -> DataFrame:
+    """Per history month, what the sales that were booked after the export do to its monthly totals."""
+    exported = history(sales, last_month).selectExpr(*PAIR, MONTH, "units", "false AS is_late")
+    late = history(once_per_booking(feed), last_month).selectExpr(*PAIR, MONTH, "units", "true AS is_late")
+    return (
+        exported.unionByName(late)
+        .groupBy(*PAIR, MONTH)
+        .agg(
+            F.expr("sum(if(is_late, 0d, units)) AS units"),
+            F.expr("sum(if(is_late, units, 0d)) AS late_units"),
+            F.count_if("is_late").alias("late_rows"),
+            F.bool_and("is_late").alias("is_new"),
+        )
+        .withColumn("shift", clipped("units + late_units") - clipped("units"))
+        .groupBy(MONTH)
+        .agg(
+            F.count("*").alias("cells"),
+            F.sum("late_rows").alias("late_rows"),
+            F.sum("late_units").alias("late_units"),
+            F.count_if("is_new").alias("new_cells"),
+            F.expr("count_if(shift != 0) AS changed_cells"),
+            F.sum("shift").alias("clipped_change"),
+        )
+    )
+
+
 def lag_drift(sales: DataFrame, last_month: int = LAST_MONTH) -> DataFrame:
     """The population stability index of each lag between the training and the scoring window.
 

@@ -15,6 +15,7 @@ from tillcast.sources.scratch import materialize
 
 # How many times larger rows may be in memory than in compressed files.
 _COMPRESSION = 10
+_MIN_TASK_BYTES = 8 << 20
 
 # A key with more rows than this session setting is split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.tillcast.hotKeyRows"
@@ -27,7 +28,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MIN_BYTES_PER_ROW = 8
 
 
-def shuffle_tasks(frame: DataFrame) -> int:
+def _shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -37,6 +38,12 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def tasks_for(frame: DataFrame) -> int:
+    """A number of partitions for work that adaptive execution cannot size: the session's, or fewer for little data."""
+    needed = max(frame.sparkSession.sparkContext.defaultParallelism, source_bytes(frame) // _MIN_TASK_BYTES)
+    return min(needed, _shuffle_partitions(frame))
+
+
 def _broadcast_limit(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -101,7 +108,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     if source_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
         return HotKeys(tuple(keys), {})
-    max_slices = 4 * shuffle_tasks(rows)
+    max_slices = 4 * _shuffle_partitions(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     largest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)

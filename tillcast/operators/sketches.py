@@ -10,7 +10,7 @@ from tillcast.functions.measures import has_valid_price
 from tillcast.operators.history import history, monthly_totals
 from tillcast.operators.joins import lookup
 from tillcast.operators.ordering import running_totals
-from tillcast.operators.sizing import shuffle_tasks
+from tillcast.operators.sizing import tasks_for
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -50,7 +50,7 @@ def assortment_overlaps(sales: DataFrame, last_month: int = LAST_MONTH) -> DataF
     comparisons = (
         numbered.where("place < place_total")
         .selectExpr("place", "explode(sequence(place + 1, place_total)) AS other_place")
-        .repartition(shuffle_tasks(sales), "place", "other_place")
+        .repartition(tasks_for(sales), "place", "other_place")
     )
     shared = F.theta_sketch_estimate(F.theta_intersection("items", "other_items"))
     either = F.theta_sketch_estimate(F.theta_union("items", "other_items", _THETA_PRECISION + 2))

@@ -37,6 +37,12 @@ def clip_impact(spark: SparkSession, source: Source, last_month: int = LAST_MONT
     return quality.clipping_losses(data.sales, data.categorised_items, last_month)
 
 
+def late_booking_impact(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:
+    """How many monthly totals of each history month the late bookings create or change: when to retrain early."""
+    data = Retail(spark, source)
+    return quality.revisions(data.sales, data.new_sales, last_month)
+
+
 def feature_drift(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:
     """How far the distribution of each lag moves between the training and the scoring window."""
     return quality.lag_drift(Retail(spark, source).sales, last_month)

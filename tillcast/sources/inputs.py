@@ -17,13 +17,7 @@ Source = str | Mapping[str, str]
 DICTIONARIES = ("big_category", "sub_category", "city")
 
 # Other file names under which exports deliver an input.
-FILE_ALIASES = {
-    "catalog_items": "items",
-    "forecast_requests": "test",
-    "big_category": "big_category_rus_eng",
-    "sub_category": "sub_category_rus_eng",
-    "city": "shops_rus_eng",
-}
+FILE_ALIASES = {"catalog_items": "items", "forecast_requests": "test"}
 
 _CSV_ENDINGS = (".csv", ".csv.gz")
 

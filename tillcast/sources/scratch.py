@@ -9,14 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.sources.locations import Location
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if configured:
+            context.setCheckpointDir(configured)
+        elif is_local(spark):
+            temporary = Location(spark, f"file://{tempfile.gettempdir()}").new_temporary_folder("tillcast")
+            context.setCheckpointDir(temporary.path)
+        else:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillcast-"))
     return context.getCheckpointDir()
 
 

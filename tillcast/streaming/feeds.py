@@ -4,14 +4,17 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillcast.operators.history import once_per_booking
-from tillcast.operators.sizing import shuffle_tasks, source_bytes
+from tillcast.operators.sizing import source_bytes, tasks_for
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.locations import Location
 from tillcast.sources.schemas import TABLES
+from tillcast.sources.scratch import is_local
 from tillcast.sources.tables import Table
 
 # The number of micro-batches in which a backlog of files is worked off.
@@ -40,7 +43,7 @@ def open_feed(data: Inputs, name: str, folder: str, batches: int = BATCHES) -> D
         dealt = Table(spark, f"{folder}/feeds/{name}")
         if not dealt.exists:
             rows = data.table(name)
-            files_per_batch = min(1 + source_bytes(rows) // (batches * _DEALT_FILE_BYTES), shuffle_tasks(rows))
+            files_per_batch = min(1 + source_bytes(rows) // (batches * _DEALT_FILE_BYTES), tasks_for(rows))
             dealt.replace(rows.repartition(batches * files_per_batch))
         (path,) = dealt.folders
     return watch(spark, path, "parquet", TABLES[name], batches)
@@ -53,14 +56,29 @@ def watch(spark: SparkSession, path: str, file_format: str, schema: StructType |
 
 
 def open_bookings(data: Inputs, folder: str, batches: int = BATCHES) -> DataFrame:
-    """The feed of new sales with each ``sale_no`` once, however many batches apart its deliveries are."""
-    return once_per_booking(open_feed(data, "new_sales", folder, batches))
+    """The feed of new sales with each ``sale_no`` once, however many batches apart its deliveries are.
+
+    Streaming deduplication has no partial step, so copies are thinned out before its shuffle. A sale that is
+    redelivered without end would otherwise flood one task.
+    """
+    feed = open_feed(data, "new_sales", folder, batches)
+    return once_per_booking(feed.mapInArrow(_drop_nearby_copies, feed.schema))
+
+
+def _drop_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        _, firsts = np.unique(chunk.column("sale_no").to_numpy(), return_index=True)
+        yield chunk.take(firsts)
 
 
 def run_to_end(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], folder: str, name: str) -> None:
     """Hand over the new or changed rows of all that has arrived, continuing from the checkpoint ``name``."""
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(availableNow=True)
-    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+    spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every batch commits one state store per shuffle partition, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _default_settings(spark, settings):
         query = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
     query.awaitTermination()
 
