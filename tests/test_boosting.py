@@ -46,7 +46,7 @@ def test_stages_fit_an_additive_signal_as_well_as_sequential_boosting(spark):
     examples, features = bits.selectExpr("*", "5d + 3 * x0 + 2 * x1 - 2 * x2 AS label"), ["x0", "x1", "x2"]
     stumps = TreeSettings(trees=19, max_leaves=2, learning_rate=0.5, feature_fraction=1.0)
     for settings in (stumps, replace(stumps, trees_per_stage=1)):
-        trees = boost(examples, ["id"], features, settings)
+        trees = boost(examples, features, settings)
         fitted = score(trees, examples, features, "fitted").toPandas()
         assert (trees.getNumTrees, trees.totalNumNodes) == (19, 19 * 3)
         assert rmse(fitted.fitted, fitted.label) < 0.05
@@ -56,10 +56,17 @@ def test_stages_fit_an_additive_signal_as_well_as_sequential_boosting(spark):
 def test_the_logistic_loss_gives_log_odds(spark, trees_per_stage):
     examples = spark.range(400).selectExpr("id", "int(id < 200) AS x", "double(id < 160 OR id >= 360) AS label")
     settings = TreeSettings(12, 2, 0.5, row_fraction=1.0, feature_fraction=1.0, trees_per_stage=trees_per_stage)
-    fitted = score(boost(examples, ["id"], ["x"], settings, LOGISTIC), examples, ["x"], "log_odds").toPandas()
+    fitted = score(boost(examples, ["x"], settings, LOGISTIC), examples, ["x"], "log_odds").toPandas()
     np.testing.assert_allclose(1 / (1 + np.exp(-fitted.log_odds)), np.where(fitted.x, 0.8, 0.2), atol=0.01)
 
 
+def test_merged_copies_keep_their_weight(spark):
+    examples = spark.range(60_000).selectExpr("int(id < 20000) AS x", "if(id < 15000, 4d, double(id = 59999)) AS label")
+    settings = TreeSettings(trees=2, max_leaves=2, learning_rate=0.5, row_fraction=1.0, feature_fraction=1.0)
+    fitted = score(boost(examples, ["x"], settings), examples.select("x").distinct(), ["x"], "mean")
+    assert dict(rows(fitted)) == pytest.approx({0: 1 / 40_000, 1: 3})
+
+
 def test_a_fit_repeats_after_repartitioning_and_the_loss_of_all_cached_partitions(spark, pairs, regressor):
     fit_trees = boosting.fit_trees
 

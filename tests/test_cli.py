@@ -23,8 +23,9 @@ def test_a_report_is_published_under_its_name(spark, messy, tmp_path):
 
 def test_model_settings_come_from_json_or_from_an_earlier_model(spark, planted, tmp_path):
     common = ["--source", planted, "--output", tmp_path, "--last-month", 5, "--settings"]
-    assert run_command(spark, "train_and_save_classifier", *common, '{"trees": 3}').count() == 3 + 5 + 1
+    report = run_command(spark, "train_and_save_classifier", *common, '{"trees": 3}')
     model = load_model(spark, f"{tmp_path}/classifier")
+    assert [row.feature for row in report.collect()] == model.features
     assert (model.lags, model.settings.trees, model.settings.max_leaves) == (5, 3, 31)
     assert run_command(spark, "regressor_learning_curve", *common, f"{tmp_path}/classifier").count() == 3
 

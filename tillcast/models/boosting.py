@@ -7,6 +7,7 @@ features and the learning rate as its weight, and a stage adds up to one full gr
 The result is an ordinary ``GBTRegressionModel`` whose prediction is the sum of the weighted trees.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -28,6 +29,7 @@ UNKNOWN = -1
 _STAGES_PER_CHECKPOINT = 8
 _MIN_TASK_ROWS = 5_000
 _MAX_TASK_ROWS = 500_000
+_MAX_ROW_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -105,32 +107,41 @@ def score(trees: Ensemble, rows: DataFrame, features: Sequence[str], into: str)
     return trees.transform(vectors).withColumnRenamed("prediction", into).drop("features")
 
 
-def boost(
-    examples: DataFrame, keys: Sequence[str], features: Sequence[str], settings: TreeSettings, loss: Loss = SQUARED
-) -> Ensemble:
-    """Fit ``label`` from ``features`` on all ``examples``. ``keys`` identify a row and make the fit repeatable."""
+def boost(examples: DataFrame, features: Sequence[str], settings: TreeSettings, loss: Loss = SQUARED) -> Ensemble:
+    """Fit ``label`` from ``features`` on all ``examples``. The fit does not depend on their order or partitioning."""
     count = examples.count()
+    if count == 0:
+        # MLlib rejects an empty table. One blank example gives the constant model that no evidence calls for.
+        examples = examples.sparkSession.range(1).selectExpr(*[f"0d AS {name}" for name in [*features, "label"]])
     if count < 2 * settings.min_leaf_rows:
         # So few rows cannot be split, and a sample of them might be empty.
         settings = replace(settings, row_fraction=1.0)
-    grow = _grow_in_sequence if settings.stage_size == 1 else _grow_in_stages
-    trees, weights = grow(_training_rows(examples, count, keys, features), settings, loss)
+    rows = _training_rows(assemble(examples, features), count)
+    if settings.stage_size == 1:
+        trees, weights = _grow_in_sequence(rows, settings, loss)
+    else:
+        trees, weights = _grow_in_stages(rows, settings, loss, fill_caches=count > _MAX_TASK_ROWS)
     return Ensemble.of(examples.sparkSession, trees, weights, len(features))
 
 
-def _training_rows(examples: DataFrame, count: int, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Evenly spread rows in a fixed order, so that a recomputed partition draws the same samples."""
-    spark = examples.sparkSession
-    if count == 0:
-        # MLlib rejects an empty table. One blank example gives the constant model that no evidence calls for.
-        examples = spark.range(1).selectExpr(*[f"0d AS {name}" for name in dict.fromkeys([*keys, *features, "label"])])
-    busy_cores = min(spark.sparkContext.defaultParallelism, count // _MIN_TASK_ROWS)
+def _training_rows(examples: DataFrame, count: int) -> DataFrame:
+    """Equal examples merged into rows with a number of ``copies``, spread evenly and stored in a fixed order.
+
+    Most pairs sell once or twice, so the larger the table, the more of its examples are equal. A merged row is sampled
+    as a whole and therefore stands for a tiny share of the examples at most. The fixed order makes a recomputed
+    partition draw the same samples.
+    """
+    busy_cores = min(examples.sparkSession.sparkContext.defaultParallelism, count // _MIN_TASK_ROWS)
     tasks = max(1, busy_cores, math.ceil(count / _MAX_TASK_ROWS))
     return checkpoint(
-        assemble(examples, features)
-        .repartition(tasks, *keys)
-        .sortWithinPartitions(*keys)
-        .select(F.col("features").alias("features", metadata={}), "label", F.lit(0.0).alias("score"))
+        examples.groupBy(F.col("features").alias("features", metadata={}), "label")
+        .count()
+        .withColumn("parts", F.ceil(F.col("count") / max(1, int(count * _MAX_ROW_SHARE))))
+        .withColumn("part", F.expr("explode(sequence(1, parts))"))
+        .withColumn("place", F.xxhash64("features", "label", "part"))
+        .repartition(tasks, "place")
+        .sortWithinPartitions("place")
+        .selectExpr("features", "label", "count / parts AS copies", "0d AS score")
     )
 
 
@@ -144,25 +155,33 @@ def _tree_parameters(settings: TreeSettings) -> dict[str, object]:
     }
 
 
-def _grow_in_stages(rows: DataFrame, settings: TreeSettings, loss: Loss) -> tuple[list[JavaObject], list[float]]:
+def _grow_in_stages(
+    rows: DataFrame, settings: TreeSettings, loss: Loss, fill_caches: bool
+) -> tuple[list[JavaObject], list[float]]:
+    """MLlib first reads one partition alone. For large tables ``fill_caches`` computes all of them at once instead."""
     forest = RandomForestRegressor(labelCol="step", weightCol="weight", bootstrap=False, **_tree_parameters(settings))
     trees, weights, held = [], [], []
     try:
-        for stage in range(math.ceil(settings.trees / settings.stage_size)):
+        for stage in itertools.count():
             size = min(settings.stage_size, settings.trees - len(trees))
             # MLlib adds the partition number to the seed, so the seeds of two stages have to lie far apart.
             forest.setNumTrees(size).setSeed(settings.seed + (stage << 32))
-            grown = fit_trees(forest, rows.selectExpr("features", f"{loss.step} AS step", f"{loss.weight} AS weight"))
+            targets = rows.selectExpr("features", f"{loss.step} AS step", f"copies * {loss.weight} AS weight")
+            grown = fit_trees(forest, targets)
             # The first stage is a full step whatever its size: it stands in for an intercept.
             shares = [settings.learning_rate if trees else 1 / size] * size
             trees += grown
             weights += shares
+            if len(trees) == settings.trees:
+                break
             scored = Ensemble.of(rows.sparkSession, grown, shares).transform(rows)
-            rows = scored.selectExpr("features", "label", "score + prediction AS score")
-            if (stage + 1) % _STAGES_PER_CHECKPOINT == 0 and len(trees) < settings.trees:
+            rows = scored.selectExpr("features", "label", "copies", "score + prediction AS score")
+            if (stage + 1) % _STAGES_PER_CHECKPOINT == 0:
                 rows = checkpoint(rows)
-            # The next stage fills its cache from the one before, and older ones are no longer needed.
             held.append(rows.persist())
+            if fill_caches:
+                rows.count()
+            # The next stage fills its cache from the one before, and older ones are no longer needed.
             if len(held) > 2:
                 held.pop(0).unpersist()
     finally:
@@ -176,4 +195,4 @@ def _grow_in_sequence(rows: DataFrame, settings: TreeSettings, loss: Loss) -> tu
     estimator, step, scale = (GBTClassifier, 1.0, 2.0) if loss is LOGISTIC else (GBTRegressor, 0.5, 1.0)
     step *= settings.learning_rate
     booster = estimator(maxIter=settings.trees, stepSize=step, seed=settings.seed, **_tree_parameters(settings))
-    return fit_trees(booster, rows), [scale, *[scale * step] * (settings.trees - 1)]
+    return fit_trees(booster.setWeightCol("copies"), rows), [scale, *[scale * step] * (settings.trees - 1)]

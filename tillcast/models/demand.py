@@ -80,7 +80,7 @@ class DemandRegressor(DemandModel):
         """Learn ``label_month`` from the ``lags`` months before it, by default all. Reads ``pairs`` several times."""
         lags = label_month if lags is None else lags
         codes = materialize(fit_codes(pairs))
-        trees = boost(_labelled_window(pairs, codes, label_month, lags), PAIR, feature_names(lags), settings)
+        trees = boost(_labelled_window(pairs, codes, label_month, lags), feature_names(lags), settings)
         return cls(trees, codes, lags, settings)
 
     def predict(self, pairs: DataFrame, target_month: int, keep: Sequence[str] = ()) -> DataFrame:
@@ -109,12 +109,27 @@ class DemandRegressor(DemandModel):
         return [error**0.5 for error in self.trees.evaluateEachIteration(examples, "squared")]
 
 
+_STEP_FEATURES = ("step", "reach_3", "reach_12")
+
+
+def _at_step(window: DataFrame, step: str, classes: Sequence[int], lags: int) -> DataFrame:
+    """Add the ``step`` being decided and, as ``reach_<n>``, the mean of ``n`` months over the count it leads to.
+
+    Whether a pair goes on depends mostly on that ratio, which trees could only piece together from many splits.
+    """
+    next_count = f"coalesce(get({_array(classes)}, step + 1), 1)"
+    means = {span: f"({_sum(f'lag_{lag + 1}' for lag in range(min(span, lags)))}) / {span}" for span in (3, 12)}
+    return window.withColumn("step", F.expr(step)).withColumns(
+        {f"reach_{span}": F.expr(f"{mean} / {next_count}") for span, mean in means.items()}
+    )
+
+
 @dataclass(frozen=True)
 class CountClassifier(DemandModel):
     """Gives a probability to every whole count that occurs in training.
 
     The classes are ordered, so they are decided one step at a time (a continuation-ratio model): given that a pair
-    reaches a count, does it go on to the next? One binary ensemble with the step as a further feature answers that
+    reaches a count, does it go on to the next? One binary ensemble with the step among its features answers that
     for all classes. A pair gives one example per step that it reaches, which for mostly zero demand is little more
     than one, where one-versus-rest would train 21 ensembles on all pairs.
     """
@@ -130,18 +145,16 @@ class CountClassifier(DemandModel):
         codes = materialize(fit_codes(pairs))
         counts = pairs.select(F.floor(clipped(month_column(label_month)))).distinct().collect()
         classes = tuple(sorted(count for (count,) in counts)) or (0,)
-        steps = (
-            _labelled_window(pairs, codes, label_month, lags)
-            .withColumn("place", F.expr(f"array_position({_array(classes)}, int(floor(label))) - 1"))
-            .withColumn("step", F.expr(f"explode(sequence(0, least(place, {max(len(classes) - 2, 0)})))"))
-            .withColumn("label", F.expr("double(place > step)"))
-        )
-        trees = boost(steps, [*PAIR, "step"], [*feature_names(lags), "step"], settings, LOGISTIC)
+        place = F.expr(f"int(array_position({_array(classes)}, int(floor(label)))) - 1")
+        window = _labelled_window(pairs, codes, label_month, lags).withColumn("place", place)
+        steps = _at_step(window, f"explode(sequence(0, least(place, {max(len(classes) - 2, 0)})))", classes, lags)
+        examples = steps.withColumn("label", F.expr("double(place > step)"))
+        trees = boost(examples, [*feature_names(lags), *_STEP_FEATURES], settings, LOGISTIC)
         return cls(trees, codes, lags, settings, classes)
 
     @property
     def features(self) -> list[str]:
-        return [*super().features, "step"]
+        return [*super().features, *_STEP_FEATURES]
 
     def probabilities(self, pairs: DataFrame, target_month: int) -> DataFrame:
         """One row per pair with ``probabilities``: an array in the order of ``classes`` that sums to 1."""
@@ -179,7 +192,7 @@ class CountClassifier(DemandModel):
         Where the lowest class has a chance of a half or more, as for most pairs, no other can beat it and the further
         steps are not scored.
         """
-        at_start = self.scoring_window(pairs, target_month).withColumn("step", F.lit(0))
+        at_start = _at_step(self.scoring_window(pairs, target_month), "0", self.classes, self.lags)
         chances = self._follow_steps(score(self.trees, at_start, self.features, "first_odds"), "first_odds > 0")
         return chances.selectExpr(*PAIR, f"double({self._likeliest}) AS {FORECAST}")
 
@@ -192,7 +205,7 @@ class CountClassifier(DemandModel):
         steps = range(len(self.classes) - 1)
         if not steps:
             return window.selectExpr(*PAIR, "array(1d) AS probabilities")
-        asked = window.withColumn("step", F.expr(f"explode(sequence(0, if({to_the_end}, {steps[-1]}, 0)))"))
+        asked = _at_step(window, f"explode(sequence(0, if({to_the_end}, {steps[-1]}, 0)))", self.classes, self.lags)
         goes_on = (
             score(self.trees, asked, self.features, "log_odds")
             .withColumn("chance", F.expr("1 / (1 + exp(-log_odds))"))
@@ -241,7 +254,7 @@ def stored_nodes(spark: SparkSession, path: str) -> DataFrame:
         "treeID AS tree",
         "nodeData.id AS node",
         "nodeData.prediction AS value",
-        "nodeData.rawCount AS cover",
+        "nodeData.impurityStats[0] AS cover",
         "nodeData.leftChild AS low_child",
         "nodeData.rightChild AS high_child",
         "nodeData.split.featureIndex AS feature",

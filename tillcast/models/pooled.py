@@ -59,5 +59,5 @@ def pooled_examples(
 
 def pooled_forecasts(examples: DataFrame, settings: TreeSettings = POOLED) -> DataFrame:
     """Fit the labelled ``pooled_examples`` and give the others their ``item_cnt_month``."""
-    trees = boost(examples.where("label IS NOT NULL"), [*PAIR, "target_month"], FEATURES, settings)
+    trees = boost(examples.where("label IS NOT NULL"), FEATURES, settings)
     return score(trees, examples.where("label IS NULL"), FEATURES, FORECAST).select(*PAIR, FORECAST)
