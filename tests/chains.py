@@ -16,7 +16,7 @@ _SHOPS = [
     (4, "Сергиев Посад"),
     (5, None),
     (-6, "Автолавка"),
-    (2**40, "Тверь Вокзал 1"),
+    (2**40, "Тверь\u00a0Вокзал 1"),
     (8, "\U0001f6d2 Экспресс"),
     (9, "Ａ Экспресс"),
 ]
@@ -24,7 +24,7 @@ _CATEGORIES = [
     (1, "Игры - PS4"),
     (2, "Кино - Blu-Ray"),
     (3, "Новинки"),
-    (4, "\tИгры - Цифра "),
+    (4, "\tИгры\u00a0-\u00a0Цифра\u2003"),
     (5, "- Уценка"),
     (6, "Книги -"),
     (7, None),

@@ -39,14 +39,14 @@ def test_clip_bounds_are_a_parameter(apply):
 
 
 def test_category_names_are_cut_at_ascii_hyphens_and_stripped(apply):
-    names = ["A - B-C", "\tA - B ", "A – B", "- B", "A -", "A\n", "", None]
+    names = ["A - B-C", "\tA\u00a0-\u2003B\u00a0", "A – B", "- B", "A -", "A\n", "", None]
     assert apply(big_category_of("x"), names) == ["A", "A", "A – B", "", "A", "A", "", None]
     assert apply(sub_category_of("x"), names) == ["B", "B", "A – B", "B", "", "A", "", None]
 
 
 def test_the_city_ends_at_the_first_ordinary_space(apply):
-    names = ["Сергиев Посад 1", " Тверь", "Тверь Юг 2", "Автолавка", None]
-    assert apply(city_of("x"), names) == ["Сергиев", "", "Тверь Юг", "Автолавка", None]
+    names = ["Сергиев Посад 1", " Тверь", "Тверь\u00a0Юг 2", "Автолавка", None]
+    assert apply(city_of("x"), names) == ["Сергиев", "", "Тверь\u00a0Юг", "Автолавка", None]
 
 
 def test_only_known_misspellings_are_replaced_and_only_once(apply):

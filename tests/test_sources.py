@@ -37,7 +37,7 @@ def test_raw_files_are_read_as_numbered_lines(spark, tmp_path):
 
 
 def test_csv_columns_are_matched_by_header_and_text_is_kept(spark, tmp_path):
-    text = '﻿shop_id,note,shop_name\n1,x," a ""b"", c\\"\n2,y, Тверь \n3,z,\n'
+    text = '\ufeffshop_id,note,shop_name\n1,x," a ""b"", c\\"\n2,y, Тверь \n3,z,\n'
     (tmp_path / "shops.csv.gz").write_bytes(gzip.compress(text.encode()))
     assert rows(Inputs(spark, str(tmp_path)).shops) == [(1, ' a "b", c\\'), (2, " Тверь "), (3, None)]
 

@@ -28,6 +28,8 @@ def _alternate(
 
     The state keeps its keys and columns, so measuring it once decides for all passes whether it is broadcast.
     """
+    if passes < 0:
+        raise ValueError("passes must be at least 1")
     state = materialize(state)
     is_small = fits_broadcast(state)
     with cached(rows.repartition(tasks_for(rows), "item_id").sortWithinPartitions("item_id")) as by_item:

@@ -26,9 +26,12 @@ from tillcast.sources.scratch import checkpoint
 # What a model sees in place of a null attribute. It sorts below every code, so trees can set it apart.
 UNKNOWN = -1
 
+# A lost executor costs at most this many stages of rescoring.
 _STAGES_PER_CHECKPOINT = 8
+# Training rows are spread over all cores, within these bounds per task.
 _MIN_TASK_ROWS = 5_000
 _MAX_TASK_ROWS = 500_000
+# The largest share of all examples that one merged row may stand for.
 _MAX_ROW_SHARE = 1e-4
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.defaults import FORECAST, LAST_MONTH, MONTH, PAIR
 from tillcast.functions.measures import clipped
+from tillcast.operators.dimensions import category_key
 from tillcast.operators.history import clipped_months, history, month_column, months_through
 from tillcast.operators.joins import lookup
 from tillcast.sources.scratch import materialize
@@ -106,8 +107,7 @@ def category_regressions(
     def fit(products: pd.Series) -> pd.Series:
         return products.map(lambda flat: fit_one(_as_square(flat)))
 
-    # Inside a struct a null equals a null, which gives the items without a category their own model.
-    category = F.struct("item_category_id").alias("category")
+    category = category_key()
     models = materialize(
         cross_products(pairs, "item_category_id", list(map(month_column, months))).select(
             category, F.expr("bigint(products[0]) AS category_pairs"), fit("products").alias("weights")

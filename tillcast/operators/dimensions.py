@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.names import big_category_of, city_of, respelled, sub_category_of
@@ -46,6 +46,11 @@ def listed_items(items: DataFrame, categories: DataFrame) -> DataFrame:
     return joined.select("item_id", *described.columns)
 
 
+def category_key() -> Column:
+    """A join key ``category`` under which all items without a category match: in a struct, null equals null."""
+    return F.struct("item_category_id").alias("category")
+
+
 @dataclass(frozen=True)
 class Dimensions:
     """The item lookup ``(item_id, item_category_id, big_category)`` and the shop lookup ``(shop_id, city)``."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.defaults import FORECAST, LAST_MONTH, PAIR
 from tillcast.operators.baselines import recent_mean
+from tillcast.operators.dimensions import category_key
 from tillcast.operators.history import pair_series
 from tillcast.operators.joins import lookup
 from tillcast.operators.ordering import up_to_row
@@ -24,8 +25,7 @@ def transition_intervals(
 
     Clipped totals take few values, so the transitions are counted and the percentiles read off the counts.
     """
-    # Inside a struct a null equals a null, which makes the items without a category one category.
-    category = F.struct("item_category_id").alias("category")
+    category = category_key()
     state = ["category", "level"]
     percentiles = [
         F.expr(f"min(outcome) FILTER (WHERE 100 * reached >= {percent} * observations) AS p{percent}")

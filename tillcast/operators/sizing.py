@@ -15,6 +15,7 @@ from tillcast.sources.scratch import materialize
 
 # How many times larger rows may be in memory than in compressed files.
 _COMPRESSION = 10
+# Less stored data than this is not worth a task of its own.
 _MIN_TASK_BYTES = 8 << 20
 
 # A key with more rows than this session setting is split over several tasks.

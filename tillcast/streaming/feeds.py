@@ -13,13 +13,14 @@ from tillcast.operators.history import once_per_booking
 from tillcast.operators.sizing import source_bytes, tasks_for
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.locations import Location
-from tillcast.sources.schemas import TABLES
+from tillcast.sources.schemas import TABLES, conform
 from tillcast.sources.scratch import is_local
 from tillcast.sources.tables import Table
 
 # The number of micro-batches in which a backlog of files is worked off.
 BATCHES = 3
 
+# About this much of a dealt input goes into each file, so that a batch is read by several tasks.
 _DEALT_FILE_BYTES = 1 << 20
 
 # No booking is ever too late to count, so state is not expired. RocksDB keeps it off the heap, and change logs make
@@ -46,6 +47,9 @@ def open_feed(data: Inputs, name: str, folder: str, batches: int = BATCHES) -> D
             files_per_batch = min(1 + source_bytes(rows) // (batches * _DEALT_FILE_BYTES), tasks_for(rows))
             dealt.replace(rows.repartition(batches * files_per_batch))
         (path,) = dealt.folders
+    elif spark.read.schema(TABLES[name]).parquet(path).inputFiles():
+        # A declared schema alone would turn a missing column into nulls.
+        conform(spark.read.parquet(path), name)
     return watch(spark, path, "parquet", TABLES[name], batches)
 
 
