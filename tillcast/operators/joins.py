@@ -1,9 +1,10 @@
-"""The one join that the library needs: many rows against a table with one row per key."""
+"""Joining many rows to a table with one row per key, and thinning out a table before it is shuffled."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.sizing import HotKeys, find_hot_keys, fits_broadcast
@@ -40,6 +41,40 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     return table
 
 
+class KeyFilter:
+    """A Bloom filter of the integer ``keys`` of ``wanted``, null included, that splits a table without shuffling it.
+
+    All bits of a key lie in one 64-bit word, and at most ``MAX_WORDS`` are broadcast however many keys there are. About
+    one other key in 200 passes, and more once over 16 million are wanted, so an exact step has to follow.
+    """
+
+    MAX_WORDS = 1 << 22
+    _KEYS_PER_WORD = 4
+    _BITS_PER_KEY = 4
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str]):
+        self._count = wanted.count()
+        hashed = F.xxhash64(*[F.col(key).cast("long") for key in keys])
+        words = min(self.MAX_WORDS, self._count // self._KEYS_PER_WORD + 1)
+        places = [F.shiftright(hashed, 6 * i).bitwiseAND(63).cast("int") for i in range(self._BITS_PER_KEY)]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+        word = F.pmod(F.shiftright(hashed, 6 * self._BITS_PER_KEY), F.lit(words))
+        mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+        self._words = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+        self._is_set: Column = (self._words["word"] == word) & (self._words["bits"].bitwiseAND(mask) == mask)
+
+    def __bool__(self) -> bool:
+        return self._count > 0
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """Every row with a wanted key, and a few of the others."""
+        return rows.join(self._words, self._is_set, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that do not pass."""
+        return rows.join(self._words, self._is_set, "left_anti")
+
+
 def _with_slices(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Add ``_slices``, which is 1 for ordinary keys. The list of hot keys has a fixed maximum length."""
     listed = pa.table({"_hash": list(hot.slices), "_slices": list(hot.slices.values())})

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillcast.operators.sizing import HotKeys
+from tillcast.operators.sizing import HotKeys, shuffle_partitions
 from tillcast.sources.scratch import materialize
 
 
@@ -46,11 +46,13 @@ def running_totals(rows: DataFrame, order: Sequence[str | Column], sums: Mapping
     return ranges.withColumns(columns).drop("_range")
 
 
-def running_sum(rows: DataFrame, hot: HotKeys, order: Sequence[str], value: str, block: Column) -> DataFrame:
+def running_sum(
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], value: str, block: Column | None = None
+) -> DataFrame:
     """Add ``running``, the sum of ``value`` through each row of its key, and ``total``, the sum over the key.
 
-    ``block`` is a non-null coarsening of ``order``, such as the hour of a timestamp. Hot keys are summed block by
-    block, and only one subtotal per block is brought together.
+    Hot keys are summed block by block, and only one subtotal per block is brought together. ``block`` is a non-null
+    coarsening of ``order``. Without it, their rows are cut into stored ranges of equal size, whatever their values.
     """
 
     def summed(frame: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -62,7 +64,11 @@ def running_sum(rows: DataFrame, hot: HotKeys, order: Sequence[str], value: str,
         return summed(rows, hot.keys, order)
     ordinary, crowded = hot.split(rows)
     block_keys = [*hot.keys, "_block"]
-    blocks = crowded.withColumn("_block", block)
+    if block is None:
+        ranges = crowded.repartitionByRange(shuffle_partitions(rows), *hot.keys, *order)
+        blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    else:
+        blocks = crowded.withColumn("_block", block)
     subtotals = summed(blocks.groupBy(*block_keys).agg(F.sum(value).alias(value)), hot.keys, ["_block"])
     starts = subtotals.selectExpr(*block_keys, f"running - {value} AS _start", "total")
     stitched = summed(blocks, block_keys, order).drop("total").join(starts, block_keys)

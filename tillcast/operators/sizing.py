@@ -29,7 +29,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MIN_BYTES_PER_ROW = 8
 
 
-def _shuffle_partitions(frame: DataFrame) -> int:
+def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -42,7 +42,7 @@ def source_bytes(frame: DataFrame) -> int:
 def tasks_for(frame: DataFrame) -> int:
     """A number of partitions for work that adaptive execution cannot size: the session's, or fewer for little data."""
     needed = max(frame.sparkSession.sparkContext.defaultParallelism, source_bytes(frame) // _MIN_TASK_BYTES)
-    return min(needed, _shuffle_partitions(frame))
+    return min(needed, shuffle_partitions(frame))
 
 
 def _broadcast_limit(frame: DataFrame) -> int:
@@ -109,7 +109,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     if source_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
         return HotKeys(tuple(keys), {})
-    max_slices = 4 * _shuffle_partitions(rows)
+    max_slices = 4 * shuffle_partitions(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     largest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
