@@ -1,7 +1,7 @@
 import pytest
 
-from tests.support import assert_matches_sql
-from tillcast.cli import build_parser, jobs, run
+from tests.support import assert_matches_sql, rows
+from tillcast.cli import build_parser, jobs, main, run
 from tillcast.models.demand import load_model
 from tillcast.sources.tables import Table
 from tillcast.sqlspec import stated_jobs
@@ -30,6 +30,13 @@ def test_model_settings_come_from_json_or_from_an_earlier_model(spark, planted,
     assert run_command(spark, "regressor_learning_curve", *common, f"{tmp_path}/classifier").count() == 3
 
 
+def test_the_listed_folders_hold_exactly_the_current_rows(spark, tmp_path, capsys):
+    table = Table(spark, str(tmp_path), partition_by="id").replace(spark.range(3).selectExpr("id", "'old' AS value"))
+    table.replace_partitions(spark.range(1).selectExpr("id", "'new' AS value"), [0, 1])
+    main(["folders", str(tmp_path)])
+    assert rows(spark.read.parquet(*capsys.readouterr().out.split())) == [("new",), ("old",)]
+
+
 def test_an_input_needs_a_name_and_a_path(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["monthly_pivot", "--input", "sales.csv", "--output", "out"])

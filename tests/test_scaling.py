@@ -5,8 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_table, data_folder, plan, rows, session_with
-from tillcast.operators.joins import lookup
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_table,
+    data_folder,
+    plan,
+    rows,
+    session_with,
+    written_plans,
+)
+from tillcast.operators.joins import KeyFilter, lookup
 from tillcast.operators.ordering import running_sum, running_totals
 from tillcast.operators.prices import constant_price_spells
 from tillcast.operators.sizing import HotKeys, find_hot_keys
@@ -52,6 +61,27 @@ def test_running_sums_of_hot_keys_equal_those_of_one_window(skewed):
     assert rows(split) == rows(whole)
 
 
+def test_a_hot_key_under_one_timestamp_is_summed_by_several_tasks(large):
+    values = large.range(4000).selectExpr("0 AS k", "timestamp_seconds(0) AS at", "id", "1 AS v")
+    summed = running_sum(values, find_hot_keys(values, ["k"]), ["at", "id"], "v")
+    assert rows(summed.select("id", "running", "total")) == [(n, n + 1, 4000) for n in range(4000)]
+    assert largest_share(summed) < 1 / 2
+
+
+def test_a_key_filter_passes_all_wanted_rows_and_few_others(large, skewed):
+    wanted = KeyFilter(skewed.where("id % 10 = 0").selectExpr("int(id) AS id", "k"), ["id", "k"])
+    passing, others = set(rows(wanted.passing(skewed))), set(rows(wanted.others(skewed)))
+    assert set(rows(skewed.where("id % 10 = 0"))) <= passing and len(passing) < 600 + 0.02 * 5400
+    assert others == set(rows(skewed)) - passing
+
+
+def test_the_training_window_scans_the_sales_once(spark):
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    with written_plans() as plans:
+        window = training_window(session, data_folder("sf0.001"))
+    assert len(re.findall("FileScan.*sales_train", "\n".join([*plans, plan(window)]))) == 1
+
+
 def test_a_whole_table_is_ranked_in_several_ranges_despite_ties(large):
     values = large.range(1000).selectExpr("id", "least(id, 600) AS v")
     ranked = running_totals(values, [F.desc("v"), "id"], {"place": F.lit(1), "so_far": F.col("v")})
@@ -63,7 +93,8 @@ def test_a_whole_table_is_ranked_in_several_ranges_despite_ties(large):
 
 
 def test_price_spells_are_stitched_over_blocks_within_a_day(large, messy):
-    assert_matches_sql(constant_price_spells(Inputs(large, messy).sales, block_rows=900), messy, "price_spells")
+    sales = Inputs(large, messy).numbered_sales
+    assert_matches_sql(constant_price_spells(sales, block_rows=900), messy, "price_spells")
 
 
 def test_the_pivot_is_one_partially_aggregated_shuffle_of_four_columns(large):

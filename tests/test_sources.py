@@ -11,7 +11,7 @@ import pytest
 from tests.support import rows, session_with, write_inputs
 from tillcast.plans.prepare.loading import validate_inputs
 from tillcast.sources.csv_files import write_submission
-from tillcast.sources.inputs import Inputs
+from tillcast.sources.inputs import MULTI_LINE_SETTING, Inputs
 from tillcast.sources.schemas import InputError
 from tillcast.sources.scratch import materialize, shared_folder
 
@@ -24,8 +24,8 @@ def test_csv_sales_are_numbered_in_file_order_across_splits_and_files(spark, tmp
     folder.mkdir()
     for name, items in {"a.csv": range(300), "b.csv": range(300, 310), "c.csv": range(310, 2000)}.items():
         (folder / name).write_text(SALES_HEADER + "".join(f"d,0,1,{item},1.0,1.0\n" for item in items))
-    splitting = session_with(spark, SMALL_SPLITS)
-    assert rows(Inputs(splitting, str(tmp_path)).sales.select("row_no", "item_id")) == [(n, n) for n in range(2000)]
+    sales = Inputs(session_with(spark, SMALL_SPLITS), str(tmp_path)).numbered_sales
+    assert rows(sales.select("row_no", "item_id")) == [(n, n) for n in range(2000)]
 
 
 def test_raw_files_are_read_as_numbered_lines(spark, tmp_path):
@@ -42,14 +42,27 @@ def test_csv_columns_are_matched_by_header_and_text_is_kept(spark, tmp_path):
     assert rows(Inputs(spark, str(tmp_path)).shops) == [(1, ' a "b", c\\'), (2, " Тверь "), (3, None)]
 
 
-def test_a_quoted_csv_field_may_span_lines(spark, tmp_path):
+def test_a_quoted_csv_field_may_span_lines_where_that_is_allowed(spark, tmp_path):
     (tmp_path / "shops.csv").write_text('shop_name,shop_id\n"a\n\nb",1\nc,2\n')
-    assert rows(Inputs(spark, str(tmp_path)).shops) == [(1, "a\n\nb"), (2, "c")]
+    allowing = session_with(spark, {MULTI_LINE_SETTING: "catalog_items, shops"})
+    assert rows(Inputs(allowing, str(tmp_path)).shops) == [(1, "a\n\nb"), (2, "c")]
+    with pytest.raises(Exception, match="MALFORMED"):
+        Inputs(spark, str(tmp_path)).shops.collect()
+
+
+def test_a_stray_quote_does_not_keep_a_file_from_being_split(spark, tmp_path):
+    def read_with(name):
+        (tmp_path / "shops.csv").write_text(f"shop_name,shop_id\n{name},0\n" + "shop,1\n" * 5000)
+        shops = Inputs(session_with(spark, SMALL_SPLITS), str(tmp_path)).shops
+        assert rows(shops.where("shop_id = 0")) == [(0, name)]
+        return shops.rdd.getNumPartitions()
+
+    assert read_with('12" vinyl') == read_with("12' vinyl") > 10
 
 
 def test_numbers_are_read_as_data_frame_tools_write_them(spark, tmp_path):
     (tmp_path / "sales_train.csv").write_text(SALES_HEADER + "d,3.0,9007199254740993.0,nan,inf,nan\nd,,NULL,1,NA,1e1\n")
-    first, second = rows(Inputs(spark, str(tmp_path)).sales)
+    first, second = rows(Inputs(spark, str(tmp_path)).numbered_sales)
     assert first[:-1] == (0, "d", 3, 9007199254740993, None, math.inf)
     assert math.isnan(first[-1])
     assert second == (1, "d", None, None, 1, None, 10)

@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.support import rows
-from tillcast.plans.forecast.boosted import submit
+from tests.support import rows, written_plans
+from tillcast.plans.forecast.boosted import forecast_classifier, forecast_regressor, submit
 from tillcast.plans.prepare import features
 from tillcast.plans.prepare.lookups import item_dimension
+from tillcast.plans.report.demand import abc_classes, best_sellers
+from tillcast.plans.report.quality import clip_impact
 from tillcast.sources.inputs import Inputs
-from tillcast.sources.tables import Table
 
 FILES = {
     "item_categories.csv": "item_category_name,item_category_id\nИгры - PS4,1\nКино - Blu-Ray,2\nНовинки,3\n",
@@ -45,9 +46,10 @@ def test_the_pair_table_keeps_the_first_sale_in_file_order(spark, source, tmp_pa
         ("d6", 1, 2, 12, 10, 30, 3, "Новинки", "СПб", 0, 15, 0),
         ("d7", 2, 3, 10, 100, 1, 1, "games", "Самара", 0, 0, 1),
     ]
-    assert rows(Table(spark, f"{tmp_path}/training").read()) == [pair[:-1] for pair in pairs]
-    assert rows(Table(spark, f"{tmp_path}/labels").read()) == [(*pair[2:4], pair[-1]) for pair in pairs]
-    assert rows(Table(spark, f"{tmp_path}/scoring").read()) == [pair[:9] + pair[10:] for pair in pairs]
+    assert rows(spark.read.parquet(f"{tmp_path}/pairs")) == pairs
+    assert rows(spark.read.parquet(f"{tmp_path}/training")) == [pair[:-1] for pair in pairs]
+    assert rows(spark.read.parquet(f"{tmp_path}/labels")) == [(*pair[2:4], pair[-1]) for pair in pairs]
+    assert rows(spark.read.parquet(f"{tmp_path}/scoring")) == [pair[:9] + pair[10:] for pair in pairs]
 
 
 def test_codes_follow_code_points_and_skip_labels_without_sales(spark, source):
@@ -84,3 +86,28 @@ def test_the_submission_is_unclipped_in_id_order_and_zero_for_unseen_pairs(spark
     submit(Inputs(spark, source).requests, forecasts, str(tmp_path))
     (written,) = (tmp_path / "submission").glob("*.csv")
     assert written.read_text() == "id,item_cnt_month\n0,20.5\n1,0.5\n2,0.0\n3,20.5\n"
+
+
+@pytest.mark.parametrize("job, forecast", [(forecast_regressor, (20 + 0 + 0 + 1) / 4), (forecast_classifier, 0.0)])
+def test_forecasts_run_from_csv_to_the_submission_without_a_copy_of_the_sales(spark, source, tmp_path, job, forecast):
+    with written_plans() as plans:
+        job(spark, source, str(tmp_path), last_month=2)
+    (written,) = (tmp_path / "submission").glob("*.csv")
+    assert written.read_text() == f"id,item_cnt_month\n0,{forecast}\n1,{forecast}\n2,0.0\n3,{forecast}\n"
+    (reading_sales,) = [each for each in plans if "item_cnt_day" in each]
+    assert "partial_sum" in reading_sales
+
+
+def test_best_sellers_leave_out_items_with_only_returns(spark, source):
+    expected = [(0, 0, 1, 10, 5, None), (0, 2, 1, 10, 25, None), (2, 1, 1, 12, 15, None), (3, 2, 1, 10, 1, None)]
+    assert rows(best_sellers(spark, source, last_month=2)) == expected
+
+
+def test_revenue_classes_depend_on_the_share_of_the_items_before(spark, source):
+    expected = [(10, 2570, 1, pytest.approx(2570 / 2690), "A"), (12, 120, 2, 1, "C")]
+    assert rows(abc_classes(spark, source, last_month=2)) == expected
+
+
+def test_clipping_removes_bulk_orders_and_adds_back_returns(spark, source):
+    expected = [(1, 0, 1, 0, 0, 5, 5), (1, 2, 2, 1, 0, 26, 21), (2, 1, 1, 0, 1, -1, 0), (3, 1, 1, 0, 0, 15, 15)]
+    assert rows(clip_impact(spark, source, last_month=2)) == expected

@@ -52,6 +52,10 @@ def _named_path(text: str) -> tuple[str, str]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillcast", description="Retail demand forecasts and sales reports on Spark.")
     commands = parser.add_subparsers(dest="name", metavar="JOB", required=True)
+    about = "Print the Parquet folders that hold a table's current rows, oldest first."
+    listing = commands.add_parser("folders", help=about, description=about)
+    listing.add_argument("table", help="path of a table that a job has published")
+    listing.add_argument("--master", help="Spark master, if not run through spark-submit")
     for name, job in sorted(jobs().items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
@@ -90,7 +94,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = parser.parse_args(argv)
+    spark = build_session(arguments.master)
     try:
-        run(build_session(arguments.master), arguments).show()
+        if arguments.name == "folders":
+            print(*Table(spark, arguments.table).folders, sep="\n")
+        else:
+            run(spark, arguments).show()
     except InputError as error:
         parser.exit(2, f"tillcast: {error}\n")

@@ -21,7 +21,7 @@ def cube_totals(sales: DataFrame, dimensions: Dimensions, last_month: int = LAST
     """
     sums = [F.sum(name).alias(name) for name in ("units", "returned_units", "revenue")]
     reduced = (
-        lookup(history(sales, last_month), dimensions.cities, "shop_id", spread_by="row_no")
+        lookup(history(sales, last_month), dimensions.cities, "shop_id", spread_by="sale_date")
         .withColumn("returned_units", F.expr("greatest(0d - units, 0d)"))
         .withColumn("revenue", F.when(has_valid_price(), F.expr("item_price * units")).otherwise(0.0))
         .groupBy("item_id", "city", MONTH)

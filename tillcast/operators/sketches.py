@@ -64,7 +64,7 @@ def sales_quantiles(
 ) -> DataFrame:
     """Percentiles per category of the valid prices and of the unclipped monthly totals."""
     rows = history(sales, last_month)
-    prices = lookup(rows.where(has_valid_price()), items, "item_id", spread_by="row_no")
+    prices = lookup(rows.where(has_valid_price()), items, "item_id", spread_by="sale_date")
     totals = lookup(monthly_totals(rows), items, "item_id")
 
     def summary(values: DataFrame, column: str, measure: str) -> DataFrame:

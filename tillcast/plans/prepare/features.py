@@ -19,6 +19,7 @@ from tillcast.operators.requests import group_demand
 from tillcast.operators.windows import lag_window, pair_features
 from tillcast.plans.retail import Retail
 from tillcast.sources.inputs import Source
+from tillcast.sources.locations import Location
 from tillcast.sources.schemas import SALE
 from tillcast.sources.scratch import materialize, output_folder
 from tillcast.sources.tables import Table
@@ -31,7 +32,7 @@ def monthly_pivot(spark: SparkSession, source: Source, last_month: int = LAST_MO
 
 def sales_with_history(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:
     """Every daily sale with its pair's monthly totals beside it, or nulls if the pair has no history."""
-    sales = Retail(spark, source).sales
+    sales = Retail(spark, source).numbered_sales
     return with_monthly_history(sales, sales, last_month)
 
 
@@ -41,35 +42,32 @@ def prepare_features(
     """The pair table: first sale, category, city and monthly totals, neither clipped nor encoded.
 
     Publishes it as ``pairs``, and its slices as ``training`` (without the last month), ``labels`` (the last month)
-    and ``scoring`` (without month 0). All four tables read the same files.
+    and ``scoring`` (without month 0). All four are plain Parquet folders.
     """
-    data, folder = Retail(spark, source), output_folder(spark, output)
+    data, folder = Retail(spark, source), Location(spark, output_folder(spark, output))
     months = [month_column(month) for month in months_through(last_month)]
-    enriched = data.dimensions.enrich(first_sales_with_history(data.sales, last_month))
+    enriched = data.dimensions.enrich(first_sales_with_history(data.numbered_sales, last_month))
     described = [*SALE.names, *ATTRIBUTES]
-    pairs = Table(spark, f"{folder}/pairs").replace(enriched.select(*described, *months))
-    pairs.share_columns("training", [*described, *months[:-1]])
-    pairs.share_columns("labels", [*PAIR, months[-1]])
-    pairs.share_columns("scoring", [*described, *months[1:]])
-    return pairs.read()
-
-
-def _codes(data: Retail, last_month: int) -> DataFrame:
-    return fit_codes(data.dimensions.enrich(history(data.sales, last_month).select(*PAIR).distinct()))
+    pairs = spark.read.parquet(folder.publish("pairs", enriched.select(*described, *months).write.parquet))
+    folder.publish("training", pairs.select(*described, *months[:-1]).write.parquet)
+    folder.publish("labels", pairs.select(*PAIR, months[-1]).write.parquet)
+    folder.publish("scoring", pairs.select(*described, *months[1:]).write.parquet)
+    return pairs
 
 
 def label_codes(
     spark: SparkSession, source: Source, output: str | None = None, last_month: int = LAST_MONTH
 ) -> DataFrame:
     """Publish ``label_codes``: the code and number of pairs of each big category and city that has sales."""
-    table = Table(spark, f"{output_folder(spark, output)}/label_codes")
-    return table.replace(_codes(Retail(spark, source), last_month)).read()
+    data = Retail(spark, source)
+    pairs = data.dimensions.enrich(history(data.sales, last_month).select(*PAIR).distinct())
+    return Table(spark, f"{output_folder(spark, output)}/label_codes").replace(fit_codes(pairs)).read()
 
 
 def label_encode(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:
     """Every pair with its unclipped monthly totals, its category, and its big category and city as codes."""
-    data = Retail(spark, source)
-    return encode(pair_features(data.sales, data.dimensions, last_month), materialize(_codes(data, last_month)))
+    pairs = Retail(spark, source).stored_pairs(last_month).drop("first_month")
+    return encode(pairs, materialize(fit_codes(pairs)))
 
 
 def training_window(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:

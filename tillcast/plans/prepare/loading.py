@@ -53,5 +53,5 @@ def validate_inputs(
     Raises ``InputError`` before any work if an input lacks a column or has one of the wrong type.
     """
     data = Inputs(spark, source)
-    report = input_checks(data.sales, data.requests, data.items, data.categories, data.shops, last_month)
+    report = input_checks(data.numbered_sales, data.requests, data.items, data.categories, data.shops, last_month)
     return Table(spark, f"{output_folder(spark, output)}/input_report").replace(report).read()

@@ -65,18 +65,19 @@ def translate_city(spark: SparkSession, source: Source, last_month: int = LAST_M
 def join_sales_items(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale with its item's category and big category, or nulls for an unknown item."""
     data = Retail(spark, source)
-    joined = lookup(data.sales, data.item_lookup, "item_id", spread_by="row_no")
-    return joined.select(*data.sales.columns, "item_category_id", "big_category")
+    joined = lookup(data.numbered_sales, data.item_lookup, "item_id", spread_by="row_no")
+    return joined.select(*data.numbered_sales.columns, "item_category_id", "big_category")
 
 
 def join_sales_shops(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale with its shop's city, or null for an unknown shop."""
     data = Retail(spark, source)
-    return lookup(data.sales, data.cities, "shop_id", spread_by="row_no").select(*data.sales.columns, "city")
+    joined = lookup(data.numbered_sales, data.cities, "shop_id", spread_by="row_no")
+    return joined.select(*data.numbered_sales.columns, "city")
 
 
 def enrich_sales(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish every sale, unchanged, with its category, big category and city as the table ``enriched_sales``."""
     data = Retail(spark, source)
     table = Table(spark, f"{output_folder(spark, output)}/enriched_sales")
-    return table.replace(data.dimensions.enrich(data.sales, row_id="row_no")).read()
+    return table.replace(data.dimensions.enrich(data.numbered_sales, row_id="row_no")).read()

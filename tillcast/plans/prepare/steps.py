@@ -22,7 +22,7 @@ from tillcast.sources.inputs import Source
 
 def first_sales(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:
     """The first history row of each pair in file order, with all of its columns intact."""
-    return keep_first(history(Retail(spark, source).sales, last_month).drop("units"), PAIR, "row_no")
+    return keep_first(history(Retail(spark, source).numbered_sales, last_month).drop("units"), PAIR, "row_no")
 
 
 def observed_months(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:
@@ -46,7 +46,8 @@ def clip_monthly_counts(spark: SparkSession, source: Source, last_month: int = L
 def join_monthly_history(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:
     """Every sale with everything that is known about its pair: category, city and monthly totals."""
     data = Retail(spark, source)
-    return with_monthly_history(data.dimensions.enrich(data.sales, row_id="row_no"), data.sales, last_month)
+    sales = data.numbered_sales
+    return with_monthly_history(data.dimensions.enrich(sales, row_id="row_no"), sales, last_month)
 
 
 def feature_columns(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:

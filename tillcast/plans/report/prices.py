@@ -15,7 +15,7 @@ def item_price_trend(spark: SparkSession, source: Source, last_month: int = LAST
 
 def price_spells(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:
     """Each pair's price history as periods of constant price, with the units sold in each."""
-    return prices.constant_price_spells(Retail(spark, source).sales, last_month)
+    return prices.constant_price_spells(Retail(spark, source).numbered_sales, last_month)
 
 
 def price_elasticity(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:

@@ -17,12 +17,12 @@ def dictionary_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 def repeated_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Sales that were exported more than once, and the units that their copies add to the totals."""
-    return quality.repeated_rows(Retail(spark, source).sales)
+    return quality.repeated_rows(Retail(spark, source).numbered_sales)
 
 
 def sales_outliers(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:
     """Bulk orders, and prices more than ten times above or below their item's median."""
-    return quality.outliers(Retail(spark, source).sales, last_month)
+    return quality.outliers(Retail(spark, source).numbered_sales, last_month)
 
 
 def request_coverage(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:

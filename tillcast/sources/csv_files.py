@@ -1,7 +1,6 @@
 """Headered UTF-8 CSV files: typed inputs and the submission."""
 
 import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A malformed line, or a file whose header differs from the first, is an error.
+STRICT_CSV_OPTIONS = {**CSV_OPTIONS, "mode": "FAILFAST", "enforceSchema": False}
 
 # Headers that exports use for a column, with the column's own name.
 HEADER_ALIASES = {"date": "sale_date", "ID": "id"}
@@ -27,18 +28,30 @@ HEADER_ALIASES = {"date": "sale_date", "ID": "id"}
 MISSING_WORDS = ("NA", "N/A", "NAN", "NULL", "NONE")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, position: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, position: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a file or a folder of files with declared types. Columns are matched by header, in any order.
 
     A malformed line stops the job; ``tillcast.operators.lines`` loads files that are known to be damaged. If the
-    files have no column named ``position``, it is added as the place of each row in them, counted from 0.
+    files have no column named ``position``, it is added as the place of each row in them, counted from 0. Quoted
+    fields may hold line breaks only with ``multi_line``, which has each file read by one task instead of being split.
     """
-    header = spark.read.options(**CSV_OPTIONS).csv(path).schema
-    strict = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False)
-    rows = strict.schema(header).csv(path, multiLine=_has_quoted_line_breaks(spark, path))
+    header = csv_header(spark, path)
+    rows = spark.read.options(**STRICT_CSV_OPTIONS).schema(header).csv(path, multiLine=multi_line)
     if position and position not in header.names:
         rows = numbered(with_split(rows)).withColumnRenamed("_position", position)
-    rows = rows.withColumnsRenamed(HEADER_ALIASES)
+    return typed_columns(rows, schema)
+
+
+def csv_header(spark: SparkSession, path: str) -> StructType:
+    """The columns that the first line under ``path`` names, as text."""
+    return spark.read.options(**CSV_OPTIONS).csv(path).schema
+
+
+def typed_columns(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Those columns of ``schema`` that a CSV scan has, batch or streaming, in their declared types."""
+    rows = texts.withColumnsRenamed(HEADER_ALIASES)
     return rows.select(*[_converted(field, rows.schema[field.name]) for field in schema if field.name in rows.columns])
 
 
@@ -54,12 +67,6 @@ def _converted(wanted: StructField, found: StructField) -> Column:
     ).alias(found.name)
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a line ends inside quotes. Only then must each file be read by one task instead of being split."""
-    open_quote = F.col("value").contains('"') & (F.pmod(F.regexp_count("value", F.lit('"')), F.lit(2)) == 1)
-    return not spark.read.text(path).where(open_quote).isEmpty()
-
-
 def append_csv_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Add ``rows`` to ``folder`` as its subfolder ``batch=<id>``, which appears once and only when it is complete."""
     target = Location(rows.sparkSession, f"{folder}/batch={batch_id}")
@@ -75,12 +82,6 @@ def write_submission(forecasts: DataFrame, output: str, name: str = "submission"
     The part files, taken by name, are in id order. An earlier submission stays in place until the new one is
     complete and is then kept under ``output/earlier``.
     """
-    spark = forecasts.sparkSession
-    folder = Location(spark, output)
-    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft, target = folder / f"_{name}-{stamp}", folder / name
-    forecasts.select("id", FORECAST).orderBy("id").write.options(**CSV_OPTIONS).csv(draft.path)
-    if target.exists():
-        target.move_to(folder / f"earlier/{name}-{stamp}")
-    draft.move_to(target)
-    return spark.read.options(**CSV_OPTIONS).schema(f"id bigint, {FORECAST} double").csv(target.path)
+    spark, ordered = forecasts.sparkSession, forecasts.select("id", FORECAST).orderBy("id")
+    path = Location(spark, output).publish(name, ordered.write.options(**CSV_OPTIONS).csv)
+    return spark.read.options(**CSV_OPTIONS).schema(f"id bigint, {FORECAST} double").csv(path)

@@ -4,12 +4,13 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillcast.sources.csv_files import read_csv
 from tillcast.sources.dictionaries import dictionary_entries, read_dictionary_files
 from tillcast.sources.file_order import as_lines, with_split
 from tillcast.sources.locations import Location
-from tillcast.sources.schemas import LINES, TABLES, InputError, conform
+from tillcast.sources.schemas import LINES, SALE, TABLES, InputError, conform
 
 # A folder that holds the inputs, or a mapping from table and dictionary names to their paths.
 Source = str | Mapping[str, str]
@@ -19,6 +20,9 @@ DICTIONARIES = ("big_category", "sub_category", "city")
 # Other file names under which exports deliver an input.
 FILE_ALIASES = {"catalog_items": "items", "forecast_requests": "test"}
 
+# The session setting that lists, with commas, the CSV inputs whose quoted fields may hold line breaks.
+MULTI_LINE_SETTING = "spark.tillcast.multiLineInputs"
+
 _CSV_ENDINGS = (".csv", ".csv.gz")
 
 
@@ -50,16 +54,26 @@ class Inputs:
     def is_csv(self, name: str) -> bool:
         return self.path(name).endswith(_CSV_ENDINGS)
 
-    def table(self, name: str) -> DataFrame:
-        path, schema = self.path(name), TABLES[name]
+    def is_multi_line(self, name: str) -> bool:
+        return name in self.spark.conf.get(MULTI_LINE_SETTING, "").replace(",", " ").split()
+
+    def table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The input ``name`` with all its declared columns, or only those of ``schema``."""
+        path, schema = self.path(name), schema or TABLES[name]
         if not self.is_csv(name):
-            return conform(self.spark.read.parquet(path), name)
+            return conform(self.spark.read.parquet(path), name, schema)
         if schema is LINES:
             return as_lines(with_split(self.spark.read.text(path)))
-        return conform(read_csv(self.spark, path, schema, "row_no" if "row_no" in schema.names else None), name)
+        position = "row_no" if "row_no" in schema.names else None
+        return conform(read_csv(self.spark, path, schema, position, self.is_multi_line(name)), name, schema)
 
     @cached_property
     def sales(self) -> DataFrame:
+        return self.table("sales_train", SALE)
+
+    @cached_property
+    def numbered_sales(self) -> DataFrame:
+        """The sales with ``row_no``. CSV files that lack it are numbered in file order, which takes a scratch copy."""
         return self.table("sales_train")
 
     @cached_property

@@ -1,6 +1,8 @@
 """Paths on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +22,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
-    def is_folder(self) -> bool:
-        return self.exists() and self._files.getFileStatus(self._hadoop_path).isDirectory()
+    def is_file(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._hadoop_path).isFile()
+
+    def size_and_time(self) -> list[int]:
+        """The length of a file and the time of its last change."""
+        status = self._files.getFileStatus(self._hadoop_path)
+        return [status.getLen(), status.getModificationTime()]
 
     def names(self) -> list[str]:
         """Sorted names of the entries of this folder; none if it does not exist."""
@@ -54,6 +61,19 @@ class Location:
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill a new folder, and then make that the subfolder ``name``, whose path is returned.
+
+        A folder that already has the name stays in place until then, and is afterwards kept under ``earlier``.
+        """
+        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft, target = self / f"_{name}-{stamp}", self / name
+        write(draft.path)
+        if target.exists():
+            target.move_to(self / f"earlier/{name}-{stamp}")
+        draft.move_to(target)
+        return target.path
+
     def new_temporary_folder(self, prefix: str) -> "Location":
         """Make a uniquely named folder in this one that lasts until the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"

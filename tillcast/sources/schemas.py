@@ -53,10 +53,10 @@ TABLES = {
 _NARROWER = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint"), "double": ("float",)}
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
-    """The declared columns of input ``name`` in their declared types. Raises ``InputError`` naming every mismatch."""
+def conform(table: DataFrame, name: str, schema: StructType | None = None) -> DataFrame:
+    """Input ``name`` in its declared columns and types, or those of ``schema``. ``InputError`` names each mismatch."""
     found = dict(table.dtypes)
-    declared = {field.name: field.dataType.simpleString() for field in TABLES[name]}
+    declared = {field.name: field.dataType.simpleString() for field in schema or TABLES[name]}
     problems = []
     for column, wanted in declared.items():
         if column not in found:

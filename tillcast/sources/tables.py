@@ -6,7 +6,7 @@ is overwritten or deleted. A table has one writer at a time.
 """
 
 import json
-import posixpath
+import math
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -66,15 +66,18 @@ class Table:
 
     @property
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, oldest first."""
+        """The folders that hold the current rows, oldest first; for a partitioned table, one per partition."""
+        if self.partition_by:
+            live = [(part, value) for part in self._parts for value in part["partitions"]]
+            return [f"{self._path_of(part)}/{self.partition_by}={value}" for part, value in live]
         return [self._path_of(part) for part in self._parts]
 
-    def read(self, after_version: int = 0) -> DataFrame:
-        """The current rows, or those of them that were written after a given version."""
+    def read(self, after_version: int = 0, through_version: float = math.inf) -> DataFrame:
+        """The current rows, or those of them that were written within a range of versions."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         schema = StructType.fromJson(self._versions.record["schema"])
-        parts = [part for part in self._parts if part["version"] > after_version]
+        parts = [part for part in self._parts if after_version < part["version"] <= through_version]
         if not self.partition_by or not parts:
             return self.spark.read.schema(schema).parquet(*map(self._path_of, parts))
         live = [
@@ -99,15 +102,6 @@ class Table:
         kept = [{**part, "partitions": sorted(set(part["partitions"]) - replaced)} for part in self._parts]
         return self._publish(rows, kept, notes)
 
-    def share_columns(self, name: str, columns: Sequence[str]) -> "Table":
-        """Publish some columns of this version as the sibling table ``name``, which reads the same files."""
-        sibling = Versions(self.spark, f"{posixpath.dirname(self.path)}/{name}")
-        parts = [{**part, "folder": f"../{posixpath.basename(self.path)}/{part['folder']}"} for part in self._parts]
-        schema = StructType.fromJson(self._versions.record["schema"])
-        chosen = StructType([schema[column] for column in columns])
-        sibling.publish({**self._versions.record, "parts": parts, "schema": chosen.jsonValue()})
-        return Table(self.spark, sibling.root.path)
-
     @property
     def _parts(self) -> list[dict[str, Any]]:
         return self._versions.record.get("parts", [])
@@ -157,8 +151,8 @@ class KeyedTable(Table):
     def replace(self, rows: DataFrame, **notes: Any) -> "Table":
         return super().replace(rows.withColumn("revision", F.lit(self.version + 1)), **notes)
 
-    def read(self, after_version: int = 0) -> DataFrame:
-        return self._latest(super().read(after_version)).drop("revision")
+    def read(self, after_version: int = 0, through_version: float = math.inf) -> DataFrame:
+        return self._latest(super().read(after_version, through_version)).drop("revision")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("revision"))

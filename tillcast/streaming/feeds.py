@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 
 from tillcast.operators.history import once_per_booking
 from tillcast.operators.sizing import source_bytes, tasks_for
+from tillcast.sources.csv_files import STRICT_CSV_OPTIONS, csv_header, typed_columns
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.locations import Location
-from tillcast.sources.schemas import TABLES, conform
+from tillcast.sources.schemas import TABLES, InputError, conform
 from tillcast.sources.scratch import is_local
 from tillcast.sources.tables import Table
 
@@ -34,29 +35,43 @@ _STATE_SETTINGS = {
 
 
 def open_feed(data: Inputs, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
-    """The input ``name`` as a stream of Parquet files with its declared schema.
+    """The input ``name`` as a stream with its declared schema.
 
-    A Parquet folder is watched in place. Any other input cannot be read in parts as it is, so it is first dealt into
-    several files under ``folder``, once.
+    A folder or a pattern of Parquet or CSV files is watched in place, so files that land later are taken in. A single
+    file cannot be read in parts as it is. It is dealt into several under ``folder``, once, and must not change after.
     """
-    spark, path = data.spark, data.path(name)
-    if data.is_csv(name) or not Location(spark, path).is_folder():
-        dealt = Table(spark, f"{folder}/feeds/{name}")
-        if not dealt.exists:
-            rows = data.table(name)
-            files_per_batch = min(1 + source_bytes(rows) // (batches * _DEALT_FILE_BYTES), tasks_for(rows))
-            dealt.replace(rows.repartition(batches * files_per_batch))
-        (path,) = dealt.folders
-    elif spark.read.schema(TABLES[name]).parquet(path).inputFiles():
+    spark, path, schema = data.spark, data.path(name), TABLES[name]
+    if Location(spark, path).is_file():
+        return watch(spark, _dealt_file(data, name, folder, batches), "parquet", schema, batches)
+    has_files = bool(spark.read.text(path).inputFiles())
+    if data.is_csv(name):
+        header = csv_header(spark, path) if has_files else schema
+        texts = watch(spark, path, "csv", header, batches, multiLine=data.is_multi_line(name), **STRICT_CSV_OPTIONS)
+        return conform(typed_columns(texts, schema), name)
+    if has_files:
         # A declared schema alone would turn a missing column into nulls.
         conform(spark.read.parquet(path), name)
-    return watch(spark, path, "parquet", TABLES[name], batches)
+    return watch(spark, path, "parquet", schema, batches)
 
 
-def watch(spark: SparkSession, path: str, file_format: str, schema: StructType | str, batches: int) -> DataFrame:
+def _dealt_file(data: Inputs, name: str, folder: str, batches: int) -> str:
+    """The folder with the rows of a single file. A changed file is refused, as a stream cannot tell what is new."""
+    dealt, state = Table(data.spark, f"{folder}/feeds/{name}"), Location(data.spark, data.path(name)).size_and_time()
+    if not dealt.exists:
+        rows = data.table(name)
+        files_per_batch = min(1 + source_bytes(rows) // (batches * _DEALT_FILE_BYTES), tasks_for(rows))
+        dealt.replace(rows.repartition(batches * files_per_batch), source_file=state)
+    elif dealt.notes.get("source_file") != state:
+        raise InputError(f"{name}: the file has changed since this stream read it; deliver new files into a folder")
+    return dealt.folders[0]
+
+
+def watch(
+    spark: SparkSession, path: str, file_format: str, schema: StructType | str, batches: int, **options: object
+) -> DataFrame:
     """A stream of the files under ``path`` that takes at most ``batches`` to work off those that are there now."""
-    present = len(spark.read.load(path, file_format, schema).inputFiles())
-    return spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=max(1, math.ceil(present / batches)))
+    files_per_batch = max(1, math.ceil(len(spark.read.text(path).inputFiles()) / batches))
+    return spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=files_per_batch, **options)
 
 
 def open_bookings(data: Inputs, folder: str, batches: int = BATCHES) -> DataFrame:
@@ -101,7 +116,7 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
 
 def stored_result(table: Table, schema: StructType | str) -> DataFrame:
     """The table's rows, or no rows if no batch has arrived yet."""
-    return table.read() if table.exists else table.spark.createDataFrame([], schema)
+    return table.read() if table.exists else table.spark.read.schema(schema).parquet()
 
 
 @contextmanager
