@@ -25,7 +25,7 @@ def sample():
 def running_fits(request, spark, sample):
     """Runs the selected jobs side by side, because a small fit leaves most cores idle."""
     selected = [item.callspec.params["result"] for item in request.session.items if "running_fits" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(5)
     yield {job: pool.submit(lambda job: job(spark, sample).toPandas(), job) for job in selected}
     pool.shutdown(cancel_futures=True)
 
@@ -75,6 +75,12 @@ def test_requests_with_a_positive_count_sell_far_more(result, requests, pairs):
     assert both[both.item_cnt_month > 0].actual.mean() > 5 * both[both.item_cnt_month == 0].actual.mean()
 
 
+@checks(boosted.blend_forecasts)
+def test_the_blend_beats_repeating_the_last_month(result, pairs):
+    both = one_per_row(result, pairs, PAIR)
+    assert rmse(both.item_cnt_month, both.actual) < 0.95 * rmse(both.label, both.actual)
+
+
 @checks(boosted.forecast_pooled)
 def test_the_pooled_model_beats_the_recent_mean_and_zero_for_unseen_pairs(result, requests):
     both = one_per_row(result, requests, "id")
@@ -109,6 +115,7 @@ def test_the_tuned_setting_beats_the_mean_in_both_months(result):
     assert (len(result), len(best)) == (8, 2)
     assert best.rmse.mean() == pytest.approx(result.groupby(["max_depth", "learning_rate"]).rmse.mean().min())
     assert (best.rmse < 0.95 * best.baseline_rmse).all()
+    assert result.rmse.nunique() == 8
 
 
 @checks(monthly_retrain)

@@ -2,8 +2,8 @@
 
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
-from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,7 +11,6 @@ from pyspark.ml.regression import GBTRegressionModel
 
 from tests.chains import planted_units
 from tests.support import data_folder, rmse, rows, stop_at_publish
-from tillcast.models import boosting
 from tillcast.models.boosting import LOGISTIC, TreeSettings, boost, score
 from tillcast.models.demand import CLASSIFIER, REGRESSOR, CountClassifier, DemandRegressor, load_model, stored_nodes
 from tillcast.models.explanation import with_contributions
@@ -30,55 +29,49 @@ def regressor(pairs):
     return DemandRegressor.fit(pairs, 33, SMALL, lags=3)
 
 
-def test_default_trees_stay_within_their_leaves_and_a_stage_is_one_full_step():
-    assert (REGRESSOR.max_depth, REGRESSOR.stage_size) == (2, 20)
-    assert (CLASSIFIER.max_depth, CLASSIFIER.stage_size) == (4, 10)
+def test_default_trees_stay_within_their_leaves():
+    assert (REGRESSOR.trees, REGRESSOR.learning_rate, REGRESSOR.max_depth) == (720, 0.05, 2)
+    assert (CLASSIFIER.trees, CLASSIFIER.learning_rate, CLASSIFIER.max_depth) == (100, 0.1, 4)
 
 
-@pytest.mark.parametrize("wrong", [{"trees": 0}, {"max_leaves": 1}, {"learning_rate": 0}, {"trees_per_stage": 21}])
+@pytest.mark.parametrize("wrong", [{"trees": 0}, {"max_leaves": 1}, {"learning_rate": 0}, {"row_fraction": 2}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         TreeSettings(**wrong)
 
 
-def test_stages_fit_an_additive_signal_as_well_as_sequential_boosting(spark):
-    bits = spark.range(512).selectExpr("id", *[f"getbit(id, {bit}) AS x{bit}" for bit in range(3)])
-    examples, features = bits.selectExpr("*", "5d + 3 * x0 + 2 * x1 - 2 * x2 AS label"), ["x0", "x1", "x2"]
-    stumps = TreeSettings(trees=19, max_leaves=2, learning_rate=0.5, feature_fraction=1.0)
-    for settings in (stumps, replace(stumps, trees_per_stage=1)):
-        trees = boost(examples, features, settings)
-        fitted = score(trees, examples, features, "fitted").toPandas()
-        assert (trees.getNumTrees, trees.totalNumNodes) == (19, 19 * 3)
-        assert rmse(fitted.fitted, fitted.label) < 0.05
+@pytest.mark.parametrize("rate", [0.05, 0.1])
+def test_each_tree_removes_the_learning_rates_share_of_what_those_before_it_left(spark, rate):
+    bits = spark.range(512).selectExpr("id", "getbit(id, 0) AS x0", "getbit(id, 1) AS x1")
+    examples = bits.selectExpr("*", "5d + 6 * x0 + 2 * x1 AS label")
+    stumps = TreeSettings(trees=8, max_leaves=2, learning_rate=rate, row_fraction=1.0, feature_fraction=1.0)
+    fitted = score(boost(examples, ["x0", "x1"], stumps), examples, ["x0", "x1"], "fitted").toPandas()
+    assert rmse(fitted.fitted, fitted.label) == pytest.approx((1 - rate) ** 7)
 
 
-@pytest.mark.parametrize("trees_per_stage", [None, 1])
-def test_the_logistic_loss_gives_log_odds(spark, trees_per_stage):
+def test_the_logistic_loss_gives_log_odds(spark):
     examples = spark.range(400).selectExpr("id", "int(id < 200) AS x", "double(id < 160 OR id >= 360) AS label")
-    settings = TreeSettings(12, 2, 0.5, row_fraction=1.0, feature_fraction=1.0, trees_per_stage=trees_per_stage)
+    settings = TreeSettings(12, 2, 0.5, row_fraction=1.0, feature_fraction=1.0)
     fitted = score(boost(examples, ["x"], settings, LOGISTIC), examples, ["x"], "log_odds").toPandas()
     np.testing.assert_allclose(1 / (1 + np.exp(-fitted.log_odds)), np.where(fitted.x, 0.8, 0.2), atol=0.01)
 
 
-def test_merged_copies_keep_their_weight(spark):
-    examples = spark.range(60_000).selectExpr("int(id < 20000) AS x", "if(id < 15000, 4d, double(id = 59999)) AS label")
-    settings = TreeSettings(trees=2, max_leaves=2, learning_rate=0.5, row_fraction=1.0, feature_fraction=1.0)
-    fitted = score(boost(examples, ["x"], settings), examples.select("x").distinct(), ["x"], "mean")
-    assert dict(rows(fitted)) == pytest.approx({0: 1 / 40_000, 1: 3})
+@pytest.mark.parametrize("size", [10_000, 1_000_000])
+def test_a_small_group_is_learnt_in_a_table_of_any_size(spark, size):
+    examples = spark.range(size).selectExpr("id", "int(id < 500) AS x", "if(id < 500, 20d, 0d) AS label")
+    trees = boost(examples, ["x"], TreeSettings(trees=3))
+    assert dict(rows(score(trees, examples.select("x").distinct(), ["x"], "fitted"))) == pytest.approx({0: 0, 1: 20})
 
 
 def test_a_fit_repeats_after_repartitioning_and_the_loss_of_all_cached_partitions(spark, pairs, regressor):
-    fit_trees = boosting.fit_trees
-
-    def fit_after_loss(estimator, examples):
-        for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
-            stored.unpersist(True)
-        return fit_trees(estimator, examples)
-
-    with mock.patch.object(boosting, "fit_trees", fit_after_loss):
-        again = DemandRegressor.fit(pairs.repartition(5), 33, SMALL, lags=3)
-    assert rows(again.predict(pairs, 34)) == rows(regressor.predict(pairs, 34))
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    losses = 0
+    with ThreadPoolExecutor(1) as pool:
+        again = pool.submit(DemandRegressor.fit, pairs.repartition(5), 33, SMALL, lags=3)
+        while not wait([again], timeout=0.3).done:
+            for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
+                stored.unpersist(True)
+                losses += 1
+    assert losses and rows(again.result().predict(pairs, 34)) == rows(regressor.predict(pairs, 34))
 
 
 def test_the_error_curve_ends_with_the_training_error(pairs, regressor):

@@ -18,6 +18,7 @@ from tests.support import (
     stop_at_publish,
     write_inputs,
 )
+from tillcast.models.blending import convex_weights
 from tillcast.models.boosting import TreeSettings
 from tillcast.models.demand import DemandRegressor, feature_names
 from tillcast.models.pooled import pooled_examples
@@ -63,6 +64,37 @@ def test_months_ahead_continue_the_cycle(spark, planted):
     np.testing.assert_allclose(rows(boosted.forecast_months_ahead(spark, planted, months=4, settings=QUICK)), expected)
 
 
+def test_stock_targets_cover_the_planted_demand(spark, planted):
+    result = rows(boosted.stock_targets(spark, planted, service_level=0.8, settings=QUICK))
+    assert [row[:3] for row in result] == [(*pair, planted_units(*pair, 34)) for pair in PAIRS]
+
+
+@pytest.mark.parametrize("kind", ["independent", "one is useless", "two are equal"])
+def test_blend_weights_are_as_good_as_any_on_a_grid(spark, kind):
+    errors = np.random.default_rng(1).normal(size=(200, 3)) * [1, 2, 3]
+    errors[:, 2] = {"independent": errors[:, 2], "one is useless": 2 * errors[:, 0], "two are equal": errors[:, 1]}[kind]
+    table = spark.createDataFrame(errors).toDF("a", "b", "c").selectExpr("*", "0d AS actual")
+    weights = np.array(convex_weights(table, "abc", "actual"))
+    grid = np.array([(a, b, 50 - a - b) for a in range(51) for b in range(51 - a)]) / 50
+    assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
+    assert rmse(errors @ weights, 0) <= min(rmse(errors @ point, 0) for point in grid) + 1e-12
+
+
+def test_the_blend_trusts_what_was_right_in_the_held_out_month(spark, planted, tmp_path):
+    blended = boosted.blend_forecasts(spark, planted, str(tmp_path), regressor=QUICK, classifier=QUICK)
+    shown = ["shop_id", "item_id", "holdout_regressor", "holdout_classifier", "mean_3", "weight_mean_3"]
+    expected = [(*pair, *[planted_units(*pair, 33)] * 2, 4, 0) for pair in PAIRS]
+    np.testing.assert_allclose(rows(blended.select(shown)), expected, atol=1e-9)
+    submission = query(planted, f"FROM '{tmp_path}/submission/*.csv'")
+    np.testing.assert_allclose(submission.item_cnt_month, ANSWERS, atol=1e-9)
+
+
+def test_without_held_out_pairs_the_blend_takes_thirds(spark, tmp_path):
+    source = write_inputs(tmp_path, sales_train=[(0, None, 33, 1, 1, 1.0, 3.0)])
+    (blended,) = rows(boosted.blend_forecasts(spark, source))
+    assert blended == pytest.approx((1, 1, None, None, None, 1 / 3, 1 / 3, 1 / 3, 3, 3, 1, 7 / 3))
+
+
 def test_pooled_features_are_means_over_requested_pairs_of_earlier_months_only(spark, messy):
     levels = {"pair": "shop_id, item_id", "item": "item_id", "shop": "shop_id", "category": "item_category_id"}
     means = [
@@ -103,6 +135,9 @@ def test_a_stored_model_is_scored_and_explained_without_training_again(spark, pl
     assert effects.shape == (len(ANSWERS), 36)
     np.testing.assert_allclose(explained.base_value + effects.sum(axis=1), ANSWERS, atol=1e-9)
     assert explained.is_seen.tolist() == [True] * len(PAIRS) + [False] * 3
+    seen = explained[explained.is_seen]
+    main_effects = [abs(row[f"{row.main_feature}_effect"]) for _, row in seen.iterrows()]
+    assert main_effects == effects[explained.is_seen].abs().max(axis=1).tolist()
 
 
 def test_a_model_without_splits_has_no_important_feature(spark, empty):
@@ -145,8 +180,8 @@ def test_the_held_out_month_affects_neither_pairs_nor_predictions(spark, messy,
 
 def test_tuning_prefers_the_lowest_error_then_the_simplest_setting(spark, planted, tmp_path):
     one_tree = TreeSettings(trees=1, feature_fraction=1.0, min_leaf_rows=2)
-    report = accuracy.tune_regressor(spark, planted, str(tmp_path), 33, (3, 2, 1), (0.5,), one_tree).toPandas()
-    assert len(report) == 6
+    report = accuracy.tune_regressor(spark, planted, str(tmp_path), 33, (3, 2, 1), (1.0, 0.5), one_tree).toPandas()
+    assert len(report) == 12 and set(report[report.is_best].learning_rate) == {0.5}
     assert report[report.is_best][["max_depth", "target_month"]].values.tolist() == [[2, 32], [2, 33]]
     assert set(report.pairs) == {len(PAIRS)}
     np.testing.assert_allclose(report.baseline_rmse, np.std([0, 4, 8]))

@@ -1,47 +1,31 @@
-"""Gradient-boosted trees (Friedman, 2001) from MLlib's tree learner, in few passes over the data.
+"""Gradient-boosted trees (Friedman, 2001), fitted by MLlib one tree after the other on all examples."""
 
-Strictly sequential boosting reads the training table once per level of every tree: 1,440 times for 720 trees of depth
-two. At a small learning rate the residuals hardly move from one tree to the next, so here a *stage* of ``1 / rate``
-trees is grown together, as one MLlib forest on the same residuals. Every tree still has its own sample of rows and
-features and the learning rate as its weight, and a stage adds up to one full gradient step, so it cannot overshoot.
-The result is an ordinary ``GBTRegressionModel`` whose prediction is the sum of the weighted trees.
-"""
-
-import itertools
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.ensemble import Ensemble, fit_trees
 from tillcast.sources.scratch import checkpoint
 
+Ensemble = GBTRegressionModel | GBTClassificationModel
+
 # What a model sees in place of a null attribute. It sorts below every code, so trees can set it apart.
 UNKNOWN = -1
 
-# A lost executor costs at most this many stages of rescoring.
-_STAGES_PER_CHECKPOINT = 8
 # Training rows are spread over all cores, within these bounds per task.
-_MIN_TASK_ROWS = 5_000
+_MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 500_000
-# The largest share of all examples that one merged row may stand for.
-_MAX_ROW_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Settings of a boosted ensemble.
-
-    MLlib grows trees level by level, so ``max_leaves`` is met by the deepest full tree that fits. ``trees_per_stage``
-    defaults to ``1 / learning_rate``; 1 selects MLlib's strictly sequential boosting.
-    """
+    """Settings of a boosted ensemble. Trees grow level by level, as deep as a full tree within ``max_leaves`` can."""
 
     trees: int = 720
     max_leaves: int = 5
@@ -51,7 +35,6 @@ class TreeSettings:
     feature_fraction: float = 0.2319
     min_leaf_rows: int = 11
     seed: int = 9
-    trees_per_stage: int | None = None
 
     def __post_init__(self) -> None:
         for name, least in {"trees": 1, "max_leaves": 2, "max_bins": 2, "min_leaf_rows": 1}.items():
@@ -60,36 +43,24 @@ class TreeSettings:
         for name in ("learning_rate", "row_fraction", "feature_fraction"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must lie in (0, 1]")
-        if not 1 <= self.stage_size <= self._full_step:
-            raise ValueError("trees_per_stage must lie between 1 and 1 / learning_rate")
 
     @property
     def max_depth(self) -> int:
         return self.max_leaves.bit_length() - 1
 
-    @property
-    def stage_size(self) -> int:
-        return self._full_step if self.trees_per_stage is None else self.trees_per_stage
-
-    @property
-    def _full_step(self) -> int:
-        return math.floor(1 / self.learning_rate + 1e-9)
-
 
 @dataclass(frozen=True)
 class Loss:
-    """What a stage is fitted to: SQL over ``label`` and ``score`` for the Newton step and for its weight."""
-
-    step: str
-    weight: str
+    """MLlib's estimator for a loss, and its step size for a learning rate of 1."""
 
+    estimator: type[GBTRegressor] | type[GBTClassifier]
+    unit_step: float
 
-SQUARED = Loss(step="label - score", weight="1d")
 
-# Labels are 0 or 1 and the score is a log-odds. The floor keeps the step finite for rows that are already certain.
-_CHANCE = "(1 / (1 + exp(-score)))"
-_CURVATURE = f"greatest({_CHANCE} * (1 - {_CHANCE}), 1e-3)"
-LOGISTIC = Loss(step=f"(label - {_CHANCE}) / {_CURVATURE}", weight=_CURVATURE)
+# MLlib fits its trees to twice the residual.
+SQUARED = Loss(GBTRegressor, unit_step=0.5)
+# Labels are 0 or 1, and the score is a log-odds.
+LOGISTIC = Loss(GBTClassifier, unit_step=1.0)
 
 
 def _as_numbers(features: Sequence[str]) -> list[str]:
@@ -107,95 +78,48 @@ def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def score(trees: Ensemble, rows: DataFrame, features: Sequence[str], into: str) -> DataFrame:
     """Add the ensemble's output as the column ``into``. The vectors are dense here, which trees read faster."""
     vectors = rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_as_numbers(features))})")))
-    return trees.transform(vectors).withColumnRenamed("prediction", into).drop("features")
+    # A classifier's margin is half the log-odds.
+    is_classifier = isinstance(trees, GBTClassificationModel)
+    output = 2 * vector_to_array(F.col("rawPrediction"))[1] if is_classifier else F.col("prediction")
+    return trees.transform(vectors).select(*rows.columns, output.alias(into))
 
 
 def boost(examples: DataFrame, features: Sequence[str], settings: TreeSettings, loss: Loss = SQUARED) -> Ensemble:
-    """Fit ``label`` from ``features`` on all ``examples``. The fit does not depend on their order or partitioning."""
+    """Fit ``label`` from ``features`` on all ``examples``. The fit does not depend on their order or partitioning.
+
+    The first tree stands in for an intercept and has full weight. Each further one is fitted to the errors of those
+    before it and shrunk by the learning rate. Examples that are too few for any split give a constant model.
+    """
     count = examples.count()
-    if count == 0:
-        # MLlib rejects an empty table. One blank example gives the constant model that no evidence calls for.
-        examples = examples.sparkSession.range(1).selectExpr(*[f"0d AS {name}" for name in [*features, "label"]])
     if count < 2 * settings.min_leaf_rows:
-        # So few rows cannot be split, and a sample of them might be empty.
-        settings = replace(settings, row_fraction=1.0)
-    rows = _training_rows(assemble(examples, features), count)
-    if settings.stage_size == 1:
-        trees, weights = _grow_in_sequence(rows, settings, loss)
-    else:
-        trees, weights = _grow_in_stages(rows, settings, loss, fill_caches=count > _MAX_TASK_ROWS)
-    return Ensemble.of(examples.sparkSession, trees, weights, len(features))
-
-
-def _training_rows(examples: DataFrame, count: int) -> DataFrame:
-    """Equal examples merged into rows with a number of ``copies``, spread evenly and stored in a fixed order.
-
-    Most pairs sell once or twice, so the larger the table, the more of its examples are equal. A merged row is sampled
-    as a whole and therefore stands for a tiny share of the examples at most. The fixed order makes a recomputed
-    partition draw the same samples.
+        # MLlib rejects an empty table. One blank example gives the model that no evidence calls for.
+        blank = examples.sparkSession.range(1).selectExpr(*[f"0d AS {name}" for name in [*features, "label"]])
+        constant = loss.estimator(maxDepth=0, maxIter=5, stepSize=0.5)
+        return constant.fit(_training_rows(examples if count else blank, features, count))
+    booster = loss.estimator(
+        maxIter=settings.trees,
+        stepSize=settings.learning_rate * loss.unit_step,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        subsamplingRate=settings.row_fraction,
+        featureSubsetStrategy=str(float(settings.feature_fraction)),
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=settings.seed,
+    )
+    return booster.fit(_training_rows(examples, features, count))
+
+
+def _training_rows(examples: DataFrame, features: Sequence[str], count: int) -> DataFrame:
+    """The examples, spread by a hash of all their columns, keys included, and stored in that order.
+
+    The fixed order makes a recomputed partition draw the same samples.
     """
     busy_cores = min(examples.sparkSession.sparkContext.defaultParallelism, count // _MIN_TASK_ROWS)
     tasks = max(1, busy_cores, math.ceil(count / _MAX_TASK_ROWS))
     return checkpoint(
-        examples.groupBy(F.col("features").alias("features", metadata={}), "label")
-        .count()
-        .withColumn("parts", F.ceil(F.col("count") / max(1, int(count * _MAX_ROW_SHARE))))
-        .withColumn("part", F.expr("explode(sequence(1, parts))"))
-        .withColumn("place", F.xxhash64("features", "label", "part"))
+        assemble(examples.withColumn("place", F.xxhash64(*examples.columns)), features)
+        .select(F.col("features").alias("features", metadata={}), "label", "place")
         .repartition(tasks, "place")
         .sortWithinPartitions("place")
-        .selectExpr("features", "label", "count / parts AS copies", "0d AS score")
+        .drop("place")
     )
-
-
-def _tree_parameters(settings: TreeSettings) -> dict[str, object]:
-    return {
-        "maxDepth": settings.max_depth,
-        "maxBins": settings.max_bins,
-        "subsamplingRate": settings.row_fraction,
-        "featureSubsetStrategy": str(float(settings.feature_fraction)),
-        "minInstancesPerNode": settings.min_leaf_rows,
-    }
-
-
-def _grow_in_stages(
-    rows: DataFrame, settings: TreeSettings, loss: Loss, fill_caches: bool
-) -> tuple[list[JavaObject], list[float]]:
-    """MLlib first reads one partition alone. For large tables ``fill_caches`` computes all of them at once instead."""
-    forest = RandomForestRegressor(labelCol="step", weightCol="weight", bootstrap=False, **_tree_parameters(settings))
-    trees, weights, held = [], [], []
-    try:
-        for stage in itertools.count():
-            size = min(settings.stage_size, settings.trees - len(trees))
-            # MLlib adds the partition number to the seed, so the seeds of two stages have to lie far apart.
-            forest.setNumTrees(size).setSeed(settings.seed + (stage << 32))
-            targets = rows.selectExpr("features", f"{loss.step} AS step", f"copies * {loss.weight} AS weight")
-            grown = fit_trees(forest, targets)
-            # The first stage is a full step whatever its size: it stands in for an intercept.
-            shares = [settings.learning_rate if trees else 1 / size] * size
-            trees += grown
-            weights += shares
-            if len(trees) == settings.trees:
-                break
-            scored = Ensemble.of(rows.sparkSession, grown, shares).transform(rows)
-            rows = scored.selectExpr("features", "label", "copies", "score + prediction AS score")
-            if (stage + 1) % _STAGES_PER_CHECKPOINT == 0:
-                rows = checkpoint(rows)
-            held.append(rows.persist())
-            if fill_caches:
-                rows.count()
-            # The next stage fills its cache from the one before, and older ones are no longer needed.
-            if len(held) > 2:
-                held.pop(0).unpersist()
-    finally:
-        for frame in reversed(held):
-            frame.unpersist()
-    return trees, weights
-
-
-def _grow_in_sequence(rows: DataFrame, settings: TreeSettings, loss: Loss) -> tuple[list[JavaObject], list[float]]:
-    """MLlib fits twice the residual under squared loss, and its margin under logistic loss is half the log-odds."""
-    estimator, step, scale = (GBTClassifier, 1.0, 2.0) if loss is LOGISTIC else (GBTRegressor, 0.5, 1.0)
-    step *= settings.learning_rate
-    booster = estimator(maxIter=settings.trees, stepSize=step, seed=settings.seed, **_tree_parameters(settings))
-    return fit_trees(booster.setWeightCol("copies"), rows), [scale, *[scale * step] * (settings.trees - 1)]

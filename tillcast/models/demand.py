@@ -3,13 +3,14 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.defaults import FORECAST, PAIR
 from tillcast.functions.measures import clipped
-from tillcast.models.boosting import LOGISTIC, TreeSettings, assemble, boost, score
-from tillcast.models.ensemble import Ensemble
+from tillcast.models.boosting import LOGISTIC, Ensemble, TreeSettings, assemble, boost, score
 from tillcast.operators.dimensions import ATTRIBUTES
 from tillcast.operators.encoding import encode, fit_codes
 from tillcast.operators.history import month_column
@@ -23,8 +24,8 @@ CLASSIFIER = TreeSettings(
     trees=100, max_leaves=31, learning_rate=0.1, max_bins=100, feature_fraction=0.5, min_leaf_rows=20
 )
 # Lighter ones, for jobs that fit a model on the way to something else.
-LIGHT_REGRESSOR = replace(REGRESSOR, trees=80, max_leaves=8)
-LIGHT_CLASSIFIER = replace(CLASSIFIER, trees=60, max_leaves=8)
+LIGHT_REGRESSOR = replace(REGRESSOR, trees=40, max_leaves=8, learning_rate=0.1)
+LIGHT_CLASSIFIER = replace(CLASSIFIER, trees=40, max_leaves=8, learning_rate=0.2)
 
 
 def feature_names(lags: int) -> list[str]:
@@ -238,8 +239,8 @@ def load_model(spark: SparkSession, path: str) -> DemandRegressor | CountClassif
     if not record:
         raise FileNotFoundError(f"no model has been published at {path}")
     folder = f"{path}/{record['folder']}"
-    trees, codes = Ensemble.open(spark, f"{folder}/trees"), spark.read.parquet(f"{folder}/codes")
-    shared = (trees, codes, record["lags"], TreeSettings(**record["settings"]))
+    trees = (GBTClassificationModel if "classes" in record else GBTRegressionModel).load(f"{folder}/trees")
+    shared = (trees, spark.read.parquet(f"{folder}/codes"), record["lags"], TreeSettings(**record["settings"]))
     model = CountClassifier(*shared, tuple(record["classes"])) if "classes" in record else DemandRegressor(*shared)
     if model.features != record["features"]:
         raise ValueError(f"the model at {path} was trained on other features: {record['features']}")
