@@ -36,10 +36,10 @@ def stream_enrich_sales(
     has_keys = F.expr("shop_id IS NOT NULL AND item_id IS NOT NULL")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        sales = materialize(batch)
-        dimensions = Dimensions(narrowed(items, sales, ["item_id"]), data.cities)
-        append_once(quarantine, sales.where(~has_keys), batch_id)
-        append_once(enriched, dimensions.enrich(sales.where(has_keys), row_id="sale_no"), batch_id)
+        with cached(batch) as sales:
+            append_once(quarantine, sales.where(~has_keys), batch_id)
+            dimensions = Dimensions(narrowed(items, sales, ["item_id"]), data.cities)
+            append_once(enriched, dimensions.enrich(sales.where(has_keys), row_id="sale_no"), batch_id)
 
     run_to_end(open_bookings(data, folder, batches), append, folder, "enriched_bookings")
     attributes = [*items.drop("item_id").schema, data.cities.schema["city"]]

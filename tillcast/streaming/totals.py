@@ -12,7 +12,7 @@ from tillcast.functions.measures import counted_units
 from tillcast.operators.history import history, monthly_totals
 from tillcast.operators.joins import lookup, narrowed
 from tillcast.sources.inputs import Inputs, Source
-from tillcast.sources.scratch import materialize, output_folder
+from tillcast.sources.scratch import cached, output_folder
 from tillcast.sources.tables import KeyedTable, Table
 from tillcast.streaming.feeds import BATCHES, append_once, open_bookings, run_to_end, stored_result
 
@@ -82,12 +82,12 @@ def stream_new_pairs(
     new_pairs = KeyedTable(spark, f"{folder}/new_pairs", PAIR)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        new = lookup(changed, narrowed(known_pairs.read(), changed, PAIR), PAIR, "left_anti")
-        flagged = lookup(new, narrowed(known_items.read(), changed, ["item_id"]), "item_id").selectExpr(
-            *PAIR, "first.sale_no", "first.booked_at", "units", "coalesce(is_new_item, true) AS is_new_item"
-        )
-        append_once(new_pairs, flagged, batch_id)
+        with cached(batch) as changed:
+            new = lookup(changed, narrowed(known_pairs.read(), changed, PAIR), PAIR, "left_anti")
+            flagged = lookup(new, narrowed(known_items.read(), changed, ["item_id"]), "item_id").selectExpr(
+                *PAIR, "first.sale_no", "first.booked_at", "units", "coalesce(is_new_item, true) AS is_new_item"
+            )
+            append_once(new_pairs, flagged, batch_id)
 
     run_to_end(selling, upsert, folder, "new_pairs")
     return stored_result(new_pairs, _NEW_PAIRS)
