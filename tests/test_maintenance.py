@@ -11,6 +11,7 @@ from tillcast.plans.maintain.month_end import roll_window_forward
 from tillcast.plans.maintain.totals import MergedTotals, backfill_monthly_totals, merge_new_sales
 from tillcast.plans.prepare.loading import load_sales_csv
 from tillcast.sources.inputs import Inputs
+from tillcast.sources.schemas import InputError
 from tillcast.sources.tables import Table
 
 BOOKED = datetime(2023, 11, 5, tzinfo=timezone.utc)
@@ -67,6 +68,25 @@ def test_the_window_moves_once_per_month_and_adds_late_sales_before_clipping(spa
         roll_window_forward(spark, december, output, closing_month=37)
 
 
+def test_closing_a_month_again_takes_in_what_has_arrived_since_and_equals_a_rebuild(spark, tmp_path):
+    sales, feed = [(10, None, 33, 1, 1, 1.0, 25.0)], [(1, None, 34, 1, 1, 1.0, 2.0, BOOKED)]
+    output = str(tmp_path / "out")
+    roll_window_forward(spark, write_inputs(tmp_path / "first", sales_train=sales, new_sales=feed), output)
+    feed += [(2, None, 34, 1, 1, 1.0, 4.0, BOOKED), (3, None, 33, 1, 1, 1.0, -7.0, BOOKED)]
+    feed += [(4, None, 34, 2, 2, 1.0, 1.0, BOOKED)]
+    sales += [(11, None, 32, 3, 3, 1.0, 5.0), (12, None, 34, 4, 4, 1.0, 3.0)]
+    later = write_inputs(tmp_path / "later", sales_train=sales, new_sales=feed)
+    result = roll_window_forward(spark, later, output)
+    expected = [(1, False, 0, 18, 6), (2, True, 0, 0, 1), (3, False, 5, 0, 0), (4, True, 0, 0, 3)]
+    assert rows(result.select("shop_id", "is_new", "lag_2", "lag_1", "label")) == expected
+    assert_matches_sql(roll_window_forward(spark, later, output), later, "roll_window_forward")
+    assert Table(spark, f"{output}/rolled_window").version == 2
+
+    slipped_in = write_inputs(tmp_path / "slipped", sales_train=[*sales, (5, None, 30, 1, 1, 1.0, 1.0)])
+    with pytest.raises(InputError, match="not numbered after 12"):
+        roll_window_forward(spark, slipped_in, output)
+
+
 def test_catalogue_files_that_come_again_or_late_change_nothing(spark, messy, tmp_path):
     output = str(tmp_path / "out")
     first = rows(upsert_catalog(spark, messy, output).drop("outcome"))

@@ -18,6 +18,7 @@ from tillcast.operators.updates import unseen_bookings
 from tillcast.operators.windows import lag_window, pair_features
 from tillcast.plans.retail import Retail
 from tillcast.sources.inputs import Source
+from tillcast.sources.schemas import InputError
 from tillcast.sources.scratch import output_folder
 from tillcast.sources.tables import Table
 
@@ -32,37 +33,46 @@ def roll_window_forward(
     """Move the table ``rolled_window`` on so that its label is ``closing_month``, with late sales and new pairs.
 
     Late sales have to be added before clipping, so the unclipped units behind the window are kept as ``window_units``.
-    Closing a month appends that month's sales and the bookings not yet taken in; older sales are not read again. Both
-    tables record the month that they have reached, so a rerun shifts nothing, and the earlier window stays current
-    until the new one is complete.
+    Every run appends the sales and bookings that are not yet in it, and rebuilds the window if there were any. A rerun
+    thus equals a rebuild from all sales and shifts nothing. The earlier window stays current until the new one is
+    complete.
     """
     folder = output_folder(spark, output)
-    units = _close_month(Retail(spark, source), Table(spark, f"{folder}/window_units"), closing_month)
-    window = Table(spark, f"{folder}/rolled_window")
-    if window.notes.get("month") != closing_month:
+    units, window = Table(spark, f"{folder}/window_units"), Table(spark, f"{folder}/rolled_window")
+    _close_month(Retail(spark, source), units, closing_month)
+    built_from = {"units_version": units.version, "lags": lags}
+    if not built_from.items() <= window.notes.items():
         is_new = F.expr(f"min(closed_with) = {closing_month} AS is_new")
-        totals = pivot_months(units, months_through(closing_month, lags + 1), is_new)
-        window.replace(lag_window(totals, closing_month, lags, labelled=True, keep=["is_new"]), month=closing_month)
+        totals = pivot_months(units.read(), months_through(closing_month, lags + 1), is_new)
+        window.replace(lag_window(totals, closing_month, lags, labelled=True, keep=["is_new"]), **built_from)
     return window.read()
 
 
-def _close_month(data: Retail, units: Table, month: int) -> DataFrame:
-    """The stored ``units``, extended through ``month`` unless they already reach it."""
+def _close_month(data: Retail, units: Table, month: int) -> None:
+    """Append to ``units`` whatever they lack through ``month``.
 
-    def exported(first: int, last: int) -> DataFrame:
-        totals = monthly_totals(history(data.sales, last, first))
-        return totals.selectExpr(*PAIR, MONTH, "units", "bigint(NULL) AS sale_no", f"{last} AS closed_with")
+    Bookings are known by ``sale_no``. Exported sales are known by their month and the highest ``row_no`` so far, so
+    further ones for a closed month have to follow that number. If they turn up below it, the job stops.
+    """
+    taken = {"month": month - 1, "last_row_no": None, "exported_rows": 0, **units.notes}
+    if taken["month"] not in (month - 1, month):
+        raise ValueError(f"cannot close month {month}: the stored window ends with month {taken['month']}")
+    sales = history(data.numbered_sales, month)
+    last_taken = F.lit(taken["last_row_no"]).cast("bigint")
+    is_taken = F.coalesce((F.col(MONTH) <= taken["month"]) & (F.col("row_no") <= last_taken), F.lit(False))
+    summary = [F.count_if(is_taken), F.count_if(~is_taken), F.greatest(F.max("row_no"), last_taken)]
+    old_rows, new_rows, last_row_no = sales.agg(*summary).first()
+    if old_rows > taken["exported_rows"]:
+        raise InputError(f"sales_train: closed months have new rows that are not numbered after {taken['last_row_no']}")
 
-    if not units.exists:
-        units.replace(exported(0, month - 1), month=month - 1)
-    reached = units.notes["month"]
-    if reached not in (month - 1, month):
-        raise ValueError(f"cannot close month {month}: the stored window ends with month {reached}")
-    if reached < month:
-        booked = history(data.new_sales, month).selectExpr(*PAIR, MONTH, "units", "sale_no", f"{month} AS closed_with")
-        fresh = unseen_bookings(once_per_booking(booked), units.read())
-        units.append(exported(month, month).unionByName(fresh), month=month)
-    return units.read()
+    booked = history(data.new_sales, month).selectExpr(*PAIR, MONTH, "units", "sale_no", f"{month} AS closed_with")
+    fresh = unseen_bookings(once_per_booking(booked), units.read()) if units.exists else once_per_booking(booked)
+    if taken["month"] < month or new_rows or not fresh.isEmpty():
+        exported = monthly_totals(sales.where(~is_taken)).selectExpr(
+            *PAIR, MONTH, "units", "bigint(NULL) AS sale_no", f"greatest({MONTH}, {month - 1}) AS closed_with"
+        )
+        exported_rows = taken["exported_rows"] + new_rows
+        units.append(exported.unionByName(fresh), month=month, last_row_no=last_row_no, exported_rows=exported_rows)
 
 
 def monthly_retrain(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.defaults import LAST_MONTH, MONTH, PAIR
 from tillcast.functions.measures import total_revenue
 from tillcast.operators.history import history, monthly_totals, months_through, once_per_booking, outside_history
+from tillcast.operators.joins import KeyFilter
 from tillcast.operators.updates import add_totals, counted_totals, unseen_bookings, with_origin
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.scratch import output_folder
@@ -79,12 +80,15 @@ class MergedTotals:
         self.ledger.append(unseen_bookings(fresh, self.ledger.read()) if self.ledger.exists else fresh)
 
     def fold(self) -> None:
+        """Add the pending sales to their totals. The other totals of those months are copied without a shuffle."""
         pending = self.ledger.read(after_version=self.totals.notes["ledger_version"])
         months = [month for (month,) in pending.select(MONTH).distinct().collect()]
         if months:
             stored = self.totals.read().where(F.col(MONTH).isin(months))
-            merged = add_totals(stored, counted_totals(pending, from_feed=True))
-            self.totals.replace_partitions(_by_month(merged), months, ledger_version=self.ledger.version)
+            touched = KeyFilter(pending, [*PAIR, MONTH])
+            changed = add_totals(touched.passing(stored), counted_totals(pending, from_feed=True))
+            merged = touched.others(stored).unionByName(_by_month(changed))
+            self.totals.replace_partitions(merged, months, ledger_version=self.ledger.version)
 
 
 def merge_new_sales(
