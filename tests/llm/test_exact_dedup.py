@@ -1,10 +1,9 @@
 import pytest
 
-from tests.llm.corpus import sql_over_documents, table, texts_table
+from tests.llm.corpus import sql_over_documents, texts_table
 from tests.support import AS_IF_LARGE, assert_same_table, data_folder, rows, session_with
 from tillcast.llm import jobs
 from tillcast.llm.exact_dedup import exact_duplicates
-from tillcast.llm.selection import maybe_among
 from tillcast.llm.statements import EXACT_GROUPS_SQL
 
 
@@ -39,10 +38,3 @@ def test_each_refinement_separates_only_what_differs(spark, settings):
 
 def test_an_empty_table(spark):
     assert exact_duplicates(texts_table(spark, [])).collect() == []
-
-
-def test_the_id_filter_passes_all_wanted_rows_and_few_others(spark):
-    docs = table(spark, "doc_id long", [(None,), *[(i,) for i in range(20_000)]])
-    wanted = table(spark, "doc_id int", [(None,), *[(i,) for i in range(0, 20_000, 10)]])
-    passed = set(rows(maybe_among(docs, wanted)))
-    assert set(rows(wanted)) <= passed and len(passed) < 2001 + 0.01 * 18_000

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.selection import maybe_among
-from tillcast.operators.joins import lookup
+from tillcast.operators.joins import KeyFilter, lookup
 from tillcast.sources.scratch import materialize
 
 _SIGNATURE = ["length", "prefix_hash"]
@@ -46,7 +45,7 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 64, keep: Sequence[str
     settled = lookup(signatures, open_groups, _SIGNATURE, "left_anti", spread_by="doc_id")
     survivors = lookup(signatures, open_groups, _SIGNATURE, "left_semi", spread_by="doc_id")
 
-    reread = signed(maybe_among(docs, materialize(survivors.select("doc_id"))))
+    reread = signed(KeyFilter(materialize(survivors.select("doc_id")), ["doc_id"]).passing(docs))
     hashed = materialize(reread.withColumn("full_hash", F.unhex(F.sha2("content", 256))).drop("content").distinct())
     candidates = lookup(hashed, open_groups, _SIGNATURE, "left_semi", spread_by="doc_id")
     first = F.min(F.struct(-F.col("written"), F.isnull("doc_id"), "doc_id"))["doc_id"]

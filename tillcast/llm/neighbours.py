@@ -19,6 +19,7 @@ from tillcast.llm.arrays import ranges
 from tillcast.llm.pruned_graph import beam_search, build_graph, entry_points
 from tillcast.operators.joins import lookup
 from tillcast.operators.ordering import running_totals
+from tillcast.operators.sizing import shuffle_partitions
 from tillcast.sources.scratch import materialize
 
 _SHARD = ["dimensions", "shard"]
@@ -138,7 +139,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 def _by_task(rows: DataFrame, keys: list[str]) -> GroupedData:
     """Group with a set number of partitions: these groups are much work for their bytes and must not be coalesced."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
+    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
