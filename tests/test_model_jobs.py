@@ -72,7 +72,7 @@ def test_stock_targets_cover_the_planted_demand(spark, planted):
 @pytest.mark.parametrize("kind", ["independent", "one is useless", "two are equal"])
 def test_blend_weights_are_as_good_as_any_on_a_grid(spark, kind):
     errors = np.random.default_rng(1).normal(size=(200, 3)) * [1, 2, 3]
-    errors[:, 2] = {"independent": errors[:, 2], "one is useless": 2 * errors[:, 0], "two are equal": errors[:, 1]}[kind]
+    errors[:, 2] = {"one is useless": 2 * errors[:, 0], "two are equal": errors[:, 1]}.get(kind, errors[:, 2])
     table = spark.createDataFrame(errors).toDF("a", "b", "c").selectExpr("*", "0d AS actual")
     weights = np.array(convex_weights(table, "abc", "actual"))
     grid = np.array([(a, b, 50 - a - b) for a in range(51) for b in range(51 - a)]) / 50
