@@ -48,24 +48,26 @@ def extract_main_text(
 
     Differencing cannot see adverts, menus and comments that change from page to page, and it takes a sentence that two
     articles have in common for template. With ``use_markup`` the page's own markup corrects both: what it marks as
-    furniture goes, the running text of its declared article stays, and if most of what is left lies in that article,
-    so does nothing outside of it.
+    furniture goes, and the running text of its declared article stays. If most of what is left lies in that article,
+    the rest goes too.
 
     The remaining blocks are joined by blank lines. Null or empty html gives an empty text. A page without a host, or
     alone on it, shares no lines. Repeated rows get the same result, and other columns are ignored.
     """
     if not 1 <= partners <= reach <= run_pages:
         raise ValueError("expected 1 <= partners <= reach <= run_pages")
-    keyed = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("page_key"))
+    page_key = F.xxhash64("page_id", "url", "html")
     lines = F.arrow_udf(_parse, "array<struct<text: string, kind: tinyint>>")("html")
-    shared = _shared_lines(_outlines(keyed.withColumn("lines", lines)), partners, reach, run_pages)
-    compared = lookup(keyed, shared, "page_key").withColumn("lines", lines)
+    # Pages are parsed twice, which costs less than storing their text or shuffling their markup.
+    parsed = pages.select("page_id", "url", page_key.alias("page_key"), lines.alias("lines"))
+    shared = _shared_lines(_outlines(parsed), partners, reach, run_pages)
 
-    def stays(line: Column, place: Column) -> Column:
-        own = ~F.coalesce(F.get("shared", place), F.lit(False))
-        return (own & (line.kind != FURNITURE)) | (line.kind == ARTICLE_PROSE) if use_markup else own
+    def if_staying(line: Column, flag: Column) -> Column:
+        own = ~flag.eqNullSafe("1")
+        return F.when((own & (line.kind != FURNITURE)) | (line.kind == ARTICLE_PROSE) if use_markup else own, line)
 
-    remaining = compared.withColumn("lines", F.filter("lines", stays))
+    compared = lookup(parsed, shared, "page_key").fillna({"shared": ""})
+    remaining = compared.withColumn("lines", F.array_compact(F.zip_with("lines", F.split("shared", ""), if_staying)))
     if use_markup:
         remaining = remaining.withColumn("lines", _within_article(F.col("lines")))
     return remaining.withColumn("text", F.array_join("lines.text", "\n\n")).selectExpr(
@@ -73,7 +75,7 @@ def extract_main_text(
         "url",
         "text",
         "bigint(length(text)) AS n_chars",
-        "coalesce(array_size(array_remove(shared, false)), 0) AS shared_lines",
+        "length(replace(shared, '0')) AS shared_lines",
     )
 
 
@@ -103,7 +105,7 @@ def _outlines(parsed: DataFrame) -> DataFrame:
 
 
 def _shared_lines(outlines: DataFrame, partners: int, reach: int, run_pages: int) -> DataFrame:
-    """``(page_key, shared)`` with one flag per line, for the pages that share any."""
+    """``(page_key, shared)`` with a digit per line, 1 if it is shared, for the pages that share any."""
     distinct = outlines.groupBy("content_key", "host", "hashes", "weights").agg(F.min("path").alias("path"))
     ranked = running_totals(distinct, ["host", "path", "content_key"], {"rank": F.lit(1)})
     # A page near the end of its run is also lent to the next one, so the result does not depend on where runs end.
@@ -116,11 +118,11 @@ def _shared_lines(outlines: DataFrame, partners: int, reach: int, run_pages: int
             around = pages[max(place - reach, 0) : place + reach + 1]
             if page.rank // run_pages == key[0].as_py() and (shared := _template_of(page, around, partners)):
                 keys.append(page.content_key)
-                flags.append([line in shared for line in range(len(page.hashes))])
-        return pa.table({"content_key": pa.array(keys, pa.int64()), "shared": pa.array(flags, pa.list_(pa.bool_()))})
+                flags.append("".join("01"[line in shared] for line in range(len(page.hashes))))
+        return pa.table({"content_key": pa.array(keys, pa.int64()), "shared": pa.array(flags, pa.string())})
 
     dealt = ranked.select(runs.alias("run"), *_Outline._fields)
-    by_content = materialize(dealt.groupBy("run").applyInArrow(compare, "content_key long, shared array<boolean>"))
+    by_content = materialize(dealt.groupBy("run").applyInArrow(compare, "content_key long, shared string"))
     members = outlines.select("page_key", "content_key").distinct()
     return materialize(lookup(members, by_content, "content_key", "inner", spread_by="page_key").drop("content_key"))
 
