@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import ranges, shingle_hashes, spans, split_words, text_chunks
 from tillcast.llm.components import connected_components, spanning_stars
+from tillcast.llm.selection import pick
 from tillcast.operators.joins import lookup
 from tillcast.sources.scratch import materialize
 
@@ -94,9 +95,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of ``docs``, with all its columns, per component: that of the smallest id. Rows without id go."""
-    firsts = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).dropDuplicates(["doc_id"])
-    return rows.join(materialize(firsts), "doc_id", "left_semi").select("row.*")
+    return pick(docs, near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id"))
 
 
 def spanning_links(
