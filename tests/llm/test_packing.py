@@ -2,10 +2,12 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -13,10 +15,12 @@ from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, sample_table, table, te
 from tests.support import AS_IF_LARGE, data_folder, rows, session_with
 from tillcast.llm import jobs
 from tillcast.llm.packing import assemble_sequences, pack, plan_slots
-from tillcast.llm.pieces import token_pieces
+from tillcast.llm.pieces import TaskTokenizer, token_pieces
 from tillcast.llm.tables import tokenizer_path
 
 PIECES = "doc_id long, piece int, length long"
+# Gaps, and characters that normalisation merges, splits, reorders or lengthens.
+RESHAPED = [*"   \n\xa0\u2000aaJÉß.,!İ'1\u0301\u0323\u030c\u0344\u0958\u1100\u1161\ufb2c", "<|endoftext|>"]
 
 
 def best_fit_loads(lengths: list[int], capacity: int) -> list[int]:
@@ -76,6 +80,21 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert rows(result) == expected_pieces(records, name, 64)
 
 
+@pytest.fixture(scope="module")
+def tokenizers():
+    definition = Path(tokenizer_path(jobs.PACKING_TOKENIZER)).read_text(encoding="utf-8")
+    return TaskTokenizer(definition), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from(RESHAPED) | st.characters(exclude_categories=["Cs"])).map("".join))
+def test_words_encoded_one_by_one_give_the_ids_of_the_text(tokenizers, text):
+    ours, whole = tokenizers
+    (ids,) = ours.encode(pa.array([text]))
+    assert ours.by_words
+    assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_a_hot_length_and_odd_rows_get_the_same_slots_in_any_order(spark):
     rng = random.Random(3)
     records = [(i, 0, 30 if i % 2 else rng.randint(1, 100)) for i in range(400)] + [(1, 0, 30), (None, None, 100)] * 2

@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the work inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -25,14 +25,14 @@ def ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(len(owners)) + (stops - np.cumsum(sizes))[owners], owners
 
 
-def text_spans(texts: pa.Array) -> Iterator[slice]:
-    return spans(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
+def text_spans(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    return spans(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are small by their column ``text``. No text is cut."""
     for batch in batches:
-        for span in text_spans(batch["text"]):
+        for span in text_spans(batch["text"], chunk_bytes):
             yield batch[span]
 
 
@@ -55,6 +55,12 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def once_each(function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """The result of an element-wise ``function``, which sees each distinct value only once."""
+    coded = values.dictionary_encode()
+    return function(coded.dictionary).take(coded.indices)
+
+
 def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes behind a string or binary array, and the offsets of its values in them."""
     values = values.cast(pa.large_binary())

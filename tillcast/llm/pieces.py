@@ -1,62 +1,80 @@
 """Documents as pieces of token ids that fit into a training sequence."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillcast.llm.arrays import flat_bytes, ranges, split_words, text_chunks
+from tillcast.llm.arrays import flat_bytes, once_each, ranges, split_words, text_chunks
 
 SEQUENCE_LENGTH = 2048
 
 # Ids are stored as little-endian unsigned 32-bit numbers, which a data loader can map without parsing.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_KNOWN_WORDS = 700_000
-_WORDS_PER_CALL = 256
-# Words and gaps on which a tokenizer has to show that white space does nothing but separate.
-_PROBE_WORDS = ("The", "year's", "2,048", "cafés", "(again)", "end.", "x")
-_PROBE_GAPS = (" ", "\n", "  ", "\t", "\r\n", "\v\f", " ")
+# The larger a chunk, the smaller the share of its words that are distinct.
+_CHUNK_BYTES = 20 << 20
+_WORDS_PER_CALL = 128
 
+# A plain word is letters of Latin-1 and then marks like these.
+_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+_MARKS = ".,;:!?"
+_PROBE = f"The year's\n2,048  CAFÉS,\t(again)\r\nend.\v\f{_LETTERS}{_MARKS} x"
 
-class _TaskTokenizer:
-    """The packed ids of texts. If the tokenizer drops white space, each distinct word is given to it only once."""
+
+class TaskTokenizer:
+    """The packed ids of texts.
+
+    For a lower-casing BPE that drops white space, which a probe text has to confirm, each distinct word is encoded
+    only once. Its plain words need no normaliser and no pattern, and go straight to the model. Any other tokenizer is
+    given whole texts.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        probe = "".join(word + gap for word, gap in zip(_PROBE_WORDS, _PROBE_GAPS))
-        self._by_words = self._from_words(pa.array([probe])) == [self._whole(probe)]
+        self._full = Tokenizer.from_str(definition)
+        self._full.no_truncation()
+        self._full.no_padding()
+        self._bare = Tokenizer(self._full.model)
+        self._bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.by_words = self._from_words(pa.array([_PROBE])) == [self._whole(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        return self._from_words(texts) if self._by_words else [self._whole(text or "") for text in texts.to_pylist()]
+        return self._from_words(texts) if self.by_words else [self._whole(text or "") for text in texts.to_pylist()]
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        return np.array(self._full.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
     def _from_words(self, texts: pa.Array) -> list[bytes]:
         words, bounds = split_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        data, offsets = flat_bytes(pa.array([self._known[word] for word in distinct], pa.binary()).take(coded.indices))
+        data, offsets = flat_bytes(once_each(self._word_ids, words))
         return [data[start:stop] for start, stop in pairwise(offsets[bounds].tolist())]
 
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        self._known.update(zip(words, [data[start:stop] for start, stop in pairwise(cuts.tolist())]))
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        endings = pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.ascii_rtrim(endings, _MARKS), "")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), "")
+        stem_ids = once_each(partial(_packed_ids, self._bare), stems)
+        other_ids = once_each(partial(_packed_ids, self._full), pc.if_else(is_plain, endings, words))
+        return pc.binary_join_element_wise(stem_ids, other_ids, b"")
+
+
+def _packed_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    listed, ids, counts = words.to_numpy(zero_copy_only=False).tolist(), [np.empty(0, ID_TYPE)], [[0]]
+    for start in range(0, len(listed), _WORDS_PER_CALL):
+        part = listed[start : start + _WORDS_PER_CALL]
+        encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, ID_TYPE))
+        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
+    offsets = (ID_TYPE.itemsize * np.cumsum(np.concatenate(counts))).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(ids))]
+    return pa.Array.from_buffers(pa.binary(), len(listed), buffers)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH, end_id: int = 0) -> DataFrame:
@@ -71,8 +89,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LE
     end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _TaskTokenizer(definition)
-        for batch in text_chunks(batches):
+        tokenizer = TaskTokenizer(definition)
+        for batch in text_chunks(batches, _CHUNK_BYTES):
             encoded = [ids + end for ids in tokenizer.encode(batch["text"])]
             totals = np.array([len(ids) // width for ids in encoded])
             piece, row = ranges(np.zeros_like(totals), -(-totals // length))
