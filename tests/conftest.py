@@ -8,8 +8,8 @@ from tillcast.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

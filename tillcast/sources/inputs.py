@@ -1,6 +1,6 @@
 """The input tables of a run, from Parquet or from CSV and JSON files."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,10 +40,14 @@ def find_inputs(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 class Inputs:
-    """Opens each input when it is first used, and checks it against its declared schema."""
+    """Opens each input when it is first used, and checks it against its declared schema.
 
-    def __init__(self, spark: SparkSession, source: Source):
+    ``multi_line`` names CSV inputs with line breaks in quoted fields, beyond those that the session's setting lists.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, multi_line: Iterable[str] = ()):
         self.spark = spark
+        self._multi_line = {*multi_line, *spark.conf.get(MULTI_LINE_SETTING, "").replace(",", " ").split()}
         self._paths = dict(source) if isinstance(source, Mapping) else find_inputs(spark, source)
 
     def path(self, name: str) -> str:
@@ -55,7 +59,7 @@ class Inputs:
         return self.path(name).endswith(_CSV_ENDINGS)
 
     def is_multi_line(self, name: str) -> bool:
-        return name in self.spark.conf.get(MULTI_LINE_SETTING, "").replace(",", " ").split()
+        return name in self._multi_line
 
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The input ``name`` with all its declared columns, or only those of ``schema``."""
