@@ -22,7 +22,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "one",
     "Two Words",
-    "İstanbul ÄÖÜ straße ΟΔΟΣ J̌ é 漢字 😀 no-break em \x1c\x00 it's we'LL",
+    "İstanbul ÄÖÜ straße ΟΔΟΣ J\u030c e\u0301 漢字 😀\u00a0no-break\u2003em \x1c\x00 it's we'LL",
     "<|endoftext|> 1234567 3.14  \n\n  trailing  ",
     "a" * 5001,
 ]

@@ -21,7 +21,7 @@ def test_each_refinement_separates_only_what_differs(spark, settings):
         ((2, "a\tb\nc"), (2, 4, True)),
         ((3, "\vabc\f"), (2, 4, False)),
         ((4, "ABC"), (4, 1, True)),
-        ((5, "a bc"), (5, 1, True)),
+        ((5, "a\u00a0bc"), (5, 1, True)),
         ((6, None), (8, 3, False)),
         ((7, ""), (8, 3, False)),
         ((8, " \r"), (8, 3, True)),

@@ -74,7 +74,7 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 
 @pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
-    texts = [*ODD_TEXTS, "x " * 63, "x " * 64, "a ́b    's", prose(random.Random(2), 5000)]
+    texts = [*ODD_TEXTS, "x " * 63, "x " * 64, "a \u0301b\u00a0 \u00a0 's", prose(random.Random(2), 5000)]
     records = [(None, "nameless"), (0, None), *enumerate(texts)]
     result = token_pieces(texts_table(spark, records), tokenizer_path(name), length=64)
     assert rows(result) == expected_pieces(records, name, 64)
