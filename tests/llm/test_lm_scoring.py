@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from collections.abc import Container
 
 import pytest
 import regex
@@ -15,7 +16,7 @@ def words_of(text: str | None) -> list[str]:
     return regex.findall(r"[\p{L}\p{M}\p{N}]+", "".join(character.lower()[0] for character in text or ""))
 
 
-def expected_scores(records: list[tuple], targets: list[str], order: int) -> dict:
+def expected_scores(records: list[tuple], targets: list[str], order: int, members: Container[int] = ()) -> dict:
     frequencies = Counter(word for text in targets for word in words_of(text))
     vocabulary = {word for word, count in frequencies.items() if count >= 2}
 
@@ -41,11 +42,13 @@ def expected_scores(records: list[tuple], targets: list[str], order: int) -> dic
 
         return loss
 
-    models, by_document = [model(targets, 0), model([text for _, text in records], 1)], defaultdict(list)
+    for_outsiders, for_members, corpus = model(targets, 0), model(targets, 1), model([text for _, text in records], 1)
+    by_document = defaultdict(list)
     for doc_id, text in records:
         by_document[doc_id] += ngrams(text)
     scores = {}
     for doc_id, grams in by_document.items():
+        models = for_members if doc_id in members else for_outsiders, corpus
         target, background = (sum(map(loss, grams)) / len(grams) for loss in models)
         scores[doc_id] = pytest.approx((len(grams), target, background, target - background), abs=1e-9)
     return scores
@@ -62,14 +65,14 @@ def test_scores_match_brute_force_whatever_is_broadcast(spark, order, frequent_s
     texts = [*ODD_TEXTS, prose(rng, 20_000), *[prose(rng, 50, rng.choice("wx")) for _ in range(30)]]
     records = [*enumerate(texts), (3, texts[3]), (None, "w1 w2")]
     docs, target = texts_table(session, records), texts_table(session, list(enumerate(targets)))
-    result = cross_entropy_difference(docs, target, order, frequent_share=frequent_share)
+    result = cross_entropy_difference(docs, target, order=order, frequent_share=frequent_share)
     assert by_id(result) == expected_scores(records, targets, order)
 
 
 def test_the_job_matches_brute_force(spark):
     records = [(row["doc_id"], row["text"]) for row in sample_table("documents", "sf0.001")]
     good = {row["doc_id"] for row in sample_table("labels", "sf0.001") if row["quality"] == 1}
-    expected = expected_scores(records, [text for doc_id, text in records if doc_id in good], order=2)
+    expected = expected_scores(records, [text for doc_id, text in records if doc_id in good], order=2, members=good)
     assert by_id(jobs.lm_scores(spark, data_folder("sf0.001"))) == expected
 
 

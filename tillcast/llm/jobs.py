@@ -12,10 +12,10 @@ from tillcast.llm.lm_scoring import cross_entropy_difference
 from tillcast.llm.neighbours import GraphIndex
 from tillcast.llm.packing import assemble_sequences, pack
 from tillcast.llm.pieces import token_pieces
+from tillcast.llm.selection import pick
 from tillcast.llm.simhash import near_duplicates
 from tillcast.llm.tables import read_table, read_texts, tokenizer_path
 from tillcast.llm.toxicity import THRESHOLD, ToxicityModel
-from tillcast.operators.joins import KeyFilter
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -40,8 +40,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document resembles those labelled as good than the corpus; lower is better."""
     docs = read_texts(spark, folder).select("doc_id", "text")
-    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return cross_entropy_difference(docs, KeyFilter(good, ["doc_id"]).passing(docs).join(good, "doc_id", "left_semi"))
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    return cross_entropy_difference(docs, pick(docs, good), members=good)
 
 
 def is_held_out() -> Column:

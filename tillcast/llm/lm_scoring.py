@@ -25,11 +25,14 @@ _UNKNOWN, _EDGE, _FIRST_WORD = range(3)
 _MAX_WORD_CHARS = 64
 _TOKENS_PER_TALLY = 3_000_000
 _MODELS = ("target", "background")
+# The losses of a token, each with its model and how often the token itself is taken out of that model's counts.
+_LOSSES = {"outsider": ("target", 0), "member": ("target", 1), "background": ("background", 1)}
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
+    members: DataFrame | None = None,
     order: int = 2,
     discount: float = 0.7,
     min_word_share: float = 1e-5,
@@ -40,10 +43,12 @@ def cross_entropy_difference(
     Entropies are mean bits per token, and ``score`` is the first less the second. Tokens are the lower-cased runs of
     letters and digits in ``text``, and one more for its end. The shared vocabulary is the words that occur at least
     twice in ``target`` and make up ``min_word_share`` of it; all others are one unknown token in both models. Both use
-    interpolated absolute discounting, and no n-gram is pruned. A token is left out of the background counts that score
-    it, or that model would know every rare phrase by heart. N-grams with ``frequent_share`` of the corpus, of which
+    interpolated absolute discounting, and no n-gram is pruned. N-grams with ``frequent_share`` of the corpus, of which
     there can be no more than its inverse, are broadcast; that choice does not affect the result.
 
+    A model would know the rare phrases of its own texts by heart. So a token is left out of the background counts that
+    score it, and also of the target counts if ``members`` lists its ``doc_id`` as one of the target texts.
+
     A null or empty text is just its end token, and an empty target gives a uniform model. Rows with the same id, null
     included, are scored as one document. Other columns are ignored.
     """
@@ -56,14 +61,19 @@ def cross_entropy_difference(
     losses = _losses(counts, order, discount, len(vocabulary) + _FIRST_WORD).where("background > 0")
 
     is_frequent = F.col("background") >= frequent_share * (counts.agg(F.sum("background")).first()[0] or 0)
-    frequent = losses.where(is_frequent).select("key", "target_loss", "background_loss").toArrow()
-    parts = _score_frequent(docs, vocabulary, order, frequent)
+    parts = _score_frequent(docs, vocabulary, order, losses.where(is_frequent).drop("background").toArrow())
     # Rows that are scored already get keys that match nothing and spread evenly.
     parts = parts.withColumn("key", F.coalesce("key", -1 - F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))))
-    scored = parts.join(losses.where(~is_frequent).select("key", "target_loss", "background_loss"), "key", "left")
-    means = [F.expr(f"sum(coalesce({name}_sum, {name}_loss)) / sum(tokens) AS {name}_entropy") for name in _MODELS]
+    scored = parts.join(losses.where(~is_frequent).drop("background"), "key", "left")
+    means = [F.expr(f"sum(coalesce({loss}_sum, {loss}_loss)) / sum(tokens) AS {loss}") for loss in _LOSSES]
     entropies = scored.groupBy("doc_id").agg(F.sum("tokens").alias("n_tokens"), *means)
-    return entropies.withColumn("score", F.expr("target_entropy - background_entropy"))
+    listed = (docs.limit(0) if members is None else members).selectExpr("doc_id", "true AS is_member").distinct()
+    return (
+        entropies.join(listed, "doc_id", "left")
+        .withColumn("target_entropy", F.expr("if(is_member, member, outsider)"))
+        .selectExpr("doc_id", "n_tokens", "target_entropy", "background AS background_entropy")
+        .withColumn("score", F.expr("target_entropy - background_entropy"))
+    )
 
 
 def _vocabulary(target: DataFrame, min_word_share: float) -> pa.Array:
@@ -110,7 +120,7 @@ def _tallies(docs: DataFrame, vocabulary: pa.Array, order: int) -> DataFrame:
 
 
 def _losses(counts: DataFrame, order: int, discount: float, token_kinds: int) -> DataFrame:
-    """Every n-gram with its ``background`` count and the bits that its last token costs under either model."""
+    """Every n-gram with its ``background`` count and the losses of its last token, in bits."""
     shorter = None
     for length in range(1, order + 1):
         grams = counts
@@ -124,22 +134,23 @@ def _losses(counts: DataFrame, order: int, discount: float, token_kinds: int) ->
         )
         grams = _attach(grams, materialize(contexts), "context", length - 1)
         if shorter is None:
-            grams = grams.withColumns({f"{model}_lower": F.lit(1 / token_kinds) for model in _MODELS})
+            grams = grams.withColumns({f"{loss}_lower": F.lit(1 / token_kinds) for loss in _LOSSES})
         else:
             grams = grams.withColumn("ending", F.col("key").bitwiseAND(2 ** (_ID_BITS * (length - 1)) - 1))
-            lower = shorter.selectExpr("key AS ending", *[f"{model}_chance AS {model}_lower" for model in _MODELS])
+            lower = shorter.selectExpr("key AS ending", *[f"{loss}_chance AS {loss}_lower" for loss in _LOSSES])
             grams = _attach(grams, lower, "ending", length - 1)
-        chances = _chance("target", discount, left_out=0), _chance("background", discount, left_out=1)
-        shorter = grams.select("key", "background", *chances)
-    return shorter.selectExpr("key", "background", *[f"-log2({model}_chance) AS {model}_loss" for model in _MODELS])
+        shorter = grams.select("key", "background", *[_chance(loss, discount) for loss in _LOSSES])
+    return shorter.selectExpr("key", "background", *[f"-log2({loss}_chance) AS {loss}_loss" for loss in _LOSSES])
 
 
-def _chance(model: str, discount: float, left_out: int) -> Column:
-    """The chance of an n-gram's last token under ``model``, had the n-gram been counted ``left_out`` times less."""
-    count, lower = F.col(model) - left_out, F.col(f"{model}_lower")
+def _chance(loss: str, discount: float) -> Column:
+    """The chance of an n-gram's last token that lies behind one of the ``_LOSSES``."""
+    model, times = _LOSSES[loss]
+    left_out, lower = F.least(F.col(model), F.lit(times)), F.col(f"{loss}_lower")
+    count = F.col(model) - left_out
     kinds = F.col(f"{model}_kinds") - F.when(count == 0, left_out).otherwise(0)
     mass = F.greatest(count - discount, F.lit(0)) + discount * kinds * lower
-    return F.coalesce(F.try_divide(mass, F.col(f"{model}_total") - left_out), lower).alias(f"{model}_chance")
+    return F.coalesce(F.try_divide(mass, F.col(f"{model}_total") - left_out), lower).alias(f"{loss}_chance")
 
 
 def _attach(grams: DataFrame, table: DataFrame, key: str, key_tokens: int) -> DataFrame:
@@ -150,7 +161,7 @@ def _attach(grams: DataFrame, table: DataFrame, key: str, key_tokens: int) -> Da
 def _score_frequent(docs: DataFrame, vocabulary: pa.Array, order: int, frequent: pa.Table) -> DataFrame:
     """Per document one row with the summed losses of its ``frequent`` n-grams, and one with the key of each other."""
     shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
-    names = ["doc_id", "key", "tokens", "target_sum", "background_sum"]
+    names = ["doc_id", "key", "tokens", *[f"{loss}_sum" for loss in _LOSSES]]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, *losses = shared.value
@@ -167,4 +178,5 @@ def _score_frequent(docs: DataFrame, vocabulary: pa.Array, order: int, frequent:
             yield pa.record_batch([batch["doc_id"].take(owners[~found]), rare, np.ones_like(rare), *unscored], names)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    return texts.mapInArrow(score, "doc_id long, key long, tokens long, target_sum double, background_sum double")
+    sums = ", ".join(f"{loss}_sum double" for loss in _LOSSES)
+    return texts.mapInArrow(score, f"doc_id long, key long, tokens long, {sums}")
