@@ -34,6 +34,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
     for batch in batches:
         for span in text_spans(batch["text"], chunk_bytes):
             yield batch[span]
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -58,6 +59,8 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
 def once_each(function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
     """The result of an element-wise ``function``, which sees each distinct value only once."""
     coded = values.dictionary_encode()
+    # Arrow would keep the pages of that large hash table for as long as the worker lives, beside the executor's heap.
+    pa.default_memory_pool().release_unused()
     return function(coded.dictionary).take(coded.indices)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillcast.llm.arrays import flat_bytes, once_each, ranges, split_words, text_chunks
+from tillcast.llm.arrays import flat_bytes, once_each, ranges, split_words, text_chunks, text_spans
 
 SEQUENCE_LENGTH = 2048
 
@@ -43,18 +43,23 @@ class TaskTokenizer:
         self._full.no_padding()
         self._bare = Tokenizer(self._full.model)
         self._bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.by_words = self._from_words(pa.array([_PROBE])) == [self._whole(_PROBE)]
+        self.by_words = next(self._from_words(pa.array([_PROBE]))) == self._whole(_PROBE)
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        return self._from_words(texts) if self.by_words else [self._whole(text or "") for text in texts.to_pylist()]
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        return self._from_words(texts) if self.by_words else (self._whole(text.as_py() or "") for text in texts)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._full.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def _from_words(self, texts: pa.Array) -> list[bytes]:
-        words, bounds = split_words(texts)
-        data, offsets = flat_bytes(once_each(self._word_ids, words))
-        return [data[start:stop] for start, stop in pairwise(offsets[bounds].tolist())]
+    def _from_words(self, texts: pa.Array) -> Iterator[bytes]:
+        """All texts share one list of distinct words, but only a small part of them is spelt out at any time."""
+        split = (split_words(texts[span]) for span in text_spans(texts))
+        parts = [(words.dictionary_encode(), bounds) for words, bounds in split]
+        ids = once_each(self._word_ids, pa.concat_arrays([coded.dictionary for coded, _ in parts]))
+        for coded, bounds in parts:
+            data, offsets = flat_bytes(ids.take(coded.indices))
+            yield from (data[start:stop] for start, stop in pairwise(offsets[bounds].tolist()))
+            ids = ids[len(coded.dictionary) :]
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         endings = pc.utf8_ltrim(words, _LETTERS)
@@ -66,15 +71,15 @@ class TaskTokenizer:
 
 
 def _packed_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    listed, ids, counts = words.to_numpy(zero_copy_only=False).tolist(), [np.empty(0, ID_TYPE)], [[0]]
-    for start in range(0, len(listed), _WORDS_PER_CALL):
-        part = listed[start : start + _WORDS_PER_CALL]
+    ids, counts = [np.empty(0, ID_TYPE)], [[0]]
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        part = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
         encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
         ids.append(np.array(encoding.ids, ID_TYPE))
         counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
     offsets = (ID_TYPE.itemsize * np.cumsum(np.concatenate(counts))).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(ids))]
-    return pa.Array.from_buffers(pa.binary(), len(listed), buffers)
+    return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH, end_id: int = 0) -> DataFrame:
@@ -86,24 +91,30 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LE
     columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    end = np.array(end_id, ID_TYPE).tobytes()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = TaskTokenizer(definition)
         for batch in text_chunks(batches, _CHUNK_BYTES):
-            encoded = [ids + end for ids in tokenizer.encode(batch["text"])]
-            totals = np.array([len(ids) // width for ids in encoded])
-            piece, row = ranges(np.zeros_like(totals), -(-totals // length))
-            starts, stops = piece * length, np.minimum((piece + 1) * length, totals[row])
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(row),
-                    "piece": piece.astype(np.int32),
-                    "start": starts,
-                    "length": stops - starts,
-                    "ids": [encoded[at][width * start : width * stop] for at, start, stop in zip(row, starts, stops)],
-                }
-            )
+            encoded = (ids + end for ids in tokenizer.encode(batch["text"]))
+            for part in text_chunks([batch]):
+                yield _cut(part["doc_id"], list(islice(encoded, len(part))), length)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
+
+
+def _cut(doc_ids: pa.Array, encoded: list[bytes], length: int) -> pa.RecordBatch:
+    width = ID_TYPE.itemsize
+    totals = np.array([len(ids) // width for ids in encoded])
+    piece, row = ranges(np.zeros_like(totals), -(-totals // length))
+    starts, stops = piece * length, np.minimum((piece + 1) * length, totals[row])
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(row),
+            "piece": piece.astype(np.int32),
+            "start": starts,
+            "length": stops - starts,
+            "ids": [encoded[at][width * start : width * stop] for at, start, stop in zip(row, starts, stops)],
+        }
+    )
