@@ -38,19 +38,19 @@ def codec(request, vocabulary):
 @settings(deadline=None, max_examples=300, derandomize=True)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join))
 def test_any_tree_gives_the_ids_of_tiktoken_and_decodes_to_the_text(codec, expected_ids, text):
-    ids = codec.encode(text)
+    (ids,) = codec.encode([text])
     assert ids.tolist() == expected_ids(text)
     assert codec.decode(ids) == text.encode()
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", "=", "0", " ", "😀"])
 def test_a_seam_can_move_every_token_after_it(vocabulary, expected_ids, unit):
-    assert TreeCodec(vocabulary).encode(unit * 10_003).tolist() == expected_ids(unit * 10_003)
+    assert TreeCodec(vocabulary).encode([unit * 10_003])[0].tolist() == expected_ids(unit * 10_003)
 
 
 def test_one_very_long_word(vocabulary, expected_ids):
     word = "".join(random.Random(1).choices("etaoinshr", k=50_000))
-    assert TreeCodec(vocabulary).encode(word).tolist() == expected_ids(word)
+    assert TreeCodec(vocabulary).encode([word])[0].tolist() == expected_ids(word)
 
 
 def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, vocabulary, expected_ids):

@@ -10,30 +10,30 @@ Otherwise the window is doubled.
 """
 
 import base64
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from tillcast.llm.arrays import text_chunks
+from tillcast.llm.arrays import flat_bytes, once_each, text_chunks
+from tillcast.llm.merging import BatchMerger, merge_bytes
 
 # The pattern by which GPT-2 style vocabularies split a text into pieces that are encoded separately.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_SIZE = 1024
+# The larger a chunk, the smaller the share of its pieces that are distinct.
+_CHUNK_BYTES = 8 << 20
 
 # Pieces are kept apart by a byte that UTF-8 never uses. It is a token that merges with nothing, and goes in the end.
 _GAP_BYTE = b"\xff"
 _GAP_ID = -1
-_PACKED_GAP = array("i", [_GAP_ID]).tobytes()
-
-_MAX_KNOWN_PIECES = 600_000
-_MAX_KNOWN_BYTES = 64
+_PACKED_GAP = np.int32(_GAP_ID).tobytes()
 
 
 @dataclass(frozen=True)
@@ -50,46 +50,12 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-class _Pieces(dict):
-    """The packed ids of a piece, remembered for a bounded number of short pieces."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = ranks
-
-    def __missing__(self, piece: bytes) -> bytes:
-        packed = array("i", merge_bytes(piece, self._ranks)).tobytes()
-        if len(self) >= _MAX_KNOWN_PIECES:
-            self.clear()
-        if len(piece) <= _MAX_KNOWN_BYTES:
-            self[piece] = packed
-        return packed
-
-
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Plain BPE: merge the adjacent parts that form the lowest-ranked token, leftmost first, while there are any."""
-    size, rank_of = len(piece), ranks.get
-    # The end of the part that starts at a byte (0 if none does), and the start of the part that ends before it.
-    ends, starts = [*range(1, size + 1), 0], [*range(-1, size)]
-    merges = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapify(merges)
-    while merges:
-        _, start, end = heappop(merges)
-        middle = ends[start]
-        if middle and ends[middle] == end:
-            ends[start], ends[middle], starts[end] = end, 0, start
-            if start and (rank := rank_of(piece[starts[start] : end])) is not None:
-                heappush(merges, (rank, starts[start], end))
-            if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-                heappush(merges, (rank, start, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
-
-
 class TreeCodec:
     """Encodes and decodes the texts of one task. ``leaf_size`` bytes or ids are handled without further halving."""
 
     def __init__(self, vocabulary: Vocabulary, leaf_size: int = LEAF_SIZE):
         self._pattern = regex.compile(vocabulary.pattern)
-        self._pieces = _Pieces(vocabulary.ranks)
+        self._ranks, self._merger = vocabulary.ranks, BatchMerger(vocabulary.ranks)
         self._leaf_size = max(leaf_size, 1)
         self._tokens = np.full(max(vocabulary.ranks.values()) + 2, None, object)
         for token, rank in vocabulary.ranks.items():
@@ -97,29 +63,44 @@ class TreeCodec:
         self._is_id = np.not_equal(self._tokens, None)
         self._tokens[_GAP_ID] = _GAP_BYTE
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text. The leaves of all their trees are encoded together."""
         gap = _GAP_BYTE.decode(errors="surrogateescape")
-        ids = self._encode(gap.join(self._pattern.findall(text, concurrent=False)).encode(errors="surrogateescape"))
-        return ids[ids != _GAP_ID]
+        split = (self._pattern.findall(text, concurrent=False) for text in texts)
+        gapped = [gap.join(pieces).encode(errors="surrogateescape") for pieces in split]
+        leaves = self._encode_leaves([leaf for data in gapped for leaf in self._halved(data)])
+        roots = (self._reduce(len(data), leaves) for data in gapped)
+        return [ids[ids != _GAP_ID] for ids in roots]
 
     def decode(self, ids: np.ndarray) -> bytes | None:
         """The bytes of ``ids``, or None if one of them is not in the vocabulary."""
         return self._decode(ids) if self._is_id[np.clip(ids, _GAP_ID, len(self._is_id) - 1)].all() else None
 
-    def _encode(self, data: bytes) -> np.ndarray:
-        if len(data) <= self._leaf_size:
-            return self._encode_directly(data)
+    def _halved(self, data: bytes) -> list[bytes]:
         half = len(data) // 2
-        return self._join(self._encode(data[:half]), self._encode(data[half:]))
+        return [data] if len(data) <= self._leaf_size else self._halved(data[:half]) + self._halved(data[half:])
+
+    def _reduce(self, size: int, leaves: Iterator[np.ndarray]) -> np.ndarray:
+        """The encoding of ``size`` bytes from those of the next ``leaves``, along the cuts of ``_halved``."""
+        if size <= self._leaf_size:
+            return next(leaves)
+        return self._join(self._reduce(size // 2, leaves), self._reduce(size - size // 2, leaves))
+
+    def _encode_leaves(self, leaves: list[bytes]) -> Iterator[np.ndarray]:
+        pieces = pc.split_pattern(pa.array(leaves, pa.binary()), _GAP_BYTE)
+        merged = pa.ListArray.from_arrays(pieces.offsets, once_each(self._merger, pieces.values))
+        data, offsets = flat_bytes(pc.binary_join(merged, _PACKED_GAP))
+        return (np.frombuffer(data[start:stop], np.int32) for start, stop in pairwise(offsets.tolist()))
 
-    def _encode_directly(self, data: bytes) -> np.ndarray:
-        return np.frombuffer(_PACKED_GAP.join(map(self._pieces.__getitem__, data.split(_GAP_BYTE))), np.int32)
+    def _encode_window(self, data: bytes) -> np.ndarray:
+        ids = [token for piece in data.split(_GAP_BYTE) for token in (*merge_bytes(piece, self._ranks), _GAP_ID)]
+        return np.array(ids[:-1], np.int32)
 
     def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         before = after = 1
         while True:
             window = np.concatenate([left[-before:], right[:after]])
-            fresh = self._encode_directly(self._decode(window))
+            fresh = self._encode_window(self._decode(window))
             left_stable = before >= len(left) or fresh[0] == window[0]
             right_stable = after >= len(right) or fresh[-1] == window[-1]
             if left_stable and right_stable:
@@ -133,8 +114,8 @@ class TreeCodec:
         return self._decode(ids[:half]) + self._decode(ids[half:])
 
     def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
-            ids = [self.encode(text or "") for text in batch["text"].to_pylist()]
+        for batch in text_chunks(batches, _CHUNK_BYTES):
+            ids = self.encode(text or "" for text in batch["text"].to_pylist())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.list_(pa.int32()))})
 
     def decode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
