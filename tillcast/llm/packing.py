@@ -6,6 +6,7 @@ a sequence and not on the corpus. Each piece then finds its slot by its rank amo
 
 from bisect import bisect_left, insort
 from collections.abc import Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.pieces import SEQUENCE_LENGTH
 from tillcast.operators.joins import lookup
-from tillcast.operators.ordering import up_to_row
+from tillcast.operators.ordering import running_totals
 from tillcast.sources.scratch import materialize
 
 
@@ -60,7 +61,7 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, slices: int = 4096) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, slices: int = 16_384) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of each. Sequences count from 0 and are filled without gaps.
 
     It needs ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``. Every row gets a slot of its own, be it
@@ -71,18 +72,22 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, slices: int = 4096)
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     # Any impossible length is counted as 0, which keeps the histogram bounded.
     possible = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    plan = plan_slots(dict(pieces.groupBy(possible).count().collect()), capacity)
-    schema = pa.schema([(name, pa.int64()) for name in Slots._fields])
-    slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist([part._asdict() for part in plan], schema))
+    histogram = dict(sorted(pieces.groupBy(possible).count().collect()))
+    shorter = dict(zip(histogram, accumulate(histogram.values(), initial=0)))
+    plan = [{**run._asdict(), "shorter": shorter[run.length]} for run in plan_slots(histogram, capacity)]
+    schema = pa.schema([(name, pa.int64()) for name in (*Slots._fields, "shorter")])
+    slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(plan, schema))
 
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)).alias("part")
     dealt = pieces.select("length", part, F.struct("*").alias("row"))
-    before = F.sum("count").over(up_to_row(["length"], ["part"])) - F.col("count")
-    starts = materialize(dealt.groupBy("length", "part").count().select("length", "part", before.alias("before")))
+    sizes = materialize(dealt.groupBy("length", "part").count())
+    ends = running_totals(sizes, ["length", "part"], {"through": F.col("count")})
+    starts = materialize(ends.selectExpr("length", "part", "through - count AS before"))
     within = F.row_number().over(Window.partitionBy("length", "part").orderBy("row.doc_id", "row.piece"))
-    ranked = lookup(dealt, starts, ["length", "part"]).withColumn("rank", F.col("before") + within - 1)
+    ranked = lookup(dealt, starts, ["length", "part"]).withColumn("place", F.col("before") + within - 1)
     return (
         ranked.join(F.broadcast(slots), "length")
+        .withColumn("rank", F.col("place") - F.col("shorter"))
         .where("rank >= first_rank AND rank < first_rank + pieces")
         .selectExpr(
             "row.*",
