@@ -15,6 +15,7 @@ from tests.support import (
     session_with,
     written_plans,
 )
+from tillcast.operators.history import first_sales_with_history
 from tillcast.operators.joins import KeyFilter, lookup
 from tillcast.operators.ordering import running_sum, running_totals
 from tillcast.operators.prices import constant_price_spells
@@ -104,6 +105,12 @@ def test_the_pivot_is_one_partially_aggregated_shuffle_of_four_columns(large):
     assert not re.search("item_price|sale_date|row_no", physical)
 
 
+def test_first_sales_and_their_histories_take_one_scan_and_one_shuffle(large):
+    physical = plan(first_sales_with_history(Inputs(large, data_folder("sf0.001")).numbered_sales))
+    assert (physical.count("FileScan"), physical.count("Exchange")) == (1, 1)
+    assert "partial_min_by" in physical
+
+
 def test_a_recent_mean_pushes_its_months_to_the_scan(spark):
     session = session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"})
     assert "GreaterThanOrEqual(date_block_num,31)" in plan(recent_mean_forecast(session, data_folder("sf0.001")))

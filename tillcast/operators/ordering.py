@@ -18,11 +18,12 @@ def up_to_row(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
 def keep_first(rows: DataFrame, keys: Sequence[str], position: str, *aggregates: Column) -> DataFrame:
     """The row with the lowest ``position`` of each key, with any ``aggregates`` over all rows of that key.
 
-    ``position`` is unique in ``rows``. The minimum is found by partial aggregation and its row is fetched by that
-    unique value, so neither step depends on how many rows a key has.
+    ``position`` is unique in ``rows`` and never null. The rows are read once, and each task sends only its own first
+    row of a key into the one shuffle, so nothing depends on how many rows a key has.
     """
-    firsts = rows.groupBy(*keys).agg(F.min(position).alias(position), *aggregates).drop(*keys)
-    return rows.join(firsts, position).select(*rows.columns, *firsts.columns[1:])
+    others = [name for name in rows.columns if name not in keys]
+    firsts = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), position).alias("_first"), *aggregates)
+    return firsts.select("*", "_first.*").select(*rows.columns, *firsts.columns[len(keys) + 1 :])
 
 
 def running_totals(rows: DataFrame, order: Sequence[str | Column], sums: Mapping[str, Column]) -> DataFrame:
