@@ -19,6 +19,8 @@ from tillcast.session import build_session
 from tillcast.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# By the last stage the executors' heaps have grown to full size, which leaves the tokenising workers less room.
+PACKING_CHUNK_BYTES = 8 << 20
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence. Null texts count as empty."""
-    pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER))
+    pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), chunk_bytes=PACKING_CHUNK_BYTES)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 

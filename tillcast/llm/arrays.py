@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for the work inside a task."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -25,6 +27,16 @@ def ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(len(owners)) + (stops - np.cumsum(sizes))[owners], owners
 
 
+def release_freed_memory() -> None:
+    """Hand freed pages back to the system. A worker is reused, and would keep them beside the executor's heap.
+
+    Arrow has an allocator of its own. NumPy and the tokenizers use that of the C library, which only glibc can trim.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(ctypes.c_size_t(0))
+
+
 def text_spans(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return spans(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)
 
@@ -34,7 +46,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
     for batch in batches:
         for span in text_spans(batch["text"], chunk_bytes):
             yield batch[span]
-        pa.default_memory_pool().release_unused()
+        release_freed_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -59,8 +71,7 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
 def once_each(function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
     """The result of an element-wise ``function``, which sees each distinct value only once."""
     coded = values.dictionary_encode()
-    # Arrow would keep the pages of that large hash table for as long as the worker lives, beside the executor's heap.
-    pa.default_memory_pool().release_unused()
+    release_freed_memory()
     return function(coded.dictionary).take(coded.indices)
 
 

@@ -19,8 +19,6 @@ SEQUENCE_LENGTH = 2048
 # Ids are stored as little-endian unsigned 32-bit numbers, which a data loader can map without parsing.
 ID_TYPE = np.dtype("<u4")
 
-# The larger a chunk, the smaller the share of its words that are distinct.
-_CHUNK_BYTES = 20 << 20
 _WORDS_PER_CALL = 128
 
 # A plain word is letters of Latin-1 and then marks like these.
@@ -82,20 +80,25 @@ def _packed_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH, end_id: int = 0, chunk_bytes: int = 20 << 20
+) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: the ids of each whole ``text`` and ``end_id``, cut only if too long.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library; executors need no copy of it. Pieces are numbered from
     0, all but a document's last have ``length`` ids, and ``start`` counts the ids before them. ``ids`` is binary, in
     ``ID_TYPE``. A null or empty text is just ``end_id``. Every row counts, be it repeated or without id, and other
     columns are ignored.
+
+    A task encodes the distinct words of about ``chunk_bytes`` of text at a time. Larger chunks take less time and more
+    memory, and give the same result.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     end = np.array(end_id, ID_TYPE).tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = TaskTokenizer(definition)
-        for batch in text_chunks(batches, _CHUNK_BYTES):
+        for batch in text_chunks(batches, chunk_bytes):
             encoded = (ids + end for ids in tokenizer.encode(batch["text"]))
             for part in text_chunks([batch]):
                 yield _cut(part["doc_id"], list(islice(encoded, len(part))), length)
