@@ -1,12 +1,14 @@
 import math
 import random
+import re
+import textwrap
 from collections import Counter
 
 import pytest
 
 from tests.llm.corpus import prose, table, with_clashing_columns
 from tests.support import AS_IF_LARGE, plan, rows, session_with
-from tillcast.llm.license_templates import ALL_RIGHTS_RESERVED
+from tillcast.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from tillcast.llm.licenses import scan_licenses
 
 FILES = "doc_id long, repo string, path string, text string"
@@ -71,6 +73,40 @@ def test_files_inherit_from_the_nearest_directory_of_their_repo(spark):
     assert [row[3] == "ancestor" for row in result] == [origin not in (None, file[2]) for file, (_, origin) in cases]
 
 
+def test_whole_licence_files_are_told_apart_by_clause_and_version(spark):
+    def in_paragraphs(spdx: str) -> str:
+        whole = max((text for name, text in TEMPLATES if name == spdx), key=len)
+        # The holder is made up for the test.
+        sentences = re.split(r"(?<=[.:]) ", whole.replace("the copyright holder nor", "Example Holder nor"))
+        return "\n\n".join(["Copyright 2020 Example Holder. All rights reserved.", *map(textwrap.fill, sentences)])
+
+    cases = {
+        "BSD-2-Clause": in_paragraphs("BSD-2-Clause"),
+        "BSD-3-Clause": in_paragraphs("BSD-3-Clause"),
+        "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose",
+        "LGPL-2.0": "  GNU LIBRARY GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nPreamble",
+        "MPL-1.1": "  MOZILLA PUBLIC LICENSE\n  Version 1.1\n\n1. Definitions.",
+    }
+    result = scan_licenses(table(spark, FILES, [(1, spdx, "LICENSE", text) for spdx, text in cases.items()]))
+    assert rows(result.select("repo", "license", "all_licenses")) == [(spdx, spdx, [spdx]) for spdx in cases]
+
+
+def test_every_licence_of_a_file_or_directory_is_listed(spark):
+    both = ["Apache-2.0", "MIT"]
+    cases = [
+        ((1, "a", "LICENSE", f"All rights reserved.\n\n{MIT}\n\nBundled code:\n\n{GPL_HEADER}"), ["GPL-2.0", "MIT"]),
+        ((2, "a", "x.c", "code"), ["GPL-2.0", "MIT"]),
+        ((3, "a", "dual/LICENSE-APACHE", APACHE), ["Apache-2.0"]),
+        ((4, "a", "dual/LICENSE-MIT", MIT), ["MIT"]),
+        ((5, "a", "dual/src/x.c", None), both),
+        ((6, "a", "own.c", f"{MIT}\n{APACHE}\n{MIT}"), both),
+        ((7, "b", "LICENSE", "Ask us first."), ["NOASSERTION"]),
+        ((8, "c", "x.c", "code"), None),
+    ]
+    result = scan_licenses(table(spark, FILES, [file for file, _ in cases]))
+    assert rows(result.select("doc_id", "all_licenses")) == [(file[0], listed) for file, listed in cases]
+
+
 def test_similarities_match_dense_cosines(spark):
     rng = random.Random(1)
 

@@ -13,6 +13,15 @@ _BSD_ENDORSEMENT = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission."
 )
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular "
+    "purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, "
+    "indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of "
+    "substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any "
+    "theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising "
+    "in any way out of the use of this software, even if advised of the possibility of such damage."
+)
 _GNU_NOTICE = (
     "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public "
     "License as published by the Free Software Foundation, either version {version} of the License, or (at your "
@@ -74,6 +83,36 @@ _WORDINGS = {
     ALL_RIGHTS_RESERVED: "All rights reserved.",
 }
 
+# SPDX identifiers with the titles of their texts. Versions of a licence share most of their wording, but not the title.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "Artistic-1.0": "The Artistic License",
+    "Artistic-2.0": "The Artistic License 2.0",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "PSF-2.0": "Python Software Foundation License Version 2",
+}
+
+# The BSD texts have no title and differ by one clause, so they are also compared as a whole and by that clause.
+_BSD_TEXTS = [
+    ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", _BSD_ENDORSEMENT),
+]
+
 _OPENINGS = ("Licensed under", "Released under", "This work is licensed under")
 
 # Pairs of licence and text.
@@ -81,4 +120,6 @@ TEMPLATES = [
     *[(spdx, f"{opening} {name}.") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS],
     *[(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES],
     *_WORDINGS.items(),
+    *_TITLES.items(),
+    *_BSD_TEXTS,
 ]

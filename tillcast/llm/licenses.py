@@ -16,16 +16,20 @@ from tillcast.sources.scratch import materialize
 # SPDX's word for a licence that could not be identified.
 UNIDENTIFIED = "NOASSERTION"
 MIN_SIMILARITY = 0.6
+# A licence text mentions others in passing, so a further licence of a file needs a match as close as this.
+CLEAR_SIMILARITY = 0.85
+# Versions of one licence share passages, so a version counts only if it matches nearly as well as the best.
+_VERSION_MARGIN = 0.04
 
 # A passage can be a notice only if it contains one of these, in any case.
-CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "released under")
+CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "released under", "cc0 1")
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?\z"
 _COMMENT_OR_BLANK = r"^\s*(#|//|/\*|\*|--|;|%|<!--|\z)"
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """``(license, text)`` for the usual notices of twenty common licences."""
+    """``(license, text)`` for the usual notices and the titles of some thirty common licences."""
     rows = [F.struct(F.lit(spdx).alias("license"), F.lit(text).alias("text")) for spdx, text in TEMPLATES]
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
 
@@ -33,17 +37,18 @@ def standard_templates(spark: SparkSession) -> DataFrame:
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """``(doc_id, repo, path, license, similarity, found_in, license_path)`` for each ``(doc_id, repo, path, text)``.
+    """``(doc_id, repo, path, license, similarity, found_in, all_licenses, license_path)`` from each file's ``text``.
 
     The passages of a file are its whole text if it is a licence file (``LICENSE``, ``COPYING.txt`` and the like), its
     header of leading comments, and each of its paragraphs and lines, wherever they stand. Those that contain one of
     the ``CUES`` are compared with the ``templates`` by TF-IDF cosine. The best match of at least ``min_similarity``
     gives the file its licence, and ``found_in`` says in which kind of passage. Ties go to the first licence by name,
-    and a bare "all rights reserved" counts only if nothing else matches.
+    and a bare "all rights reserved" counts only if nothing else matches. Dual licences and bundled code bring several
+    notices into one file, so ``all_licenses`` lists its licence and every other that some passage clearly matches.
 
     A file without a match has the licence of the best licence file in its nearest directory that has any, within its
-    ``repo``; ``found_in`` is then "ancestor". A licence file that matches nothing passes on ``NOASSERTION``. Where
-    there is nothing to inherit, as for a null path, the last four columns are null.
+    ``repo``; ``found_in`` is then "ancestor", and ``all_licenses`` covers all licence files there. One that matches
+    nothing passes on ``NOASSERTION``. Where there is nothing to inherit, as for a null path, the findings are null.
 
     A null text has no passages, and null repos form one repo. Repeated rows get the same result, and other columns
     are ignored.
@@ -69,7 +74,12 @@ def scan_licenses(
 
 
 def _finding(license: Column, similarity: Column, found_in: Column) -> Column:
-    return F.struct(license.alias("license"), similarity.cast("double").alias("similarity"), found_in.alias("found_in"))
+    return F.struct(
+        license.alias("license"),
+        similarity.cast("double").alias("similarity"),
+        found_in.alias("found_in"),
+        F.array(license).alias("all_licenses"),
+    )
 
 
 def _best(finding: str) -> Column:
@@ -79,6 +89,14 @@ def _best(finding: str) -> Column:
     return F.min_by(found, F.struct(*vagueness, -found.similarity, found))
 
 
+def _merged(findings: DataFrame, key: str, is_listed: Column) -> DataFrame:
+    """Per ``key`` the best ``finding``, with the licences of those that are listed added to its own."""
+    listed = findings.withColumn("listed", F.explode_outer(F.when(is_listed, F.col("finding.all_licenses"))))
+    merged = listed.groupBy(key).agg(_best("finding").alias("finding"), F.collect_set("listed").alias("listed"))
+    together = F.sort_array(F.array_union("finding.all_licenses", "listed"))
+    return merged.select(key, F.col("finding").withField("all_licenses", together).alias("finding"))
+
+
 def _has_cue(lower_case: Column) -> Column:
     return reduce(or_, [lower_case.contains(cue) for cue in CUES])
 
@@ -162,7 +180,11 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     per_passage = materialize(cosines.groupBy("passage").agg(_best("finding").alias("finding")))
     found = lookup(passages.drop("text"), per_passage, "passage", "inner", spread_by="file")
     located = found.withColumn("finding", F.col("finding").withField("found_in", F.col("found_in")))
-    return located.groupBy("file").agg(_best("finding").alias("finding"))
+    per_license = located.groupBy("file", "finding.license").agg(_best("finding").alias("finding"))
+    versions = Window.partitionBy("file", F.regexp_replace("license", r"-\d.*", ""))
+    needed = F.greatest(F.max("finding.similarity").over(versions) - _VERSION_MARGIN, F.lit(CLEAR_SIMILARITY))
+    is_clear = (F.col("finding.similarity") >= F.col("needed")) & (F.col("license") != ALL_RIGHTS_RESERVED)
+    return _merged(per_license.withColumn("needed", needed), "file", is_clear)
 
 
 def _directory(folders: Column) -> Column:
@@ -171,8 +193,8 @@ def _directory(folders: Column) -> Column:
 
 def _inherited(files: DataFrame) -> DataFrame:
     """``(directory, inherited)`` for each directory at or below a licence file, however many files it has."""
-    licensed = files.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
-    licensed = materialize(licensed.agg(_best("finding").alias("finding")))
+    licensed = files.where("is_license_file").select(F.col("directory").alias("ancestor"), "finding")
+    licensed = materialize(_merged(licensed, "ancestor", F.lit(True)))
     ancestors = (
         files.where("path IS NOT NULL")
         .select("directory", "repo", "folders")
