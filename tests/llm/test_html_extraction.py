@@ -25,17 +25,23 @@ def story(number: int) -> list[str]:
     return [f"Headline {number}", f"The body of story {number} is on no other page."]
 
 
+@pytest.mark.parametrize("strip", [1, 4, 4096])
 @given(st.lists(st.integers(0, 5), max_size=25), st.lists(st.integers(0, 5), max_size=25))
-def test_the_subsequence_is_common_and_longest(ours, theirs):
+def test_the_subsequence_is_common_and_longest(strip, ours, theirs):
     lengths = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i, a in enumerate(ours):
         for j, b in enumerate(theirs):
             lengths[i + 1][j + 1] = lengths[i][j] + 1 if a == b else max(lengths[i][j + 1], lengths[i + 1][j])
-    places, remaining = common_subsequence(ours, theirs), iter(theirs)
+    places, remaining = common_subsequence(ours, theirs, strip), iter(theirs)
     assert places == sorted(set(places)) and len(places) == lengths[-1][-1]
     assert all(ours[place] in remaining for place in places)
 
 
+def test_very_long_pages_are_aligned_in_full():
+    lines = list(range(30_000))
+    assert common_subsequence(lines, lines[9_000:] + lines[:9_000]) == lines[9_000:]
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [

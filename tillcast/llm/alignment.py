@@ -1,11 +1,19 @@
-"""Longest common subsequence in linear memory (Hirschberg, 1975)."""
+"""Longest common subsequence in linear memory (Hirschberg, 1975), with rows as bit vectors (Crochemore et al., 2001).
 
-from collections.abc import Sequence
+A row of the usual table rises by at most 1 from one column to the next. Bit ``j`` of its vector is set if column ``j``
+adds nothing, and a few operations on whole integers give the next row.
+"""
+
+from collections import defaultdict, deque
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+# Longer sequences are halved, and their rows are computed in strips of this width, which bounds the bits held at once.
+_STRIP = 4096
+
 
-def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
+def common_subsequence(ours: Sequence[int], theirs: Sequence[int], strip: int = _STRIP) -> list[int]:
     """The ascending positions in ``ours`` of one longest subsequence that ``theirs`` has too."""
     shared = set(ours).intersection(theirs)
     places = [place for place, value in enumerate(ours) if value in shared]
@@ -13,7 +21,7 @@ def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
     head = _common_start(ours, theirs)
     tail = _common_start(ours[head:][::-1], theirs[head:][::-1])
     end = len(ours) - tail
-    middle = _by_halves(ours[head:end], theirs[head : len(theirs) - tail])
+    middle = _by_halves(ours[head:end], theirs[head : len(theirs) - tail], strip)
     return places[:head] + [places[head + place] for place in middle] + places[end:]
 
 
@@ -21,18 +29,48 @@ def _common_start(ours: list[int], theirs: list[int]) -> int:
     return next((i for i, (a, b) in enumerate(zip(ours, theirs)) if a != b), min(len(ours), len(theirs)))
 
 
-def _by_halves(ours: list[int], theirs: list[int]) -> list[int]:
+def _by_halves(ours: list[int], theirs: list[int], strip: int) -> list[int]:
     if not ours or not theirs:
         return []
-    half, others = (len(ours) + 1) // 2, np.array(theirs)
-    cut = int(np.argmax(_lengths(ours[:half], others) + _lengths(ours[half:][::-1], others[::-1])[::-1]))
-    first, second = common_subsequence(ours[:half], theirs[:cut]), common_subsequence(ours[half:], theirs[cut:])
-    return first + [half + place for place in second]
+    if max(len(ours), len(theirs)) <= strip:
+        return _traced(ours, theirs)
+    half = (len(ours) + 1) // 2
+    before, after = _lengths(ours[:half], theirs, strip), _lengths(ours[half:][::-1], theirs[::-1], strip)
+    cut = int(np.argmax(before + after[::-1]))
+    first = common_subsequence(ours[:half], theirs[:cut], strip)
+    return first + [half + place for place in common_subsequence(ours[half:], theirs[cut:], strip)]
+
+
+def _rows(ours: list[int], theirs: list[int], carries: bytearray) -> Iterator[int]:
+    """The row after each value of ``ours``. ``carries`` come from the strip on the left and are left for the next."""
+    matches: dict[int, int] = defaultdict(int)
+    for column, value in enumerate(theirs):
+        matches[value] |= 1 << column
+    row = full = (1 << len(theirs)) - 1
+    for place, value in enumerate(ours):
+        matched = row & matches.get(value, 0)
+        total = row + matched + carries[place]
+        row, carries[place] = (total & full) | (row ^ matched), total >> len(theirs)
+        yield row
+
+
+def _traced(ours: list[int], theirs: list[int]) -> list[int]:
+    """Walk back through the whole table, taking a value wherever its row is ahead of the one above."""
+    rises = [0, *(~row for row in _rows(ours, theirs, bytearray(len(ours))))]
+    taken, width = [], len(theirs)
+    for place in reversed(range(len(ours))):
+        above, here = (row & ((1 << width) - 1) for row in rises[place : place + 2])
+        if here.bit_count() > above.bit_count():
+            taken.append(place)
+            width = here.bit_length() - 1
+    return taken[::-1]
 
 
-def _lengths(ours: list[int], theirs: np.ndarray) -> np.ndarray:
+def _lengths(ours: list[int], theirs: list[int], strip: int) -> np.ndarray:
     """The length of the longest common subsequence of ``ours`` with every prefix of ``theirs``."""
-    row = np.zeros(len(theirs) + 1, np.int32)
-    for value in ours:
-        np.maximum.accumulate(np.where(theirs == value, row[:-1] + 1, row[1:]), out=row[1:])
-    return row
+    rises, carries = np.zeros(len(theirs) + 1, bool), bytearray(len(ours))
+    for start in range(0, len(theirs) if ours else 0, strip):
+        columns = theirs[start : start + strip]
+        (last,) = deque(_rows(ours, columns, carries), maxlen=1)
+        rises[start + 1 : start + strip + 1] = [not last >> column & 1 for column in range(len(columns))]
+    return np.cumsum(rises)
