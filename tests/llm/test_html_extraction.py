@@ -55,9 +55,13 @@ def test_very_long_pages_are_aligned_in_full():
             [("site", FURNITURE), ("title", ARTICLE_PROSE), ("box", IN_ARTICLE), ("first!", FURNITURE)],
         ),
         ("<form><main><p>wrapped</main><label>name</form>", [("wrapped", ARTICLE_PROSE), ("name", FURNITURE)]),
+        (
+            "<form>search<article><p>story</article><aside><form><article>teaser</aside></form>",
+            [("search", FURNITURE), ("story", ARTICLE_PROSE), ("teaser", FURNITURE)],
+        ),
         ("</div></p><svg/>&#" + "9" * 5000 + ";<div a='", [("�", UNMARKED)]),
     ],
-    ids=["text", "raw", "implied ends", "inline", "article", "main", "broken"],
+    ids=["text", "raw", "implied ends", "inline", "article", "main", "form", "broken"],
 )
 def test_markup_becomes_lines(page, expected):
     assert text_lines(page) == expected

@@ -27,7 +27,7 @@ _BLOCKS = _PROSE | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 _UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
 
 # Usual class names, ids and ARIA roles of the parts around an article.
 _FURNITURE_NAME = re.compile(
@@ -38,7 +38,7 @@ _FURNITURE_NAME = re.compile(
 )
 
 # What holds at a place in the page, as bits that an element hands down to its children.
-_HIDDEN, _ASIDE, _ARTICLE, _MAIN, _LINK, _RUNNING_TEXT = (1 << bit for bit in range(6))
+_HIDDEN, _ASIDE, _ARTICLE, _MAIN, _LINK, _RUNNING_TEXT, _ONLY_FORM = (1 << bit for bit in range(7))
 
 
 def _context_within(tag: str, attribute_text: str, outer: int) -> int:
@@ -52,7 +52,12 @@ def _context_within(tag: str, attribute_text: str, outer: int) -> int:
         return outer | _HIDDEN
     # The header of an article holds its title, and that of a page does not.
     if tag in _FURNITURE or (tag == "header" and not outer & _ARTICLE) or _FURNITURE_NAME.search(names):
-        return outer | _ASIDE
+        return outer & ~_ONLY_FORM | _ASIDE
+    # Some frameworks put the whole page into one form, so an article counts if nothing else marks it as furniture.
+    if tag == "form":
+        return outer if outer & _ASIDE else outer | _ASIDE | _ONLY_FORM
+    if tag == "article" and outer & _ONLY_FORM:
+        outer &= ~(_ASIDE | _ONLY_FORM)
     return outer | _ARTICLE * (tag == "article") | _LINK * ("href" in attributes) | _RUNNING_TEXT * (tag in _PROSE)
 
 
