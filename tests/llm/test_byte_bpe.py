@@ -70,10 +70,14 @@ def test_an_empty_table(spark, vocabulary):
     assert decode(encode(texts_table(spark, []), vocabulary), vocabulary).collect() == []
 
 
-def test_the_job_digests_what_tiktoken_gives(spark, expected_ids):
+def test_the_job_digests_what_tiktoken_gives(spark, expected_ids, tmp_path):
     def digests(doc_id: int, text: str) -> tuple:
         ids = expected_ids(text)
         return doc_id, len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
 
     expected = sorted(digests(row["doc_id"], row["text"]) for row in sample_table("documents"))
     assert rows(jobs.bpe_round_trip(spark, data_folder("sf0.01"))) == expected
+
+    texts_table(spark, list(enumerate(ODD_TEXTS))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [digests(doc_id, text or "") for doc_id, text in enumerate(ODD_TEXTS)]
+    assert rows(jobs.bpe_round_trip(spark, str(tmp_path))) == expected

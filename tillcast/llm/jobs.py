@@ -72,7 +72,8 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
     return round_trip(read_texts(spark, folder), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
-        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
+        # JSON spells the ids into one buffer, where a cast would keep a string for each id of a very long text.
+        "sha2(replace(btrim(to_json(ids), '[]'), ',', ' '), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
 
