@@ -12,9 +12,13 @@ _SMALL_BYTES_PER_CORE = 4 << 20
 _MIN_TASK_BYTES = 1 << 20
 
 
+def _table_path(folder: str, name: str) -> str:
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``folder/name.parquet``, on any file system that Spark reads."""
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(_table_path(folder, name))
 
 
 def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -25,6 +29,13 @@ def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return table.repartition(tasks) if tasks > 1 and stored < cores * _SMALL_BYTES_PER_CORE else table
 
 
+def files_digest(spark: SparkSession, folder: str, *names: str) -> int | None:
+    """A number that changes when a file of the named tables is added, removed or rewritten. No content is read."""
+    paths = [_table_path(folder, name) for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
