@@ -13,10 +13,11 @@ from tillcast.llm.line_dedup import drop_boilerplate_lines
 from tillcast.llm.packing import pack
 from tillcast.llm.pieces import token_pieces
 from tillcast.llm.simhash import drop_near_duplicates
-from tillcast.llm.tables import read_texts, tokenizer_path
+from tillcast.llm.tables import files_digest, read_texts, tokenizer_path
 from tillcast.llm.toxicity import ToxicityModel
 from tillcast.session import build_session
 from tillcast.sources.scratch import materialize
+from tillcast.sources.tables import Table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # By the last stage the executors' heaps have grown to full size, which leaves the tokenising workers less room.
@@ -62,12 +63,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like ``run``, but each stage's result stays under ``work``, so that a stopped run can be resumed.
+
+    A result is published together with what it was made from, and is made again once that has changed.
+    """
+    docs = read_texts(spark, sf_dir)
+    made_from = [files_digest(spark, sf_dir, "documents", "labels"), tokenizer_path(PACKING_TOKENIZER)]
+    for name, stage in STAGES:
+        result = Table(spark, f"{work}/{name}")
+        if result.notes.get("made_from") != made_from:
+            result.replace(stage(spark, docs, sf_dir), made_from=made_from)
+        docs, made_from = result.read(), result.folders
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("source", help="folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    parser.add_argument("--work", help="folder that keeps each stage's result, so that a stopped run can be resumed")
     arguments = parser.parse_args()
-    run(build_session(), arguments.source).write.parquet(arguments.output)
+    spark = build_session()
+    pieces = run_resumably(spark, arguments.source, arguments.work) if arguments.work else run(spark, arguments.source)
+    pieces.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
