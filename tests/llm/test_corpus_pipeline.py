@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 import pytest
 
@@ -46,6 +47,26 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     assert all(len(row.ids) == 4 * row.length and row.offset + row.length <= 2048 for row in pieces)
 
 
+def test_a_stopped_run_resumes_and_new_documents_start_it_over(spark, tmp_path, monkeypatch):
+    source, work = write_corpus(spark, tmp_path, [(1, "one text"), (2, "one text")], []), str(tmp_path / "work")
+    stages = {name: mock.Mock(wraps=stage) for name, stage in corpus_pipeline.STAGES}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+
+    def packed_and_calls() -> tuple[list, list]:
+        packed = rows(corpus_pipeline.run_resumably(spark, source, work).select("doc_id"))
+        return packed, [stage.call_count for stage in stages.values()]
+
+    stages["simhash_near_dedup"].side_effect = lambda _, docs, __: docs.where("raise_error('stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        packed_and_calls()
+    stages["simhash_near_dedup"].side_effect = None
+    assert packed_and_calls() == packed_and_calls() == ([(1,)], [1, 1, 2, 1])
+
+    added = with_clashing_columns(table(spark, DOCUMENTS, [(3, "another", None, "site", 7)]))
+    added.write.parquet(f"{source}/documents.parquet", mode="append")
+    assert packed_and_calls() == ([(1,), (3,)], [2, 2, 3, 2])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
 
