@@ -26,9 +26,9 @@ def backfill_monthly_totals(
     """Publish ``monthly_totals``, stored by month: rows, units and revenue of each pair.
 
     Each step publishes some months together with the list of finished ones, so a restart skips those unless they
-    are in ``redo``. Sales outside history go to ``outside_history`` with the reason.
+    are in ``redo``. Sales outside history go to ``outside_history`` with their ``row_no`` and the reason.
     """
-    sales, folder = Inputs(spark, source).sales, output_folder(spark, output)
+    sales, folder = Inputs(spark, source).numbered_sales, output_folder(spark, output)
     table = Table(spark, f"{folder}/monthly_totals", partition_by=MONTH)
     finished = set(table.notes.get("finished_months", ()))
     pending = [month for month in months_through(last_month) if month not in finished or month in redo]
