@@ -69,6 +69,23 @@ def test_scores_match_brute_force_whatever_is_broadcast(spark, order, frequent_s
     assert by_id(result) == expected_scores(records, targets, order)
 
 
+def test_rare_and_long_words_of_a_large_target_are_in_the_vocabulary(spark):
+    rare = f"seldom {'long' * 20}"
+    targets, records = ["a b c " * 100_000, rare, rare, "once"], [(1, rare), (2, "never once"), (3, "a seldom b")]
+    result = cross_entropy_difference(texts_table(spark, records), texts_table(spark, list(enumerate(targets))))
+    assert by_id(result) == expected_scores(records, targets, 2)
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_words_that_are_not_broadcast_score_the_same(spark, order):
+    rng, session = random.Random(3), session_with(spark, AS_IF_LARGE)
+    targets = [prose(rng, 80) for _ in range(20)]
+    records = list(enumerate([*targets, *ODD_TEXTS, *[prose(rng, 50, rng.choice("wx")) for _ in range(30)]]))
+    docs, target = texts_table(session, records), texts_table(session, records[:20])
+    result = cross_entropy_difference(docs, target, target, order=order, frequent_share=1e-3, broadcast_words=5)
+    assert by_id(result) == expected_scores(records, targets, order, members=range(20))
+
+
 def test_the_job_matches_brute_force(spark):
     records = [(row["doc_id"], row["text"]) for row in sample_table("documents", "sf0.001")]
     good = {row["doc_id"] for row in sample_table("labels", "sf0.001") if row["quality"] == 1}

@@ -2,31 +2,35 @@
 
 Two n-gram models of the same order, smoothing and vocabulary are counted, one on the target texts and one on the whole
 corpus. They are one table with a row per n-gram, which grows with the corpus and is joined by shuffle. Only its
-frequent n-grams, which would be the hot keys of that join, are broadcast and scored where the texts lie.
+frequent n-grams, which would be the hot keys of that join, are broadcast and scored where the texts lie. The
+vocabulary is a table too: its most frequent words are broadcast, and the others are resolved by a join.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import owners_of, plain_words, text_chunks
+from tillcast.llm.arrays import once_each, owners_of, plain_words, release_freed_memory, text_chunks
 from tillcast.operators.joins import lookup
 from tillcast.sources.scratch import materialize
 
-# An n-gram is one number: the ids of its tokens side by side, the last token in the lowest bits.
-_ID_BITS = 20
-# The ids of any word outside the vocabulary, of the start and end of a text, and of the first word.
+# The ids of any word outside the vocabulary, of the start and end of a text, and of the first broadcast word.
+# If only a part of the vocabulary is broadcast, any other word goes by its hash, which is negative.
 _UNKNOWN, _EDGE, _FIRST_WORD = range(3)
-_MAX_WORD_CHARS = 64
 _TOKENS_PER_TALLY = 3_000_000
+_ROWS_PER_BATCH = 100_000
 _MODELS = ("target", "background")
 # The losses of a token, each with its model and how often the token itself is taken out of that model's counts.
 _LOSSES = {"outsider": ("target", 0), "member": ("target", 1), "background": ("background", 1)}
+_LOSS_COLUMNS = [f"{loss}_loss" for loss in _LOSSES]
 
 
 def cross_entropy_difference(
@@ -35,16 +39,18 @@ def cross_entropy_difference(
     members: DataFrame | None = None,
     order: int = 2,
     discount: float = 0.7,
-    min_word_share: float = 1e-5,
+    min_word_count: int = 2,
     frequent_share: float = 2.5e-7,
+    broadcast_words: int = 1_000_000,
 ) -> DataFrame:
     """``(doc_id, n_tokens, target_entropy, background_entropy, score)``. The lower the score, the more like ``target``.
 
     Entropies are mean bits per token, and ``score`` is the first less the second. Tokens are the lower-cased runs of
     letters and digits in ``text``, and one more for its end. The shared vocabulary is the words that occur at least
-    twice in ``target`` and make up ``min_word_share`` of it; all others are one unknown token in both models. Both use
-    interpolated absolute discounting, and no n-gram is pruned. N-grams with ``frequent_share`` of the corpus, of which
-    there can be no more than its inverse, are broadcast; that choice does not affect the result.
+    ``min_word_count`` times in ``target``, however many they are; all others are one unknown token in both models.
+    Words are told apart by a 63-bit hash. Both models use interpolated absolute discounting, and no n-gram is pruned.
+    The ``broadcast_words`` most frequent words are broadcast, and so are the n-grams with ``frequent_share`` of the
+    corpus, of which there can be no more than its inverse; neither choice affects the result.
 
     A model would know the rare phrases of its own texts by heart. So a token is left out of the background counts that
     score it, and also of the target counts if ``members`` lists its ``doc_id`` as one of the target texts.
@@ -52,19 +58,38 @@ def cross_entropy_difference(
     A null or empty text is just its end token, and an empty target gives a uniform model. Rows with the same id, null
     included, are scored as one document. Other columns are ignored.
     """
-    if not 1 <= order <= 3 or not 0 < discount < 1 or min_word_share * (2**_ID_BITS - _FIRST_WORD) < 1:
-        raise ValueError("expected an order of 1 to 3, a discount within (0, 1) and a word share of at least 1e-6")
-    vocabulary = _vocabulary(target, min_word_share)
-    tallies = _tallies(target, vocabulary, order).selectExpr("key", "count AS target", "0L AS background")
-    tallies = tallies.union(_tallies(docs, vocabulary, order).selectExpr("key", "0L", "count"))
-    counts = materialize(tallies.groupBy("key").agg(*[F.sum(model).alias(model) for model in _MODELS]))
-    losses = _losses(counts, order, discount, len(vocabulary) + _FIRST_WORD).where("background > 0")
+    if not 1 <= order <= 3 or not 0 < discount < 1 or min_word_count < 1 or broadcast_words < 1:
+        raise ValueError("expected an order of 1 to 3, a discount within (0, 1) and word counts of at least 1")
+    tokens = [f"token_{place}" for place in range(order)]
+    vocabulary = _vocabulary(target, min_word_count)
+    size = vocabulary.count()
+    commonest = vocabulary.orderBy(F.desc("count"), "word").limit(min(size, broadcast_words)).select("word")
+    token_kinds, few_words = size + _FIRST_WORD, size <= broadcast_words
+    words = docs.sparkSession.sparkContext.broadcast((commonest.toArrow()["word"].to_numpy(), few_words))
+
+    tallies = _tallies(target, words, tokens).selectExpr(*tokens, "count AS target", "0L AS background")
+    counts = _summed(tallies.union(_tallies(docs, words, tokens).selectExpr(*tokens, "0L", "count")), tokens)
+    if few_words:
+        with_losses = _scorer(counts, tokens, discount, token_kinds, few_words)
+        losses = with_losses(counts.where("background > 0")).select(*tokens, "background", *_LOSS_COLUMNS)
+    else:
+        losses = _resolved_losses(counts, vocabulary, tokens, discount, token_kinds)
 
     is_frequent = F.col("background") >= frequent_share * (counts.agg(F.sum("background")).first()[0] or 0)
-    parts = _score_frequent(docs, vocabulary, order, losses.where(is_frequent).drop("background").toArrow())
-    # Rows that are scored already get keys that match nothing and spread evenly.
-    parts = parts.withColumn("key", F.coalesce("key", -1 - F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))))
-    scored = parts.join(losses.where(~is_frequent).drop("background"), "key", "left")
+    parts = _score_frequent(docs, words, tokens, losses.where(is_frequent).drop("background").toArrow())
+    # Rows that are scored already get ids that match nothing and spread evenly.
+    spread = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    if few_words and order == 2:
+        # Losses then follow from counts without a shuffle. Counts are far smaller, and most pairs occur only once.
+        key = F.expr(f"token_0 * {token_kinds} + token_1")
+        repeated = counts.where(~is_frequent).where("background > 0 AND target + background > 1")
+        parts = parts.withColumn("key", F.coalesce(key, -1 - spread)).drop(*tokens)
+        parts = parts.join(repeated.select(key.alias("key"), *_MODELS), "key", "left")
+        pair = {"token_0": F.expr(f"key DIV {token_kinds}"), "token_1": F.col("key") % token_kinds}
+        scored = with_losses(parts.withColumns(pair).fillna({"target": 0, "background": 1}))
+    else:
+        parts = parts.withColumns({token: F.coalesce(token, token_kinds + spread) for token in tokens})
+        scored = parts.join(losses.where(~is_frequent).drop("background"), tokens, "left")
     means = [F.expr(f"sum(coalesce({loss}_sum, {loss}_loss)) / sum(tokens) AS {loss}") for loss in _LOSSES]
     entropies = scored.groupBy("doc_id").agg(F.sum("tokens").alias("n_tokens"), *means)
     listed = (docs.limit(0) if members is None else members).selectExpr("doc_id", "true AS is_member").distinct()
@@ -76,71 +101,125 @@ def cross_entropy_difference(
     )
 
 
-def _vocabulary(target: DataFrame, min_word_share: float) -> pa.Array:
-    """The words of the models in alphabetical order. There are at most ``1 / min_word_share``."""
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A negative number for each word."""
+    digests = map(xxhash.xxh64_intdigest, words.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+    return np.fromiter(digests, np.uint64, len(words)).view(np.int64) | np.iinfo(np.int64).min
+
+
+def _vocabulary(target: DataFrame, min_word_count: int) -> DataFrame:
+    """``(word, count)`` with the hash of every word of the models."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            yield pa.record_batch(pc.value_counts(plain_words(batch["text"])[0]).flatten(), ["word", "count"])
+            words, counts = pc.value_counts(plain_words(batch["text"])[0]).flatten()
+            yield pa.record_batch([_hashes(words), counts], ["word", "count"])
+
+    tallies = target.select("text").mapInArrow(tally, "word long, count long")
+    counts = tallies.groupBy("word").agg(F.sum("count").alias("count"))
+    return materialize(counts.where(F.col("count") >= min_word_count))
+
+
+def _word_ids(commonest: np.ndarray, is_whole: bool) -> Callable[[pa.Array], pa.Array]:
+    """The function that gives words their ids, from the broadcast part of the vocabulary."""
+    index = pd.Index(commonest)
 
-    tallies = target.select("text").mapInArrow(tally, "word string, count long")
-    counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
-    least = max(2, min_word_share * (counts.agg(F.sum("count")).first()[0] or 0))
-    words = counts.where((F.col("count") >= least) & (F.length("word") <= _MAX_WORD_CHARS)).select("word")
-    return words.toArrow()["word"].combine_chunks().sort()
+    def ids(words: pa.Array) -> pa.Array:
+        hashes = _hashes(words)
+        places = index.get_indexer(hashes)
+        return pa.array(np.where(places >= 0, places + _FIRST_WORD, _UNKNOWN if is_whole else hashes))
 
+    return ids
 
-def _ngrams(texts: pa.Array, vocabulary: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every token of the texts, the key of the n-gram that it ends and the number of its text."""
+
+def _ngrams(texts: pa.Array, ids: Callable[[pa.Array], pa.Array], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For every token of the texts, the ids of the n-gram that it ends, place by place, and the number of its text."""
     words, word_bounds = plain_words(texts)
-    places = pc.index_in(words, value_set=vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy()
-    tokens = np.insert(places.astype(np.int64) + _FIRST_WORD, word_bounds[1:], _EDGE)
+    grams = [np.insert(once_each(ids, words).to_numpy(), word_bounds[1:], _EDGE)]
     bounds = word_bounds + np.arange(len(word_bounds))
-    keys, earlier = tokens.copy(), tokens
-    for back in range(1, order):
-        earlier = np.roll(earlier, 1)
+    for _ in range(1, order):
+        earlier = np.roll(grams[0], 1)
         earlier[bounds[:-1]] = _EDGE
-        keys |= earlier << (_ID_BITS * back)
-    return keys, owners_of(bounds)
+        grams.insert(0, earlier)
+    return grams, owners_of(bounds)
+
+
+def _counted(held: list[list[np.ndarray]], tokens: list[str]) -> list[pa.RecordBatch]:
+    """The distinct n-grams of the ``held`` chunks with their ``count``. The list is emptied to free its memory."""
+    shape = (1 + max(int(ids.max()) for grams in held for ids in grams),) * len(tokens)
+    if math.prod(shape) < 2**63 and all(ids.min() >= 0 for grams in held for ids in grams):
+        # As single numbers they take less memory and come out sorted, which compresses better in the shuffle.
+        keys = np.concatenate([np.ravel_multi_index(held.pop(), shape) for _ in range(len(held))])
+        keys, counts = np.unique(keys, return_counts=True)
+        columns = [*np.unravel_index(keys, shape), counts]
+    else:
+        grams = pa.concat_tables([pa.table(held.pop(), tokens) for _ in range(len(held))])
+        grams = grams.group_by(tokens, use_threads=False).aggregate([([], "count_all")])
+        columns = grams.select([*tokens, "count_all"]).columns
+    return pa.table(columns, [*tokens, "count"]).to_batches(_ROWS_PER_BATCH)
 
 
-def _tallies(docs: DataFrame, vocabulary: pa.Array, order: int) -> DataFrame:
-    """``(key, count)`` of all n-grams, each summed over a few million tokens before it leaves its task."""
+def _tallies(docs: DataFrame, words: Broadcast, tokens: list[str]) -> DataFrame:
+    """The ``tokens`` and ``count`` of all n-grams, each summed over a few million tokens before it leaves its task."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = np.empty(0, np.int64)
+        word_ids, held = _word_ids(*words.value), []
         for batch in text_chunks(batches):
-            if len(keys) >= _TOKENS_PER_TALLY:
-                yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
-                keys = np.empty(0, np.int64)
-            keys = np.append(keys, _ngrams(batch["text"], vocabulary, order)[0])
-        yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
-
-    return docs.select("text").mapInArrow(tally, "key long, count long")
-
-
-def _losses(counts: DataFrame, order: int, discount: float, token_kinds: int) -> DataFrame:
-    """Every n-gram with its ``background`` count and the losses of its last token, in bits."""
-    shorter = None
-    for length in range(1, order + 1):
-        grams = counts
-        if length < order:
-            ending = F.col("key").bitwiseAND(2 ** (_ID_BITS * length) - 1).alias("key")
-            grams = materialize(counts.groupBy(ending).agg(*[F.sum(model).alias(model) for model in _MODELS]))
-        grams = grams.withColumn("context", F.shiftright("key", _ID_BITS))
-        contexts = grams.groupBy("context").agg(
-            *[F.sum(model).alias(f"{model}_total") for model in _MODELS],
-            *[F.count_if(F.col(model) > 0).alias(f"{model}_kinds") for model in _MODELS],
-        )
-        grams = _attach(grams, materialize(contexts), "context", length - 1)
-        if shorter is None:
-            grams = grams.withColumns({f"{loss}_lower": F.lit(1 / token_kinds) for loss in _LOSSES})
-        else:
-            grams = grams.withColumn("ending", F.col("key").bitwiseAND(2 ** (_ID_BITS * (length - 1)) - 1))
-            lower = shorter.selectExpr("key AS ending", *[f"{loss}_chance AS {loss}_lower" for loss in _LOSSES])
-            grams = _attach(grams, lower, "ending", length - 1)
-        shorter = grams.select("key", "background", *[_chance(loss, discount) for loss in _LOSSES])
-    return shorter.selectExpr("key", "background", *[f"-log2({loss}_chance) AS {loss}_loss" for loss in _LOSSES])
+            if sum(len(grams[0]) for grams in held) >= _TOKENS_PER_TALLY:
+                yield from _counted(held, tokens)
+                release_freed_memory()
+            held.append(_ngrams(batch["text"], word_ids, len(tokens))[0])
+        if held:
+            yield from _counted(held, tokens)
+            release_freed_memory()
+
+    return docs.select("text").mapInArrow(tally, ", ".join(f"{name} long" for name in [*tokens, "count"]))
+
+
+def _summed(counts: DataFrame, tokens: list[str]) -> DataFrame:
+    return materialize(counts.groupBy(*tokens).agg(*[F.sum(model).alias(model) for model in _MODELS]))
+
+
+def _resolved_losses(
+    counts: DataFrame, vocabulary: DataFrame, tokens: list[str], discount: float, token_kinds: int
+) -> DataFrame:
+    """The ``background`` count and losses of each n-gram, where only a join tells which hashes are known words."""
+    written = {f"written_{token}": F.col(token) for token in tokens}
+    grams = counts.withColumns({**written, "spread": F.hash(*tokens)})
+    for token in tokens:
+        known = vocabulary.selectExpr(f"word AS {token}", "true AS is_known")
+        resolved = F.expr(f"if({token} >= 0 OR is_known, {token}, {_UNKNOWN})")
+        marked = lookup(grams, known, token, spread_by="spread")
+        grams = materialize(marked.withColumn(token, resolved).drop("is_known"))
+    model = _summed(grams, tokens)
+    with_losses = _scorer(model, tokens, discount, token_kinds, few_words=False)
+    losses = materialize(with_losses(model).select(*tokens, *_LOSS_COLUMNS))
+    scored = lookup(grams.where("background > 0"), losses, tokens, spread_by="spread")
+    as_written = [F.col(name).alias(token) for name, token in zip(written, tokens)]
+    return materialize(scored.select(*as_written, "background", *_LOSS_COLUMNS))
+
+
+def _scorer(
+    counts: DataFrame, tokens: list[str], discount: float, token_kinds: int, few_words: bool
+) -> Callable[[DataFrame], DataFrame]:
+    """The function that adds the chances and losses, in bits, of the last token to n-grams with their ``counts``."""
+    context, ending = tokens[:-1], tokens[1:]
+    totals = [F.sum(model).alias(f"{model}_total") for model in _MODELS]
+    kinds = [F.count_if(F.col(model) > 0).alias(f"{model}_kinds") for model in _MODELS]
+    contexts = materialize(counts.groupBy(*context).agg(*totals, *kinds))
+    if ending:
+        shorter = _summed(counts, ending)
+        shorter = _scorer(shorter, ending, discount, token_kinds, few_words)(shorter)
+        lower = materialize(shorter.selectExpr(*ending, *[f"{loss}_chance AS {loss}_lower" for loss in _LOSSES]))
+    else:
+        lower = contexts.select(*[F.lit(1 / token_kinds).alias(f"{loss}_lower") for loss in _LOSSES])
+
+    def with_losses(grams: DataFrame) -> DataFrame:
+        grams = _attach(grams.withColumn("spread", F.hash(*tokens)), contexts, context, few_words)
+        grams = _attach(grams, lower, ending, few_words).select("*", *[_chance(loss, discount) for loss in _LOSSES])
+        return grams.withColumns({f"{loss}_loss": -F.log2(f"{loss}_chance") for loss in _LOSSES})
+
+    return with_losses
 
 
 def _chance(loss: str, discount: float) -> Column:
@@ -153,30 +232,44 @@ def _chance(loss: str, discount: float) -> Column:
     return F.coalesce(F.try_divide(mass, F.col(f"{model}_total") - left_out), lower).alias(f"{loss}_chance")
 
 
-def _attach(grams: DataFrame, table: DataFrame, key: str, key_tokens: int) -> DataFrame:
-    """A table with a row per token is no larger than the vocabulary. Any other has its size checked."""
-    return grams.join(F.broadcast(table), key) if key_tokens <= 1 else lookup(grams, table, key)
+def _attach(grams: DataFrame, table: DataFrame, tokens: list[str], few_words: bool) -> DataFrame:
+    """A table with a row per token is broadcast if the whole vocabulary is. Any other has its size checked."""
+    if not tokens:
+        return grams.crossJoin(F.broadcast(table))
+    if few_words and len(tokens) == 1:
+        return grams.join(F.broadcast(table), tokens, "left")
+    return lookup(grams, table, tokens, spread_by="spread")
+
+
+def _keys(grams: Sequence[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each n-gram."""
+    keys = grams[0]
+    for ids in grams[1:]:
+        keys = pd.util.hash_array(keys).view(np.int64) ^ ids
+    return keys
 
 
-def _score_frequent(docs: DataFrame, vocabulary: pa.Array, order: int, frequent: pa.Table) -> DataFrame:
-    """Per document one row with the summed losses of its ``frequent`` n-grams, and one with the key of each other."""
-    shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
-    names = ["doc_id", "key", "tokens", *[f"{loss}_sum" for loss in _LOSSES]]
+def _score_frequent(docs: DataFrame, words: Broadcast, tokens: list[str], frequent: pa.Table) -> DataFrame:
+    """Per document one row with the summed losses of its ``frequent`` n-grams, and one with the ids of each other."""
+    columns, order = [column.to_numpy() for column in frequent.columns], len(tokens)
+    shared = docs.sparkSession.sparkContext.broadcast([_keys(columns[:order]), *columns[order:]])
+    fields = {name: "long" for name in ["doc_id", *tokens, "tokens"]} | {f"{loss}_sum": "double" for loss in _LOSSES}
+    names = list(fields)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, *losses = shared.value
-        index = pd.Index(known)
+        word_ids, index = _word_ids(*words.value), pd.Index(known)
         for batch in text_chunks(batches):
-            keys, owners = _ngrams(batch["text"], vocabulary, order)
-            places = index.get_indexer(keys)
+            grams, owners = _ngrams(batch["text"], word_ids, order)
+            places = index.get_indexer(_keys(grams))
             found = places >= 0
-            scored, places, rare = owners[found], places[found], keys[~found]
+            scored, places, others = owners[found], places[found], owners[~found]
             sums = [np.bincount(scored, loss[places], len(batch)).astype(float) for loss in losses]
-            tokens = np.bincount(scored, minlength=len(batch))
-            yield pa.record_batch([batch["doc_id"], pa.nulls(len(batch), pa.int64()), tokens, *sums], names)
-            unscored = [pa.nulls(len(rare), pa.float64())] * len(losses)
-            yield pa.record_batch([batch["doc_id"].take(owners[~found]), rare, np.ones_like(rare), *unscored], names)
+            counts = np.bincount(scored, minlength=len(batch))
+            no_ids = [pa.nulls(len(batch), pa.int64())] * order
+            yield pa.record_batch([batch["doc_id"], *no_ids, counts, *sums], names)
+            rare, unscored = [ids[~found] for ids in grams], [pa.nulls(len(others), pa.float64())] * len(losses)
+            yield pa.record_batch([batch["doc_id"].take(others), *rare, np.ones_like(others), *unscored], names)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    sums = ", ".join(f"{loss}_sum double" for loss in _LOSSES)
-    return texts.mapInArrow(score, f"doc_id long, key long, tokens long, {sums}")
+    return texts.mapInArrow(score, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
