@@ -92,6 +92,21 @@ def test_differencing_alone_removes_the_template_of_each_section(spark, settings
     assert rows(result.select("page_id", "text", "shared_lines")) == expected
 
 
+@pytest.mark.parametrize("settings, run_pages", [({}, 256), (AS_IF_LARGE, 8)])
+def test_any_number_of_near_copies_keep_their_article_and_lose_the_template(spark, settings, run_pages):
+    cases = [(f"news.example/sports/{n}", unmarked_page("sports", *story(n)), story(n)) for n in (0, 3)]
+    for copy in range(300):
+        edited = [*story(1), f"v{copy}"]
+        page = unmarked_page("sports", *edited)
+        cases.append((f"news.example/sports/1?v={copy}", page, edited))
+        cases.append((f"copies.example/1?v={copy}", page, [text for text, _ in text_lines(page)]))
+        with_menu = f"<nav>Menu {copy}</nav>{unmarked_page('sports', *story(2))}"
+        cases.append((f"news.example/sports/2?v={copy}", with_menu, story(2)))
+    records = [(number, f"http://{url}", page) for number, (url, page, _) in enumerate(cases)]
+    result = extract_main_text(table(session_with(spark, settings), PAGES, records), run_pages=run_pages)
+    assert rows(result.select("page_id", "text")) == [(n, "\n\n".join(case[2])) for n, case in enumerate(cases)]
+
+
 def test_markup_corrects_differencing_and_odd_pages_have_a_result(spark):
     def marked(number: int) -> str:
         body = f"<h1>Story {number} of the week</h1><p>By our staff</p><div>Print this page</div>"

@@ -2,15 +2,18 @@
 
 Pages with similar URL paths come from the same template. So the text lines of a page are aligned with those of its
 nearest pages, and the lines that they share are deleted. Pairing and alignment work on line hashes, and the pages of
-a large host are spread over many tasks as runs of consecutive paths.
+a large host are spread over many tasks as runs of consecutive paths. A page that is surrounded by near copies of itself
+looks further in a second pass, run by run, until it has its partners or its host ends.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from itertools import islice
 from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.alignment import common_subsequence
@@ -21,8 +24,9 @@ from tillcast.sources.scratch import materialize
 
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _LINES = pa.list_(pa.struct([("text", pa.string()), ("kind", pa.int8())]))
+_CANDIDATES = pa.schema({"content_key": pa.int64(), "distance": pa.list_(pa.int64()), "shared": pa.string()})
 
-# If the nearest pages share more than this much of a page's text, they may be copies of it and further ones are asked.
+# A page that has more than this much of another's text counts as a copy of it, and tells nothing about its template.
 _COPY_SHARE = 0.9
 
 
@@ -37,6 +41,23 @@ class _Outline(NamedTuple):
     weights: list[int]
 
 
+class _Weighed:
+    """The weight of each distinct line of a page, and how much of it a copy may lack."""
+
+    def __init__(self, hashes: Sequence[int], weights: Sequence[int]):
+        self.lines: Counter[int] = Counter()
+        for line, weight in zip(hashes, weights):
+            if weight:
+                self.lines[line] += weight
+        self.slack = sum(weights) - _COPY_SHARE * sum(weights)
+
+    def lacking(self, hashes: Iterable[int]) -> int:
+        return sum(self.lines[line] for line in self.lines.keys() - hashes)
+
+    def is_copied_in(self, hashes: Iterable[int]) -> bool:
+        return self.lacking(hashes) < self.slack
+
+
 def extract_main_text(
     pages: DataFrame, partners: int = 2, reach: int = 8, use_markup: bool = True, run_pages: int = 256
 ) -> DataFrame:
@@ -44,7 +65,9 @@ def extract_main_text(
 
     A line is deleted if the longest common subsequence with each of the ``partners`` nearest pages contains it.
     Nearest is the longest common start of the path, then the closer and the earlier place in path order. Pages with
-    equal lines count as one, and near copies are looked past for up to ``reach`` places in either direction.
+    equal lines count as one. Near copies, which have over 90% of the page's text, are looked past however many there
+    are, and a page whose host has nothing else shares no lines. The first pass sees ``reach`` places in either
+    direction, in runs of ``run_pages``; neither affects the result.
 
     Differencing cannot see adverts, menus and comments that change from page to page, and it takes a sentence that two
     articles have in common for template. With ``use_markup`` the page's own markup corrects both: what it marks as
@@ -108,37 +131,139 @@ def _shared_lines(outlines: DataFrame, partners: int, reach: int, run_pages: int
     """``(page_key, shared)`` with a digit per line, 1 if it is shared, for the pages that share any."""
     distinct = outlines.groupBy("content_key", "host", "hashes", "weights").agg(F.min("path").alias("path"))
     ranked = running_totals(distinct, ["host", "path", "content_key"], {"rank": F.lit(1)})
+    pages = ranked.select(F.expr(f"rank DIV {run_pages}").alias("run"), *_Outline._fields)
+    near = materialize(_near_templates(pages, partners, reach, run_pages))
+    by_content, surrounded = near.where("shared IS NOT NULL"), near.where("shared IS NULL")
+    if not surrounded.isEmpty():
+        far = _far_templates(materialize(pages), surrounded.select("content_key"), partners)
+        by_content = materialize(by_content.unionByName(far))
+    members = outlines.select("page_key", "content_key").distinct()
+    return materialize(lookup(members, by_content, "content_key", "inner", spread_by="page_key").drop("content_key"))
+
+
+def _near_templates(pages: DataFrame, partners: int, reach: int, run_pages: int) -> DataFrame:
+    """``(content_key, shared)``, where ``shared`` is null if a partner of the page may lie beyond ``reach``."""
     # A page near the end of its run is also lent to the next one, so the result does not depend on where runs end.
     runs = F.expr(f"explode(sequence(floor((rank - {reach}) / {run_pages}), floor((rank + {reach}) / {run_pages})))")
 
     def compare(key: tuple[pa.Scalar, ...], run: pa.Table) -> pa.Table:
-        pages = [_Outline(**row) for row in run.drop_columns("run").sort_by("rank").to_pylist()]
-        keys, flags = [], []
-        for place, page in enumerate(pages):
-            around = pages[max(place - reach, 0) : place + reach + 1]
-            if page.rank // run_pages == key[0].as_py() and (shared := _template_of(page, around, partners)):
+        outlines, keys, flags = _outlines_of(run), [], []
+        for place, page in enumerate(outlines):
+            if page.rank // run_pages != key[0].as_py() or not any(page.weights):
+                continue
+            around = [other for other in outlines[max(place - reach, 0) : place + reach + 1] if other.host == page.host]
+            nearest = _partners_of(page, around, partners)
+            # Distance grows in either direction, so a page out of sight is further than the last one in sight.
+            horizons = [_distance(page, other) for other in around if abs(other.rank - page.rank) == reach]
+            if horizons and (len(nearest) < partners or _distance(page, nearest[-1]) > min(horizons)):
                 keys.append(page.content_key)
-                flags.append("".join("01"[line in shared] for line in range(len(page.hashes))))
+                flags.append(None)
+            elif nearest and "1" in (shared := _template_of(page, nearest)):
+                keys.append(page.content_key)
+                flags.append(shared)
         return pa.table({"content_key": pa.array(keys, pa.int64()), "shared": pa.array(flags, pa.string())})
 
-    dealt = ranked.select(runs.alias("run"), *_Outline._fields)
-    by_content = materialize(dealt.groupBy("run").applyInArrow(compare, "content_key long, shared string"))
-    members = outlines.select("page_key", "content_key").distinct()
-    return materialize(lookup(members, by_content, "content_key", "inner", spread_by="page_key").drop("content_key"))
+    return pages.withColumn("run", runs).groupBy("run").applyInArrow(compare, "content_key long, shared string")
+
 
+def _far_templates(pages: DataFrame, surrounded: DataFrame, partners: int) -> DataFrame:
+    """``(content_key, shared)`` for the ``surrounded`` pages, from their partners anywhere on the host.
 
-def _template_of(page: _Outline, around: Sequence[_Outline], partners: int) -> set[int]:
-    """The lines that ``page`` shares with its nearest pages; none if all of those are copies of it."""
+    A page asks its own run and ever more runs on either side, until that side has given it enough candidates or has
+    no runs left. A task compares two runs at a time.
+    """
 
-    def distance(other: _Outline) -> tuple[int, int]:
-        return -len(commonprefix([page.path, other.path])), abs(other.rank - page.rank)
+    def compare(asking: pa.Table, asked: pa.Table) -> pa.Table:
+        others = _outlines_of(asked)
+        found = [
+            (page.content_key, list(_distance(page, other)), _template_of(page, [other]))
+            for page in _outlines_of(asking)
+            for other in _partners_of(page, others, partners)
+        ]
+        return pa.Table.from_pylist([dict(zip(_CANDIDATES.names, row)) for row in found], _CANDIDATES)
 
-    others = sorted((other for other in around if other.host == page.host and other is not page), key=distance)
-    shared, whole = set(range(len(page.hashes))), sum(page.weights)
-    weight = whole
-    for asked, other in enumerate(others, start=1):
-        shared.intersection_update(common_subsequence(page.hashes, other.hashes))
-        weight = sum(page.weights[line] for line in shared)
-        if asked >= partners and weight <= _COPY_SHARE * whole:
+    seeking = materialize(lookup(pages, surrounded, "content_key", "left_semi"))
+    visits = materialize(_runs_to_ask(pages, seeking))
+    waiting = seeking.withColumn("side", F.explode(F.lit([-1, 0, 1])))
+    pair, found, turns = ["host", "run", "other_run"], None, 0
+    while True:
+        due = visits.where(F.col("turn").between(turns + 1, 2 * turns + 2))
+        turns = 2 * turns + 2
+        asking = materialize(waiting.join(due, ["host", "run", "side"]))
+        asked = asking.select(*pair).distinct().join(pages.withColumnRenamed("run", "other_run"), ["host", "other_run"])
+        together = asking.groupBy(*pair).cogroup(materialize(asked).groupBy(*pair))
+        new = materialize(together.applyInArrow(compare, "content_key long, distance array<long>, shared string"))
+        found = new if found is None else found.union(new)
+        served = found.groupBy("content_key", F.expr("int(sign(distance[2])) AS side")).count()
+        waiting = waiting.join(served.where(F.col("count") >= partners), ["content_key", "side"], "left_anti")
+        waiting = materialize(waiting.join(visits.where(F.col("turn") > turns), ["host", "run", "side"], "left_semi"))
+        if waiting.isEmpty():
             break
-    return shared if weight < whole else set()
+
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "shared"))), 1, partners)["shared"]
+    digits = F.transform(nearest, lambda shared: F.split(shared, ""))
+    in_all = F.reduce("digits", F.col("digits")[0], lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y)))
+    templates = found.groupBy("content_key").agg(digits.cast("array<array<string>>").alias("digits"))
+    return templates.select("content_key", F.array_join(in_all, "").alias("shared")).where("contains(shared, '1')")
+
+
+def _runs_to_ask(pages: DataFrame, seeking: DataFrame) -> DataFrame:
+    """``(host, run, other_run, side, turn)``: where the ``seeking`` pages of a run may have partners, nearest first.
+
+    A run is passed over only if the lines on all of its pages prove each of them a copy of every seeking page.
+    """
+
+    def per_run(outlines: DataFrame) -> DataFrame:
+        schema = "host string, run long, hashes array<long>, weights array<long>, slack double"
+        return materialize(outlines.groupBy("host", "run").applyInArrow(_common_lines, schema))
+
+    of_hosts = lookup(pages, materialize(seeking.select("host").distinct()), "host", "inner", spread_by="run")
+    offered = per_run(of_hosts).selectExpr("host", "run AS other_run", "hashes AS offered")
+    lacking = "zip_with(hashes, weights, (line, weight) -> if(array_contains(offered, line), 0L, weight))"
+    outwards = Window.partitionBy("host", "run", "side").orderBy(F.expr("abs(other_run - run)"))
+    return (
+        per_run(seeking)
+        .join(offered, "host")
+        .where(f"aggregate({lacking}, 0L, (total, weight) -> total + weight) >= slack")
+        .selectExpr("host", "run", "other_run", "int(sign(other_run - run)) AS side")
+        .withColumn("turn", F.row_number().over(outwards))
+    )
+
+
+def _common_lines(key: tuple[pa.Scalar, ...], run: pa.Table) -> pa.Table:
+    """The lines on all pages of a run with their greatest weights, and how much of those a copy of each may lack."""
+    outlines = _outlines_of(run)
+    common = list(set(outlines[0].hashes).intersection(*[page.hashes for page in outlines]))
+    weighed = [_Weighed(page.hashes, page.weights) for page in outlines]
+    weights = [max(page.lines[line] for page in weighed) for line in common]
+    return pa.table(
+        {
+            "host": [key[0].as_py()],
+            "run": [key[1].as_py()],
+            "hashes": pa.array([common], pa.list_(pa.int64())),
+            "weights": pa.array([weights], pa.list_(pa.int64())),
+            "slack": [min(page.slack - page.lacking(common) for page in weighed)],
+        }
+    )
+
+
+def _outlines_of(run: pa.Table) -> list[_Outline]:
+    return [_Outline(**row) for row in run.select(list(_Outline._fields)).sort_by("rank").to_pylist()]
+
+
+def _distance(page: _Outline, other: _Outline) -> tuple[int, int, int]:
+    places = other.rank - page.rank
+    return -len(commonprefix([page.path, other.path])), abs(places), places
+
+
+def _partners_of(page: _Outline, others: Sequence[_Outline], partners: int) -> list[_Outline]:
+    """The nearest of ``others`` that are no copies of ``page``."""
+    weighed = _Weighed(page.hashes, page.weights)
+    by_distance = sorted(others, key=lambda other: _distance(page, other))
+    return list(islice((other for other in by_distance if not weighed.is_copied_in(other.hashes)), partners))
+
+
+def _template_of(page: _Outline, partners: Sequence[_Outline]) -> str:
+    """A digit for each line of ``page``, 1 if it is shared with all of its ``partners``."""
+    shared = set.intersection(*[set(common_subsequence(page.hashes, other.hashes)) for other in partners])
+    return "".join("01"[line in shared] for line in range(len(page.hashes)))
