@@ -48,6 +48,37 @@ def test_notices_are_recognised_wherever_they_stand(spark):
     assert "Python" not in plan(result) and "Arrow" not in plan(result)
 
 
+def test_a_notice_needs_no_particular_word(spark):
+    files = [
+        (1, "a", "LICENSE", "CC BY-NC 4.0"),
+        (2, "a", "x.c", "code"),
+        (3, "b", "notes.txt", "Some words\nAvailable under CC BY-NC 4.0\nmore words"),
+        (4, "b", "y.c", "// CC\n//\n// BY-NC 4.0\nint y;"),
+    ]
+    result = scan_licenses(table(spark, FILES, files)).select("doc_id", "license", "found_in")
+    places = ["file", "ancestor", "line", "header"]
+    assert rows(result) == [(doc_id, "CC-BY-NC-4.0", place) for doc_id, place in enumerate(places, start=1)]
+
+
+def test_no_passage_that_reaches_the_threshold_is_skipped(spark):
+    rng = random.Random(2)
+
+    # The templates are garbled on purpose, so these notices are made up for the test.
+    def garbled(text: str) -> str:
+        words = text.split()
+        return " ".join([*rng.choices(words, k=rng.randint(1, 2 * len(words))), prose(rng, rng.randrange(len(words)))])
+
+    named = [(spdx, text) for spdx, text in TEMPLATES if spdx != ALL_RIGHTS_RESERVED]
+    files = table(spark, FILES, [(i, "r", None, garbled(text)) for i, (_, text) in enumerate(named * 10)])
+
+    def matches(min_similarity: float) -> list[tuple]:
+        result = scan_licenses(files, table(spark, "license string, text string", named), min_similarity)
+        return rows(result.where("similarity >= 0.6").select("doc_id", "license", "similarity"))
+
+    unfiltered = matches(0)
+    assert len(unfiltered) > 100 and matches(0.6) == unfiltered
+
+
 def test_files_inherit_from_the_nearest_directory_of_their_repo(spark):
     cases = [
         ((None, "a", "nameless.c", "code"), ("MIT", "LICENSE")),

@@ -3,8 +3,7 @@
 Everything here is a built-in Spark function.
 """
 
-from functools import reduce
-from operator import or_
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,9 +20,6 @@ CLEAR_SIMILARITY = 0.85
 # Versions of one licence share passages, so a version counts only if it matches nearly as well as the best.
 _VERSION_MARGIN = 0.04
 
-# A passage can be a notice only if it contains one of these, in any case.
-CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "released under", "cc0 1")
-
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?\z"
 _COMMENT_OR_BLANK = r"^\s*(#|//|/\*|\*|--|;|%|<!--|\z)"
 
@@ -40,11 +36,12 @@ def scan_licenses(
     """``(doc_id, repo, path, license, similarity, found_in, all_licenses, license_path)`` from each file's ``text``.
 
     The passages of a file are its whole text if it is a licence file (``LICENSE``, ``COPYING.txt`` and the like), its
-    header of leading comments, and each of its paragraphs and lines, wherever they stand. Those that contain one of
-    the ``CUES`` are compared with the ``templates`` by TF-IDF cosine. The best match of at least ``min_similarity``
+    header of leading comments, and each of its paragraphs and lines, wherever they stand. They are compared with the
+    ``templates`` by TF-IDF cosine, unless a bound proves it too low. The best match of at least ``min_similarity``
     gives the file its licence, and ``found_in`` says in which kind of passage. Ties go to the first licence by name,
     and a bare "all rights reserved" counts only if nothing else matches. Dual licences and bundled code bring several
     notices into one file, so ``all_licenses`` lists its licence and every other that some passage clearly matches.
+    A line that is only a piece of the notice in its paragraph does not count on its own.
 
     A file without a match has the licence of the best licence file in its nearest directory that has any, within its
     ``repo``; ``found_in`` is then "ancestor", and ``all_licenses`` covers all licence files there. One that matches
@@ -61,7 +58,9 @@ def scan_licenses(
             "folders": F.array_remove(F.regexp_extract_all("path", F.lit("([^/]+)/"), 1), "."),
         }
     )
-    matches = materialize(_best_matches(_passages(keyed), templates, min_similarity))
+    index, rare_idf = _template_index(templates)
+    passages = _passages(keyed, _match_filter(index, rare_idf, min_similarity))
+    matches = materialize(_best_matches(passages, index, rare_idf, min_similarity))
     unidentified = F.when(F.col("is_license_file"), _finding(F.lit(UNIDENTIFIED), F.lit(None), F.lit("file")))
     own = F.coalesce("finding", unidentified).withField("license_path", F.col("path"))
     scanned = materialize(lookup(keyed.drop("text"), matches, "file").withColumn("finding", own))
@@ -97,40 +96,77 @@ def _merged(findings: DataFrame, key: str, is_listed: Column) -> DataFrame:
     return merged.select(key, F.col("finding").withField("all_licenses", together).alias("finding"))
 
 
-def _has_cue(lower_case: Column) -> Column:
-    return reduce(or_, [lower_case.contains(cue) for cue in CUES])
+def _match_filter(index: DataFrame, rare_idf: Column, min_similarity: float) -> Callable[[Column], Column]:
+    """A test within the row that every text passes whose cosine with some template can reach ``min_similarity``.
+
+    Terms that no template has add to the length of a text's vector, each at least ``rare_idf``, and to no product.
+    So a cosine is at most the known terms' part of that length. A rough bound on that part is tried first: no idf
+    exceeds ``rare_idf``, and the length is greatest if all known terms are equally frequent.
+    """
+    idfs = dict(index.select("term", "idf").collect())
+    if not idfs:
+        return lambda text: F.lit(False)
+    idf_of = F.map_from_arrays(F.lit(list(idfs)), F.lit(list(idfs.values())))
+    # Cosines are rounded to nine places before they meet the threshold.
+    least = max(min_similarity - 1e-9, 0)
+
+    def within_bounds(terms: Column, known: Column) -> Column:
+        def plus_square(total: Column, term: Column) -> Column:
+            tf = 1 + F.log(F.size(known) - F.size(F.array_remove(known, term)))
+            return total + (tf * idf_of[term] / rare_idf) ** 2
+
+        def given(kinds: Column) -> Column:
+            rough = kinds.known * (1 + F.log(F.size(known) / kinds.known)) ** 2
+            exact = F.aggregate(F.array_distinct(known), F.lit(0.0), plus_square)
+            needed = least**2 * (kinds.every - kinds.known)
+            return (rough * (1 - least**2) >= needed) & (exact * (1 - least**2) >= needed)
+
+        kinds = F.struct(F.size(F.array_distinct(terms)).alias("every"), F.size(F.array_distinct(known)).alias("known"))
+        return (F.size(known) > 0) & _holds(kinds, given)
+
+    def may_match(terms: Column) -> Column:
+        return _holds(F.filter(terms, lambda term: term.isin(*idfs)), lambda known: within_bounds(terms, known))
+
+    return lambda text: _holds(_terms(text), may_match)
+
 
+def _holds(value: Column, test: Callable[[Column], Column]) -> Column:
+    """``test(value)``, with ``value`` computed once however often the test uses it."""
+    return F.exists(F.array(value), test)
 
-def _passages(files: DataFrame) -> DataFrame:
-    """``(file, found_in, text)`` for the passages that contain a cue, in lower case."""
+
+def _passages(files: DataFrame, may_match: Callable[[Column], Column]) -> DataFrame:
+    """``(file, found_in, text)`` for the passages that may match a template, in lower case."""
     lines = F.col("lines")
     is_comment = F.array_append(F.transform(lines, lambda line: line.rlike(_COMMENT_OR_BLANK)), False)
     kinds = {
         "file": F.array(F.when(F.col("is_license_file"), F.col("text"))),
         "header": F.array(F.array_join(F.slice(lines, 1, F.array_position(is_comment, False).cast("int") - 1), "\n")),
         "line": lines,
-        "paragraph": F.split("text", r"\n[^\p{L}\p{N}\n]*\n"),
+        "paragraph": F.array_except(F.split("text", r"\n[^\p{L}\p{N}\n]*\n"), lines),
     }
-    candidates = F.array(*[F.array_distinct(F.filter(texts, _has_cue)) for texts in kinds.values()])
-    # Filtering within an array lower-cases a text once, and not once for every cue.
-    cued = F.explode(F.filter(F.array(F.lower("text")), _has_cue))
+    candidates = F.array(*[F.array_distinct(F.filter(texts, may_match)) for texts in kinds.values()])
     return (
-        files.select("file", "is_license_file", cued.alias("text"))
+        files.select("file", "is_license_file", F.lower("text").alias("text"))
         .withColumn("lines", F.split("text", "\n"))
         .select("file", F.posexplode(candidates).alias("kind", "texts"))
         .select("file", F.lit(list(kinds))[F.col("kind")].alias("found_in"), F.explode("texts").alias("text"))
     )
 
 
+def _terms(lower_case: Column) -> Column:
+    """The words and version numbers of a text, so that "2.0" and "2" are one term and "2.1" is another."""
+    plain = F.regexp_replace(F.replace(lower_case, F.lit("licenc"), F.lit("licens")), r"\.0(?<=\d\.0)(?!\d)", "")
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+
+
 def _term_frequencies(texts: DataFrame) -> DataFrame:
     """The other columns of ``texts`` with each ``term`` of ``text`` and its damped frequency ``tf``.
 
-    Terms are words and version numbers, so that "2.0" and "2" are one term and "2.1" is another. They are counted
-    within the row, as the runs of a sorted array.
+    Terms are counted within the row, as the runs of a sorted array.
     """
-    plain = F.regexp_replace(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), r"(?<=\d)\.0(?!\d)", "")
     return (
-        texts.withColumn("text", F.sort_array(F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)))
+        texts.withColumn("text", F.sort_array(_terms(F.lower("text"))))
         .withColumn("ends", F.expr("array_compact(transform(text, (w, i) -> if(w <=> get(text, i + 1), NULL, i + 1)))"))
         .selectExpr(
             *[name for name in texts.columns if name != "text"],
@@ -160,25 +196,29 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, Column]:
     return materialize(weighted.groupBy("term", "idf").agg(postings)), idf(F.lit(1))
 
 
-def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+def _best_matches(passages: DataFrame, index: DataFrame, rare_idf: Column, min_similarity: float) -> DataFrame:
     """``(file, finding)``. A notice that many files carry is compared once."""
-    index, rare_idf = _template_index(templates)
     passages = materialize(passages.withColumn("passage", F.xxhash64("text")))
     terms = _term_frequencies(passages.select("passage", "text").distinct())
     weighted = lookup(terms, index, "term", spread_by="passage").select(
         "passage", (F.col("tf") * F.coalesce("idf", rare_idf)).alias("weight"), "postings"
     )
-    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("passage")))
+    whole = Window.partitionBy("passage")
+    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(whole))
+    cosine = F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9)
+    is_match = F.col("similarity") >= min_similarity
     cosines = (
-        weighted.withColumn("weight", F.col("weight") / norm)
-        .select("passage", "weight", F.inline("postings"))
+        weighted.withColumns({"weight": F.col("weight") / norm, "known": F.count("postings").over(whole)})
+        .select("passage", "weight", "known", F.inline("postings"))
         .groupBy("passage", "license", "template")
-        .agg(F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .agg(cosine.alias("similarity"), F.expr("count(*) = max(known) AS is_covered"))
+        .where(is_match | F.col("is_covered"))
         .withColumn("finding", _finding(F.col("license"), F.col("similarity"), F.lit("")))
+        .withColumn("covering", F.collect_set(F.when(F.col("is_covered"), F.col("license"))).over(whole))
+        .where(is_match)
     )
-    per_passage = materialize(cosines.groupBy("passage").agg(_best("finding").alias("finding")))
-    found = lookup(passages.drop("text"), per_passage, "passage", "inner", spread_by="file")
+    best = cosines.groupBy("passage").agg(_best("finding").alias("finding"), F.first("covering").alias("covering"))
+    found = _without_fragments(materialize(lookup(passages, materialize(best), "passage", "inner", spread_by="file")))
     located = found.withColumn("finding", F.col("finding").withField("found_in", F.col("found_in")))
     per_license = located.groupBy("file", "finding.license").agg(_best("finding").alias("finding"))
     versions = Window.partitionBy("file", F.regexp_replace("license", r"-\d.*", ""))
@@ -187,6 +227,18 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     return _merged(per_license.withColumn("needed", needed), "file", is_clear)
 
 
+def _without_fragments(found: DataFrame) -> DataFrame:
+    """Drop the lines that only repeat terms of the licence which their paragraph matches more closely.
+
+    "Version 2, June 1991" resembles the title of the GPL, but is no notice of it within the title of the LGPL.
+    """
+    is_fragment = F.expr(
+        "part.file = whole.file AND part.found_in = 'line' AND part.finding.similarity < whole.finding.similarity "
+        "AND array_contains(part.covering, whole.finding.license) AND contains(whole.text, part.text)"
+    )
+    return found.alias("part").join(found.where("found_in = 'paragraph'").alias("whole"), is_fragment, "left_anti")
+
+
 def _directory(folders: Column) -> Column:
     return F.struct(F.col("repo"), F.array_join(folders, "/").alias("path"))
 
