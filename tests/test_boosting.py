@@ -7,13 +7,17 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import functions as F
 
 from tests.chains import planted_units
 from tests.support import data_folder, rmse, rows, stop_at_publish
-from tillcast.models.boosting import LOGISTIC, TreeSettings, boost, score
+from tillcast.models.boosting import LOGISTIC, SQUARED, TreeSettings, boost, score
 from tillcast.models.demand import CLASSIFIER, REGRESSOR, CountClassifier, DemandRegressor, load_model, stored_nodes
 from tillcast.models.explanation import with_contributions
+from tillcast.models.trees import Ensemble
 from tillcast.plans.retail import Retail
 
 SMALL = TreeSettings(trees=12, learning_rate=0.25, max_leaves=8, feature_fraction=0.6, min_leaf_rows=2)
@@ -49,6 +53,43 @@ def test_each_tree_removes_the_learning_rates_share_of_what_those_before_it_left
     assert rmse(fitted.fitted, fitted.label) == pytest.approx((1 - rate) ** 7)
 
 
+@pytest.fixture(scope="module")
+def noisy(spark):
+    """One feature with more values than bins, one with few, and two that are mostly 0."""
+    draws = {name: f"pmod(xxhash64(id, '{name}'), {size})" for name, size in zip("abcde", (90, 5, 40, 30, 1000))}
+    inputs = spark.range(0, 3000, 1, 1).selectExpr(
+        "id", *[f"greatest({draws[name]} - {floor}, 0) AS {name}" for name, floor in zip("abcd", (0, 0, 32, 26))]
+    )
+    return inputs.selectExpr("*", f"sqrt(a) / 4 + b * c / 9 + d / 2 + {draws['e']} / 300 AS label")
+
+
+@pytest.mark.parametrize("loss, estimator", [(SQUARED, GBTRegressor), (LOGISTIC, GBTClassifier)])
+def test_without_random_draws_the_trees_are_mllibs_and_each_loads_the_others(spark, noisy, tmp_path, loss, estimator):
+    examples = noisy.withColumn("label", F.expr("double(label > 3.5)")) if loss is LOGISTIC else noisy
+    vectors = examples.withColumn("features", array_to_vector(F.array(*"abcd")))
+    ours = boost(examples, "abcd", TreeSettings(20, 8, 0.1, row_fraction=1.0, feature_fraction=1.0), loss)
+    theirs = estimator(maxIter=20, maxDepth=3, stepSize=0.1 * loss.unit_step, maxBins=55, minInstancesPerNode=11)
+    theirs = theirs.fit(vectors)
+    np.testing.assert_allclose(ours.importances(), theirs.featureImportances.toArray())
+
+    theirs.save(f"{tmp_path}/theirs")
+    both = [score(trees, examples, "abcd", "fitted") for trees in (ours, Ensemble.load(spark, f"{tmp_path}/theirs"))]
+    np.testing.assert_allclose(*map(rows, both), atol=1e-9)
+    ours.save(spark, f"{tmp_path}/ours")
+    both = [model.transform(vectors).select("id", "prediction") for model in (theirs, theirs.load(f"{tmp_path}/ours"))]
+    np.testing.assert_allclose(*map(rows, both), atol=1e-9)
+
+
+def test_a_tree_of_two_levels_mostly_takes_one_pass(spark, noisy):
+    context = spark.sparkContext
+    context.addJobTag("fit")
+    try:
+        boost(noisy, "abcd", TreeSettings(trees=40, feature_fraction=0.5))
+    finally:
+        context.removeJobTag("fit")
+    assert 40 <= len(context._jsc.sc().statusTracker().getJobIdsForTag("fit")) < 70
+
+
 def test_the_logistic_loss_gives_log_odds(spark):
     examples = spark.range(400).selectExpr("id", "int(id < 200) AS x", "double(id < 160 OR id >= 360) AS label")
     settings = TreeSettings(12, 2, 0.5, row_fraction=1.0, feature_fraction=1.0)
