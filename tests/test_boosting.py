@@ -90,6 +90,12 @@ def test_a_tree_of_two_levels_mostly_takes_one_pass(spark, noisy):
     assert 40 <= len(context._jsc.sc().statusTracker().getJobIdsForTag("fit")) < 70
 
 
+def test_scoring_reads_only_the_features_that_the_trees_test(spark):
+    examples = spark.range(100).selectExpr("id", "7 AS constant", "id % 2 AS x", "double(id % 2) AS label")
+    trees = boost(examples, ["constant", "x"], TreeSettings(trees=1))
+    assert rows(score(trees, examples.select("x").distinct(), ["constant", "x"], "fitted")) == [(0, 0), (1, 1)]
+
+
 def test_the_logistic_loss_gives_log_odds(spark):
     examples = spark.range(400).selectExpr("id", "int(id < 200) AS x", "double(id < 160 OR id >= 360) AS label")
     settings = TreeSettings(12, 2, 0.5, row_fraction=1.0, feature_fraction=1.0)
