@@ -13,7 +13,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.chains import planted_units
-from tests.support import data_folder, rmse, rows, stop_at_publish
+from tests.support import data_folder, plan, rmse, rows, stop_at_publish
 from tillcast.models.boosting import LOGISTIC, SQUARED, TreeSettings, boost, score
 from tillcast.models.demand import CLASSIFIER, REGRESSOR, CountClassifier, DemandRegressor, load_model, stored_nodes
 from tillcast.models.explanation import with_contributions
@@ -170,6 +170,24 @@ def test_the_classifier_skips_only_steps_that_cannot_change_its_answer(sample_cl
     assert rows(model.predict(pairs, 34)) == likeliest
 
 
+def test_class_probabilities_follow_from_scoring_each_step_on_its_own(sample_classifier):
+    model, pairs = sample_classifier
+    some = pairs.where("item_id % 20 = 0")
+    steps = model.scoring_window(some, 34).selectExpr("*", f"posexplode(array{model.classes[1:]}) AS (step, next)")
+    steps = steps.withColumns({f"reach_{n}": F.expr(f"(lag_1 + lag_2 + lag_3) / {n} / next") for n in (3, 12)})
+    odds = rows(score(model.trees, steps, model.features, "odds").select("shop_id", "item_id", "step", "odds"))
+    goes_on = 1 / (1 + np.exp(-np.array(odds)[:, 3].reshape(-1, len(model.classes) - 1)))
+    expected = -np.diff(goes_on.cumprod(axis=1), prepend=1, append=0)
+    np.testing.assert_allclose([chances for _, _, chances in rows(model.probabilities(some, 34))], expected, atol=1e-12)
+
+
+def test_the_classifier_scores_without_multiplying_or_shuffling_pairs(sample_classifier):
+    model, pairs = sample_classifier
+    for scored in (model.outlook(pairs, 34), model.stock_for(pairs, 34, 0.9), model.predict(pairs, 34)):
+        assert "Generate" not in plan(scored) and "hashpartitioning" not in plan(scored)
+        assert plan(scored).count("follow(") == 1
+
+
 def test_stock_is_the_quantile_of_the_class_probabilities(sample_classifier):
     model, pairs = sample_classifier
     counts = np.array(model.classes)

@@ -1,14 +1,17 @@
 """The two demand models. Both read the pair features and keep the codes and feature order of their training."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.defaults import FORECAST, PAIR
 from tillcast.functions.measures import clipped
-from tillcast.models.boosting import LOGISTIC, TreeSettings, boost, score, staged_errors
+from tillcast.models.boosting import LOGISTIC, TreeSettings, as_numbers, boost, score, staged_errors
+from tillcast.models.histograms import add_trees
 from tillcast.models.trees import Ensemble, read_nodes
 from tillcast.operators.dimensions import ATTRIBUTES
 from tillcast.operators.encoding import encode, fit_codes
@@ -109,15 +112,18 @@ class DemandRegressor(DemandModel):
 _STEP_FEATURES = ("step", "reach_3", "reach_12")
 
 
+def _recent_means(lags: int) -> dict[int, str]:
+    return {span: f"({_sum(f'lag_{lag + 1}' for lag in range(min(span, lags)))}) / {span}" for span in (3, 12)}
+
+
 def _at_step(window: DataFrame, step: str, classes: Sequence[int], lags: int) -> DataFrame:
     """Add the ``step`` being decided and, as ``reach_<n>``, the mean of ``n`` months over the count it leads to.
 
     Whether a pair goes on depends mostly on that ratio, which trees could only piece together from many splits.
     """
     next_count = f"coalesce(get({_array(classes)}, step + 1), 1)"
-    means = {span: f"({_sum(f'lag_{lag + 1}' for lag in range(min(span, lags)))}) / {span}" for span in (3, 12)}
     return window.withColumn("step", F.expr(step)).withColumns(
-        {f"reach_{span}": F.expr(f"{mean} / {next_count}") for span, mean in means.items()}
+        {f"reach_{span}": F.expr(f"{mean} / {next_count}") for span, mean in _recent_means(lags).items()}
     )
 
 
@@ -155,7 +161,12 @@ class CountClassifier(DemandModel):
 
     def probabilities(self, pairs: DataFrame, target_month: int) -> DataFrame:
         """One row per pair with ``probabilities``: an array in the order of ``classes`` that sums to 1."""
-        return self._follow_steps(self.scoring_window(pairs, target_month), to_the_end="true")
+
+        def as_lists(chances: np.ndarray) -> list[pa.Array]:
+            starts = np.arange(0, chances.size + 1, len(chances), dtype=np.int32)
+            return [pa.ListArray.from_arrays(starts, chances.T.ravel())]
+
+        return self._follow_steps(pairs, target_month, as_lists, {"probabilities": "array<double>"})
 
     def outlook(self, pairs: DataFrame, target_month: int) -> DataFrame:
         """Per pair the most likely count (the lower on ties), the chance of any sale and the expected count."""
@@ -169,19 +180,15 @@ class CountClassifier(DemandModel):
 
     def stock_for(self, pairs: DataFrame, target_month: int, service_level: float) -> DataFrame:
         """Per pair the lowest count that covers its demand with a chance of ``service_level``, and what it leaves."""
-        reached = "aggregate(slice(probabilities, 1, place + 1), 0d, (total, chance) -> total + chance)"
-        enough = f"filter({_array(self.classes)}, (units, place) -> {reached} >= {service_level} - 1e-12)"
-        chances = [(count, f"probabilities[{place}]") for place, count in enumerate(self.classes)]
-        return (
-            self.probabilities(pairs, target_month)
-            .withColumn("stock", F.expr(f"coalesce(get({enough}, 0), {self.classes[-1]})"))
-            .selectExpr(
-                *PAIR,
-                "stock",
-                f"{_sum(f'greatest({count} - stock, 0) * {chance}' for count, chance in chances)} AS expected_short",
-                f"{_sum(f'greatest(stock - {count}, 0) * {chance}' for count, chance in chances)} AS expected_left",
-            )
-        )
+        counts = np.array(self.classes, np.int32)
+
+        def cover(chances: np.ndarray) -> list[np.ndarray]:
+            stock = counts.take((chances.cumsum(axis=0) < service_level - 1e-12).sum(axis=0), mode="clip")
+            beyond = counts[:, None] - stock
+            return [stock, *[(units.clip(min=0) * chances).sum(axis=0) for units in (beyond, -beyond)]]
+
+        columns = {"stock": "int", "expected_short": "double", "expected_left": "double"}
+        return self._follow_steps(pairs, target_month, cover, columns)
 
     def predict(self, pairs: DataFrame, target_month: int) -> DataFrame:
         """The most likely count of each pair, as ``item_cnt_month``.
@@ -189,29 +196,46 @@ class CountClassifier(DemandModel):
         Where the lowest class has a chance of a half or more, as for most pairs, no other can beat it and the further
         steps are not scored.
         """
-        at_start = _at_step(self.scoring_window(pairs, target_month), "0", self.classes, self.lags)
-        chances = self._follow_steps(score(self.trees, at_start, self.features, "first_odds"), "first_odds > 0")
-        return chances.selectExpr(*PAIR, f"double({self._likeliest}) AS {FORECAST}")
+        counts = np.array(self.classes, float)
+
+        def likeliest(chances: np.ndarray) -> list[np.ndarray]:
+            return [counts[chances.argmax(axis=0)]]
+
+        return self._follow_steps(pairs, target_month, likeliest, {FORECAST: "double"}, to_the_end=False)
 
     @property
     def _likeliest(self) -> str:
         return f"element_at({_array(self.classes)}, int(array_position(probabilities, array_max(probabilities))))"
 
-    def _follow_steps(self, window: DataFrame, to_the_end: str) -> DataFrame:
-        """Class probabilities from all steps where the condition ``to_the_end`` holds, and else from the first."""
-        steps = range(len(self.classes) - 1)
-        if not steps:
-            return window.selectExpr(*PAIR, "array(1d) AS probabilities")
-        asked = _at_step(window, f"explode(sequence(0, if({to_the_end}, {steps[-1]}, 0)))", self.classes, self.lags)
-        goes_on = (
-            score(self.trees, asked, self.features, "log_odds")
-            .withColumn("chance", F.expr("1 / (1 + exp(-log_odds))"))
-            .groupBy(*PAIR)
-            .agg(*[F.expr(f"max(if(step = {step}, chance, 0d)) AS on_{step}") for step in steps])
-        )
-        stops = [*[f"(1 - on_{step})" for step in steps], "1d"]
-        chances = [" * ".join([*[f"on_{step}" for step in range(place)], stop]) for place, stop in enumerate(stops)]
-        return goes_on.selectExpr(*PAIR, f"{_array(chances)} AS probabilities")
+    def _follow_steps(
+        self, pairs: DataFrame, target_month: int, summarise: Callable, columns: dict[str, str], to_the_end: bool = True
+    ) -> DataFrame:
+        """Per pair the ``columns`` that ``summarise`` derives from probabilities of the shape (classes, pairs).
+
+        All steps of a pair are scored within its row, so nothing is multiplied or shuffled. Without ``to_the_end``,
+        only pairs that more likely than not pass the first step are followed further.
+        """
+        trees, next_counts, spans = self.trees.steps(), np.array(self.classes[1:]), _recent_means(self.lags)
+        steps = np.arange(len(next_counts))[:, None]
+
+        def chance_to_pass(asked: np.ndarray, values: list[np.ndarray]) -> np.ndarray:
+            inputs = [*values[: -len(spans)], asked, *[mean / next_counts[asked] for mean in values[-len(spans) :]]]
+            return 1 / (1 + np.exp(-2 * add_trees(np.zeros((len(asked), len(values[0]))), trees, inputs.__getitem__)))
+
+        def follow(*arrays: pa.Array) -> pa.Array:
+            values = [array.to_numpy() for array in arrays]
+            goes_on = np.zeros((len(steps) + 1, len(values[0])))
+            goes_on[: len(steps[:1])] = chance_to_pass(steps[:1], values)
+            followed = slice(None) if to_the_end else goes_on[0] > 0.5
+            goes_on[1:-1, followed] = chance_to_pass(steps[1:], [column[followed] for column in values])
+            chances = 1 - goes_on
+            chances[1:] *= goes_on[:-1].cumprod(axis=0)
+            return pa.StructArray.from_arrays(summarise(chances), list(columns))
+
+        summary = F.arrow_udf(follow, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+        inputs = as_numbers([*feature_names(self.lags), *spans.values()])
+        window = self.scoring_window(pairs, target_month)
+        return window.withColumn("_summary", summary(*inputs)).select(*PAIR, "_summary.*")
 
     def _description(self) -> dict[str, object]:
         return {**super()._description(), "classes": self.classes}
