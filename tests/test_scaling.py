@@ -19,10 +19,11 @@ from tillcast.operators.history import first_sales_with_history
 from tillcast.operators.joins import KeyFilter, lookup
 from tillcast.operators.ordering import running_sum, running_totals
 from tillcast.operators.prices import constant_price_spells
-from tillcast.operators.sizing import HotKeys, find_hot_keys
+from tillcast.operators.sizing import GROUPING_BYTES_SETTING, HotKeys, find_hot_keys, source_bytes, spread
 from tillcast.plans.forecast.rules import recent_mean_forecast
 from tillcast.plans.prepare.features import monthly_pivot, rolling_demand, training_window
 from tillcast.plans.prepare.lookups import join_sales_items
+from tillcast.plans.report import demand
 from tillcast.sources.inputs import Inputs
 
 
@@ -125,3 +126,26 @@ def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, large):
 def test_wide_stages_stay_short_enough_for_the_jvm_to_compile(spark, capsys, job):
     job(session_with(spark, {"spark.sql.adaptive.enabled": "false"}), data_folder("sf0.001")).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def assert_grouped_in_small_tasks(spark, folder, job, shuffles):
+    """The sales are dealt over as many tasks as their size calls for, and the result is the same."""
+    stored = source_bytes(Inputs(spark, folder).sales)
+    task_bytes = stored // (spark.sparkContext.defaultParallelism + 3)
+    result = job(session_with(spark, {GROUPING_BYTES_SETTING: str(task_bytes)}), folder)
+    assert f", {-(-stored // task_bytes)}), REPARTITION_BY_NUM" in plan(result)
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*item_id", plan(result))) == shuffles
+    assert_matches_sql(result, folder, job.__name__)
+
+
+def test_spreading_deals_out_hot_keys_and_keeps_every_row(spark):
+    session = session_with(spark, {**AS_IF_LARGE, GROUPING_BYTES_SETTING: "500"})
+    values = session.range(6000).selectExpr("id", "if(id < 3000, 0, id) AS k")
+    dealt = spread(values, ["k"])
+    assert dealt.rdd.getNumPartitions() == 96 and largest_share(dealt) < 1 / 20
+    assert rows(dealt) == rows(values)
+
+
+@pytest.mark.parametrize("job", [demand.stockout_gaps, demand.demand_patterns])
+def test_monthly_totals_are_grouped_in_small_tasks(spark, messy, job):
+    assert_grouped_in_small_tasks(spark, messy, job, shuffles=1)
