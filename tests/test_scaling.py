@@ -149,3 +149,7 @@ def test_spreading_deals_out_hot_keys_and_keeps_every_row(spark):
 @pytest.mark.parametrize("job", [demand.stockout_gaps, demand.demand_patterns])
 def test_monthly_totals_are_grouped_in_small_tasks(spark, messy, job):
     assert_grouped_in_small_tasks(spark, messy, job, shuffles=1)
+
+
+def test_daily_totals_are_grouped_in_small_tasks(spark, messy):
+    assert_grouped_in_small_tasks(spark, messy, demand.demand_spikes, shuffles=1)

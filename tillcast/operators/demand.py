@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.defaults import LAST_MONTH, MONTH, PAIR
 from tillcast.operators.history import dated, history, monthly_totals, months_through, pair_series
 from tillcast.operators.joins import lookup
+from tillcast.operators.sizing import spread
 
 # Cut-offs of Syntetos, Boylan and Croston (2005) for the mean interval between sales and their squared variation.
 ADI_CUT, CV2_CUT = 1.32, 0.49
@@ -137,13 +138,12 @@ def spikes(
 ) -> DataFrame:
     """Days on which an item sold ``min_units`` or more, and over ``factor`` times its mean of the ``days`` before.
 
-    An item's sales are reduced to one row per shop and day before they are brought together.
+    An item's sales are reduced to one row per day before the window reads them.
     """
     daily = (
-        history(sales, last_month)
+        spread(history(sales, last_month), ["item_id"])
         .groupBy("item_id", "sale_date", "shop_id")
         .agg(F.sum("units").alias("units"))
-        .repartition("item_id")
         .groupBy("item_id", "sale_date")
         .agg(F.sum("units").alias("units"), F.count("*").alias("shop_count"))
     )
