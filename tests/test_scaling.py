@@ -21,6 +21,7 @@ from tillcast.operators.ordering import running_sum, running_totals
 from tillcast.operators.prices import constant_price_spells
 from tillcast.operators.sizing import GROUPING_BYTES_SETTING, HotKeys, find_hot_keys, source_bytes, spread
 from tillcast.plans.forecast.rules import recent_mean_forecast
+from tillcast.plans.prepare import steps
 from tillcast.plans.prepare.features import monthly_pivot, rolling_demand, training_window
 from tillcast.plans.prepare.lookups import join_sales_items
 from tillcast.plans.report import demand
@@ -153,3 +154,7 @@ def test_monthly_totals_are_grouped_in_small_tasks(spark, messy, job):
 
 def test_daily_totals_are_grouped_in_small_tasks(spark, messy):
     assert_grouped_in_small_tasks(spark, messy, demand.demand_spikes, shuffles=1)
+
+
+def test_observed_months_are_pivoted_in_small_tasks(spark, messy):
+    assert_grouped_in_small_tasks(spark, messy, steps.observed_months, shuffles=1)

@@ -15,6 +15,7 @@ from tillcast.operators.history import (
 )
 from tillcast.operators.ordering import keep_first
 from tillcast.operators.requests import answer
+from tillcast.operators.sizing import spread
 from tillcast.operators.windows import pair_features
 from tillcast.plans.retail import Retail
 from tillcast.sources.inputs import Source
@@ -28,7 +29,7 @@ def first_sales(spark: SparkSession, source: Source, last_month: int = LAST_MONT
 def observed_months(spark: SparkSession, source: Source, last_month: int = LAST_MONTH) -> DataFrame:
     """Each pair's monthly totals under their feature names, with null and not 0 for a month without rows."""
     months = months_through(last_month)
-    pairs = history(Retail(spark, source).sales, last_month).groupBy(*PAIR)
+    pairs = spread(history(Retail(spark, source).sales, last_month), PAIR).groupBy(*PAIR)
     return name_month_columns(pairs.pivot(MONTH, list(months)).sum("units"), months)
 
 
