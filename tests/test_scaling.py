@@ -158,3 +158,7 @@ def test_daily_totals_are_grouped_in_small_tasks(spark, messy):
 
 def test_observed_months_are_pivoted_in_small_tasks(spark, messy):
     assert_grouped_in_small_tasks(spark, messy, steps.observed_months, shuffles=1)
+
+
+def test_the_cube_shuffles_the_sales_and_the_catalogue_once_each(spark, messy):
+    assert_grouped_in_small_tasks(spark, messy, demand.sales_cube, shuffles=2)

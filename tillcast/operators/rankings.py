@@ -9,7 +9,7 @@ from tillcast.operators.dimensions import Dimensions
 from tillcast.operators.history import history, monthly_totals, months_through
 from tillcast.operators.joins import lookup
 from tillcast.operators.ordering import running_totals
-from tillcast.operators.sizing import materialize_if_large
+from tillcast.operators.sizing import materialize_if_large, spread
 from tillcast.sources.scratch import materialize
 
 
@@ -17,21 +17,25 @@ def cube_totals(sales: DataFrame, dimensions: Dimensions, last_month: int = LAST
     """Items, units, returns and revenue by big category, city and month, with all subtotals.
 
     An item has one big category, so distinct item counts add up across them. Only city and month are rolled up per
-    item, after the sales have been reduced, and the categories are rolled up from the small result.
+    item, after the sales have been reduced, and the categories are rolled up from the small result. The sales are
+    shuffled once, by item: the levels are unfolded by a generator, which unlike grouping sets keeps that partitioning.
     """
     sums = [F.sum(name).alias(name) for name in ("units", "returned_units", "revenue")]
+    located = lookup(history(sales, last_month), dimensions.cities, "shop_id", spread_by="sale_date")
     reduced = (
-        lookup(history(sales, last_month), dimensions.cities, "shop_id", spread_by="sale_date")
+        spread(located, ["item_id"])
         .withColumn("returned_units", F.expr("greatest(0d - units, 0d)"))
         .withColumn("revenue", F.when(has_valid_price(), F.expr("item_price * units")).otherwise(0.0))
         .groupBy("item_id", "city", MONTH)
         .agg(*sums)
     )
-    levels = [["item_id", "city", MONTH], ["item_id", "city"], ["item_id", MONTH], ["item_id"]]
-    per_item = reduced.groupingSets(levels, *levels[0]).agg(F.grouping_id().alias("level"), *sums)
     keys = ["level", "city", MONTH]
     per_category = (
-        lookup(per_item, dimensions.items, "item_id")
+        lookup(reduced, dimensions.items, "item_id")
+        .withColumn("level", F.expr("explode(array(0, 1, 2, 3))"))
+        .withColumns({"city": F.expr("if(level < 2, city, NULL)"), MONTH: F.expr(f"if(level % 2 = 0, {MONTH}, NULL)")})
+        .groupBy("item_id", *keys, "big_category")
+        .agg(*sums)
         .groupBy(*keys, "big_category")
         .agg(F.count("*").alias("items"), *sums)
     )
