@@ -20,11 +20,12 @@ from tillcast.operators.joins import KeyFilter, lookup
 from tillcast.operators.ordering import running_sum, running_totals
 from tillcast.operators.prices import constant_price_spells
 from tillcast.operators.sizing import GROUPING_BYTES_SETTING, HotKeys, find_hot_keys, source_bytes, spread
+from tillcast.plans.forecast.accuracy import baseline_backtest
 from tillcast.plans.forecast.rules import recent_mean_forecast
 from tillcast.plans.prepare import steps
 from tillcast.plans.prepare.features import monthly_pivot, rolling_demand, training_window
 from tillcast.plans.prepare.lookups import join_sales_items
-from tillcast.plans.report import demand
+from tillcast.plans.report import demand, quality
 from tillcast.sources.inputs import Inputs
 
 
@@ -162,3 +163,8 @@ def test_observed_months_are_pivoted_in_small_tasks(spark, messy):
 
 def test_the_cube_shuffles_the_sales_and_the_catalogue_once_each(spark, messy):
     assert_grouped_in_small_tasks(spark, messy, demand.sales_cube, shuffles=2)
+
+
+@pytest.mark.parametrize("job", [baseline_backtest, steps.clip_monthly_counts, quality.feature_drift])
+def test_months_are_pivoted_in_small_tasks(spark, messy, job):
+    assert_grouped_in_small_tasks(spark, messy, job, shuffles=1)
