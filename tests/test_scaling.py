@@ -133,7 +133,7 @@ def test_wide_stages_stay_short_enough_for_the_jvm_to_compile(spark, capsys, job
 def assert_grouped_in_small_tasks(spark, folder, job, shuffles):
     """The sales are dealt over as many tasks as their size calls for, and the result is the same."""
     stored = source_bytes(Inputs(spark, folder).sales)
-    task_bytes = stored // (spark.sparkContext.defaultParallelism + 3)
+    task_bytes = stored // (spark.sparkContext.defaultParallelism + 9)
     result = job(session_with(spark, {GROUPING_BYTES_SETTING: str(task_bytes)}), folder)
     assert f", {-(-stored // task_bytes)}), REPARTITION_BY_NUM" in plan(result)
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*item_id", plan(result))) == shuffles
@@ -168,3 +168,11 @@ def test_the_cube_shuffles_the_sales_and_the_catalogue_once_each(spark, messy):
 @pytest.mark.parametrize("job", [baseline_backtest, steps.clip_monthly_counts, quality.feature_drift])
 def test_months_are_pivoted_in_small_tasks(spark, messy, job):
     assert_grouped_in_small_tasks(spark, messy, job, shuffles=1)
+
+
+def test_wide_pairs_are_not_shuffled_to_meet_a_large_catalogue(spark, messy):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", GROUPING_BYTES_SETTING: "1000"})
+    result = steps.feature_columns(session, messy)
+    by_item = re.findall(r"Exchange hashpartitioning\([^)]*item_id[^)]*\), (\w+)", plan(result))
+    assert by_item[0] == "REPARTITION_BY_NUM"
+    assert_matches_sql(result, messy, "feature_columns")

@@ -17,7 +17,8 @@ def pair_features(
 
     Sales are reduced to pairs before anything is joined to them.
     """
-    return dimensions.enrich(pivot_months(history(sales, last_month), months_through(last_month), *aggregates))
+    pairs = pivot_months(history(sales, last_month), months_through(last_month), *aggregates, together=["item_id"])
+    return dimensions.enrich(pairs)
 
 
 def lag_window(
