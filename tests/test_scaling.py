@@ -19,6 +19,7 @@ from tillcast.operators.history import first_sales_with_history
 from tillcast.operators.joins import KeyFilter, lookup
 from tillcast.operators.ordering import running_sum, running_totals
 from tillcast.operators.prices import constant_price_spells
+from tillcast.operators.requests import requested
 from tillcast.operators.sizing import GROUPING_BYTES_SETTING, HotKeys, find_hot_keys, source_bytes, spread
 from tillcast.plans.forecast.accuracy import baseline_backtest
 from tillcast.plans.forecast.rules import recent_mean_forecast
@@ -176,3 +177,12 @@ def test_wide_pairs_are_not_shuffled_to_meet_a_large_catalogue(spark, messy):
     by_item = re.findall(r"Exchange hashpartitioning\([^)]*item_id[^)]*\), (\w+)", plan(result))
     assert by_item[0] == "REPARTITION_BY_NUM"
     assert_matches_sql(result, messy, "feature_columns")
+
+
+def test_requested_pairs_are_picked_in_small_tasks(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", GROUPING_BYTES_SETTING: "500"})
+    pairs = session.range(6000).selectExpr("id % 7 AS shop_id", "id AS item_id")
+    wanted = pairs.where("item_id % 3 = 0")
+    picked = requested(pairs, wanted.union(wanted))
+    assert ", 96), REPARTITION_BY_NUM" in plan(picked)
+    assert rows(picked) == rows(wanted)
