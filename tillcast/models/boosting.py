@@ -223,7 +223,7 @@ class _Grower:
         return blocks
 
     def _sums(self, *levels: Level) -> list[Histograms]:
-        return self._blocks.map(partial(self._sum_by_bin, steps=self.pending, levels=levels)).reduce(merge)
+        return self._blocks.mapPartitions(partial(self._sum_by_bin, steps=self.pending, levels=levels)).reduce(merge)
 
     def _drawn(self, number: int, *nodes: int) -> list[int]:
         """The features that any of these nodes of tree ``number`` may test."""

@@ -94,42 +94,56 @@ def logistic_descent(labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
     return 2 * (labels - np.tanh(scores))
 
 
+def _sum_by_slot(columns: Sequence[tuple], width: int, tallies: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
+    """The sums of the rows' ``tallies``, in the shape (columns, bins, slots)."""
+    sums, totals = np.zeros((len(columns), width * slots), complex), np.zeros(slots, complex)
+    np.add.at(totals, slot.astype(np.intp), tallies)
+    narrow = np.min_scalar_type(width * slots)
+    for own, (_, positions, bins) in zip(sums, columns):
+        cells = bins.astype(narrow) * slots
+        if positions is None:
+            np.add.at(own, (cells + slot).astype(np.intp), tallies)
+        else:
+            rows = positions.astype(np.intp)
+            np.add.at(own, (cells + slot.take(rows)).astype(np.intp), tallies.take(rows))
+    sums = sums.reshape(-1, width, slots)
+    rest = totals - sums.sum(axis=1)
+    sums[np.arange(len(columns)), [usual for usual, _, _ in columns]] += np.where(rest.imag > 0, rest, 0)
+    return sums
+
+
 def sum_by_bin(
-    block: dict,
+    blocks: Iterable[dict],
     steps: Sequence[Step],
     levels: Sequence[Level],
     descent: Callable,
     widths: Sequence[int],
     row_fraction: float,
     seed: int,
-) -> list[Histograms]:
-    """The block's histograms for each of ``levels``. ``steps`` are the trees that its scores do not hold yet.
+) -> Iterator[list[Histograms]]:
+    """The histograms of all ``blocks`` together for each of ``levels``. ``steps`` are the trees that their scores lack.
 
     A tree's sample depends only on the seed, the tree and the block, so every level and every retry draws the same.
     """
-    column, labels = _unpacker(block), block["labels"].astype(float)
-    errors = descent(labels, add_trees(block["scores"], steps, column))
-    results = []
-    for tree, splits, level, features in levels:
-        targets, slots = errors if tree else labels, 2**level + 1
-        sampled = np.random.default_rng([seed, tree, block["key"]]).random(len(labels), np.float32) < row_fraction
-        # Slot 0 takes the rows outside the sample.
-        slot = ((route(splits, level, column) + 1) * sampled).astype(np.intp)
-        totals = np.array([np.bincount(slot, weights, slots) for weights in (None, targets)])
-        histograms = {}
-        for feature in features:
-            usual, positions, bins = block["columns"][feature]
-            rows = slice(None) if positions is None else positions.astype(np.intp)
-            cells = np.multiply(bins, slots, dtype=np.intp)
-            cells += slot[rows]
-            sums = np.array([np.bincount(cells, weights, widths[feature] * slots) for weights in (None, targets[rows])])
-            sums = sums.reshape(2, -1, slots).transpose(0, 2, 1)
-            if positions is not None:
-                rest = totals - sums.sum(axis=2)
-                sums[:, :, usual] = rest * (rest[0] > 0)
-            histograms[feature] = sums[:, 1:]
-        results.append(histograms)
-    return results
+    totals = {}
+    for block in blocks:
+        column, labels = _unpacker(block), block["labels"].astype(float)
+        # The imaginary part counts the rows, so that one sweep over a column gives both its sums and its counts.
+        errors = descent(labels, add_trees(block["scores"], steps, column)) + 1j
+        for asked, (tree, splits, level, features) in enumerate(levels):
+            sampled = np.random.default_rng([seed, tree, block["key"]]).random(len(labels), np.float32) < row_fraction
+            # Slot 0 takes the rows outside the sample.
+            slot = (route(splits, level, column) + 1) * sampled.view(np.uint8)
+            columns, width = [block["columns"][each] for each in features], max(widths[each] for each in features)
+            sums = _sum_by_slot(columns, width, errors if tree else labels + 1j, slot, 2**level + 1)
+            totals[asked] = totals.get(asked, 0) + sums
+    if totals:
+        yield [_by_feature(totals[asked], features, widths) for asked, (*_, features) in enumerate(levels)]
+
+
+def _by_feature(sums: np.ndarray, features: Sequence[int], widths: Sequence[int]) -> Histograms:
+    parts = np.stack([sums.imag, sums.real], axis=1).transpose(0, 1, 3, 2)
+    return {feature: own[:, 1:, : widths[feature]] for feature, own in zip(features, parts)}
 
 
 def merge(one: Sequence[Histograms], other: Sequence[Histograms]) -> list[Histograms]:

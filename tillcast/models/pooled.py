@@ -37,18 +37,27 @@ def pooled_examples(
     requested = lookup(requests.select(*PAIR).dropna().distinct(), totals, PAIR).fillna(0, names)
     pairs = materialize(lookup(lookup(requested, items, "item_id"), launches, "item_id"))
 
+    targets = range(months_through(last_month, label_months).start, last_month + 2)
+
+    def group_mean(target: int, span: int) -> str:
+        lagged = [f"avg({month_column(month)})" for month in reversed(months_through(target - 1, span))]
+        return f"({' + '.join(lagged) or '0d'}) / {span}"
+
+    # A group's means are worked out once, for every target month. Its pairs only pick theirs.
+    means = F.array(*[F.expr(group_mean(target, span)) for span in _SPANS for target in targets])
     described = pairs.selectExpr(*PAIR, "item_category_id", "launch", f"array({', '.join(names)}) AS pair")
-    means = F.expr(f"array({', '.join(f'avg({name})' for name in names)})")
     for level, keys in _GROUPS.items():
         series = materialize(pairs.groupBy(*keys).agg(means.alias(level)))
         described = lookup(described, series, keys, spread_by=None if level == "item" else "item_id")
 
     def mean_before(level: str, span: int) -> str:
+        if level in _GROUPS:
+            shift = _SPANS.index(span) * len(targets) - targets.start
+            return f"coalesce(get({level}, target_month + {shift}), 0d) AS {level}_mean_{span}"
         lagged = [f"coalesce(get({level}, target_month - {months.start + lag}), 0d)" for lag in range(1, span + 1)]
         return f"({' + '.join(lagged)}) / {span} AS {level}_mean_{span}"
 
-    targets = f"explode(sequence({months_through(last_month, label_months).start}, {last_month + 1}))"
-    return described.withColumn("target_month", F.expr(targets)).selectExpr(
+    return described.withColumn("target_month", F.expr(f"explode(sequence({targets[0]}, {targets[-1]}))")).selectExpr(
         *PAIR,
         "target_month",
         *[mean_before(level, span) for level in ("pair", *_GROUPS) for span in _SPANS],
