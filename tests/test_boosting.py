@@ -4,6 +4,7 @@ import itertools
 import math
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.chains import planted_units
 from tests.support import data_folder, plan, rmse, rows, stop_at_publish
-from tillcast.models.boosting import LOGISTIC, SQUARED, TreeSettings, boost, score
+from tillcast.models.boosting import LOGISTIC, SQUARED, TreeSettings, _Grower, boost, score
 from tillcast.models.demand import CLASSIFIER, REGRESSOR, CountClassifier, DemandRegressor, load_model, stored_nodes
 from tillcast.models.explanation import with_contributions
 from tillcast.models.trees import Ensemble
@@ -90,6 +91,23 @@ def test_a_tree_of_two_levels_mostly_takes_one_pass(spark, noisy):
     assert 40 <= len(context._jsc.sc().statusTracker().getJobIdsForTag("fit")) < 70
 
 
+def most_replayed_trees(examples, settings):
+    """The most trees that any pass of the fit has to apply on top of the cached scores."""
+    replayed, sums = [], _Grower._sums
+
+    def recording(grower, *levels):
+        replayed.append(len(grower.pending))
+        return sums(grower, *levels)
+
+    with mock.patch.object(_Grower, "_sums", recording):
+        boost(examples, "abcd", settings)
+    return max(replayed)
+
+
+def test_a_pass_replays_few_shallow_trees(noisy):
+    assert most_replayed_trees(noisy, TreeSettings(trees=12)) == 7
+
+
 def test_scoring_reads_only_the_features_that_the_trees_test(spark):
     examples = spark.range(100).selectExpr("id", "7 AS constant", "id % 2 AS x", "double(id % 2) AS label")
     trees = boost(examples, ["constant", "x"], TreeSettings(trees=1))

@@ -44,8 +44,8 @@ _MAX_TASK_ROWS = 2_500_000
 _EDGE_ROWS = 50_000
 
 # The cached scores are brought up to date, and checkpointed, after this many trees.
-_REFRESH_TREES = 16
-_CHECKPOINT_TREES = 8 * _REFRESH_TREES
+_REFRESH_TREES = 8
+_CHECKPOINT_TREES = 16 * _REFRESH_TREES
 
 
 @dataclass(frozen=True)
