@@ -108,6 +108,22 @@ def test_a_pass_replays_few_shallow_trees(noisy):
     assert most_replayed_trees(noisy, TreeSettings(trees=12)) == 7
 
 
+def test_updating_the_cached_scores_takes_no_job_and_leaves_no_cache_behind(spark, noisy):
+    context = spark.sparkContext
+
+    def jobs(trees):
+        context.addJobTag(f"stumps-{trees}")
+        try:
+            boost(noisy, "abcd", TreeSettings(trees=trees, max_leaves=2))
+        finally:
+            context.removeJobTag(f"stumps-{trees}")
+        return len(context._jsc.sc().statusTracker().getJobIdsForTag(f"stumps-{trees}"))
+
+    cached = set(context._jsc.getPersistentRDDs())
+    assert jobs(21) - jobs(1) == 20
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
 def test_scoring_reads_only_the_features_that_the_trees_test(spark):
     examples = spark.range(100).selectExpr("id", "7 AS constant", "id % 2 AS x", "double(id % 2) AS label")
     trees = boost(examples, ["constant", "x"], TreeSettings(trees=1))

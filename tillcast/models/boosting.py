@@ -210,20 +210,25 @@ class _Grower:
             seed=settings.seed % 2**64,
         )
         self._blocks = self._keep(blocks, durably=True)
+        self._stale: list[RDD] = []
 
     def close(self) -> None:
-        self._blocks.unpersist()
+        for blocks in (*self._stale, self._blocks):
+            blocks.unpersist()
 
     @staticmethod
     def _keep(blocks: RDD, durably: bool) -> RDD:
+        """The next pass fills the cache on its way, so that takes no job of its own."""
         blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if durably:
             blocks.checkpoint()
-        blocks.count()
         return blocks
 
     def _sums(self, *levels: Level) -> list[Histograms]:
-        return self._blocks.mapPartitions(partial(self._sum_by_bin, steps=self.pending, levels=levels)).reduce(merge)
+        sums = self._blocks.mapPartitions(partial(self._sum_by_bin, steps=self.pending, levels=levels)).reduce(merge)
+        while self._stale:
+            self._stale.pop().unpersist()
+        return sums
 
     def _drawn(self, number: int, *nodes: int) -> list[int]:
         """The features that any of these nodes of tree ``number`` may test."""
@@ -239,10 +244,9 @@ class _Grower:
         chosen from those; where it is as guessed, its children need no pass of their own.
         """
         if len(self.pending) == _REFRESH_TREES:
-            stale = self._blocks
-            self._blocks = self._keep(stale.map(partial(advance, steps=self.pending)), number % _CHECKPOINT_TREES == 0)
-            self.pending = []
-            stale.unpersist()
+            self._stale.append(self._blocks)
+            advanced = self._blocks.map(partial(advance, steps=self.pending))
+            self._blocks, self.pending = self._keep(advanced, number % _CHECKPOINT_TREES == 0), []
         first = (number, guess, len(guess), self._drawn(number, *([1, 2, 3] if guess else [1])))
         guessed, ahead = self._sums(first, (number + 1, {}, 0, self._drawn(number + 1, 1)))
         sums = {feature: by_node.sum(axis=1, keepdims=True) for feature, by_node in guessed.items()}
