@@ -1,5 +1,7 @@
 """The sums and bins that tasks compute while trees are grown."""
 
+import gc
+
 import numpy as np
 import pytest
 
@@ -19,3 +21,12 @@ def test_a_task_reports_one_histogram_for_all_its_blocks(width):
         for node, rows in enumerate([dense <= 1, dense > 1]):
             expected = [np.bincount(values[rows], weights, width) for weights in (None, 2 * labels[rows])]
             np.testing.assert_allclose(sums[feature][:, node], expected)
+
+
+def test_only_workers_exempt_their_modules_from_garbage_collection(spark):
+    def is_numpy_walked(_):
+        list(sum_by_bin([], [], [], squared_descent, [], 1.0, 9))
+        return any(each is np for each in gc.get_objects())
+
+    assert spark.sparkContext.parallelize([0], 1).map(is_numpy_walked).collect() == [False]
+    assert is_numpy_walked(0)

@@ -3,10 +3,12 @@
 Nodes are numbered as in a heap: the root is 1, and the children of node n are 2n (low) and 2n + 1 (high).
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, reduce
 
 import numpy as np
+from pyspark import TaskContext
 
 # Per inner node the feature that it tests, and the highest value or bin that goes to the low child.
 Splits = dict[int, tuple[int, float]]
@@ -94,6 +96,18 @@ def logistic_descent(labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
     return 2 * (labels - np.tanh(scores))
 
 
+@cache
+def _prepare_worker() -> None:
+    """Lower the fixed cost of a task, once per worker, because a fit runs hundreds of short ones in a row.
+
+    A worker collects garbage after every task, which walks all loaded modules unless they are frozen. And the C heap
+    hands temporary arrays back to the system after every block, unless it has once freed a larger one.
+    """
+    gc.collect()
+    gc.freeze()
+    np.empty(16 * BLOCK_ROWS, complex)
+
+
 def _sum_by_slot(columns: Sequence[tuple], width: int, tallies: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
     """The sums of the rows' ``tallies``, in the shape (columns, bins, slots)."""
     sums, totals = np.zeros((len(columns), width * slots), complex), np.zeros(slots, complex)
@@ -125,6 +139,8 @@ def sum_by_bin(
 
     A tree's sample depends only on the seed, the tree and the block, so every level and every retry draws the same.
     """
+    if TaskContext.get():
+        _prepare_worker()
     totals = {}
     for block in blocks:
         column, labels = _unpacker(block), block["labels"].astype(float)
