@@ -186,3 +186,8 @@ def test_requested_pairs_are_picked_in_small_tasks(spark):
     picked = requested(pairs, wanted.union(wanted))
     assert ", 96), REPARTITION_BY_NUM" in plan(picked)
     assert rows(picked) == rows(wanted)
+
+
+def test_the_labels_of_a_training_window_are_read_without_its_lags(spark, messy):
+    labels = training_window(spark, messy).select("label")
+    assert set(re.findall(r"item_cnt_month_(\d+)#", plan(labels))) == {"33"}

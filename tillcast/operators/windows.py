@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.defaults import CLIP_BOUNDS, FORECAST, LAST_MONTH, PAIR
+from tillcast.functions.measures import clipped
 from tillcast.operators.dimensions import ATTRIBUTES, Dimensions
 from tillcast.operators.history import clip_months, history, month_column, months_through, pivot_months
 from tillcast.operators.joins import lookup
@@ -35,10 +37,13 @@ def lag_window(
     the same column names, which is what lets one model read both.
     """
     months = {f"lag_{lag}": target_month - lag for lag in range(lags, 0, -1)}
-    if labelled:
-        months["label"] = target_month
     totals = [f"{month_column(month) if month >= 0 else '0d'} AS {name}" for name, month in months.items()]
     stored = [month for month in months.values() if month >= 0]
+    if labelled:
+        # Clipped apart from the lags, so that a step that needs only the label reads only its month.
+        label = clipped(month_column(target_month), bounds) if target_month >= 0 else F.lit(0.0)
+        wide = wide.withColumn("_label", label)
+        totals.append("_label AS label")
     return clip_months(wide, stored, bounds).selectExpr(*PAIR, *keep, *totals)
 
 
