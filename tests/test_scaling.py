@@ -13,6 +13,7 @@ from tests.support import (
     plan,
     rows,
     session_with,
+    write_inputs,
     written_plans,
 )
 from tillcast.operators.history import first_sales_with_history
@@ -20,7 +21,14 @@ from tillcast.operators.joins import KeyFilter, lookup
 from tillcast.operators.ordering import running_sum, running_totals
 from tillcast.operators.prices import constant_price_spells
 from tillcast.operators.requests import requested
-from tillcast.operators.sizing import GROUPING_BYTES_SETTING, HotKeys, find_hot_keys, source_bytes, spread
+from tillcast.operators.sizing import (
+    GROUPING_BYTES_SETTING,
+    HOT_KEY_ROWS_SETTING,
+    HotKeys,
+    find_hot_keys,
+    source_bytes,
+    spread,
+)
 from tillcast.plans.forecast.accuracy import baseline_backtest
 from tillcast.plans.forecast.rules import recent_mean_forecast
 from tillcast.plans.prepare import steps
@@ -191,3 +199,29 @@ def test_requested_pairs_are_picked_in_small_tasks(spark):
 def test_the_labels_of_a_training_window_are_read_without_its_lags(spark, messy):
     labels = training_window(spark, messy).select("label")
     assert set(re.findall(r"item_cnt_month_(\d+)#", plan(labels))) == {"33"}
+
+
+@pytest.fixture(scope="module")
+def best_seller(tmp_path_factory):
+    """A folder of inputs in which one pair has half of all sales."""
+    keys = [(n % 34, 0, 0) for n in range(600)] + [(n % 31, n % 4, n % 90) for n in range(600)]
+    sales = [(n, None, *key, 1.0, float(n % 5)) for n, key in enumerate(keys)]
+    requests = [(n, n // 90, n % 90) for n in range(360)]
+    return write_inputs(tmp_path_factory.mktemp("best_seller"), sales_train=sales, forecast_requests=requests)
+
+
+@pytest.fixture(scope="module")
+def small_tasks(spark):
+    return session_with(spark, {**AS_IF_LARGE, HOT_KEY_ROWS_SETTING: "100", GROUPING_BYTES_SETTING: "200"})
+
+
+def assert_only_hot_keys_are_left_to_the_session(physical):
+    """One shuffle by item is sized by the session, and it holds no rows that have been dealt into small tasks."""
+    _, below = re.split(r"Exchange hashpartitioning\([^)]*item_id[^)]*\), ENSURE_REQUIREMENTS", physical)
+    assert "REPARTITION_BY_NUM" in physical and "REPARTITION_BY_NUM" not in below
+
+
+def test_a_hot_item_leaves_the_other_monthly_totals_in_small_tasks(small_tasks, best_seller):
+    result = demand.demand_patterns(small_tasks, best_seller)
+    assert_only_hot_keys_are_left_to_the_session(plan(result))
+    assert_matches_sql(result, best_seller, "demand_patterns")
