@@ -108,6 +108,10 @@ def test_a_pass_replays_few_shallow_trees(noisy):
     assert most_replayed_trees(noisy, TreeSettings(trees=12)) == 7
 
 
+def test_a_pass_replays_at_most_one_deep_tree(noisy):
+    assert most_replayed_trees(noisy, replace(CLASSIFIER, trees=5)) == 1
+
+
 def test_updating_the_cached_scores_takes_no_job_and_leaves_no_cache_behind(spark, noisy):
     context = spark.sparkContext
 

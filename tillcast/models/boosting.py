@@ -43,9 +43,10 @@ _MAX_TASK_ROWS = 2_500_000
 # The edges of the bins are quantiles of about this many examples. The trees are fitted on all of them.
 _EDGE_ROWS = 50_000
 
-# The cached scores are brought up to date, and checkpointed, after this many trees.
-_REFRESH_TREES = 8
-_CHECKPOINT_TREES = 16 * _REFRESH_TREES
+# Every pass applies the trees that the cached scores lack, at a cost that grows with their leaves. The scores are
+# brought up to date once those trees can have this many leaves, and checkpointed after this many updates.
+_REFRESH_LEAVES = 32
+_CHECKPOINT_REFRESHES = 16
 
 
 @dataclass(frozen=True)
@@ -243,10 +244,11 @@ class _Grower:
         The first pass sums the level below the guessed root, which also gives the root's own sums. The root is always
         chosen from those; where it is as guessed, its children need no pass of their own.
         """
-        if len(self.pending) == _REFRESH_TREES:
+        interval = max(2, _REFRESH_LEAVES >> self._settings.max_depth)
+        if len(self.pending) == interval:
             self._stale.append(self._blocks)
             advanced = self._blocks.map(partial(advance, steps=self.pending))
-            self._blocks, self.pending = self._keep(advanced, number % _CHECKPOINT_TREES == 0), []
+            self._blocks, self.pending = self._keep(advanced, number % (interval * _CHECKPOINT_REFRESHES) == 0), []
         first = (number, guess, len(guess), self._drawn(number, *([1, 2, 3] if guess else [1])))
         guessed, ahead = self._sums(first, (number + 1, {}, 0, self._drawn(number + 1, 1)))
         sums = {feature: by_node.sum(axis=1, keepdims=True) for feature, by_node in guessed.items()}
