@@ -5,7 +5,7 @@ import gc
 import numpy as np
 import pytest
 
-from tillcast.models.histograms import BLOCK_ROWS, make_blocks, squared_descent, sum_by_bin
+from tillcast.models.histograms import BLOCK_ROWS, make_blocks, squared_descent, sum_by_bin, to_bins
 
 
 @pytest.mark.parametrize("width", [5, 300])
@@ -30,3 +30,9 @@ def test_only_workers_exempt_their_modules_from_garbage_collection(spark):
 
     assert spark.sparkContext.parallelize([0], 1).map(is_numpy_walked).collect() == [False]
     assert is_numpy_walked(0)
+
+
+@pytest.mark.parametrize("cuts", [[], [0.5], [-2.0, 0.0, 3.5], np.arange(400) / 8])
+def test_bins_equal_those_of_a_search_for_every_value(cuts):
+    cuts, values = np.array(cuts), np.array([0, -0.0, 0.5, -2, 3.5, 4, 49, np.inf, -np.inf, np.nan])
+    assert to_bins(values, cuts).tolist() == cuts.searchsorted(values).tolist()

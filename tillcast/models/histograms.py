@@ -48,24 +48,36 @@ def _pack(bins: np.ndarray) -> tuple:
     return (usual, others.astype(np.uint16), bins[others]) if 3 * len(others) < len(bins) else (usual, None, bins)
 
 
+def to_bins(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """How many ``cuts`` lie below each value. Most demand is zero, so the lowest bin is filled without a search."""
+    bins = np.zeros(len(values), np.min_scalar_type(len(cuts)))
+    if len(cuts):
+        above = np.flatnonzero(~(values <= cuts[0]))
+        bins[above] = cuts.searchsorted(values.take(above))
+    return bins
+
+
 def make_blocks(batches: Iterable[Sequence[np.ndarray]], edges: Sequence[np.ndarray]) -> Iterator[dict]:
     """Bin batches of the columns ``(place, label, *features)``, and cut them into blocks in the order of ``place``."""
     parts = [[] for _ in range(len(edges) + 2)]
     for place, label, *features in batches:
-        bins = [cuts.searchsorted(each).astype(np.min_scalar_type(len(cuts))) for cuts, each in zip(edges, features)]
-        for part, values in zip(parts, [place.copy(), label.copy(), *bins]):
+        for part, values in zip(parts, [place.copy(), label.copy(), *map(to_bins, features, edges)]):
             part.append(values)
     if not parts[0]:
         return
-    places, labels, *columns = (np.concatenate(parts.pop(0)) for _ in range(len(parts)))
-    for rows in np.array_split(places.argsort(), -(-len(places) // BLOCK_ROWS)):
+    places, labels = np.concatenate(parts.pop(0)), np.concatenate(parts.pop(0))
+    members = np.array_split(places.argsort(), -(-len(places) // BLOCK_ROWS))
+    # One column at a time is cut into all blocks, while it is in the processor's cache.
+    whole = (np.concatenate(parts.pop(0)) for _ in edges)
+    packed = [[_pack(bins.take(rows)) for rows in members] for bins in whole]
+    for rows, *columns in zip(members, *packed):
         exact = labels[rows]
         narrow = exact.clip(-128, 127).astype(np.int8)
         yield {
             "key": int(places[rows[0]]) % 2**64,
             "labels": narrow if np.array_equal(narrow, exact) else exact,
             "scores": np.zeros(len(rows)),
-            "columns": [_pack(bins[rows]) for bins in columns],
+            "columns": columns,
         }
 
 
