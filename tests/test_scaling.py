@@ -16,6 +16,7 @@ from tests.support import (
     write_inputs,
     written_plans,
 )
+from tillcast.models.boosting import TreeSettings
 from tillcast.operators.history import first_sales_with_history
 from tillcast.operators.joins import KeyFilter, lookup
 from tillcast.operators.ordering import running_sum, running_totals
@@ -29,7 +30,7 @@ from tillcast.operators.sizing import (
     source_bytes,
     spread,
 )
-from tillcast.plans.forecast.accuracy import baseline_backtest
+from tillcast.plans.forecast.accuracy import baseline_backtest, compare_models
 from tillcast.plans.forecast.rules import recent_mean_forecast
 from tillcast.plans.prepare import steps
 from tillcast.plans.prepare.features import monthly_pivot, rolling_demand, training_window
@@ -225,3 +226,9 @@ def test_a_hot_item_leaves_the_other_monthly_totals_in_small_tasks(small_tasks,
     result = demand.demand_patterns(small_tasks, best_seller)
     assert_only_hot_keys_are_left_to_the_session(plan(result))
     assert_matches_sql(result, best_seller, "demand_patterns")
+
+
+def test_compared_models_share_one_pick_of_the_requested_pairs(spark, messy):
+    with written_plans() as plans:
+        compare_models(spark, messy, regressor=TreeSettings(trees=1), classifier=TreeSettings(trees=1))
+    assert sum("LeftSemi" in physical for physical in plans) == 1
