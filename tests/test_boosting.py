@@ -166,6 +166,16 @@ def test_the_error_curve_ends_with_the_training_error(pairs, regressor):
     assert curve[0] > curve[-1] == pytest.approx(rmse(fitted.item_cnt_month, fitted.item_cnt_month_33.clip(0, 20)))
 
 
+def test_all_months_ahead_are_scored_in_one_step_as_if_one_by_one(pairs, regressor):
+    ahead = regressor.predict_ahead(pairs, 33, 3)
+    assert plan(ahead).count("ArrowEvalPython") == 1
+    for month in (34, 35, 36):
+        total = f"least(greatest(item_cnt_month, 0), 20) AS item_cnt_month_{month}"
+        single = regressor.predict(pairs, month).selectExpr("shop_id", "item_id", total).localCheckpoint()
+        assert rows(ahead.where(f"target_month = {month}").drop("target_month")) == rows(single)
+        pairs = pairs.join(single, ["shop_id", "item_id"])
+
+
 def test_a_saved_model_predicts_alike_and_outlives_a_stopped_save(spark, pairs, regressor, tmp_path):
     path = f"{tmp_path}/model"
     with pytest.raises(FileNotFoundError):

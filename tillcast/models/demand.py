@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tillcast.defaults import FORECAST, PAIR
+from tillcast.defaults import CLIP_BOUNDS, FORECAST, PAIR
 from tillcast.functions.measures import clipped
 from tillcast.models.boosting import LOGISTIC, TreeSettings, as_numbers, boost, score, staged_errors
 from tillcast.models.histograms import add_trees
@@ -95,14 +96,21 @@ class DemandRegressor(DemandModel):
 
         The forecasts are clipped, like the totals that they stand in for. Each pair is rolled forward within its row.
         """
-        window = self.scoring_window(pairs, last_month + 1)
+        steps, features, fixed = self.trees.steps(), self.features, len(ATTRIBUTES)
         targets = range(last_month + 1, last_month + 1 + months)
-        older = {f"lag_{lag + 1}": F.col(f"lag_{lag}") for lag in range(1, self.lags)}
-        for name in map(month_column, targets):
-            window = score(self.trees, window, self.features, name).withColumns({**older, "lag_1": clipped(name)})
-        forecasts = ", ".join(f"{month}, {month_column(month)}" for month in targets)
-        unfolded = window.selectExpr(*PAIR, f"explode(map({forecasts})) AS (target_month, {FORECAST})")
-        return unfolded.withColumn(FORECAST, clipped(FORECAST))
+        names = [month_column(month) for month in targets]
+
+        def roll(*arrays: pa.Array) -> pa.Array:
+            values, ahead = [array.to_numpy() for array in arrays], []
+            for _ in names:
+                ahead.append(add_trees(np.zeros(len(values[0])), steps, values.__getitem__).clip(*CLIP_BOUNDS))
+                values = [*values[:fixed], *values[fixed + 1 :], ahead[-1]]
+            return pa.StructArray.from_arrays(ahead, names)
+
+        rolled = F.arrow_udf(roll, StructType([StructField(name, DoubleType()) for name in names]))
+        window = self.scoring_window(pairs, last_month + 1).withColumn("_ahead", rolled(*as_numbers(features)))
+        forecasts = ", ".join(f"{month}, _ahead.{name}" for month, name in zip(targets, names))
+        return window.selectExpr(*PAIR, f"explode(map({forecasts})) AS (target_month, {FORECAST})")
 
     def error_curve(self, pairs: DataFrame, label_month: int) -> list[float]:
         """The RMSE on ``label_month`` of the first tree, the first two and so on, from one pass over the pairs."""
