@@ -18,7 +18,7 @@ from tests.support import data_folder, plan, rmse, rows, stop_at_publish
 from tillcast.models.boosting import LOGISTIC, SQUARED, TreeSettings, _Grower, boost, score
 from tillcast.models.demand import CLASSIFIER, REGRESSOR, CountClassifier, DemandRegressor, load_model, stored_nodes
 from tillcast.models.explanation import with_contributions
-from tillcast.models.trees import Ensemble
+from tillcast.models.trees import Ensemble, read_nodes
 from tillcast.plans.retail import Retail
 
 SMALL = TreeSettings(trees=12, learning_rate=0.25, max_leaves=8, feature_fraction=0.6, min_leaf_rows=2)
@@ -272,3 +272,12 @@ def test_contributions_equal_shapley_values_by_enumeration(spark, pairs, regress
     np.testing.assert_allclose(explained.base_value + effects.sum(axis=1), explained.item_cnt_month, atol=1e-9)
     expected = [shapley_values(values) for values in explained[regressor.features].to_numpy()]
     np.testing.assert_allclose(effects, expected, atol=1e-9)
+
+
+def test_explaining_reads_only_the_features_that_the_trees_test(spark, tmp_path):
+    examples = spark.range(100).selectExpr("id", "7 AS constant", "id % 2 AS x", "double(id % 2) AS label")
+    settings = TreeSettings(trees=1, row_fraction=1.0, feature_fraction=1.0)
+    boost(examples, ["constant", "x"], settings).save(spark, str(tmp_path))
+    explained = with_contributions(examples.select("x").distinct(), read_nodes(spark, str(tmp_path)), ["constant", "x"])
+    assert explained.columns == ["x", "base_value", "constant_effect", "x_effect"]
+    np.testing.assert_allclose(rows(explained), [(0, 0.5, 0, -0.5), (1, 0.5, 0, 0.5)])

@@ -60,19 +60,23 @@ def with_contributions(rows: DataFrame, nodes: DataFrame, features: Sequence[str
     """
     leaves = list(_leaves(nodes.collect()))
     tables = [(leaf.tests, leaf.shapley_table()) for leaf in leaves if leaf.tests]
+    tested = sorted({feature for tests, _ in tables for feature in tests}) or [0]
     names = [f"{feature}_effect" for feature in features]
 
     def effects(*columns: pa.Array) -> pa.Array:
-        values = [column.to_numpy() for column in columns]
-        credit = np.zeros((len(values), len(values[0])))
+        values = {feature: column.to_numpy() for feature, column in zip(tested, columns)}
+        credit = {feature: np.zeros(len(columns[0])) for feature in tested}
         for tests, table in tables:
-            pattern = np.zeros(credit.shape[1], dtype=np.intp)
-            for bit, (feature, (low, high, _)) in enumerate(tests.items()):
-                pattern += ((values[feature] > low) & (values[feature] <= high)) * (1 << bit)
+            pattern = np.zeros(len(columns[0]), np.min_scalar_type(table.shape[1]))
+            for feature, (low, high, _) in reversed(tests.items()):
+                pattern += pattern + ((values[feature] > low) & (values[feature] <= high)).view(np.uint8)
+            pattern = pattern.astype(np.intp)
             for feature, by_pattern in zip(tests, table):
-                credit[feature] += by_pattern[pattern]
-        return pa.StructArray.from_arrays(list(credit), names)
+                credit[feature] += by_pattern.take(pattern)
+        return pa.StructArray.from_arrays(list(credit.values()), [names[feature] for feature in tested])
 
-    explain = F.arrow_udf(effects, ", ".join(f"{name} double" for name in names))
+    explain = F.arrow_udf(effects, ", ".join(f"{names[feature]} double" for feature in tested))
+    explained = rows.withColumn("_effects", explain(*[features[feature] for feature in tested]))
     base_value = F.lit(math.fsum(leaf.mean_payout() for leaf in leaves)).alias("base_value")
-    return rows.withColumn("_effects", explain(*features)).select(*rows.columns, base_value, "_effects.*")
+    shares = [F.expr(f"_effects.{name}" if place in tested else "0d").alias(name) for place, name in enumerate(names)]
+    return explained.select(*rows.columns, base_value, *shares)
