@@ -30,6 +30,7 @@ from tillcast.operators.sizing import (
     source_bytes,
     spread,
 )
+from tillcast.plans.forecast import fitted
 from tillcast.plans.forecast.accuracy import baseline_backtest, compare_models
 from tillcast.plans.forecast.rules import recent_mean_forecast
 from tillcast.plans.prepare import steps
@@ -232,3 +233,11 @@ def test_compared_models_share_one_pick_of_the_requested_pairs(spark, messy):
     with written_plans() as plans:
         compare_models(spark, messy, regressor=TreeSettings(trees=1), classifier=TreeSettings(trees=1))
     assert sum("LeftSemi" in physical for physical in plans) == 1
+
+
+def test_unseen_pairs_are_found_once_and_in_small_tasks(spark, small_tasks, best_seller):
+    with written_plans() as plans:
+        scores = fitted.unseen_pair_scores(small_tasks, best_seller)
+    (search,) = [physical for physical in plans if "LeftAnti" in physical]
+    assert "REPARTITION_BY_NUM" in search and "LeftAnti" not in plan(scores)
+    assert_same_table(scores.toArrow(), fitted.unseen_pair_scores(spark, best_seller).toArrow())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillcast.defaults import FORECAST, LAST_MONTH, MONTH, PAIR
 from tillcast.operators.history import clipped_months, history, monthly_totals, months_through, total_of
 from tillcast.operators.joins import lookup
-from tillcast.operators.sizing import fits_broadcast, tasks_for
+from tillcast.operators.sizing import fits_broadcast, grouping_tasks, materialize_if_large, spread, tasks_for
 from tillcast.sources.scratch import cached, checkpoint, materialize
 
 _PASSES_PER_CHECKPOINT = 2
@@ -32,7 +32,8 @@ def _alternate(
         raise ValueError("passes must be at least 1")
     state = materialize(state)
     is_small = fits_broadcast(state)
-    with cached(rows.repartition(tasks_for(rows), "item_id").sortWithinPartitions("item_id")) as by_item:
+    tasks = grouping_tasks(rows) or tasks_for(rows)
+    with cached(rows.repartition(tasks, "item_id").sortWithinPartitions("item_id")) as by_item:
         for done in range(1, passes + 1):
             if not is_small:
                 state = materialize(step(lookup(by_item, state, keys, "inner", spread_by="item_id")))
@@ -147,7 +148,7 @@ def unseen_pair_affinity(
         .groupBy("item_id")
         .agg(*[F.expr(f"sum(demand * shop_{k}) AS item_{k}") for k in axes])
     )
-    unseen = lookup(requests, pairs, PAIR, "left_anti", spread_by="id")
+    unseen = materialize_if_large(lookup(requests, spread(pairs, PAIR), PAIR, "left_anti", spread_by="id"))
     known = lookup(lookup(unseen, items, "item_id", "inner", spread_by="id"), shops, "shop_id", "inner", spread_by="id")
     return known.selectExpr("id", *PAIR, f"{' + '.join(f'shop_{k} * item_{k}' for k in axes)} AS score")
 
