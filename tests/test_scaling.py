@@ -241,3 +241,11 @@ def test_unseen_pairs_are_found_once_and_in_small_tasks(spark, small_tasks, best
     (search,) = [physical for physical in plans if "LeftAnti" in physical]
     assert "REPARTITION_BY_NUM" in search and "LeftAnti" not in plan(scores)
     assert_same_table(scores.toArrow(), fitted.unseen_pair_scores(spark, best_seller).toArrow())
+
+
+def test_a_hot_item_leaves_the_other_item_profiles_in_small_tasks(spark, small_tasks, best_seller):
+    with written_plans() as plans:
+        result = fitted.item_demand_clusters(small_tasks, best_seller)
+    assert_only_hot_keys_are_left_to_the_session(plans[0])
+    expected = fitted.item_demand_clusters(spark, best_seller)
+    assert rows(result.select("item_id", "total_units")) == rows(expected.select("item_id", "total_units"))
