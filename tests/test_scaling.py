@@ -249,3 +249,9 @@ def test_a_hot_item_leaves_the_other_item_profiles_in_small_tasks(spark, small_t
     assert_only_hot_keys_are_left_to_the_session(plans[0])
     expected = fitted.item_demand_clusters(spark, best_seller)
     assert rows(result.select("item_id", "total_units")) == rows(expected.select("item_id", "total_units"))
+
+
+def test_a_hot_pair_leaves_the_pivot_of_the_others_in_small_tasks(small_tasks, best_seller):
+    result = steps.clip_monthly_counts(small_tasks, best_seller)
+    assert_only_hot_keys_are_left_to_the_session(plan(result))
+    assert_matches_sql(result, best_seller, "clip_monthly_counts")
