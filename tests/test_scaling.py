@@ -255,3 +255,9 @@ def test_a_hot_pair_leaves_the_pivot_of_the_others_in_small_tasks(small_tasks, b
     result = steps.clip_monthly_counts(small_tasks, best_seller)
     assert_only_hot_keys_are_left_to_the_session(plan(result))
     assert_matches_sql(result, best_seller, "clip_monthly_counts")
+
+
+def test_a_hot_pair_leaves_the_drift_of_the_others_in_small_tasks(small_tasks, best_seller):
+    result = quality.feature_drift(small_tasks, best_seller)
+    assert_only_hot_keys_are_left_to_the_session(plan(result))
+    assert_matches_sql(result, best_seller, "feature_drift")
