@@ -11,6 +11,7 @@ from tests.support import (
     assert_same_table,
     data_folder,
     plan,
+    query,
     rows,
     session_with,
     write_inputs,
@@ -251,6 +252,16 @@ def test_a_hot_item_leaves_the_other_item_profiles_in_small_tasks(spark, small_t
     assert rows(result.select("item_id", "total_units")) == rows(expected.select("item_id", "total_units"))
 
 
+def test_item_profiles_take_one_shuffle_and_two_groupings_per_task(spark, best_seller):
+    session = session_with(spark, {GROUPING_BYTES_SETTING: "200"})
+    with written_plans() as plans:
+        result = fitted.item_demand_clusters(session, best_seller)
+    assert len(re.findall(r"HashAggregate\(.*functions=\[partial_", plans[0])) == 2
+    assert plans[0].count("Exchange") == 1 and "REPARTITION_BY_NUM" in plans[0]
+    totals = query(best_seller, "SELECT item_id, sum(clipped_units) AS units FROM series GROUP BY ALL")
+    assert rows(result.select("item_id", "total_units")) == sorted(totals[totals.units > 0].itertuples(index=False))
+
+
 def test_a_hot_pair_leaves_the_pivot_of_the_others_in_small_tasks(small_tasks, best_seller):
     result = steps.clip_monthly_counts(small_tasks, best_seller)
     assert_only_hot_keys_are_left_to_the_session(plan(result))

@@ -16,11 +16,11 @@ def life_cycle_clusters(sales: DataFrame, last_month: int = LAST_MONTH, clusters
     """K-means on each item's monthly shares of its demand. A cluster is named after its lowest item id."""
     months = months_through(last_month)
     shares = ", ".join(f"{month_column(month)} / total_units" for month in months)
+    # Every grouping keeps its hash tables in the task that holds the item, so shops are summed and pivoted in one.
     profiles = materialize(
         monthly_totals(history(sales, last_month))
         .where("clipped_units > 0")
-        .groupBy("item_id", MONTH)
-        .agg(F.sum("clipped_units").alias("units"))
+        .selectExpr("item_id", MONTH, "clipped_units AS units")
         .groupBy("item_id")
         .agg(F.sum("units").alias("total_units"), *month_sums(months))
         .selectExpr("item_id", "total_units", f"array({shares}) AS profile")
