@@ -128,6 +128,28 @@ def test_updating_the_cached_scores_takes_no_job_and_leaves_no_cache_behind(spar
     assert set(context._jsc.getPersistentRDDs()) <= cached
 
 
+def test_a_fit_computes_the_features_of_each_example_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def feature(number):
+        computed.add(1)
+        return number % 7
+
+    examples = spark.range(300).withColumn("x", F.udf(feature, "long").asNondeterministic()("id"))
+    boost(examples.withColumn("label", F.expr("id % 7")), ["x"], TreeSettings(trees=2))
+    assert computed.value == 300
+
+
+def test_examples_reach_several_tasks_whole_and_unchanged(noisy):
+    settings = TreeSettings(trees=3, row_fraction=1.0)
+    with mock.patch.multiple("tillcast.models.boosting", _MIN_TASK_ROWS=20, _MAX_TASK_ROWS=100, _DEALT_ROWS=1):
+        dealt = boost(noisy.repartition(3), "abcd", settings)
+    for tree, expected in zip(dealt.trees, boost(noisy, "abcd", settings).trees, strict=True):
+        assert tree.nodes[1].cover == noisy.count()
+        assert tree.step()[0] == expected.step()[0]
+        np.testing.assert_allclose(tree.step()[2], expected.step()[2])
+
+
 def test_scoring_reads_only_the_features_that_the_trees_test(spark):
     examples = spark.range(100).selectExpr("id", "7 AS constant", "id % 2 AS x", "double(id % 2) AS label")
     trees = boost(examples, ["constant", "x"], TreeSettings(trees=1))

@@ -31,7 +31,7 @@ from tillcast.models.histograms import (
     sum_by_bin,
 )
 from tillcast.models.trees import Ensemble, Node, Tree
-from tillcast.sources.scratch import shared_folder
+from tillcast.sources.scratch import cached, shared_folder
 
 # What a model sees in place of a null attribute. It sorts below every code, so trees can set it apart.
 UNKNOWN = -1
@@ -40,6 +40,9 @@ UNKNOWN = -1
 _MIN_TASK_ROWS = 200_000
 _MAX_TASK_ROWS = 2_500_000
 
+# A task that reads examples holds about this many at a time, and deals them out to the tasks that train on them.
+_DEALT_ROWS = 100_000
+
 # The edges of the bins are quantiles of about this many examples. The trees are fitted on all of them.
 _EDGE_ROWS = 50_000
 
@@ -129,20 +132,26 @@ def staged_errors(trees: Ensemble, examples: DataFrame, features: Sequence[str])
     return [error for _, error in sorted(per_tree.agg(F.sqrt(F.sum("squares") / F.sum("rows"))).collect())]
 
 
-def boost(examples: DataFrame, features: Sequence[str], settings: TreeSettings, loss: Loss = SQUARED) -> Ensemble:
+def boost(
+    examples: DataFrame, features: Sequence[str], settings: TreeSettings, loss: Loss = SQUARED, count: int | None = None
+) -> Ensemble:
     """Fit ``label`` from ``features`` on all ``examples``. The fit does not depend on their order or partitioning.
 
     The first tree stands in for an intercept and has full weight. Each further one is fitted to the errors of those
     before it and shrunk by the learning rate. Examples that are too few for any split give a constant model.
+    Give their ``count`` if there is a cheaper way to it than computing them.
     """
-    count = examples.count()
+    count = examples.count() if count is None else count
     if count < 2 * settings.min_leaf_rows:
         return Ensemble(_constant_trees(examples, loss), len(features), loss is LOGISTIC)
-    inputs = [number.alias(f"_{name}") for name, number in zip(features, as_numbers(features))]
-    numbers = examples.select(F.xxhash64(*examples.columns).alias("place"), F.expr(loss.target).alias("label"), *inputs)
-    edges = _bin_edges(numbers, count, settings.max_bins)
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(count // _MIN_TASK_ROWS, cores * math.ceil(count / (cores * _MAX_TASK_ROWS))))
+    pick_one_in = math.ceil(count / max(_EDGE_ROWS, settings.max_bins**2))
+    with cached(_parcels(examples, [F.expr(loss.target), *as_numbers(features)], tasks, pick_one_in)) as parcels:
+        edges = _bin_edges(parcels, len(features), settings.max_bins)
+        blocks = _blocks(parcels, edges, tasks)
     trees, guess = [], {}
-    with closing(_Grower(_blocks(numbers, edges, count), edges, settings, loss)) as grower:
+    with closing(_Grower(blocks, edges, settings, loss)) as grower:
         for number in range(settings.trees):
             nodes, guess = grower.grow(number, guess)
             trees.append(Tree(nodes, settings.learning_rate * loss.unit_step if number else 1.0))
@@ -161,16 +170,55 @@ def _constant_trees(examples: DataFrame, loss: Loss) -> tuple[Tree, ...]:
     return tuple(trees)
 
 
-def _bin_edges(numbers: DataFrame, count: int, max_bins: int) -> list[np.ndarray]:
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive ``batches`` until they hold ``rows`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.concat_batches(held)
+
+
+def _parcels(examples: DataFrame, numbers: Sequence[Column], tasks: int, pick_one_in: int) -> DataFrame:
+    """The ``numbers`` of all examples, label first, in compressed parcels that are each meant for one ``task``.
+
+    An example's ``place`` is a hash of all its columns, keys included. It decides the task, and whether the example's
+    features are also listed in ``picked``, from which the edges of the bins are taken.
+    """
+    width = len(numbers)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _gathered(batches, _DEALT_ROWS):
+            places, owners, flat = _arrays([batch["place"], batch["task"], batch["numbers"].flatten()])
+            order, values = owners.argsort(), flat.reshape(-1, width)
+            for rows in np.split(order, np.flatnonzero(np.diff(owners[order])) + 1):
+                parcel = {
+                    "task": owners[rows[0]],
+                    "places": places[rows].tobytes(),
+                    "columns": pa.compress(values.take(rows, axis=0).T.tobytes(), "zstd", asbytes=True),
+                    "picked": values[rows[places[rows] % pick_one_in == 0], 1:].ravel(),
+                }
+                yield pa.RecordBatch.from_pylist([parcel])
+
+    place = F.xxhash64(*examples.columns)
+    # mapInArrow takes one array faster than as many columns.
+    dealt = examples.select(
+        place.alias("place"), F.pmod(F.hash(place), F.lit(tasks)).alias("task"), F.array(*numbers).alias("numbers")
+    )
+    return dealt.mapInArrow(pack, "task int, places binary, columns binary, picked array<double>")
+
+
+def _bin_edges(parcels: DataFrame, features: int, max_bins: int) -> list[np.ndarray]:
     """Per feature the thresholds to try: between all its values if they are few, else between about equal shares."""
-    features = numbers.columns[2:]
-    is_picked = F.pmod("place", F.lit(math.ceil(count / max(_EDGE_ROWS, max_bins**2)))) == 0
-    # A filter would be pushed below the features, and compute them all a second time.
-    picked = numbers.select(F.posexplode(F.when(is_picked, F.array(*features))))
-    seen = picked.groupBy("pos", "col").count().toArrow().sort_by("col")
+    picked = parcels.select(F.posexplode("picked"))
+    seen = picked.groupBy(F.col("pos") % features, "col").count().toArrow().sort_by("col")
     owners, all_values, counts = _arrays(seen.columns)
     edges = []
-    for feature in range(len(features)):
+    for feature in range(features):
         values, through = all_values[owners == feature], counts[owners == feature].cumsum()
         between = (values[:-1] + values[1:]) / 2
         if len(values) > max_bins:
@@ -183,17 +231,19 @@ def _bin_edges(numbers: DataFrame, count: int, max_bins: int) -> list[np.ndarray
     return edges
 
 
-def _blocks(numbers: DataFrame, edges: Sequence[np.ndarray], count: int) -> RDD:
-    """The binned examples, spread and ordered by ``place``: a hash of all their columns, keys included."""
-    cores = numbers.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(count // _MIN_TASK_ROWS, cores * math.ceil(count / (cores * _MAX_TASK_ROWS))))
+def _blocks(parcels: DataFrame, edges: Sequence[np.ndarray], tasks: int) -> RDD:
+    """The binned examples, spread and ordered by ``place``."""
+
+    def unpack(places: bytes, columns: bytes) -> list[np.ndarray]:
+        values = pa.decompress(columns, len(places) * (len(edges) + 1), "zstd")
+        return [np.frombuffer(places, np.int64), *np.frombuffer(values).reshape(len(edges) + 1, -1)]
 
     def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in make_blocks((_arrays(batch.columns) for batch in batches), edges):
+        for block in make_blocks((unpack(**parcel) for batch in batches for parcel in batch.to_pylist()), edges):
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    shared_folder(numbers.sparkSession)
-    packed = numbers.repartition(tasks, "place").mapInArrow(binned, "block binary")
+    shared_folder(parcels.sparkSession)
+    packed = parcels.repartitionById(tasks, "task").select("places", "columns").mapInArrow(binned, "block binary")
     return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 

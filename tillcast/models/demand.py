@@ -84,7 +84,8 @@ class DemandRegressor(DemandModel):
         """Learn ``label_month`` from the ``lags`` months before it, by default all. Reads ``pairs`` several times."""
         lags = label_month if lags is None else lags
         codes = materialize(fit_codes(pairs))
-        trees = boost(_labelled_window(pairs, codes, label_month, lags), feature_names(lags), settings)
+        examples = _labelled_window(pairs, codes, label_month, lags)
+        trees = boost(examples, feature_names(lags), settings, count=pairs.count())
         return cls(trees, codes, lags, settings)
 
     def predict(self, pairs: DataFrame, target_month: int, keep: Sequence[str] = ()) -> DataFrame:
